@@ -72,12 +72,9 @@ class Residents:
             for start in range(0, len(asking), TILE_QUERIES):
                 yield asking[start : start + TILE_QUERIES], self.boxes.members[box]
 
-    def matches(self, queries: np.ndarray, floors: np.ndarray, reach: float = 1.0) -> Iterator[tuple]:
-        """Tile by tile: arrays of the query rows, resident rows and cosines that attain the query's floor.
-
-        A ``reach`` below 1 passes over the boxes beyond that part of the search radius.
-        """
-        for asking, living in self.tiles(queries, radius(floors) * reach):
+    def matches(self, queries: np.ndarray, floors: np.ndarray, radii: np.ndarray) -> Iterator[tuple]:
+        """For each of the :meth:`tiles`: the query rows, resident rows and cosines that attain the query's floor."""
+        for asking, living in self.tiles(queries, radii):
             cosines = queries[asking] @ self.vectors[living].T
             hits = np.flatnonzero(cosines >= floors[asking, None])
             query, resident = np.divmod(hits, len(living))

@@ -27,8 +27,14 @@ APPROXIMATE_REACH = 0.5
 # A floor is taken from about this many residents close to the query.
 FLOOR_BOX = 512
 
-_QUERIES = "cell int, visitor boolean, user_id bigint, direction array<double>, floor double, copies array<bigint>"
-_FINDS = "query bigint, copies array<bigint>, finds array<struct<place: double, user_id: bigint, similarity: double>>"
+# A task cuts its finds down to the best ones whenever it has gathered this many more.
+MAX_HELD_FINDS = 500_000
+
+# Only the visit to the home cell carries ``copies``, the users for whom the query stands.
+_QUERIES = """cell int, visitor boolean, user_id bigint, direction array<double>, floor double,
+    copies array<bigint>"""
+_FINDS = """query bigint, copies array<bigint>,
+    finds array<struct<place: bigint, user_id: bigint, similarity: double>>"""
 
 
 def neighbour_lists(
@@ -36,8 +42,8 @@ def neighbour_lists(
 ) -> DataFrame:
     """Rows of ``users`` (at most a cell of them) who all have the same list of ``neighbours``, best first.
 
-    With a ``reach`` of 1 the lists are exact. Below 1 a query looks only within that part of its search
-    radius, which saves most visits and misses a few of its farther neighbours.
+    With a ``reach`` of 1 the lists are exact. Below 1 a query visits other cells only within that part of
+    its search radius, which saves most visits and misses a few of its farther neighbours.
     """
     # A query finds its own users too, so it keeps one more than they need.
     keep = count + 1
@@ -102,9 +108,11 @@ def _send_queries(tree: KdTree, keep: int, reach: float, users: pa.RecordBatch)
         }
     )
 
-    for chunk in np.array_split(np.arange(len(starts)), len(starts) // cells.CELL_SIZE + 1):
-        radii = cells.radius(floors[chunk]) * reach
-        rows, visited = cells.cells_in_reach(tree, cells.matrix(users)[starts[chunk]], radii)
+    # Queries travel with their neighbours, so that each batch of visitors needs only a few of a cell's boxes.
+    distinct = cells.matrix(users)[starts]
+    by_box = np.concatenate(cells.Residents(distinct).boxes.members)
+    for chunk in np.array_split(by_box, len(by_box) // cells.CELL_SIZE + 1):
+        rows, visited = cells.cells_in_reach(tree, distinct[chunk], cells.radius(floors[chunk]) * reach)
         queries = chunk[rows]
         yield pa.record_batch(
             {
@@ -118,34 +126,45 @@ def _send_queries(tree: KdTree, keep: int, reach: float, users: pa.RecordBatch)
         )
 
 
+def _place(cosines: np.ndarray) -> np.ndarray:
+    """A sort key from 0 to ``2 / TIE_STEP`` that puts the highest cosines first and makes tied ones equal."""
+    return round(1 / TIE_STEP) - np.rint(cosines / TIE_STEP).astype(np.int64)
+
+
 def _best(found: Sequence[tuple[np.ndarray, ...]], keep: int) -> tuple[np.ndarray, ...]:
     """Of arrays of query row, user id and cosine: each query's best ``keep``, sorted by query and rank."""
     query, user_id, cosines = map(np.concatenate, zip(*found))
-    order = np.lexsort([user_id, _place(cosines), query])
+    standing = query * round(3 / TIE_STEP) + _place(cosines)
+    order = np.argsort(standing)
+
+    # Sorting on two keys is several times slower, so the ids are only consulted where places are tied.
+    equal = np.flatnonzero(np.diff(standing[order]) == 0)
+    tied = np.union1d(equal, equal + 1)
+    order[tied] = order[tied][np.lexsort([user_id[order[tied]], standing[order[tied]]])]
+
     ranks = np.arange(len(order)) - np.searchsorted(query[order], query[order])
     best = order[ranks < keep]
     return query[best], user_id[best], cosines[best]
 
 
-def _place(cosines: np.ndarray) -> np.ndarray:
-    """A sort key that puts the highest cosines first and makes tied ones equal."""
-    return np.rint(1 / TIE_STEP) - np.rint(cosines / TIE_STEP)
-
-
 def _answer_queries(keep: int, reach: float, living: pa.RecordBatch, visitors: cells.Batches) -> cells.Batches:
     residents = cells.Residents(cells.matrix(living))
     resident_ids = living["user_id"].to_numpy()
     for queries in visitors:
+        # At home a query always looks as far as its floor, so that its list is sure to be filled.
+        floors = queries["floor"].to_numpy()
+        radii = cells.radius(floors) * np.where(queries["copies"].is_valid(), 1, reach)
+
         found, held = [(np.empty(0, np.intp), resident_ids[:0], np.empty(0))], 0
-        for query, resident, cosines in residents.matches(cells.matrix(queries), queries["floor"].to_numpy(), reach):
+        for query, resident, cosines in residents.matches(cells.matrix(queries), floors, radii):
             found.append((query, resident_ids[resident], cosines))
             held += len(query)
-            if held > 10 * keep * len(queries):
+            if held > MAX_HELD_FINDS:
                 found, held = [_best(found, keep)], 0
         query, user_id, cosines = _best(found, keep)
+
         finds = pa.StructArray.from_arrays([_place(cosines), user_id, cosines], ["place", "user_id", "similarity"])
         bounds = np.searchsorted(query, np.arange(len(queries) + 1))
-        answers = pa.record_batch(
-            {"query": queries["user_id"], "copies": queries["copies"], "finds": pa.ListArray.from_arrays(bounds, finds)}
-        )
+        lists = pa.ListArray.from_arrays(bounds, finds)
+        answers = pa.record_batch({"query": queries["user_id"], "copies": queries["copies"], "finds": lists})
         yield answers.filter(np.diff(bounds) > 0)

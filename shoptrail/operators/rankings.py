@@ -26,7 +26,8 @@ def top_brands_by_month(events: DataFrame, count: int = defaults.TOP_BRANDS) ->
     totals = monthly.groupBy("month_no").agg(*named(month_revenue=exact_sum("revenue")))
     leaders = top_per_group(monthly, ["month_no"], count, order, "brand_rank")
 
-    month_before = monthly.select("brand", *named(month_no="month_no + 1", standing=f"struct({order})"))
+    standing = f"struct({', '.join(order)})"
+    month_before = monthly.select("brand", *named(month_no="month_no + 1", standing=standing))
     previous_ranks = (
         month_before.join(leaders, ["month_no", "brand"], "left_semi")
         .join(month_before.selectExpr("month_no", "standing AS rival"), "month_no")

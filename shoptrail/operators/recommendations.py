@@ -43,5 +43,5 @@ def recommend(lists: DataFrame, purchases: DataFrame, count: int = RECOMMENDATIO
         .selectExpr("list_id", "user_id", f"explode(sequence(1, {count} + coalesce(owned, 0))) AS position")
     )
     candidates = needs.join(ranking, ["list_id", "position"]).join(bought, ["user_id", "product_id"], "left_anti")
-    best = top_per_group(candidates, ["user_id"], count, "position", "product_rank")
+    best = top_per_group(candidates, ["user_id"], count, ["position"], "product_rank")
     return best.select("user_id", "product_rank", "product_id", "score", "supporters")

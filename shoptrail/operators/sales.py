@@ -54,7 +54,7 @@ def rank_brands(revenues: DataFrame, count: int = defaults.TOP_BRANDS) -> DataFr
 
 def rank_categories(counts: DataFrame, count: int = defaults.TOP_CATEGORIES) -> DataFrame:
     """The leading rows of :func:`events_by_category`; ties go by name."""
-    leading = top(counts, count, "-events, category_top", "category_rank")
+    leading = top(counts, count, ["-events", "category_top"], "category_rank")
     return leading.select("category_top", "category_rank", "events")
 
 

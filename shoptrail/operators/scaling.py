@@ -113,7 +113,7 @@ def sample_users(profiles: DataFrame, size: int = defaults.SAMPLE_SIZE, seed: in
     Users draw lots by a hash of the seed and their id, so the table's order and layout do not matter.
     """
     lots = profiles.select("*", *named(lot=f"md5(concat('{seed}:', user_id))"))
-    return top(lots, size, "lot, user_id", "sample_no").drop("lot")
+    return top(lots, size, ["lot", "user_id"], "sample_no").drop("lot")
 
 
 def sample_vectors(profiles: DataFrame, size: int = defaults.SAMPLE_SIZE, seed: int = defaults.SEED) -> DataFrame:

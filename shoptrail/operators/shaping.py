@@ -3,29 +3,34 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoptrail.functions import named
 from shoptrail.functions.numbers import finite, rounded
 
 
-def by_revenue(tie_break: str) -> str:
+def by_revenue(tie_break: str) -> list[str]:
     """A sort order: highest revenue first, compared at four decimals so that float noise decides nothing."""
-    return f"-{rounded('revenue', 4)}, {tie_break}"
+    return [f"-{rounded('revenue', 4)}", tie_break]
 
 
-def top(rows: DataFrame, count: int, order: str, rank: str) -> DataFrame:
-    """The first ``count`` rows in an ascending order, numbered from 1 in the column ``rank``.
+def top(rows: DataFrame, count: int, order: Sequence[str], rank: str) -> DataFrame:
+    """The first ``count`` rows in ascending order of some formulas, numbered from 1 in the column ``rank``.
 
-    Spark plans this as a top-k in each task, so no task sorts or receives the whole input.
+    Every task keeps only its own first rows, so the window that numbers them sees just ``count``.
     """
-    return top_per_group(rows, [], count, order, rank)
+    first = rows.orderBy(*map(F.expr, order)).limit(count)
+    return first.selectExpr("*", f"row_number() OVER (ORDER BY {', '.join(order)}) AS {rank}")
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], count: int, order: str, rank: str) -> DataFrame:
-    """:func:`top` within each group. Every task cuts its own share of a group before the shuffle."""
-    groups = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    ranked = rows.selectExpr("*", f"row_number() OVER ({groups} ORDER BY {order}) AS {rank}")
-    return ranked.where(f"{rank} <= {count}")
+def top_per_group(rows: DataFrame, keys: Sequence[str], count: int, order: Sequence[str], rank: str) -> DataFrame:
+    """:func:`top` within each group.
+
+    For counts up to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1000 by default, every task cuts its
+    own share of a group before the shuffle.
+    """
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+    return rows.selectExpr("*", f"row_number() OVER ({window}) AS {rank}").where(f"{rank} <= {count}")
 
 
 def with_empty_groups(figures: DataFrame, groups: DataFrame) -> DataFrame:

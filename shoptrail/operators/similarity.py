@@ -70,8 +70,8 @@ def _pairs_in_cell(similarity: float, living: pa.RecordBatch, visitors: cells.Ba
     resident_ids = living["user_id"].to_numpy()
 
     def pairs(queries: pa.RecordBatch, found_twice: bool) -> cells.Batches:
-        query_ids = queries["user_id"].to_numpy()
-        for query, resident, cosines in residents.matches(cells.matrix(queries), np.full(len(queries), similarity)):
+        query_ids, floors = queries["user_id"].to_numpy(), np.full(len(queries), similarity)
+        for query, resident, cosines in residents.matches(cells.matrix(queries), floors, cells.radius(floors)):
             one, other = query_ids[query], resident_ids[resident]
             found = pa.record_batch(
                 {"user_a": np.minimum(one, other), "user_b": np.maximum(one, other), "similarity": cosines}

@@ -6,34 +6,31 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.errors import MissingInputError, SchemaError
+from shoptrail.errors import InputError, MissingInputError, SchemaError
 from shoptrail.operators import sketches
 from shoptrail.operators.cleaning import clean_events, rejected_events
-from shoptrail.plans.report import TOTALS, sales_report, update_report
+from shoptrail.plans.report import TOTALS, load_report, sales_report, update_report
 from shoptrail.plans.workspace import Workspace
 from shoptrail.schemas import CLEAN_EVENTS, CSV_COLUMNS
 from shoptrail.session import side_by_side
 from shoptrail.sources.event_csv import DECIMAL_WITH_EXPONENT, EventCsv
-from shoptrail.sources.event_files import MONTHLY_FILES, discover
-from shoptrail.sources.tables import read_table, save_table, write_table
+from shoptrail.sources.event_files import MONTHLY_FILES, EventFile, discover, list_event_files
+from shoptrail.sources.tables import read_table, require_table, save_table, write_table
 
 log = logging.getLogger(__name__)
 
 
-def read_exports(spark: SparkSession, input_folder: str, names: Sequence[str] = MONTHLY_FILES) -> DataFrame:
-    """The raw events of a folder's monthly exports, or else of all its CSV files.
+def read_exports(spark: SparkSession, exports: Sequence[EventFile]) -> DataFrame:
+    """The raw events of some exports.
 
-    Malformed lines are left out. A folder without CSV files, or a file with an unsound header, is an error,
-    because a report that silently lacked a month would mislead.
+    Malformed lines are left out. An unsound header is an error, because a report that silently lacked a whole
+    month would mislead.
     """
-    exports = EventCsv(spark, discover(spark, {input_folder: input_folder}, names), DECIMAL_WITH_EXPONENT)
-    if not exports.exports:
-        raise MissingInputError(f"There are no CSV files in {input_folder}")
-    unsound = [export.path for export in exports.exports if not exports.header_ok(export)]
+    source = EventCsv(spark, exports, DECIMAL_WITH_EXPONENT)
+    unsound = [export.path for export in exports if not source.header_ok(export)]
     if unsound:
         raise SchemaError(f"The header of {', '.join(unsound)} must name each of {', '.join(CSV_COLUMNS)} once")
-    log.info("Reading %d CSV files from %s", len(exports.exports), input_folder)
-    return exports.events()
+    return source.events()
 
 
 def save_clean_events(raw: DataFrame, workspace: Workspace) -> None:
@@ -58,19 +55,24 @@ def ingest(spark: SparkSession, input_folder: str, workspace: Workspace, names:
 
     The text is parsed once and without a shuffle; the report is computed from the Parquet output.
     """
-    save_clean_events(read_exports(spark, input_folder, names), workspace)
+    exports = discover(spark, {input_folder: input_folder}, names)
+    if not exports:
+        raise MissingInputError(f"There are no CSV files in {input_folder}")
+    log.info("Reading %d CSV files from %s", len(exports), input_folder)
+    save_clean_events(read_exports(spark, exports), workspace)
+    update_report(spark, workspace.report, {"source_files": [export.path for export in exports]})
     return refresh_report(spark, workspace)
 
 
-def replace_files(resent: DataFrame, workspace: Workspace) -> list[int]:
-    """Swap in source files that were delivered again, refresh the report, and return the files' numbers.
+def replace_files(resent: DataFrame, numbers: Sequence[int], workspace: Workspace) -> dict:
+    """Swap in source files that were delivered again, refresh the report, and return its totals.
 
-    ``resent`` holds the whole new content of each, as raw events. Other files' folders are not touched. A
-    resent file without clean rows is left empty. Repeating the call, also after a failure, does no harm.
+    ``resent`` holds the whole new content of the files with these ``numbers``, as raw events. One without
+    clean rows is left empty, and the folders of other files are not touched. Repeating the call does no harm,
+    and completes the swap after a failure.
     """
     spark = resent.sparkSession
-    load_clean_events(spark, workspace)
-    numbers = sorted(row.file_idx for row in resent.select("file_idx").distinct().collect())
+    require_table(spark, workspace.clean_events)
     events = clean_events(resent)
 
     def swap(number: int) -> None:
@@ -78,8 +80,19 @@ def replace_files(resent: DataFrame, workspace: Workspace) -> list[int]:
         write_table(events.where(f"file_idx = {number}").drop("file_idx"), folder)
 
     side_by_side(spark, *(partial(swap, number) for number in numbers))
-    refresh_report(spark, workspace)
-    return numbers
+    return refresh_report(spark, workspace)
+
+
+def reingest(spark: SparkSession, input_folder: str, workspace: Workspace) -> dict:
+    """:func:`replace_files` with the CSV files of a folder, which must be named as in the first delivery."""
+    ingested = load_report(spark, workspace.report).get("source_files", [])
+    resent = {export.path: export.parts for export in list_event_files(spark, {input_folder: input_folder})}
+    if not resent:
+        raise MissingInputError(f"There are no CSV files in {input_folder}")
+    if unknown := sorted(resent.keys() - set(ingested)):
+        raise InputError(f"{', '.join(unknown)} cannot replace anything: no file of that name was ingested")
+    exports = [EventFile(input_folder, path, resent.get(path, ()), number) for number, path in enumerate(ingested)]
+    return replace_files(read_exports(spark, exports), [ingested.index(path) for path in resent], workspace)
 
 
 def quarantine_events(raw: DataFrame, workspace: Workspace) -> DataFrame:

@@ -66,3 +66,7 @@ class Workspace:
     def view(self, name: str) -> str:
         """One of the tables behind the dashboard."""
         return f"{self.root}/dashboard/{name}"
+
+    def stream(self, name: str) -> str:
+        """The progress and result of one streaming job."""
+        return f"{self.root}/streams/{name}"

@@ -74,10 +74,11 @@ def reingest_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.temporary(spark, "reingest")
     first, resent = (inputs.table(spark, data_dir, name) for name in ("shop_events", "resent_events"))
     ingest.save_clean_events(first, workspace)
-    replaced = ingest.replace_files(resent, workspace)
-    delivered = first.union(resent).select("file_idx").distinct()
+    replaced = [row.file_idx for row in resent.select("file_idx").distinct().collect()]
+    ingest.replace_files(resent, replaced, workspace)
+    delivered = first.union(resent).select("file_idx", F.col("file_idx").isin(replaced).alias("replaced"))
     counts = kpis.figures(ingest.load_clean_events(spark, workspace), ["file_idx"])
-    return delivered.withColumn("replaced", F.col("file_idx").isin(replaced)).join(counts, "file_idx", "left").fillna(0)
+    return delivered.distinct().join(counts, "file_idx", "left").fillna(0)
 
 
 def upsert_profile_store(spark: SparkSession, data_dir: str) -> DataFrame:

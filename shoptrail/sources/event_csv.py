@@ -8,7 +8,6 @@ text and split with built-in functions. All files are read in one scan, large on
 import csv
 from collections.abc import Sequence
 from functools import partial
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +35,7 @@ MAX_BROADCAST_PARTS = 1_000_000
 
 # monotonically_increasing_id() counts the rows of a task in its lowest 33 bits.
 _ROWS_PER_TASK = 1 << 33
+_SEQUENCE_NUMBERS = 1 << 63
 
 _LAYOUT = {
     "uri": "string",
@@ -86,7 +86,7 @@ class EventCsv:
 
     def events(self) -> DataFrame:
         """The readable lines as raw events, with their ``folder`` and ``path``."""
-        lines = self._parse(self._scan([export for export in self.exports if self.header_ok(export)]))
+        lines = self._parse(self._scan(only_sound=True))
         return lines.where("problem IS NULL").selectExpr("folder", "path", *RAW_EVENTS)
 
     def lines(self) -> DataFrame:
@@ -97,20 +97,22 @@ class EventCsv:
         * ``header_split``: a number shared by a header and the lines of its split, otherwise null. The
           header is the one among them with the lowest ``event_seq``.
         """
-        return self._parse(self._scan(self.exports))
+        return self._parse(self._scan(only_sound=False))
 
-    def _scan(self, exports: Sequence[EventFile]) -> DataFrame:
+    def _scan(self, only_sound: bool) -> DataFrame:
         """The lines of the exports, each beside the layout that its header declares."""
-        sound = {export: self.header_ok(export) for export in exports}
-        parts = [(export, ok, part) for export, ok in sound.items() for part in export.parts]
-        locations = [_visible(self.spark, part.location) for _, _, part in parts]
-        first_seqs = accumulate((part.size + _ROWS_PER_TASK for _, _, part in parts), initial=0)
-        rows = []
-        for (export, ok, part), location, first_seq in zip(parts, locations, first_seqs):
-            header = self.headers[part]
-            places = [header.index(name) if ok else None for name in CSV_COLUMNS]
-            origin = (files.uri(self.spark, location), export.folder, export.path, export.file_idx)
-            rows.append((*origin, first_seq, ok, len(header), *places))
+        locations, rows = [], []
+        for number, export in enumerate(self.exports):
+            sound = self.header_ok(export)
+            # Each export owns an equal range of sequence numbers, so one can be replaced without the others.
+            first_seq = number * (_SEQUENCE_NUMBERS // len(self.exports))
+            for part in export.parts if sound or not only_sound else ():
+                locations.append(_visible(self.spark, part.location))
+                header = self.headers[part]
+                places = [header.index(name) if sound else None for name in CSV_COLUMNS]
+                origin = (files.uri(self.spark, locations[-1]), export.folder, export.path, export.file_idx)
+                rows.append((*origin, first_seq, sound, len(header), *places))
+                first_seq += part.size + _ROWS_PER_TASK
         layouts = small_table(self.spark, rows, _LAYOUT)
         if len(rows) <= MAX_BROADCAST_PARTS:
             layouts = F.broadcast(layouts)

@@ -20,15 +20,15 @@ def write_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()
     rows.write.mode("overwrite").options(**options).partitionBy(*partition_by).parquet(location)
 
 
-def is_complete(spark: SparkSession, location: str) -> bool:
-    """Whether the last write of a table ran to its end."""
-    return files.exists(spark, f"{location}/_SUCCESS")
+def require_table(spark: SparkSession, location: str) -> None:
+    """Fail unless the last write of a table ran to its end. What a stopped job left behind counts as missing."""
+    if not files.exists(spark, f"{location}/_SUCCESS"):
+        raise MissingInputError(f"There is no complete table at {location}; run the job that writes it first")
 
 
 def read_table(spark: SparkSession, location: str, columns: Columns | None = None) -> DataFrame:
-    """Read what :func:`write_table` wrote. What a stopped job left behind counts as missing."""
-    if not is_complete(spark, location):
-        raise MissingInputError(f"There is no complete table at {location}; run the job that writes it first")
+    """Read what :func:`write_table` wrote, with the given columns or else with those it has."""
+    require_table(spark, location)
     if columns is None:
         return spark.read.parquet(location)
     return spark.read.schema(ddl(columns)).parquet(location).selectExpr(*columns)
