@@ -16,7 +16,6 @@ from shoptrail.queries import estimates, events, features, jobs, models, sales,
 from shoptrail.schemas import FEATURES
 from shoptrail.session import session_builder
 from shoptrail.sources.event_files import MONTHLY_FILES
-from shoptrail.sources.tables import write_table
 from shoptrail.streaming.events import CleanEventsJob, GlobalKpisJob, SalesMetricsJob, UserProfilesJob
 
 log = logging.getLogger(__name__)
@@ -101,7 +100,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> dict | DataFrame:
     result = ANALYSES[args.name](spark, args.input)
     if args.output is None:
         return result
-    write_table(result, args.output)
+    result.write.parquet(args.output)
     return {args.name: args.output}
 
 
@@ -155,7 +154,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "input")
     query.add_argument("name", choices=ANALYSES, metavar="name", help=", ".join(ANALYSES))
-    query.add_argument("--output", help="save the result as this Parquet table instead of showing it")
+    query.add_argument("--output", help="save the result as this new Parquet table instead of showing it")
     return parser
 
 

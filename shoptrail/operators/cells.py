@@ -3,7 +3,7 @@
 This is range partitioning in eight dimensions. A k-d tree, fitted on a sample of bounded size, cuts the
 sphere of directions into *cells* of about equally many users, and each cell becomes one Spark partition.
 A user is a *resident* of one cell, and a *visitor* to the others that lie within their search radius. The
-sample only balances the cells: results do not depend on it.
+sample only balances the cells: exact results do not depend on it.
 """
 
 import math

@@ -47,11 +47,10 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     A component is named after one of its nodes. A node whose only edges lead to itself has no row.
     """
+    # Edges that a retried task would choose differently must be fixed before a shuffle can mix two attempts.
+    edges = materialize(edges.where("a != b"))
     contractions = []
-    while True:
-        edges = materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        if edges.count() <= edges_per_task:
-            break
+    while edges.count() > edges_per_task:
         draw = f"xxhash64(other, {len(contractions)})"
         ends = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
         merges = materialize(ends.groupBy("node").agg(*named(target=f"min_by(other, {draw})")))
@@ -59,6 +58,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         for end, other_end in ("ab", "ba"):
             edges = spread_join(edges, merges.withColumnRenamed("node", end), end)
             edges = edges.selectExpr(f"target AS {end}", other_end)
+        edges = materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
     components = edges.coalesce(1).mapInArrow(_finish, "node bigint, component bigint")
     for merges in reversed(contractions):

@@ -124,11 +124,13 @@ def coreset(vectors: DataFrame, size: int = CORESET_SIZE, seed: int = defaults.S
         .selectExpr(f"importance / ({lot}) AS priority", "importance", "copies", *Z_SCORES)
         .orderBy("priority", ascending=False)
         .limit(size + 1)
-        .collect()
+        # Unlike collect(), this merges the tasks' candidates on an executor and fetches only the winners.
+        .toArrow()
     )
-    threshold = drawn.pop().priority if len(drawn) > size else 0.0
-    _, importance, copies, points = np.hsplit(np.array(drawn).reshape(-1, 3 + DIMENSIONS), [1, 2, 3])
-    return np.ascontiguousarray(points), (copies * np.maximum(1, threshold / importance)).ravel()
+    priority, importance, copies, *coordinates = (column.to_numpy() for column in drawn.columns)
+    threshold = priority[size] if len(drawn) > size else 0.0
+    weights = copies * np.maximum(1, threshold / importance)
+    return np.column_stack(coordinates)[:size], weights[:size]
 
 
 def micro_clusters(vectors: DataFrame, size: int, seed: int = defaults.SEED) -> tuple[np.ndarray, np.ndarray]:

@@ -9,6 +9,7 @@ from shoptrail.functions.numbers import exact_sum
 from shoptrail.functions.times import month_number, period
 from shoptrail.operators.segments import valid_labels
 from shoptrail.operators.shaping import by_revenue, top_per_group
+from shoptrail.operators.skew import spread_join
 from shoptrail.sources.scratch import materialize
 
 TOP_PRODUCTS = 10
@@ -28,9 +29,9 @@ def top_brands_by_month(events: DataFrame, count: int = defaults.TOP_BRANDS) ->
 
     standing = f"struct({', '.join(order)})"
     month_before = monthly.select("brand", *named(month_no="month_no + 1", standing=standing))
+    rivals = month_before.selectExpr("month_no", "standing AS rival")
     previous_ranks = (
-        month_before.join(leaders, ["month_no", "brand"], "left_semi")
-        .join(month_before.selectExpr("month_no", "standing AS rival"), "month_no")
+        spread_join(rivals, month_before.join(leaders, ["month_no", "brand"], "left_semi"), "month_no")
         .groupBy("month_no", "brand")
         .agg(*named(previous_rank="int(count_if(rival <= standing))"))
     )

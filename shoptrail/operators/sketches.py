@@ -9,8 +9,8 @@ from shoptrail.operators.shaping import long_form, with_empty_groups
 from shoptrail.schemas import FEATURES
 from shoptrail.sources.tables import small_table
 
-# 2**15 HyperLogLog registers: at most 32 KiB per sketch, with a standard error of 0.6%.
-REGISTER_BITS = 15
+# 2**14 HyperLogLog registers: at most 16 KiB per sketch, with a standard error of 0.8%.
+REGISTER_BITS = 14
 
 # Quantile sketches are off by at most one part in this many of the ranks.
 MEDIAN_ACCURACY = 5_000

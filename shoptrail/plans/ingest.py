@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,10 +11,9 @@ from shoptrail.operators.cleaning import clean_events, rejected_events
 from shoptrail.plans.report import TOTALS, load_report, sales_report, update_report
 from shoptrail.plans.workspace import Workspace
 from shoptrail.schemas import CLEAN_EVENTS, CSV_COLUMNS
-from shoptrail.session import side_by_side
 from shoptrail.sources.event_csv import DECIMAL_WITH_EXPONENT, EventCsv
 from shoptrail.sources.event_files import MONTHLY_FILES, EventFile, discover, list_event_files
-from shoptrail.sources.tables import read_table, require_table, save_table, write_table
+from shoptrail.sources.tables import read_table, replace_partitions, save_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -71,16 +69,8 @@ def replace_files(resent: DataFrame, numbers: Sequence[int], workspace: Workspac
     clean rows is left empty, and the folders of other files are not touched. Repeating the call does no harm,
     and completes the swap after a failure.
     """
-    spark = resent.sparkSession
-    require_table(spark, workspace.clean_events)
-    events = clean_events(resent)
-
-    def swap(number: int) -> None:
-        folder = f"{workspace.clean_events}/file_idx={number}"
-        write_table(events.where(f"file_idx = {number}").drop("file_idx"), folder)
-
-    side_by_side(spark, *(partial(swap, number) for number in numbers))
-    return refresh_report(spark, workspace)
+    replace_partitions(clean_events(resent), workspace.clean_events, "file_idx", numbers)
+    return refresh_report(resent.sparkSession, workspace)
 
 
 def reingest(spark: SparkSession, input_folder: str, workspace: Workspace) -> dict:

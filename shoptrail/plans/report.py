@@ -1,67 +1,70 @@
 """The sales report: one small JSON document of totals, rankings and time series, and its tables."""
 
-from functools import reduce
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.errors import MissingInputError
 from shoptrail.functions import named
 from shoptrail.functions.labels import PRICE_BUCKETS
+from shoptrail.functions.times import month_number
 from shoptrail.operators import kpis, sales
-from shoptrail.schemas import ddl
+from shoptrail.schemas import Columns, ddl
 from shoptrail.session import side_by_side
 from shoptrail.sources import files
 from shoptrail.sources.scratch import materialize
 
 TOTALS = {"total_events": "bigint", "total_revenue": "double", "unique_users": "bigint", "unique_products": "bigint"}
 
+
+class RecordList(NamedTuple):
+    """One of the report's lists: the dimension it covers, the field that names an entry, and all fields."""
+
+    dimension: str
+    key: str
+    fields: Columns
+
+
 _VOLUME = {"events": "bigint", "revenue": "double", "mean_price": "double"}
 _PRICES = dict.fromkeys(sales.PRICE_STATISTICS, "double")
 
-# The report's lists of records, each in the order in which it is shown.
 LISTS = {
-    "revenue_by_brand": {"brand": "string", "brand_rank": "int", "revenue": "double"},
-    "count_by_category": {"category_top": "string", "category_rank": "int", "events": "bigint"},
-    "hourly_stats": {"hour": "int", **_VOLUME},
-    "monthly_stats": {"year": "int", "month": "int", "period": "string", **_VOLUME},
-    "price_bucket_stats": {"price_bucket": "string", "events": "bigint", **_PRICES},
+    "revenue_by_brand": RecordList("brand", "brand", {"brand": "string", "brand_rank": "int", "revenue": "double"}),
+    "count_by_category": RecordList(
+        "category", "category_top", {"category_top": "string", "category_rank": "int", "events": "bigint"}
+    ),
+    "hourly_stats": RecordList("hour", "hour", {"hour": "int", **_VOLUME}),
+    "monthly_stats": RecordList("month", "period", {"year": "int", "month": "int", "period": "string", **_VOLUME}),
+    "price_bucket_stats": RecordList(
+        "bucket", "price_bucket", {"price_bucket": "string", "events": "bigint", **_PRICES}
+    ),
 }
 
-# For the flat form of the report: each list's section, and the field that names its entries.
-_SECTIONS = {
-    "revenue_by_brand": ("brand", "brand"),
-    "count_by_category": ("category", "category_top"),
-    "hourly_stats": ("hour", "hour"),
-    "monthly_stats": ("month", "period"),
-    "price_bucket_stats": ("bucket", "price_bucket"),
-}
+
+def _records(metrics: DataFrame, listed: RecordList) -> list[dict]:
+    """One list of the report, in the order in which it is shown."""
+    rows = metrics.where(f"dimension = '{listed.dimension}'").withColumnRenamed("entry", listed.key)
+    match listed.dimension:
+        case "brand":
+            rows, place = sales.rank_brands(rows), "brand_rank"
+        case "category":
+            rows, place = sales.rank_categories(rows), "category_rank"
+        case "hour":
+            rows, place = rows.selectExpr("int(hour) AS hour", *_VOLUME), "hour"
+        case "month":
+            parts = named(year="int(left(period, length(period) - 3))", month="int(right(period, 2))")
+            rows, place = rows.select("*", *parts), month_number()
+        case _:
+            rows, place = sales.round_bucket_stats(rows), f"array_position(array{PRICE_BUCKETS}, price_bucket)"
+    ordered = sorted(rows.selectExpr(f"{place} AS place", *listed.fields).collect())
+    return [dict(zip(listed.fields, values)) for _, *values in ordered]
 
 
 def _lists(events: DataFrame) -> dict[str, list[dict]]:
     metrics = materialize(sales.sales_metrics(events))
-
-    def dimension(name: str, **keys: str) -> DataFrame:
-        return metrics.where(f"dimension = '{name}'").select("*", *named(**keys))
-
-    def records(name: str, rows: DataFrame, order) -> list[dict]:
-        return [row.asDict() for row in sorted(rows.selectExpr(*LISTS[name]).collect(), key=order)]
-
-    months = dimension("month", year="int(substring_index(entry, '-', 1))", month="int(right(entry, 2))", period="entry")
-    tables = {
-        "revenue_by_brand": (sales.rank_brands(dimension("brand", brand="entry")), lambda row: row.brand_rank),
-        "count_by_category": (
-            sales.rank_categories(dimension("category", category_top="entry")),
-            lambda row: row.category_rank,
-        ),
-        "hourly_stats": (dimension("hour", hour="int(entry)"), tuple),
-        "monthly_stats": (months, tuple),
-        "price_bucket_stats": (
-            sales.round_bucket_stats(dimension("bucket", price_bucket="entry")),
-            lambda row: PRICE_BUCKETS.index(row.price_bucket),
-        ),
-    }
-    fetched = side_by_side(events.sparkSession, *(lambda name=name: records(name, *tables[name]) for name in tables))
-    return dict(zip(tables, fetched))
+    fetched = side_by_side(events.sparkSession, *(partial(_records, metrics, listed) for listed in LISTS.values()))
+    return dict(zip(LISTS, fetched))
 
 
 def sales_report(events: DataFrame) -> dict:
@@ -88,7 +91,7 @@ class SavedReport:
     def __init__(self, spark: SparkSession, location: str):
         if not load_report(spark, location).keys() >= {*TOTALS, *LISTS}:
             raise MissingInputError(f"There is no sales report at {location}; run the ingest phase first")
-        columns = TOTALS | {name: f"array<struct<{ddl(fields)}>>" for name, fields in LISTS.items()}
+        columns = TOTALS | {name: f"array<struct<{ddl(listed.fields)}>>" for name, listed in LISTS.items()}
         self._row = spark.read.schema(ddl(columns)).json(location, multiLine=True, mode="FAILFAST")
 
     def totals(self) -> DataFrame:
@@ -110,7 +113,7 @@ class SavedReport:
             self._row.selectExpr(f"posexplode({name})").select(
                 *named(section=f"'{section}'", entry=f"string(col.{key})", entry_no="pos + 1"), "col.*"
             )
-            for name, (section, key) in _SECTIONS.items()
+            for name, (section, key, _) in LISTS.items()
         )
         flat = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), sections, total)
         return flat.selectExpr("section", "entry", "entry_no", *sales.MEASURES, "unique_users", "unique_products")

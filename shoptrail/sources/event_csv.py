@@ -30,6 +30,9 @@ PLAIN_INTEGER = r"[+-]?\d++"
 PLAIN_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 DECIMAL_WITH_EXPONENT = PLAIN_DECIMAL + r"(?:[eE][+-]?\d++)?"
 
+# Up to this many parts are opened directly for their header. More are left to a distributed scan.
+MAX_OPENED_PARTS = 5_000
+
 # The headers of up to this many parts, a few hundred bytes each, are sent to every task.
 MAX_BROADCAST_PARTS = 1_000_000
 
@@ -65,15 +68,15 @@ def is_sound(header: Sequence[str]) -> bool:
 
 
 class EventCsv:
-    """A set of exports whose headers have been checked. Creating it reads only the first line of each."""
+    """A set of exports whose headers have been checked."""
 
     def __init__(self, spark: SparkSession, exports: Sequence[EventFile], price_pattern: str = PLAIN_DECIMAL):
         self.spark = spark
         self.exports = list(exports)
         self.patterns = {"bigint": PLAIN_INTEGER, "double": price_pattern}
         parts = [part for export in exports for part in export.parts]
-        first_lines = side_by_side(spark, *(partial(files.first_line, spark, part.location) for part in parts))
-        self.headers = dict(zip(parts, map(header_names, first_lines)))
+        self.locations = {part: _visible(spark, part.location) for part in parts}
+        self.headers = dict(zip(parts, map(header_names, _first_lines(spark, list(self.locations.values())))))
 
     def header_ok(self, export: EventFile) -> bool:
         """Whether the export can be read. One that cannot gives no rows."""
@@ -107,7 +110,7 @@ class EventCsv:
             # Each export owns an equal range of sequence numbers, so one can be replaced without the others.
             first_seq = number * (_SEQUENCE_NUMBERS // len(self.exports))
             for part in export.parts if sound or not only_sound else ():
-                locations.append(_visible(self.spark, part.location))
+                locations.append(self.locations[part])
                 header = self.headers[part]
                 places = [header.index(name) if sound else None for name in CSV_COLUMNS]
                 origin = (files.uri(self.spark, locations[-1]), export.folder, export.path, export.file_idx)
@@ -116,7 +119,7 @@ class EventCsv:
         layouts = small_table(self.spark, rows, _LAYOUT)
         if len(rows) <= MAX_BROADCAST_PARTS:
             layouts = F.broadcast(layouts)
-        return _read_text(self.spark, locations).join(layouts, "uri", "left")
+        return _read_text(self.spark, locations).where("line != ''").join(layouts, "uri", "left")
 
     def _parse(self, lines: DataFrame) -> DataFrame:
         split = lines.select("*", *named(fields=_fields("line")))
@@ -173,23 +176,29 @@ def _visible(spark: SparkSession, location: str) -> str:
     return files.copy(spark, location, f"{scratch_folder(spark, 'hidden-export')}/export.csv")
 
 
+def _first_lines(spark: SparkSession, locations: Sequence[str]) -> list[str]:
+    """The first line of each file; an empty one for an empty file."""
+    if len(locations) <= MAX_OPENED_PARTS:
+        return side_by_side(spark, *(partial(files.first_line, spark, location) for location in locations))
+    starts = _read_text(spark, locations).where("split_start = 0")
+    found = dict(starts.groupBy("uri").agg(F.min_by("line", "position")).collect())
+    return [found.get(files.uri(spark, location), "") for location in locations]
+
+
 def _read_text(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
-    """The non-empty lines of text files, with a ``position`` that rises through each file.
+    """The lines of text files, with a ``position`` that rises through each file.
 
     The position is the split's byte offset plus the task's row counter. Only a file's last split can share
     a task with others, and a split has fewer lines than bytes, so it never reaches the next split's offset.
     """
     if not locations:
         return small_table(spark, [], _TEXT)
-    return (
-        spark.read.text(list(map(files.without_wildcards, locations)), recursiveFileLookup=True)
-        .where("value != ''")
-        .select(
-            *named(
-                uri="_metadata.file_path",
-                split_start="_metadata.file_block_start",
-                position=f"_metadata.file_block_start + monotonically_increasing_id() % {_ROWS_PER_TASK}",
-                line="value",
-            )
+    text = spark.read.text(list(map(files.without_wildcards, locations)), recursiveFileLookup=True)
+    return text.select(
+        *named(
+            uri="_metadata.file_path",
+            split_start="_metadata.file_block_start",
+            position=f"_metadata.file_block_start + monotonically_increasing_id() % {_ROWS_PER_TASK}",
+            line="value",
         )
     )

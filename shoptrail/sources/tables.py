@@ -7,15 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shoptrail.errors import MissingInputError, SchemaError
+from shoptrail.errors import InputError, MissingInputError, SchemaError
 from shoptrail.schemas import Columns, ddl
 from shoptrail.sources import files
 
 SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
+def _refuse_foreign_files(spark: SparkSession, location: str) -> None:
+    if files.exists(spark, location) and not files.exists(spark, f"{location}/_SUCCESS"):
+        for found in files.walk(spark, location):
+            if not found.path.rpartition("/")[2].startswith(("part-", ".", "_")):
+                raise InputError(f"{location} is not a table and will not be replaced: it holds {found.path}")
+
+
 def write_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a whole table with Snappy Parquet, whatever the session's own writer settings are."""
+    """Write a whole table as Snappy Parquet, whatever the session's own writer settings are.
+
+    It takes the place of an earlier table, finished or not, but never of anything else.
+    """
+    _refuse_foreign_files(rows.sparkSession, location)
     options = {"compression": "snappy", "partitionOverwriteMode": "static", SUCCESS_MARKER_OPTION: "true"}
     rows.write.mode("overwrite").options(**options).partitionBy(*partition_by).parquet(location)
 
@@ -40,6 +51,17 @@ def save_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ())
     return read_table(rows.sparkSession, location, dict(rows.dtypes))
 
 
+def replace_partitions(rows: DataFrame, location: str, column: str, numbers: Iterable[int]) -> None:
+    """Make ``rows`` the content of the folders of a table in which ``column`` has one of the ``numbers``."""
+    require_table(rows.sparkSession, location)
+    filled = {number for (number,) in rows.select(column).distinct().collect()}
+    writer = rows.write.mode("overwrite").options(compression="snappy", partitionOverwriteMode="dynamic")
+    writer.partitionBy(column).parquet(location)
+    # A dynamic overwrite passes over the folders for which it has no rows, so those get an empty table.
+    for number in set(numbers) - filled:
+        write_table(rows.where("false").drop(column), f"{location}/{column}={number}")
+
+
 def require_columns(rows: DataFrame, names: Iterable[str], table: str) -> None:
     """Fail early, naming every column that is lacking."""
     lacking = [name for name in names if name not in rows.columns]

@@ -21,7 +21,8 @@ TIMES = [
 BAD_TIMES = [None, "", "soon", "2019-02-29 10:00:00 UTC", "2020-01-01 24:00:00", " 2020-01-01 10:00:00", "2020-01-01"]
 PRICES = [0.01, 0.1, 0.2, 0.3, 19.99, 50.0, 50.01, 123.4567, 300.0, 300.01, 2999.0]
 BAD_PRICES = [None, 0.0, -0.0, -5.0, math.nan, math.inf, -math.inf]
-BRANDS = ["acme", "Acme", "acme ", "café", "cafe\N{COMBINING ACUTE ACCENT}", 'a,"b"', "unknown", "NA", "", None, "😀", "ｚ"]
+BRANDS = ["acme", "Acme", "acme ", "café", "cafe\N{COMBINING ACUTE ACCENT}", 'a,"b"', "😀", "ｚ"]
+BRANDS += ["unknown", "NA", "", None]
 CODES = ["garden.tools.saw", "garden", "Garden.x", ".hidden", "toys.", "null", "null.x", "unknown.y", None]
 KINDS = ["view", "view", "cart", "purchase", "purchase", "Purchase", "unknown", None]
 USERS = [*range(-2, 40), 63, 64, 2**63 - 1, -(2**63)]

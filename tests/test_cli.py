@@ -25,7 +25,8 @@ def command(spark, capsys):
 
 def test_a_run_and_the_commands_that_build_on_it(spark, command, tmp_path, workspace):
     exports, target = two_months.write(tmp_path / "in"), ["--workspace", workspace.root]
-    summary = json.loads(command("run", "--input", exports, *target, "--exact-profiles", "--all-users", "--segments", 2))
+    options = ["--exact-profiles", "--all-users", "--segments", 2]
+    summary = json.loads(command("run", "--input", exports, *target, *options))
     assert (summary["total_events"], sum(summary["segment_sizes"]), summary["n_segments"]) == (6, 3, 2)
     assert rows(profiling.load_profiles(spark, workspace), "user_id", "avg_price")[0] == (1, 150)
 

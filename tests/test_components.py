@@ -34,7 +34,8 @@ def test_forest_unites_exactly_the_connected_nodes(edges):
 @pytest.mark.parametrize("edges_per_task", [10, 10_000])
 def test_components_of_a_chain_a_star_and_scattered_edges(spark, edges_per_task):
     scattered = np.random.default_rng(0).integers(1000, 1200, size=(120, 2)).tolist()
-    edges = [*pairwise(range(200)), *((-1, leaf) for leaf in range(500, 650)), *((a, b) for a, b in scattered if a != b)]
+    star = [(-1, leaf) for leaf in range(500, 650)]
+    edges = [*pairwise(range(200)), *star, *((a, b) for a, b in scattered if a != b)]
     table = small_table(spark, [*edges, (1, 0), (7, 7)], {"a": "bigint", "b": "bigint"})
     found = rows(connected_components(table, edges_per_task))
     nodes = {node for edge in edges for node in edge}

@@ -24,8 +24,8 @@ def assert_about_quantile(values, estimate, share, error):
 
 
 def test_distinct_estimates_are_close(spark, data_dir):
-    entries = defaultdict(list)
-    for file, category, *ids in rows(inputs.events(spark, data_dir), "file_idx", "category_top", "user_id", "product_id"):
+    events, entries = inputs.events(spark, data_dir), defaultdict(list)
+    for file, category, *ids in rows(events, "file_idx", "category_top", "user_id", "product_id"):
         for entry in [("total", "all"), ("file", str(file)), ("category", category)]:
             entries[entry].append(ids)
     found = rows(estimates.approx_distinct_counts(spark, data_dir))
@@ -37,9 +37,9 @@ def test_distinct_estimates_are_close(spark, data_dir):
 
 
 def test_a_files_sketch_stops_growing(spark):
-    events = spark.range(500_000).selectExpr("0 AS file_idx", "'a' AS category_top", "id AS user_id", "id AS product_id")
-    saved = sketches.id_sketches(events)
-    assert all(len(users) < 40_000 for (users,) in rows(saved, "users"))
+    columns = ["0 AS file_idx", "'a' AS category_top", "id AS user_id", "id AS product_id"]
+    saved = sketches.id_sketches(spark.range(500_000).selectExpr(*columns))
+    assert all(len(users) < 20_000 for (users,) in rows(saved, "users"))
     assert all(abs(users / 500_000 - 1) < 0.03 for (users,) in rows(sketches.distinct_estimates(saved), "approx_users"))
 
 
@@ -65,7 +65,7 @@ def test_approximate_quartiles_are_close_in_rank(spark, data_dir):
 
 
 def test_frequent_products_are_all_found_and_no_others(spark, data_dir):
-    counts = Counter(product for (product,) in rows(inputs.events(spark, data_dir), "product_id") if product is not None)
+    counts = Counter(product for (product,) in rows(inputs.events(spark, data_dir).select("product_id").dropna()))
     total = counts.total()
     expected = sorted((product, count, total) for product, count in counts.items() if count * 500 >= total)
     assert rows(estimates.approx_frequent_products(spark, data_dir)) == expected

@@ -3,17 +3,24 @@
 import csv
 import io
 
+import pytest
 from hypothesis import HealthCheck, given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
 from shoptrail.functions.labels import MISSING_MARKS
 from shoptrail.schemas import CSV_COLUMNS
+from shoptrail.sources import event_csv
 from shoptrail.sources.event_csv import DECIMAL_WITH_EXPONENT, EventCsv
 from shoptrail.sources.event_files import discover, list_event_files
 from tests.support import GOOD_EVENT, HEADER, csv_line, rows, write_lines
 
 
+@pytest.fixture(params=[0, event_csv.MAX_OPENED_PARTS], ids=["scanned", "opened"])
+def either_header_reader(request, monkeypatch):
+    monkeypatch.setattr(event_csv, "MAX_OPENED_PARTS", request.param)
+
+
 def chosen(spark, folder):
     return [(export.file_idx, export.path) for export in discover(spark, {"in": str(folder)})]
 
@@ -38,7 +45,7 @@ def test_without_monthly_names_all_csv_files_go_by_path(spark, tmp_path):
     assert chosen(spark, tmp_path) == list(enumerate(["Z.csv", "w-10.csv", "w-2.csv", "w/2019-Oct.csv"]))
 
 
-def test_columns_bind_by_header_name(spark, tmp_path):
+def test_columns_bind_by_header_name(spark, tmp_path, either_header_reader):
     backwards = [",".join(["note", *reversed(line.split(","))]) for line in (HEADER, csv_line())]
     write_lines(tmp_path / "backwards.csv", *backwards)
     write_lines(tmp_path / "quoted.csv", HEADER.replace("brand", '"brand"'), csv_line())
@@ -46,7 +53,7 @@ def test_columns_bind_by_header_name(spark, tmp_path):
     assert rows(exports(spark, tmp_path).events(), *CSV_COLUMNS) == [tuple(map(GOOD_EVENT.get, CSV_COLUMNS))] * 3
 
 
-def test_a_file_with_an_unsound_header_gives_no_rows(spark, tmp_path):
+def test_a_file_with_an_unsound_header_gives_no_rows(spark, tmp_path, either_header_reader):
     headers = [HEADER.replace(",price", ""), f"{HEADER},price", HEADER.upper(), f" {HEADER}", f'"{HEADER}', ""]
     for number, header in enumerate(headers):
         write_lines(tmp_path / f"{number}.csv", header, csv_line())

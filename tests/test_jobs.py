@@ -30,7 +30,8 @@ def test_a_stopped_run_resumes_without_the_exports(spark, tmp_path, workspace, m
     assert not Path(workspace.segmentation).exists()
     with pytest.raises(MissingInputError, match="profiles"):
         runner.run(spark, workspace, phases=["segment"])
-    assert list(dashboard.refresh_dashboard(spark, workspace)) == ["global_kpis", "top_brands", "hourly_stats", "monthly_stats"]
+    views = dashboard.refresh_dashboard(spark, workspace)
+    assert list(views) == ["global_kpis", "top_brands", "hourly_stats", "monthly_stats"]
 
     update_report(spark, workspace.report, {"owner": "analytics", "profiled_users": -1})
     runner.run(spark, workspace, phases=["segment", "profile"])

@@ -54,7 +54,8 @@ def test_a_centre_that_loses_all_users_starts_again(spark, monkeypatch):
 
 
 def test_the_sweep_reports_each_models_true_error(spark, data_dir):
-    points, swept = by_user(inputs.vectors(spark, data_dir)), np.array(rows(models.segment_count_sweep(spark, data_dir)))
+    points = by_user(inputs.vectors(spark, data_dir))
+    swept = np.array(rows(models.segment_count_sweep(spark, data_dir)))
     assert swept[:, :2].tolist() == [[k, segment] for k in range(2, 9) for segment in range(k)]
     for k in range(2, 9):
         model = swept[swept[:, 0] == k]

@@ -56,7 +56,8 @@ def test_a_season_merges_around_gaps(spark):
         {"user_id": 2, "frequency": 3, "avg_price": 1.0, "top_brand": None, "peak_hour": 5},
         {"user_id": 3, "frequency": 1, "avg_price": math.inf, "top_brand": "old", "peak_hour": 5},
     ]
-    new = [{"user_id": user, "frequency": 3, "avg_price": 2.0, "top_brand": "new", "peak_hour": 9} for user in (1, 2, 4)]
+    season = {"frequency": 3, "avg_price": 2.0, "top_brand": "new", "peak_hour": 9}
+    new = [{"user_id": user, **season} for user in (1, 2, 4)]
     merged = profiles.add_season(frame(spark, stored, PROFILES), frame(spark, new, PROFILES))
     assert rows(merged, "user_id", "action", "frequency", "avg_price", "top_brand", "peak_hour") == [
         (1, "update", 3, 2.0, "new", 9),

@@ -23,5 +23,10 @@ def test_query_matches_its_statement(spark, request, name, tables):
 
 @pytest.mark.parametrize("name", [name for name in ANALYSES if not statement(name)])
 def test_other_queries_cope_with_empty_tables(spark, empty, name):
-    fixed_rows = {"approx_distinct_counts": 1, "approx_feature_medians": 8, "kmeans_from_centres": 5, "dashboard_job": 11}
+    fixed_rows = {
+        "approx_distinct_counts": 1,
+        "approx_feature_medians": 8,
+        "kmeans_from_centres": 5,
+        "dashboard_job": 11,
+    }
     assert len(ANALYSES[name](spark, empty).collect()) == fixed_rows.get(name, 0)

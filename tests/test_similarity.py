@@ -95,7 +95,7 @@ def test_equal_vectors_are_dealt_out_evenly(spark):
 def test_the_matrix_is_whole_across_tiles(spark):
     points = np.vstack([POPULATIONS["scattered"], np.zeros((1, 8))])
     numbered = vectors(spark, points).selectExpr("*", "int(user_id + 1) AS sample_no")
-    found = similarity.similarity_matrix(numbered, 600).toArrow().sort_by([("row_no", "ascending"), ("col_no", "ascending")])
+    found = similarity.similarity_matrix(numbered, 600).orderBy("row_no", "col_no").toArrow()
     np.testing.assert_allclose(found["similarity"], brute_force.cosines(points).ravel(), atol=1e-12)
 
 

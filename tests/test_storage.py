@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from shoptrail.errors import MissingInputError
+from shoptrail.errors import InputError, MissingInputError
 from shoptrail.session import side_by_side
 from shoptrail.sources import files, scratch
 from shoptrail.sources.tables import read_table, write_table
@@ -32,6 +32,13 @@ def test_a_table_is_replaced_whole_even_if_the_session_overwrites_dynamically(sp
     assert rows(read_table(spark, str(tmp_path / "table"))) == [(0, 2)]
 
 
+def test_a_table_never_takes_the_place_of_other_files(spark, tmp_path):
+    (tmp_path / "thesis.txt").write_text("the only copy")
+    with pytest.raises(InputError, match="thesis.txt"):
+        write_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "thesis.txt").exists()
+
+
 def test_a_document_is_replaced_only_if_allowed(spark, tmp_path):
     location = str(tmp_path / "a" / "note.json")
     files.write_json(spark, location, {"first": 1})

@@ -99,7 +99,8 @@ def test_clean_events_are_appended_once_and_an_idle_restart_writes_nothing(spark
     written = set((tmp_path / "output" / "table").rglob("*"))
     assert_same_rows(inbox.catch_up().result(), run_sql(events_sql.CLEAN_EVENTS, odd))
     assert set((tmp_path / "output" / "table").rglob("*")) == written
-    assert {file.parent.name for file in written if file.suffix == ".parquet"} == {f"file_idx={n}" for n in (0, 1, 3, 6)}
+    folders = {file.parent.name for file in written if file.suffix == ".parquet"}
+    assert folders == {f"file_idx={number}" for number in (0, 1, 3, 6)}
 
 
 def test_scoring_uses_the_saved_model_for_every_batch(spark, tmp_path, odd, monkeypatch):

@@ -30,13 +30,13 @@ def write(folder: Path) -> str:
     return str(folder)
 
 
+def _record(line: str) -> dict:
+    parsers = {"string": str, "bigint": int, "double": float}
+    fields = zip(CSV_COLUMNS.items(), line.split(","))
+    return {name: parsers[kind](text) if text else None for (name, kind), text in fields}
+
+
 def events(spark: SparkSession) -> DataFrame:
     """Their clean events."""
-    parsers = {"string": str, "bigint": int, "double": float}
-    records = [
-        {"file_idx": number}
-        | {name: parsers[kind](text) if text else None for (name, kind), text in zip(CSV_COLUMNS.items(), line.split(","))}
-        for number, lines in enumerate(EXPORTS.values())
-        for line in lines
-    ]
+    records = [{"file_idx": number, **_record(line)} for number, lines in enumerate(EXPORTS.values()) for line in lines]
     return clean_events(raw_events(spark, records))
