@@ -35,6 +35,23 @@ def describe(profiles: DataFrame, features: Sequence[str] = PROFILE_NUMBERS) ->
     return small_table(profiles.sparkSession, rows, columns)
 
 
+def feature_drift(before: DataFrame, after: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Per feature: mean and population deviation in two sets of profiles, to tell when a model needs refitting.
+
+    ``mean_shift`` is the change of the mean in units of the earlier deviation, and ``std_ratio`` the later
+    deviation in those units. A saved scaler still suits the later profiles while they are near 0 and 1.
+    """
+    values = long_form(before, features).selectExpr("*", "'old' AS side")
+    values = values.union(long_form(after, features).selectExpr("*", "'new'")).where("value IS NOT NULL")
+    moments = {
+        f"{side}_{name}": f"{function}(value) FILTER (WHERE side = '{side}')"
+        for side in ("old", "new")
+        for name, function in (("mean", "avg"), ("std", "stddev_pop"))
+    }
+    changes = named(mean_shift="try_divide(new_mean - old_mean, old_std)", std_ratio="try_divide(new_std, old_std)")
+    return values.groupBy("feature").agg(*named(**moments)).select("*", *changes)
+
+
 def box_stats(members: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The exact five-number summary of each feature in each segment."""
     values = long_form(materialize(members.selectExpr("segment", *features)), features, ["segment"])

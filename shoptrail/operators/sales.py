@@ -42,7 +42,7 @@ def revenue_by_brand(events: DataFrame) -> DataFrame:
     return _measure(events, ["brand"], "revenue")
 
 
-def events_by_category(events: DataFrame) -> DataFrame:
+def count_by_category(events: DataFrame) -> DataFrame:
     """The number of events in every top-level category."""
     return _measure(events, ["category_top"], "events")
 
@@ -53,7 +53,7 @@ def rank_brands(revenues: DataFrame, count: int = defaults.TOP_BRANDS) -> DataFr
 
 
 def rank_categories(counts: DataFrame, count: int = defaults.TOP_CATEGORIES) -> DataFrame:
-    """The leading rows of :func:`events_by_category`; ties go by name."""
+    """The leading rows of :func:`count_by_category`; ties go by name."""
     leading = top(counts, count, ["-events", "category_top"], "category_rank")
     return leading.select("category_top", "category_rank", "events")
 
@@ -65,7 +65,7 @@ def top_brands(events: DataFrame, count: int = defaults.TOP_BRANDS) -> DataFrame
 
 def top_categories(events: DataFrame, count: int = defaults.TOP_CATEGORIES) -> DataFrame:
     """The top-level categories with the most events."""
-    return rank_categories(events_by_category(events), count)
+    return rank_categories(count_by_category(events), count)
 
 
 def hourly_stats(events: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators import distributions, scaling
+from shoptrail.operators import distributions, profiles, scaling
 from shoptrail.queries import inputs
 
 
@@ -11,6 +11,12 @@ def describe_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.describe(inputs.profiles(spark, data_dir))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature has moved from the stored season to that of the event log."""
+    current = profiles.user_profiles(inputs.events(spark, data_dir))
+    return distributions.feature_drift(inputs.profiles(spark, data_dir), current)
+
+
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight model features, with gaps filled by exact medians."""
     return scaling.impute_median(inputs.profiles(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from shoptrail.queries.users_sql import USER_FEATURES
 from shoptrail.schemas import FEATURES, PROFILE_NUMBERS
 
 
@@ -44,6 +45,17 @@ FROM unnest({list(PROFILE_NUMBERS)}) AS features(feature)
 LEFT JOIN ({long_form("stored_profiles", features=PROFILE_NUMBERS)}) USING (feature)
 GROUP BY feature"""
 
+FEATURE_DRIFT = f"""
+WITH season AS MATERIALIZED ({USER_FEATURES}),
+earlier AS (
+    SELECT feature, avg(value) AS old_mean, stddev_pop(value) AS old_std
+    FROM ({long_form("stored_profiles")}) WHERE value IS NOT NULL GROUP BY feature),
+later AS (
+    SELECT feature, avg(value) AS new_mean, stddev_pop(value) AS new_std
+    FROM ({long_form("season")}) GROUP BY feature)
+SELECT *, (new_mean - old_mean) / nullif(old_std, 0) AS mean_shift, new_std / nullif(old_std, 0) AS std_ratio
+FROM earlier FULL JOIN later USING (feature)"""
+
 IMPUTE_MEDIAN = f"{WITH_VECTORS} SELECT * FROM filled"
 
 STANDARDIZE_FEATURES = f"{WITH_VECTORS} SELECT * FROM vectors"

@@ -11,6 +11,16 @@ def global_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.global_kpis(inputs.events(spark, data_dir))
 
 
+def revenue_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue of every brand."""
+    return sales.revenue_by_brand(inputs.events(spark, data_dir))
+
+
+def count_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of events in every top-level category."""
+    return sales.count_by_category(inputs.events(spark, data_dir))
+
+
 def top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 brands with the most revenue."""
     return sales.top_brands(inputs.events(spark, data_dir))

@@ -13,6 +13,10 @@ SELECT count(*) AS total_events, round({REVENUE}, 2) AS total_revenue,
     coalesce(total_revenue / nullif(unique_users, 0), 0) AS avg_ticket
 FROM clean"""
 
+REVENUE_BY_BRAND = f"{WITH_EVENTS} SELECT brand, {REVENUE} AS revenue FROM clean GROUP BY brand"
+
+COUNT_BY_CATEGORY = f"{WITH_EVENTS} SELECT category_top, count(*) AS events FROM clean GROUP BY category_top"
+
 TOP_BRANDS = f"""{WITH_EVENTS}
 SELECT brand, (row_number() OVER (ORDER BY round(sum(amount), 4) DESC, brand))::INT AS brand_rank,
     {REVENUE} AS revenue
