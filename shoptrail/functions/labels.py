@@ -11,15 +11,15 @@ UNKNOWN = "unknown"
 PRICE_BUCKETS = ("low", "mid", "high")
 
 
-def is_missing(text: str) -> str:
-    """Whether the text is null or a mark for a missing value."""
+def null_if_missing(text: str) -> str:
+    """The text unchanged, or null if it is a mark for a missing value."""
     marks = ", ".join(f"'{mark}'" for mark in MISSING_MARKS)
-    return f"({text} IS NULL OR {text} IN ({marks}))"
+    return f"IF({text} IN ({marks}), NULL, {text})"
 
 
 def or_unknown(text: str) -> str:
-    """The text unchanged, or ``unknown`` if it is missing."""
-    return f"IF({is_missing(text)}, '{UNKNOWN}', {text})"
+    """The text unchanged, or ``unknown`` if it is null or a mark for a missing value."""
+    return f"coalesce({null_if_missing(text)}, '{UNKNOWN}')"
 
 
 def top_category(code: str) -> str:

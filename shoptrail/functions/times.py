@@ -5,6 +5,7 @@ _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
 # Date and time to the second, then " UTC", "Z", an offset such as "+05:30", or nothing (meaning UTC).
 TIME_PATTERN = rf"\A\d{{4}}-\d\d-\d\d[ T]{_CLOCK}:[0-5]\d(?: UTC|Z|[+-]{_CLOCK})?\z"
 
+_DATE_LENGTH = len("2020-01-31")
 _LOCAL_LENGTH = len("2020-01-31 23:59:59")
 _LENGTH_WITH_OFFSET = len("2020-01-31 23:59:59+05:30")
 
@@ -14,11 +15,26 @@ def is_readable_time(text: str) -> str:
     return f"({text} RLIKE r'{TIME_PATTERN}' AND try_cast({text} AS date) IS NOT NULL)"
 
 
+def _has_offset(text: str) -> str:
+    return f"octet_length({text}) = {_LENGTH_WITH_OFFSET}"
+
+
 def utc_time(text: str) -> str:
     """A readable time as the UTC wall clock, of type ``timestamp_ntz``."""
     local = f"try_cast(left({text}, {_LOCAL_LENGTH}) AS timestamp_ntz)"
     offset = f"try_cast(substr({text}, {_LOCAL_LENGTH + 1}) AS interval hour to minute)"
-    return f"IF(octet_length({text}) = {_LENGTH_WITH_OFFSET}, {local} - {offset}, {local})"
+    return f"IF({_has_offset(text)}, {local} - {offset}, {local})"
+
+
+def utc_date(text: str) -> str:
+    """The day of :func:`utc_time`. Without an offset it is read straight off the text, which is much faster."""
+    return f"IF({_has_offset(text)}, date({utc_time(text)}), try_cast({text} AS date))"
+
+
+def utc_hour(text: str) -> str:
+    """The hour of :func:`utc_time`, with the same shortcut as :func:`utc_date`."""
+    as_written = f"try_cast(substr({text}, {_DATE_LENGTH + 2}, 2) AS int)"
+    return f"IF({_has_offset(text)}, hour({utc_time(text)}), {as_written})"
 
 
 def is_weekend(dow: str = "dow") -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail import defaults
 from shoptrail.functions import named
 from shoptrail.functions.labels import or_unknown, price_bucket, top_category
-from shoptrail.functions.times import is_readable_time, utc_time
+from shoptrail.functions.times import is_readable_time, utc_date, utc_hour, utc_time
 from shoptrail.schemas import CLEAN_EVENTS
 
 PURCHASE = "purchase"
@@ -26,21 +26,6 @@ REJECTION_REASON = f"""CASE
     WHEN {_TIME_OK} IS NOT TRUE THEN 'time_unreadable' END"""
 
 
-def enrich(raw: DataFrame, bucket_edges: tuple[float, float] = defaults.BUCKET_EDGES) -> DataFrame:
-    """Add the derived columns to every row. They mean something only where ``IS_CLEAN`` holds."""
-    derived = {
-        "year": "year(event_at)",
-        "month": "month(event_at)",
-        "hour": "hour(event_at)",
-        "dow": "weekday(event_at)",
-        "brand": or_unknown("brand"),
-        "category_top": top_category(or_unknown("category_code")),
-        "price_bucket": price_bucket("price", bucket_edges),
-    }
-    timed = raw.select("*", *named(event_at=utc_time("event_time")))
-    return timed.withColumns({name: F.expr(formula) for name, formula in derived.items()})
-
-
 def clean_events(
     raw: DataFrame,
     *,
@@ -56,7 +41,18 @@ def clean_events(
     """
     if event_types is not None:
         raw = raw.where(F.col("event_type").isin(*event_types))
-    return enrich(raw.where(IS_CLEAN), bucket_edges).selectExpr(*CLEAN_EVENTS, *keep)
+    derived = {
+        "event_at": utc_time("event_time"),
+        "year": "year(event_date)",
+        "month": "month(event_date)",
+        "hour": utc_hour("event_time"),
+        "dow": "weekday(event_date)",
+        "brand": or_unknown("brand"),
+        "category_top": top_category(or_unknown("category_code")),
+        "price_bucket": price_bucket("price", bucket_edges),
+    }
+    dated = raw.where(IS_CLEAN).select("*", *named(event_date=utc_date("event_time")))
+    return dated.select(*named(**{name: derived.get(name, f"`{name}`") for name in (*CLEAN_EVENTS, *keep)}))
 
 
 def rejected_events(raw: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ def session_builder(name: str = "shoptrail") -> SparkSession.Builder:
         SparkSession.builder.appName(name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # A task meets only a few source files, so it can write to their folders without sorting its rows.
+        .config("spark.sql.maxConcurrentOutputFileWriters", "8")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

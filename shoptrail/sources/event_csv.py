@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions import named
-from shoptrail.functions.labels import is_missing
+from shoptrail.functions.labels import null_if_missing
 from shoptrail.schemas import CSV_COLUMNS, RAW_EVENTS
 from shoptrail.session import side_by_side
 from shoptrail.sources import files
@@ -22,11 +22,10 @@ from shoptrail.sources.scratch import scratch_folder
 from shoptrail.sources.tables import small_table
 
 # A field is enclosed in double quotes, which are doubled inside it, or holds neither quotes nor commas.
-FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+FIELD = r'"((?:[^"]++|"")*+)"|([^",]*+)'
 WELL_QUOTED_LINE = rf"\A(?:{FIELD})(?:,(?:{FIELD}))*+\z"
 
-# Accepted spellings of numbers.
-PLAIN_INTEGER = r"[+-]?\d++"
+# Spellings of a price.
 PLAIN_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 DECIMAL_WITH_EXPONENT = PLAIN_DECIMAL + r"(?:[eE][+-]?\d++)?"
 
@@ -73,7 +72,7 @@ class EventCsv:
     def __init__(self, spark: SparkSession, exports: Sequence[EventFile], price_pattern: str = PLAIN_DECIMAL):
         self.spark = spark
         self.exports = list(exports)
-        self.patterns = {"bigint": PLAIN_INTEGER, "double": price_pattern}
+        self.price_pattern = price_pattern
         parts = [part for export in exports for part in export.parts]
         self.locations = {part: _visible(spark, part.location) for part in parts}
         self.headers = dict(zip(parts, map(header_names, _first_lines(spark, list(self.locations.values())))))
@@ -123,12 +122,12 @@ class EventCsv:
 
     def _parse(self, lines: DataFrame) -> DataFrame:
         split = lines.select("*", *named(fields=_fields("line")))
-        texts = split.select("*", *named(**{name: _text(f"get(fields, {name}_at)") for name in CSV_COLUMNS}))
+        texts = split.select("*", *named(**{name: null_if_missing(f"get(fields, {name}_at)") for name in CSV_COLUMNS}))
         values = {name: self._value(name, kind) for name, kind in CSV_COLUMNS.items()}
         bad_numbers = " ".join(
             f"WHEN {name} IS NOT NULL AND {values[name]} IS NULL THEN 'bad_{name}'"
             for name, kind in CSV_COLUMNS.items()
-            if kind in self.patterns
+            if kind != "string"
         )
         problem = f"""CASE
             WHEN header_ok IS NULL THEN raise_error('No header was read for ' || uri)
@@ -150,23 +149,24 @@ class EventCsv:
         )
 
     def _value(self, text: str, kind: str) -> str:
-        if kind not in self.patterns:
+        """The text as a value of its column's type, or null if it does not spell one."""
+        if kind == "bigint":
+            # The cast accepts only a sign and digits, but it trims white space first.
+            plain = f"{text} BETWEEN '+' AND ':' AND right({text}, 1) BETWEEN '0' AND '9'"
+        elif kind == "double":
+            plain = rf"{text} RLIKE r'\A{self.price_pattern}\z'"
+        else:
             return text
-        return rf"IF({text} RLIKE r'\A{self.patterns[kind]}\z', try_cast({text} AS {kind}), NULL)"
+        return f"IF({plain}, try_cast({text} AS {kind}), NULL)"
 
 
 def _fields(line: str) -> str:
-    """A line's fields with their quotes still on, or null if its quoting is broken."""
-    return f"""CASE
+    """A line's fields without their quotes, or null if its quoting is broken."""
+    # No line holds a line break, so one can stand for the commas between fields while the quotes come off.
+    separated = rf"substr(regexp_replace(',' || {line}, r',(?:{FIELD})', '\n$1$2'), 2)"
+    return rf"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN {line} RLIKE r'{WELL_QUOTED_LINE}' THEN regexp_extract_all(',' || {line}, r',({FIELD})') END"""
-
-
-def _text(field: str) -> str:
-    """A field without its quotes, or null if it marks a missing value."""
-    inside = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    text = f"""IF(startswith({field}, '"'), {inside}, {field})"""
-    return f"IF({is_missing(text)}, NULL, {text})"
+        WHEN {line} RLIKE r'{WELL_QUOTED_LINE}' THEN split(replace({separated}, '""', '"'), '\n') END"""
 
 
 def _visible(spark: SparkSession, location: str) -> str:

@@ -72,7 +72,7 @@ def test_every_malformed_line_gets_its_reason(spark, tmp_path):
         csv_line(brand='a"b'): "broken_quoting",
         csv_line(product_id=2**63): "bad_product_id",
         csv_line(category_id="1.0"): "bad_category_id",
-        csv_line(user_id=" 1"): "bad_user_id",
+        **{csv_line(user_id=text): "bad_user_id" for text in [" 1", "1 ", "1\t", "1 1", "-", "--1", "1e3", "1L", "١"]},
         csv_line(price='"12,50"'): "bad_price",
         csv_line(price="1e3"): "bad_price",
         csv_line(price="inf"): "bad_price",
