@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail import defaults
 from shoptrail.errors import InputError
-from shoptrail.plans import dashboard, drop_folders, ingest, profiling, runner, segmentation
+from shoptrail.plans import dashboard, drop_folders, profiling, runner, segmentation
 from shoptrail.plans.workspace import Workspace
 from shoptrail.queries import estimates, events, features, jobs, models, sales, segments, similarity, users
 from shoptrail.schemas import FEATURES
@@ -49,7 +49,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> dict:
         segments=args.segments,
         seed=args.seed,
     )
-    return runner.run(spark, args.workspace, settings, args.phase or list(runner.PHASES))
+    phases = runner.unfinished_phases(spark, args.workspace) if args.resume else args.phase or list(runner.PHASES)
+    return runner.run(spark, args.workspace, settings, phases)
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -68,7 +69,7 @@ def _audiences(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def _reingest(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Replace the clean rows of exports that were delivered again, and refresh the sales report."""
-    return ingest.reingest(spark, args.input, args.workspace)
+    return runner.reingest(spark, args.workspace, args.input)
 
 
 def _drop_folders(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -126,7 +127,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, "workspace")
     run.add_argument("--input", help="the folder of CSV exports; only the ingest phase needs it")
-    run.add_argument("--phase", action="append", choices=runner.PHASES, help="may be repeated; default: all")
+    phases = run.add_mutually_exclusive_group()
+    phases.add_argument("--phase", action="append", choices=runner.PHASES, help="may be repeated; default: all")
+    phases.add_argument("--resume", action="store_true", help="run only the phases that are unfinished or stale")
     run.add_argument("--file-names", nargs="+", default=MONTHLY_FILES, help="the exports to look for, in order")
     run.add_argument("--exact-profiles", action="store_true", help="profile whole histories, not merged files")
     run.add_argument("--segments", type=_positive, default=defaults.SEGMENTS, help="how many to learn")

@@ -6,15 +6,17 @@ did not finish, and a phase fails with a clear error while the output it needs i
 
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import SparkSession
 
 from shoptrail import defaults
 from shoptrail.errors import MissingInputError
 from shoptrail.plans import ingest, profiling, segmentation
-from shoptrail.plans.report import update_report
+from shoptrail.plans.report import load_report, update_report
 from shoptrail.plans.workspace import Workspace
 from shoptrail.sources.event_files import MONTHLY_FILES
 
@@ -57,6 +59,26 @@ def _segment(spark: SparkSession, workspace: Workspace, settings: Settings) -> d
 PHASES = {"ingest": _ingest, "profile": _profile, "segment": _segment}
 
 
+def unfinished_phases(spark: SparkSession, workspace: Workspace) -> list[str]:
+    """The phases that have not run to their end since their input last changed. Running them resumes the run."""
+    finished = load_report(spark, workspace.report).get("finished_phases", [])
+    return [name for name in PHASES if name not in finished]
+
+
+def _run_phase(spark: SparkSession, workspace: Workspace, name: str, work: Callable[[], dict]) -> dict:
+    """Do a phase's work, and keep the report's summaries and its list of finished phases true throughout."""
+    unfinished = unfinished_phases(spark, workspace)
+    earlier = [phase for phase in takewhile(lambda phase: phase != name, PHASES) if phase not in unfinished]
+    update_report(spark, workspace.report, {"finished_phases": earlier})
+
+    started = time.monotonic()
+    summary = work()
+    summary[f"{name}_seconds"] = round(time.monotonic() - started, 2)
+    update_report(spark, workspace.report, {**summary, "finished_phases": [*earlier, name]})
+    log.info("Finished the %s phase: %s", name, summary)
+    return summary
+
+
 def run(
     spark: SparkSession, workspace: Workspace, settings: Settings = Settings(), phases: Sequence[str] = tuple(PHASES)
 ) -> dict:
@@ -71,10 +93,10 @@ def run(
     summaries = {}
     for name, phase in PHASES.items():
         if name in phases:
-            started = time.monotonic()
-            summary = phase(spark, workspace, settings)
-            summary[f"{name}_seconds"] = round(time.monotonic() - started, 2)
-            update_report(spark, workspace.report, summary)
-            log.info("Finished the %s phase: %s", name, summary)
-            summaries |= summary
+            summaries |= _run_phase(spark, workspace, name, partial(phase, spark, workspace, settings))
     return summaries
+
+
+def reingest(spark: SparkSession, workspace: Workspace, input_folder: str) -> dict:
+    """Repeat the ingest phase for just the exports that were delivered again. The later phases are then due."""
+    return _run_phase(spark, workspace, "ingest", partial(ingest.reingest, spark, input_folder, workspace))

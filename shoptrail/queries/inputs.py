@@ -20,9 +20,14 @@ TABLES = {
 }
 
 
+def location(data_dir: str, name: str) -> str:
+    """Where one of the ``TABLES`` lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the ``TABLES``, with its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(ddl(TABLES[name])).parquet(location(data_dir, name))
 
 
 def events(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:

@@ -38,7 +38,9 @@ def profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment a sample of the stored profiles and save labels, statistics and similarities. Gives the labels."""
-    saved = segmentation.segment_sample(inputs.profiles(spark, data_dir), Workspace.temporary(spark, "segments"))
+    # With a declared schema, a feature that the table lacks would be read as gaps instead of being refused.
+    stored = spark.read.parquet(inputs.location(data_dir, "stored_profiles"))
+    saved = segmentation.segment_sample(stored, Workspace.temporary(spark, "segments"))
     return saved.read("labels").drop("distance")
 
 

@@ -105,15 +105,27 @@ def read_json(spark: SparkSession, location: str) -> dict:
         return json.loads(_hadoop(spark, "io.IOUtils").readFullyToByteArray(stream))
 
 
+def write_text(spark: SparkSession, location: str, text: str, *, replace: bool = False) -> None:
+    """Write a small text file in place."""
+    system, path = locate(spark, location)
+    with closing(system.create(path, replace)) as stream:
+        stream.write(text.encode())
+
+
 def write_json(spark: SparkSession, location: str, document: dict, *, replace: bool = True) -> None:
-    """Write a small JSON document under a draft name and rename it, so that nobody reads half of it.
+    """Write a small JSON document so that nobody reads half of it.
 
     With ``replace=False`` the call fails if the document already exists.
     """
+    text = json.dumps(document, indent=2, ensure_ascii=False)
     system, path = locate(spark, location)
+    if not system.getConf().get(f"fs.AbstractFileSystem.{system.getUri().getScheme()}.impl"):
+        # Some object store connectors cannot rename onto a file, but there a file appears whole on closing.
+        write_text(spark, location, text, replace=replace)
+        return
+
     draft = path.suffix(f".{uuid.uuid4().hex}.draft")
-    with closing(system.create(draft)) as stream:
-        stream.write(json.dumps(document, indent=2, ensure_ascii=False).encode())
+    write_text(spark, draft.toString(), text)
     rename = _hadoop(spark, "fs.Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE if replace else rename.NONE

@@ -9,7 +9,7 @@ from shoptrail import cli
 from shoptrail.plans import profiling
 from shoptrail.schemas import RAW_EVENTS
 from tests import two_months
-from tests.support import event_records, rows, write_parquet
+from tests.support import HEADER, csv_line, event_records, rows, write_lines, write_parquet
 
 
 @pytest.fixture
@@ -36,6 +36,12 @@ def test_a_run_and_the_commands_that_build_on_it(spark, command, tmp_path, works
     views = json.loads(command("dashboard", *target, "--segment", 1))
     assert spark.read.parquet(views["segment_radar"]).count() == 2
 
+    assert json.loads(command("run", *target, "--resume")) == {}
+    write_lines(tmp_path / "again" / "2020-Jan.csv", HEADER, csv_line(user_id=9))
+    command("reingest", "--input", tmp_path / "again", *target)
+    resumed = json.loads(command("run", *target, "--resume"))
+    assert (resumed["profiled_users"], resumed["segmented_users"], "ingest_seconds" in resumed) == (4, 4, False)
+
 
 @pytest.mark.parametrize("name", ["drop-folders", "validate"])
 def test_drop_zone_commands_show_every_file(command, tmp_path, workspace, name):

@@ -34,7 +34,9 @@ def test_a_stopped_run_resumes_without_the_exports(spark, tmp_path, workspace, m
     assert list(views) == ["global_kpis", "top_brands", "hourly_stats", "monthly_stats"]
 
     update_report(spark, workspace.report, {"owner": "analytics", "profiled_users": -1})
+    assert runner.unfinished_phases(spark, workspace) == ["profile", "segment"]
     runner.run(spark, workspace, phases=["segment", "profile"])
+    assert runner.unfinished_phases(spark, workspace) == []
     report = json.loads(Path(workspace.report).read_text())
     expected = {
         "owner": "analytics",
