@@ -113,19 +113,30 @@ def cells_in_reach(tree: KdTree, vectors: np.ndarray, radii: np.ndarray) -> tupl
     return np.concatenate(rows), np.repeat(cells, [len(each) for each in rows]).astype(np.int32)
 
 
-def send_visitors(tree: KdTree, residents: DataFrame, similarity: float) -> DataFrame:
-    """Add ``visitor`` copies of the rows, such that every two of at least this cosine meet in exactly one cell."""
+def one_way(users: pa.RecordBatch, cells: np.ndarray) -> np.ndarray:
+    """Which users go to the given cells if of any two cells only one visits the other; alternately, for balance."""
+    homes = users["cell"].to_numpy()
+    return (cells > homes) == ((cells + homes) % 2 == 0)
+
+
+def send_visitors(
+    tree: KdTree,
+    residents: DataFrame,
+    similarity: float,
+    rule: Callable[[pa.RecordBatch, np.ndarray], np.ndarray] = one_way,
+) -> DataFrame:
+    """Add a ``visitor`` copy of each row for the cells in reach of this cosine that the ``rule`` lets it visit.
+
+    By default, every two users of at least this cosine then meet in exactly one cell.
+    """
 
     def send(batches: Batches) -> Batches:
         for batch in filter(len, batches):
             rows, cells = cells_in_reach(tree, matrix(batch), radius(np.full(len(batch), similarity)))
-            homes = batch["cell"].to_numpy()[rows]
-            # Of two cells only one visits the other. Alternating which one keeps the load even.
-            wanted = (cells == homes) | ((cells > homes) == ((cells + homes) % 2 == 0))
-            sent = batch.take(rows[wanted]).drop_columns("cell")
-            yield sent.append_column("cell", pa.array(cells[wanted])).append_column(
-                "visitor", pa.array((cells != homes)[wanted])
-            )
+            users = batch.take(rows)
+            away = cells != users["cell"].to_numpy()
+            sent = users.drop_columns("cell").append_column("cell", pa.array(cells))
+            yield sent.append_column("visitor", pa.array(away)).filter(~away | rule(users, cells))
 
     payload = residents.drop("cell").schema.toNullable()
     return residents.mapInArrow(send, payload.add("cell", "integer").add("visitor", "boolean"))

@@ -3,6 +3,10 @@
 The links between users can be quadratically many, so they are never listed. Each cell first merges its own
 users into *parts*. Visits between cells then tell which parts touch, and only that much smaller graph is
 shuffled and searched for components.
+
+Where users are so dense that many cells lie within one search radius, they would all visit each other. So one
+user from the largest, or *main*, part of each cell is compared beforehand, and main parts that this shows to
+be linked stay at home.
 """
 
 from functools import partial
@@ -16,9 +20,12 @@ from shoptrail.functions import named
 from shoptrail.operators import cells
 from shoptrail.operators.components import Forest, connected_components
 from shoptrail.operators.skew import spread_join
+from shoptrail.schemas import ddl
 from shoptrail.sources.scratch import materialize
+from shoptrail.sources.tables import small_table
 
-_PARTS = "cell int, user_id bigint, part bigint, direction array<double>"
+_PARTS = "cell int, user_id bigint, part bigint, main boolean, direction array<double>"
+_EDGES = {"a": "bigint", "b": "bigint"}
 
 
 def lookalike_groups(
@@ -29,13 +36,15 @@ def lookalike_groups(
         raise ValueError("The least similarity of a link must lie between 0 and 1")
     tree, located = cells.plan_cells(vectors, cell_size)
     users = materialize(cells.map_cells(tree, located, partial(_merge_in_cell, similarity), _PARTS))
-    meetings = cells.send_visitors(tree, users.where("direction IS NOT NULL").drop("user_id"), similarity)
-    touching = cells.map_visits(tree, meetings, partial(_touching_parts, similarity), "a bigint, b bigint")
+    stand_ins = users.where("direction IS NOT NULL")
+    hubs, known_edges = _link_main_parts(stand_ins, tree.leaves, similarity)
+    meetings = cells.send_visitors(tree, stand_ins.drop("user_id"), similarity, partial(_must_visit, hubs))
+    edges = cells.map_visits(tree, meetings, partial(_touching_parts, similarity), ddl(_EDGES)).union(known_edges)
 
     parts = materialize(
         users.groupBy("part")
         .agg(*named(users="count(*)"))
-        .join(connected_components(touching).withColumnRenamed("node", "part"), "part", "left")
+        .join(connected_components(edges).withColumnRenamed("node", "part"), "part", "left")
         .selectExpr("part", "users", "coalesce(component, part) AS component")
     )
     groups = parts.groupBy("component").agg(*named(group_id="min(part)", group_size="sum(users)"))
@@ -77,12 +86,37 @@ def _merge_in_cell(similarity: float, users: pa.RecordBatch) -> cells.Batches:
         distinct = vectors[stands_in]
         _link(forest, cells.Residents(distinct), nodes[stands_in], distinct, nodes[stands_in], similarity)
 
-    kept = users["direction"].take(pa.array(first_copy, mask=~stands_in))
+    roots = forest.roots(nodes)
     yield pa.record_batch(
-        {"cell": users["cell"], "user_id": user_ids, "part": ids[forest.roots(nodes)], "direction": kept}
+        {
+            "cell": users["cell"],
+            "user_id": user_ids,
+            "part": ids[roots],
+            "main": roots == np.bincount(roots).argmax(),
+            "direction": users["direction"].take(pa.array(first_copy, mask=~stands_in)),
+        }
     )
 
 
+def _link_main_parts(stand_ins: DataFrame, cell_count: int, similarity: float) -> tuple[np.ndarray, DataFrame]:
+    """Compare one user per cell. Gives a number per cell, equal where main parts are linked, and those links."""
+    hubs, edges = np.arange(cell_count), []
+    if fetched := list(filter(len, stand_ins.where("main AND user_id = part").toArrow().to_batches())):
+        envoys = pa.concat_batches(fetched)
+        homes, parts, vectors = envoys["cell"].to_numpy(), envoys["part"].to_numpy(), cells.matrix(envoys)
+        forest, nodes = Forest(len(envoys)), np.arange(len(envoys))
+        _link(forest, cells.Residents(vectors), nodes, vectors, nodes, similarity)
+        roots = forest.roots(nodes)
+        hubs[homes], edges = homes[roots], zip(parts, parts[roots])
+    return hubs, small_table(stand_ins.sparkSession, edges, _EDGES)
+
+
+def _must_visit(hubs: np.ndarray, users: pa.RecordBatch, visited: np.ndarray) -> np.ndarray:
+    """Between cells whose main parts are linked, only the other parts travel, and they do so both ways."""
+    linked = hubs[users["cell"].to_numpy()] == hubs[visited]
+    return np.where(linked, np.logical_not(users["main"]), cells.one_way(users, visited))
+
+
 def _touching_parts(similarity: float, living: pa.RecordBatch, visitors: cells.Batches) -> cells.Batches:
     """Just enough edges to connect the parts that the visits to one cell show to be linked."""
     residents = cells.Residents(cells.matrix(living))

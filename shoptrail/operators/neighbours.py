@@ -6,8 +6,9 @@
 3. The finds of all visits are merged.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -131,10 +132,18 @@ def _place(cosines: np.ndarray) -> np.ndarray:
     return round(1 / TIE_STEP) - np.rint(cosines / TIE_STEP).astype(np.int64)
 
 
-def _best(found: Sequence[tuple[np.ndarray, ...]], keep: int) -> tuple[np.ndarray, ...]:
-    """Of arrays of query row, user id and cosine: each query's best ``keep``, sorted by query and rank."""
-    query, user_id, cosines = map(np.concatenate, zip(*found))
-    standing = query * round(3 / TIE_STEP) + _place(cosines)
+class _Finds(NamedTuple):
+    """Users that queries have found, as parallel arrays. A query is known by its row in its batch."""
+
+    query: np.ndarray = np.empty(0, np.intp)
+    user_id: np.ndarray = np.empty(0, np.int64)
+    cosine: np.ndarray = np.empty(0)
+
+
+def _best(found: Sequence[_Finds], keep: int) -> _Finds:
+    """Each query's best ``keep`` finds, sorted by query and rank."""
+    query, user_id, cosine = map(np.concatenate, zip(_Finds(), *found))
+    standing = query * round(3 / TIE_STEP) + _place(cosine)
     order = np.argsort(standing)
 
     # Sorting on two keys is several times slower, so the ids are only consulted where places are tied.
@@ -144,27 +153,59 @@ def _best(found: Sequence[tuple[np.ndarray, ...]], keep: int) -> tuple[np.ndarra
 
     ranks = np.arange(len(order)) - np.searchsorted(query[order], query[order])
     best = order[ranks < keep]
-    return query[best], user_id[best], cosines[best]
+    return _Finds(query[best], user_id[best], cosine[best])
 
 
-def _answer_queries(keep: int, reach: float, living: pa.RecordBatch, visitors: cells.Batches) -> cells.Batches:
-    residents = cells.Residents(cells.matrix(living))
-    resident_ids = living["user_id"].to_numpy()
-    for queries in visitors:
-        # At home a query always looks as far as its floor, so that its list is sure to be filled.
-        floors = queries["floor"].to_numpy()
-        radii = cells.radius(floors) * np.where(queries["copies"].is_valid(), 1, reach)
+class _Search:
+    """Finds the best ``keep`` of some residents for any number of queries."""
 
-        found, held = [(np.empty(0, np.intp), resident_ids[:0], np.empty(0))], 0
-        for query, resident, cosines in residents.matches(cells.matrix(queries), floors, radii):
-            found.append((query, resident_ids[resident], cosines))
+    def __init__(self, living: pa.RecordBatch, keep: int, reach: float):
+        self.living, self.keep, self.reach = living, keep, reach
+        self.user_ids = living["user_id"].to_numpy()
+        self.residents = cells.Residents(cells.matrix(living))
+        self._id_ranges: list[_Search] = []
+
+    def by_distance(self, queries: pa.RecordBatch, rows: np.ndarray) -> _Finds:
+        """Answer some rows of a batch of queries by comparing each with all residents within its radius."""
+        asking = queries.take(rows)
+        floors = asking["floor"].to_numpy()
+        # At home a query always looks as far as its floor, so that its list is sure to be filled.
+        radii = cells.radius(floors) * np.where(asking["copies"].is_valid(), 1, self.reach)
+        found, held = [], 0
+        for query, resident, cosine in self.residents.matches(cells.matrix(asking), floors, radii):
+            found.append(_Finds(rows[query], self.user_ids[resident], cosine))
             held += len(query)
             if held > MAX_HELD_FINDS:
-                found, held = [_best(found, keep)], 0
-        query, user_id, cosines = _best(found, keep)
+                found, held = [_best(found, self.keep)], 0
+        return _best(found, self.keep)
+
+    def lowest_ids_first(self, queries: pa.RecordBatch, rows: np.ndarray) -> Iterator[_Finds]:
+        """The same for queries amid a crowd of almost equal vectors, which all tie for first place.
+
+        They search ever larger ranges of ids, and stop once their list is full of such ties.
+        """
+        if not self._id_ranges:
+            rest, size = self.living.sort_by("user_id"), 2 * self.keep
+            while len(rest):
+                self._id_ranges.append(_Search(rest[:size], self.keep, self.reach))
+                rest, size = rest[size:], 4 * size
+        ties = np.zeros(len(queries), np.int64)
+        for search in self._id_ranges:
+            finds = search.by_distance(queries, rows[ties[rows] < self.keep])
+            ties += np.bincount(finds.query[_place(finds.cosine) == 0], minlength=len(queries))
+            yield finds
+
 
-        finds = pa.StructArray.from_arrays([_place(cosines), user_id, cosines], ["place", "user_id", "similarity"])
-        bounds = np.searchsorted(query, np.arange(len(queries) + 1))
-        lists = pa.ListArray.from_arrays(bounds, finds)
-        answers = pa.record_batch({"query": queries["user_id"], "copies": queries["copies"], "finds": lists})
+def _answer_queries(keep: int, reach: float, living: pa.RecordBatch, visitors: cells.Batches) -> cells.Batches:
+    search = _Search(living, keep, reach)
+    for queries in visitors:
+        crowded = queries["floor"].to_numpy() > 1 - 2 * TIE_STEP
+        best = search.by_distance(queries, np.flatnonzero(~crowded))
+        if crowded.any():
+            best = _best([best, *search.lowest_ids_first(queries, np.flatnonzero(crowded))], keep)
+
+        fields = {"place": _place(best.cosine), "user_id": best.user_id, "similarity": best.cosine}
+        bounds = np.searchsorted(best.query, np.arange(len(queries) + 1))
+        finds = pa.ListArray.from_arrays(bounds, pa.record_batch(fields).to_struct_array())
+        answers = pa.record_batch({"query": queries["user_id"], "copies": queries["copies"], "finds": finds})
         yield answers.filter(np.diff(bounds) > 0)

@@ -6,7 +6,7 @@ MONTHLY_FILES = """['2019-Oct.csv', '2019-Nov.csv', '2019-Dec.csv', '2020-Jan.cs
     '2020-Mar.csv', '2020-Apr.csv']"""
 
 
-def judged_rows(raw: str) -> str:
+def rows_with_reason(raw: str) -> str:
     """Every row of a raw event table, with its UTC time and the reason for dropping it, if any."""
     return rf"""
 SELECT *,
@@ -35,7 +35,7 @@ SELECT * REPLACE (if(coalesce(brand, '') IN {MISSING_MARKS}, 'unknown', brand) A
         AS category_top,
     CASE WHEN price <= 50 THEN 'low' WHEN price <= 300 THEN 'mid' ELSE 'high' END AS price_bucket,
     try_cast(price AS DECIMAL(18, 6)) AS amount
-FROM ({judged_rows(raw)})
+FROM ({rows_with_reason(raw)})
 WHERE reason IS NULL"""
 
 
@@ -47,7 +47,7 @@ FROM clean"""
 
 REJECTED_EVENTS = f"""
 SELECT event_seq, file_idx, reason, event_time, user_id
-FROM ({judged_rows("shop_events")})
+FROM ({rows_with_reason("shop_events")})
 WHERE reason IS NOT NULL"""
 
 EVENT_QUALITY_BY_FILE = f"""{WITH_EVENTS},

@@ -1,4 +1,4 @@
-"""Slow, obvious NumPy versions of the models and searches, to judge the Spark ones by."""
+"""Slow, obvious NumPy versions of the models and searches, to compare the Spark ones with."""
 
 from collections.abc import Iterable
 

@@ -24,6 +24,7 @@ def populations() -> dict[str, np.ndarray]:
         "scattered": [scattered],
         "a third equal": [scattered, np.tile(scattered[0], (150, 1))],
         "almost equal": [scattered[:100], scattered[0] + 1e-7 * scattered[:120], scattered[1] + 0.03 * scattered],
+        "partly tied": [scattered[0] + 3e-5 * scattered, scattered[:20]],
         "same direction": [scattered[:60] * scale for scale in (1, 2, 3)],
         "many zeros": [scattered[:15], np.zeros((100, 8)), 1e-12 * scattered[:5]],
         "one long chain": [np.pad(np.c_[np.cos(angles), np.sin(angles)], [(0, 0), (0, 6)])],
@@ -50,6 +51,13 @@ def test_nearest_neighbours_are_exact(spark, points, monkeypatch):
     np.testing.assert_allclose(found, expected, atol=1e-12, rtol=0)
 
 
+@pytest.mark.parametrize("name", ["almost equal", "partly tied"])
+def test_a_crowd_within_one_cell_gets_its_lowest_ids(spark, name):
+    points = POPULATIONS[name]
+    found = rows(neighbours.nearest_neighbours(vectors(spark, points)))
+    assert [row[2] for row in found] == [user for each in brute_force.neighbours(points, 10) for user, _ in each]
+
+
 def test_neighbours_are_found_when_a_cell_holds_fewer_than_asked_for(spark):
     points = POPULATIONS["scattered"][:60]
     found = rows(neighbours.nearest_neighbours(vectors(spark, points), 25, cell_size=5))
@@ -71,6 +79,28 @@ def test_lookalike_groups_follow_chains_across_cells(spark, points):
     assert rows(lookalikes.lookalike_groups(vectors(spark, points), cell_size=SMALL_CELLS)) == expected
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_the_fringe_of_a_dense_core_is_grouped_exactly(spark, seed):
+    random = np.random.default_rng(seed)
+    points = np.eye(4)[0] + random.normal(size=(900, 4)) * random.choice([0.01, 0.12, 0.25], (900, 1))
+    groups = brute_force.components(range(len(points)), np.argwhere(brute_force.cosines(points) >= 0.999))
+    expected = sorted((user, min(group), len(group)) for group in groups for user in group)
+    assert rows(lookalikes.lookalike_groups(vectors(spark, points), cell_size=SMALL_CELLS)) == expected
+
+
+def test_users_of_one_dense_ball_need_not_visit_each_other(spark, monkeypatch):
+    visitors, map_visits = [], cells.map_visits
+
+    def count_visitors(tree, meetings, *work):
+        visitors.append(meetings.where("visitor").count())
+        return map_visits(tree, meetings, *work)
+
+    monkeypatch.setattr(cells, "map_visits", count_visitors)
+    points = 1 + 0.001 * np.random.default_rng(0).normal(size=(1000, 8))
+    assert set(rows(lookalikes.lookalike_groups(vectors(spark, points), cell_size=100), "group_size")) == {(1000,)}
+    assert visitors == [0]
+
+
 def test_approximate_neighbours_are_nearly_all_true_ones(spark, data_dir):
     table = inputs.vectors(spark, data_dir)
     place = {user: number for number, (user,) in enumerate(rows(table, "user_id"))}
