@@ -16,6 +16,7 @@ from shoptrail.queries import estimates, events, features, jobs, models, sales,
 from shoptrail.schemas import FEATURES
 from shoptrail.session import session_builder
 from shoptrail.sources.event_files import MONTHLY_FILES
+from shoptrail.sources.files import subfolders
 from shoptrail.streaming.events import CleanEventsJob, GlobalKpisJob, SalesMetricsJob, UserProfilesJob
 
 log = logging.getLogger(__name__)
@@ -74,12 +75,14 @@ def _reingest(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def _drop_folders(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Ingest every subfolder of the input as a delivery of its own, skipping what cannot be read."""
-    return drop_folders.ingest_drop_folders(spark, args.input, args.workspace).orderBy("folder", "file_idx")
+    folders = subfolders(spark, args.input)
+    return drop_folders.ingest_drop_folders(spark, folders, args.workspace).orderBy("folder", "file_idx")
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Account for every CSV line in the subfolders of the input, and quarantine the unreadable ones."""
-    return drop_folders.validate_drop_folders(spark, args.input, args.workspace).orderBy("folder", "path")
+    folders = subfolders(spark, args.input)
+    return drop_folders.validate_drop_folders(spark, folders, args.workspace).orderBy("folder", "path")
 
 
 def _add_season(spark: SparkSession, args: argparse.Namespace) -> dict:

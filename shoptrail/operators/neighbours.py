@@ -44,7 +44,7 @@ def neighbour_lists(
     """Rows of ``users`` (at most a cell of them) who all have the same list of ``neighbours``, best first.
 
     With a ``reach`` of 1 the lists are exact. Below 1 a query visits other cells only within that part of
-    its search radius, which saves most visits and misses a few of its farther neighbours.
+    its search radius, which saves many visits and misses a few of its farther neighbours.
     """
     # A query finds its own users too, so it keeps one more than they need.
     keep = count + 1

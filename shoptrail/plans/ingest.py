@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from shoptrail.errors import InputError, MissingInputError, SchemaError
 from shoptrail.operators import sketches
@@ -18,17 +18,13 @@ from shoptrail.sources.tables import read_table, replace_partitions, save_table,
 log = logging.getLogger(__name__)
 
 
-def read_exports(spark: SparkSession, exports: Sequence[EventFile]) -> DataFrame:
-    """The raw events of some exports.
-
-    Malformed lines are left out. An unsound header is an error, because a report that silently lacked a whole
-    month would mislead.
-    """
+def open_exports(spark: SparkSession, exports: Sequence[EventFile]) -> EventCsv:
+    """The exports, ready to read. An unsound header is an error: a report that lacked a month would mislead."""
     source = EventCsv(spark, exports, DECIMAL_WITH_EXPONENT)
     unsound = [export.path for export in exports if not source.header_ok(export)]
     if unsound:
         raise SchemaError(f"The header of {', '.join(unsound)} must name each of {', '.join(CSV_COLUMNS)} once")
-    return source.events()
+    return source
 
 
 def save_clean_events(raw: DataFrame, workspace: Workspace) -> None:
@@ -49,17 +45,24 @@ def refresh_report(spark: SparkSession, workspace: Workspace) -> dict:
 
 
 def ingest(spark: SparkSession, input_folder: str, workspace: Workspace, names: Sequence[str] = MONTHLY_FILES) -> dict:
-    """Write the clean table and the sales report of a folder of exports, and return the report's totals.
+    """Write the clean table and the sales report of a folder of exports.
 
+    Returns the report's totals, and how many lines could not be read and how many rows cleaning dropped.
     The text is parsed once and without a shuffle; the report is computed from the Parquet output.
     """
     exports = discover(spark, {input_folder: input_folder}, names)
     if not exports:
         raise MissingInputError(f"There are no CSV files in {input_folder}")
     log.info("Reading %d CSV files from %s", len(exports), input_folder)
-    save_clean_events(read_exports(spark, exports), workspace)
-    update_report(spark, workspace.report, {"source_files": [export.path for export in exports]})
-    return refresh_report(spark, workspace)
+    lines = Observation()
+    save_clean_events(open_exports(spark, exports).events(lines), workspace)
+    totals = refresh_report(spark, workspace)
+    left_out = {
+        "unreadable_lines": lines.get["unreadable_lines"],
+        "dropped_rows": lines.get["readable_lines"] - totals["total_events"],
+    }
+    update_report(spark, workspace.report, {"source_files": [export.path for export in exports], **left_out})
+    return totals | left_out
 
 
 def replace_files(resent: DataFrame, numbers: Sequence[int], workspace: Workspace) -> dict:
@@ -82,7 +85,7 @@ def reingest(spark: SparkSession, input_folder: str, workspace: Workspace) -> di
     if unknown := sorted(resent.keys() - set(ingested)):
         raise InputError(f"{', '.join(unknown)} cannot replace anything: no file of that name was ingested")
     exports = [EventFile(input_folder, path, resent.get(path, ()), number) for number, path in enumerate(ingested)]
-    return replace_files(read_exports(spark, exports), [ingested.index(path) for path in resent], workspace)
+    return replace_files(open_exports(spark, exports).events(), list(map(ingested.index, resent)), workspace)
 
 
 def quarantine_events(raw: DataFrame, workspace: Workspace) -> DataFrame:

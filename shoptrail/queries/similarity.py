@@ -25,7 +25,7 @@ def similar_users_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About every user's ten most similar users, for a fraction of the comparisons."""
+    """About every user's ten most similar users, with fewer comparisons and a smaller shuffle."""
     return neighbours.nearest_neighbours(inputs.vectors(spark, data_dir), reach=neighbours.APPROXIMATE_REACH)
 
 

@@ -9,7 +9,7 @@ import csv
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions import named
@@ -86,9 +86,16 @@ class EventCsv:
         rows = [(file.folder, file.path, file.file_idx, self.header_ok(file)) for file in self.exports]
         return small_table(self.spark, rows, _FILES)
 
-    def events(self) -> DataFrame:
-        """The readable lines as raw events, with their ``folder`` and ``path``."""
-        lines = self._parse(self._scan(only_sound=True))
+    def events(self, counts: Observation | None = None) -> DataFrame:
+        """The readable lines as raw events, with their ``folder`` and ``path``.
+
+        The first action on them tells ``counts`` the numbers of ``readable_lines`` and ``unreadable_lines``.
+        """
+        lines = self._parse(self._scan(only_sound=True)).drop("line", "header_split")
+        if counts is not None:
+            headers = sum(len(export.parts) for export in self.exports if self.header_ok(export))
+            totals = named(readable_lines="count_if(problem IS NULL)", unreadable_lines=f"count(problem) - {headers}")
+            lines = lines.observe(counts, *totals)
         return lines.where("problem IS NULL").selectExpr("folder", "path", *RAW_EVENTS)
 
     def lines(self) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from shoptrail.errors import InputError, MissingInputError, SchemaError
 from shoptrail.plans import drop_folders, ingest
 from shoptrail.plans.report import SavedReport
+from shoptrail.sources.files import subfolders
 from shoptrail.sources.tables import read_table
 from tests import two_months
 from tests.support import HEADER, csv_line, rows, write_lines
@@ -28,7 +29,8 @@ def data_folders(workspace) -> set[str]:
 
 def test_ingest_saves_snappy_parquet_by_file_and_one_report(spark, tmp_path, workspace):
     totals = ingest.ingest(spark, two_months.write(tmp_path / "in"), workspace)
-    assert totals == {"total_events": 6, "total_revenue": 811.0, "unique_users": 3, "unique_products": 5}
+    left_out = {"unreadable_lines": 0, "dropped_rows": 3}
+    assert totals == {"total_events": 6, "total_revenue": 811.0, "unique_users": 3, "unique_products": 5, **left_out}
     assert data_folders(workspace) == {"file_idx=0", "file_idx=1"}
     for file in data_files(workspace):
         assert pq.read_metadata(workspace.clean_events / file).row_group(0).column(0).compression == "SNAPPY"
@@ -48,7 +50,8 @@ def test_ingest_saves_snappy_parquet_by_file_and_one_report(spark, tmp_path, wor
 def test_a_rerun_leaves_nothing_stale_even_without_clean_rows(spark, tmp_path, workspace):
     ingest.ingest(spark, two_months.write(tmp_path / "first"), workspace)
     write_lines(tmp_path / "second" / "2019-Oct.csv", HEADER, csv_line(price=0), "not,a,valid,line")
-    assert not any(ingest.ingest(spark, str(tmp_path / "second"), workspace).values())
+    totals = ingest.ingest(spark, str(tmp_path / "second"), workspace)
+    assert {name: count for name, count in totals.items() if count} == {"unreadable_lines": 1, "dropped_rows": 1}
     assert data_folders(workspace) == set()
     lengths = [len(report(workspace)[name]) for name in ("revenue_by_brand", "hourly_stats", "price_bucket_stats")]
     assert lengths == [0, 24, 3]
@@ -87,14 +90,14 @@ def test_a_resent_file_replaces_only_its_own_rows(spark, tmp_path, workspace):
 
 
 def test_drop_folders_go_on_past_what_they_cannot_read(spark, tmp_path, workspace):
-    write_lines(tmp_path / "earlier" / "gone" / "a.csv", HEADER, csv_line())
-    drop_folders.ingest_drop_folders(spark, str(tmp_path / "earlier"), workspace)
+    write_lines(tmp_path / "earlier" / "a.csv", HEADER, csv_line())
+    drop_folders.ingest_drop_folders(spark, {"gone": str(tmp_path / "earlier")}, workspace)
 
     zone = tmp_path / "zone"
     write_lines(zone / "001" / "a.csv", "user_id,price", "1,2")
     write_lines(zone / "001" / "b.csv", HEADER, csv_line(), csv_line(), csv_line(product_id="", user_id=2))
     write_lines(zone / "idle" / "notes.txt", "no events")
-    assert rows(drop_folders.ingest_drop_folders(spark, str(zone), workspace)) == [
+    assert rows(drop_folders.ingest_drop_folders(spark, subfolders(spark, str(zone)), workspace)) == [
         ("001", 0, "a.csv", 0, 0, 0, 0),
         ("001", 1, "b.csv", 3, 30, 2, 1),
     ]
@@ -104,12 +107,12 @@ def test_drop_folders_go_on_past_what_they_cannot_read(spark, tmp_path, workspac
 
 def test_validation_accounts_for_every_line_and_quarantines_it_unchanged(spark, tmp_path, workspace, settings):
     settings("spark.sql.files.maxPartitionBytes", 200)
-    folder, broken = tmp_path / "zone" / "shop", csv_line(brand=' "x')
+    folder, broken = tmp_path / "shop", csv_line(brand=' "x')
     write_lines(folder / "a.csv", HEADER, HEADER, csv_line(), "", csv_line(price=0), broken, HEADER)
     write_lines(folder / "b.csv", "user_id,price", "1,2")
     write_lines(folder / "c.csv", "", HEADER)
     write_lines(folder / "d.csv", HEADER)
-    assert rows(drop_folders.validate_drop_folders(spark, str(folder.parent), workspace).drop("folder")) == [
+    assert rows(drop_folders.validate_drop_folders(spark, {"shop": str(folder)}, workspace).drop("folder")) == [
         ("a.csv", True, 5, 3, 1, 1),
         ("b.csv", False, 1, 1, 0, 0),
         ("c.csv", False, 1, 1, 0, 0),
