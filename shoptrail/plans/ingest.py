@@ -11,7 +11,7 @@ from shoptrail.operators.cleaning import clean_events, rejected_events
 from shoptrail.plans.report import TOTALS, load_report, sales_report, update_report
 from shoptrail.plans.workspace import Workspace
 from shoptrail.schemas import CLEAN_EVENTS, CSV_COLUMNS
-from shoptrail.sources.event_csv import DECIMAL_WITH_EXPONENT, EventCsv
+from shoptrail.sources.event_csv import EventCsv
 from shoptrail.sources.event_files import MONTHLY_FILES, EventFile, discover, list_event_files
 from shoptrail.sources.tables import read_table, replace_partitions, save_table, write_table
 
@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 def open_exports(spark: SparkSession, exports: Sequence[EventFile]) -> EventCsv:
     """The exports, ready to read. An unsound header is an error: a report that lacked a month would mislead."""
-    source = EventCsv(spark, exports, DECIMAL_WITH_EXPONENT)
+    source = EventCsv(spark, exports, exponents=True)
     unsound = [export.path for export in exports if not source.header_ok(export)]
     if unsound:
         raise SchemaError(f"The header of {', '.join(unsound)} must name each of {', '.join(CSV_COLUMNS)} once")

@@ -1,34 +1,23 @@
-"""Reading CSV exports into typed rows, with an account of every line that cannot be read.
+"""Reading CSV exports as raw events: columns bound by header name, rows numbered in input order.
 
-Spark's CSV reader binds a schema by position, knows one mark for missing values and quietly repairs
-broken quoting. Exports differ in column order and need a stricter verdict, so they are read as lines of
-text and split with built-in functions. All files are read in one scan, large ones in parallel splits.
+Any number of files is read in one scan, and large ones in parallel splits.
 """
 
-import csv
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions import named
-from shoptrail.functions.labels import null_if_missing
-from shoptrail.schemas import CSV_COLUMNS, RAW_EVENTS
+from shoptrail.schemas import RAW_EVENTS
 from shoptrail.session import side_by_side
-from shoptrail.sources import files
+from shoptrail.sources import csv_lines, files
 from shoptrail.sources.event_files import EventFile
+from shoptrail.sources.files import StoredFile
 from shoptrail.sources.scratch import scratch_folder
 from shoptrail.sources.tables import small_table
 
-# A field is enclosed in double quotes, which are doubled inside it, or holds neither quotes nor commas.
-FIELD = r'"((?:[^"]++|"")*+)"|([^",]*+)'
-WELL_QUOTED_LINE = rf"\A(?:{FIELD})(?:,(?:{FIELD}))*+\z"
-
-# Spellings of a price.
-PLAIN_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
-DECIMAL_WITH_EXPONENT = PLAIN_DECIMAL + r"(?:[eE][+-]?\d++)?"
-
 # Up to this many parts are opened directly for their header. More are left to a distributed scan.
 MAX_OPENED_PARTS = 5_000
 
@@ -39,64 +28,41 @@ MAX_BROADCAST_PARTS = 1_000_000
 _ROWS_PER_TASK = 1 << 33
 _SEQUENCE_NUMBERS = 1 << 63
 
-_LAYOUT = {
-    "uri": "string",
-    "folder": "string",
-    "path": "string",
-    "file_idx": "int",
-    "first_seq": "bigint",
-    "header_ok": "boolean",
-    "width": "int",
-    **{f"{name}_at": "int" for name in CSV_COLUMNS},
-}
-_TEXT = {"uri": "string", "split_start": "bigint", "position": "bigint", "line": "string"}
-_FILES = {"folder": "string", "path": "string", "file_idx": "int", "header_ok": "boolean"}
-
-
-def header_names(line: str) -> list[str]:
-    """The column names in a header line. One with broken quoting counts as a single odd name."""
-    try:
-        return next(csv.reader([line], strict=True))
-    except csv.Error:
-        return [line]
-
-
-def is_sound(header: Sequence[str]) -> bool:
-    """Whether a header names each of the nine columns exactly once. Other columns are allowed."""
-    return all(header.count(name) == 1 for name in CSV_COLUMNS)
+_EXPORT = {"folder": "string", "path": "string", "file_idx": "int"}
 
 
 class EventCsv:
-    """A set of exports whose headers have been checked."""
+    """A set of exports whose headers have been checked. One with an unsound header gives no events."""
 
-    def __init__(self, spark: SparkSession, exports: Sequence[EventFile], price_pattern: str = PLAIN_DECIMAL):
+    def __init__(self, spark: SparkSession, exports: Sequence[EventFile], *, exponents: bool = False):
         self.spark = spark
         self.exports = list(exports)
-        self.price_pattern = price_pattern
-        parts = [part for export in exports for part in export.parts]
-        self.locations = {part: _visible(spark, part.location) for part in parts}
-        self.headers = dict(zip(parts, map(header_names, _first_lines(spark, list(self.locations.values())))))
+        self._exponents = exponents
+        self._locations = {part: _visible(spark, part.location) for export in exports for part in export.parts}
+        first_lines = _first_lines(spark, list(self._locations.values()))
+        self._headers = dict(zip(self._locations, map(csv_lines.header_names, first_lines)))
 
     def header_ok(self, export: EventFile) -> bool:
-        """Whether the export can be read. One that cannot gives no rows."""
-        return all(is_sound(self.headers[part]) for part in export.parts)
+        """Whether every part of the export has a sound header."""
+        return all(csv_lines.is_sound(self._headers[part]) for part in export.parts)
 
     def files(self) -> DataFrame:
         """One row per export: ``folder``, ``path``, ``file_idx`` and ``header_ok``."""
         rows = [(file.folder, file.path, file.file_idx, self.header_ok(file)) for file in self.exports]
-        return small_table(self.spark, rows, _FILES)
+        return small_table(self.spark, rows, {**_EXPORT, "header_ok": "boolean"})
 
     def events(self, counts: Observation | None = None) -> DataFrame:
         """The readable lines as raw events, with their ``folder`` and ``path``.
 
         The first action on them tells ``counts`` the numbers of ``readable_lines`` and ``unreadable_lines``.
         """
-        lines = self._parse(self._scan(only_sound=True)).drop("line", "header_split")
+        parts = [part for export in self.exports if self.header_ok(export) for part in export.parts]
+        lines = self._parse(parts).selectExpr("folder", "path", *RAW_EVENTS, "problem")
         if counts is not None:
-            headers = sum(len(export.parts) for export in self.exports if self.header_ok(export))
-            totals = named(readable_lines="count_if(problem IS NULL)", unreadable_lines=f"count(problem) - {headers}")
+            without_headers = f"count(problem) - {len(parts)}"
+            totals = named(readable_lines="count_if(problem IS NULL)", unreadable_lines=without_headers)
             lines = lines.observe(counts, *totals)
-        return lines.where("problem IS NULL").selectExpr("folder", "path", *RAW_EVENTS)
+        return lines.where("problem IS NULL").drop("problem")
 
     def lines(self) -> DataFrame:
         """Every non-empty line, with the columns of :meth:`events` and these:
@@ -106,74 +72,28 @@ class EventCsv:
         * ``header_split``: a number shared by a header and the lines of its split, otherwise null. The
           header is the one among them with the lowest ``event_seq``.
         """
-        return self._parse(self._scan(only_sound=False))
+        header_split = "IF(split_start = 0 AND width > 0, first_seq, NULL) AS header_split"
+        return self._parse(self._locations).selectExpr("folder", "path", *RAW_EVENTS, "line", "problem", header_split)
 
-    def _scan(self, only_sound: bool) -> DataFrame:
-        """The lines of the exports, each beside the layout that its header declares."""
-        locations, rows = [], []
+    def _parse(self, parts: Iterable[StoredFile]) -> DataFrame:
+        text = _read_text(self.spark, [self._locations[part] for part in parts]).where("line != ''")
+        lines = text.join(self._layouts(), "uri", "left").selectExpr("*", "first_seq + position AS event_seq")
+        return csv_lines.parse(lines, exponents=self._exponents)
+
+    def _layouts(self) -> DataFrame:
+        """One row per part: its export, its first sequence number and the layout that its header declares."""
+        rows = []
         for number, export in enumerate(self.exports):
-            sound = self.header_ok(export)
+            header_ok = self.header_ok(export)
             # Each export owns an equal range of sequence numbers, so one can be replaced without the others.
             first_seq = number * (_SEQUENCE_NUMBERS // len(self.exports))
-            for part in export.parts if sound or not only_sound else ():
-                locations.append(self.locations[part])
-                header = self.headers[part]
-                places = [header.index(name) if sound else None for name in CSV_COLUMNS]
-                origin = (files.uri(self.spark, locations[-1]), export.folder, export.path, export.file_idx)
-                rows.append((*origin, first_seq, sound, len(header), *places))
+            for part in export.parts:
+                uri = files.uri(self.spark, self._locations[part])
+                layout = csv_lines.layout(self._headers[part], header_ok)
+                rows.append((uri, export.folder, export.path, export.file_idx, first_seq, *layout))
                 first_seq += part.size + _ROWS_PER_TASK
-        layouts = small_table(self.spark, rows, _LAYOUT)
-        if len(rows) <= MAX_BROADCAST_PARTS:
-            layouts = F.broadcast(layouts)
-        return _read_text(self.spark, locations).where("line != ''").join(layouts, "uri", "left")
-
-    def _parse(self, lines: DataFrame) -> DataFrame:
-        split = lines.select("*", *named(fields=_fields("line")))
-        texts = split.select("*", *named(**{name: null_if_missing(f"get(fields, {name}_at)") for name in CSV_COLUMNS}))
-        values = {name: self._value(name, kind) for name, kind in CSV_COLUMNS.items()}
-        bad_numbers = " ".join(
-            f"WHEN {name} IS NOT NULL AND {values[name]} IS NULL THEN 'bad_{name}'"
-            for name, kind in CSV_COLUMNS.items()
-            if kind != "string"
-        )
-        problem = f"""CASE
-            WHEN header_ok IS NULL THEN raise_error('No header was read for ' || uri)
-            WHEN NOT header_ok THEN 'unsound_header'
-            WHEN fields IS NULL THEN 'broken_quoting'
-            WHEN size(fields) > width THEN 'too_many_fields'
-            {bad_numbers} END"""
-        return texts.select(
-            "folder",
-            "path",
-            "file_idx",
-            "line",
-            *named(
-                event_seq="first_seq + position",
-                header_split="IF(split_start = 0 AND width > 0, first_seq, NULL)",
-            ),
-            # Filters stop at a generator. Pushed further down, each of their terms would split the line anew.
-            F.inline(F.array(F.struct(*named(**values, problem=problem)))),
-        )
-
-    def _value(self, text: str, kind: str) -> str:
-        """The text as a value of its column's type, or null if it does not spell one."""
-        if kind == "bigint":
-            # The cast accepts only a sign and digits, but it trims white space first.
-            plain = f"{text} BETWEEN '+' AND ':' AND right({text}, 1) BETWEEN '0' AND '9'"
-        elif kind == "double":
-            plain = rf"{text} RLIKE r'\A{self.price_pattern}\z'"
-        else:
-            return text
-        return f"IF({plain}, try_cast({text} AS {kind}), NULL)"
-
-
-def _fields(line: str) -> str:
-    """A line's fields without their quotes, or null if its quoting is broken."""
-    # No line holds a line break, so one can stand for the commas between fields while the quotes come off.
-    separated = rf"substr(regexp_replace(',' || {line}, r',(?:{FIELD})', '\n$1$2'), 2)"
-    return rf"""CASE
-        WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN {line} RLIKE r'{WELL_QUOTED_LINE}' THEN split(replace({separated}, '""', '"'), '\n') END"""
+        parts = small_table(self.spark, rows, {"uri": "string", **_EXPORT, "first_seq": "bigint", **csv_lines.LAYOUT})
+        return F.broadcast(parts) if len(rows) <= MAX_BROADCAST_PARTS else parts
 
 
 def _visible(spark: SparkSession, location: str) -> str:
@@ -198,8 +118,6 @@ def _read_text(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     The position is the split's byte offset plus the task's row counter. Only a file's last split can share
     a task with others, and a split has fewer lines than bytes, so it never reaches the next split's offset.
     """
-    if not locations:
-        return small_table(spark, [], _TEXT)
     text = spark.read.text(list(map(files.without_wildcards, locations)), recursiveFileLookup=True)
     return text.select(
         *named(

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from shoptrail.functions.labels import MISSING_MARKS
 from shoptrail.schemas import CSV_COLUMNS
 from shoptrail.sources import event_csv
-from shoptrail.sources.event_csv import DECIMAL_WITH_EXPONENT, EventCsv
+from shoptrail.sources.event_csv import EventCsv
 from shoptrail.sources.event_files import discover, list_event_files
 from tests.support import GOOD_EVENT, HEADER, csv_line, rows, write_lines
 
@@ -25,8 +25,8 @@ def chosen(spark, folder):
     return [(export.file_idx, export.path) for export in discover(spark, {"in": str(folder)})]
 
 
-def exports(spark, folder, *options):
-    return EventCsv(spark, list_event_files(spark, {"in": str(folder)}), *options)
+def exports(spark, folder, **options):
+    return EventCsv(spark, list_event_files(spark, {"in": str(folder)}), **options)
 
 
 def in_order(table, column):
@@ -88,7 +88,7 @@ def test_every_malformed_line_gets_its_reason(spark, tmp_path):
 
 def test_exponents_can_be_allowed(spark, tmp_path):
     write_lines(tmp_path / "a.csv", HEADER, csv_line(price="1.0E7"), csv_line(price="5e-4"))
-    assert in_order(exports(spark, tmp_path, DECIMAL_WITH_EXPONENT).events(), "price") == [1e7, 5e-4]
+    assert in_order(exports(spark, tmp_path, exponents=True).events(), "price") == [1e7, 5e-4]
 
 
 @examples(max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
