@@ -18,6 +18,7 @@ from shoptrail.session import session_builder
 from shoptrail.sources.event_files import MONTHLY_FILES
 from shoptrail.sources.files import subfolders
 from shoptrail.streaming.events import CleanEventsJob, GlobalKpisJob, SalesMetricsJob, UserProfilesJob
+from shoptrail.streaming.segments import SegmentScoringJob
 
 log = logging.getLogger(__name__)
 
@@ -99,6 +100,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job.result()
 
 
+def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Label Parquet files of profiles as they arrive in the input folder, with the workspace's segment model."""
+    model = segmentation.Segmentation(spark, args.workspace).model()
+    job = SegmentScoringJob(spark, args.workspace.stream("segment-scoring"), model)
+    job.start(args.input, interval=args.interval).awaitTermination()
+    return job.result()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> dict | DataFrame:
     """Run one ready-made analysis on a folder of Parquet tables."""
     result = ANALYSES[args.name](spark, args.input)
@@ -156,7 +165,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream, "input", "workspace")
     stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("--interval", help='such as "1 minute"; without it the job ends once it has caught up')
+    for follower in (stream, command("score", _score, "input", "workspace")):
+        follower.add_argument("--interval", help='such as "1 minute"; without it the job ends once it has caught up')
 
     query = command("query", _query, "input")
     query.add_argument("name", choices=ANALYSES, metavar="name", help=", ".join(ANALYSES))

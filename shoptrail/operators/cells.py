@@ -114,7 +114,7 @@ def cells_in_reach(tree: KdTree, vectors: np.ndarray, radii: np.ndarray) -> tupl
 
 
 def one_way(users: pa.RecordBatch, cells: np.ndarray) -> np.ndarray:
-    """Which users go to the given cells if of any two cells only one visits the other; alternately, for balance."""
+    """A visiting rule: of any two cells only one visits the other. Which one alternates, to keep the load even."""
     homes = users["cell"].to_numpy()
     return (cells > homes) == ((cells + homes) % 2 == 0)
 
@@ -167,6 +167,7 @@ def map_visits(
         visitors = chain(first_visitors, batches)
         if any(map(len, residents)):
             yield from work(pa.concat_batches(residents), visitors)
+        # Spark reuses a Python worker only if it has read all its input.
         for _ in visitors:
             pass
 

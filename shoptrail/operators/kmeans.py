@@ -200,12 +200,20 @@ def assign(vectors: DataFrame, centres: Centres) -> DataFrame:
     )
 
 
-def learn_segments(vectors: DataFrame, segments: int = defaults.SEGMENTS, seed: int = defaults.SEED) -> DataFrame:
-    """Fit one model, and add each user's ``segment``, numbered from 0, and the ``distance`` to its centre."""
-    models = fit_models(vectors, [segments], seed)
-    centres = models[segments].centres if models else np.zeros((1, DIMENSIONS))
-    labelled = assign(vectors, dict(enumerate(centres)))
-    return labelled.selectExpr(*vectors.columns, "int(centre_id) AS segment", "distance")
+def learn_centres(vectors: DataFrame, count: int = defaults.SEGMENTS, seed: int = defaults.SEED) -> Centres:
+    """The centres of one fitted model, numbered from 0. Without vectors there is a single one, at the origin."""
+    models = fit_models(vectors, [count], seed)
+    return dict(enumerate(models[count].centres.tolist() if models else [[0.0] * DIMENSIONS]))
+
+
+def with_segments(vectors: DataFrame, centres: Centres) -> DataFrame:
+    """:func:`assign` for centres that are numbered as segments: adds ``segment`` and ``distance``."""
+    return assign(vectors, centres).selectExpr(*vectors.columns, "int(centre_id) AS segment", "distance")
+
+
+def learn_segments(vectors: DataFrame, count: int = defaults.SEGMENTS, seed: int = defaults.SEED) -> DataFrame:
+    """Fit one model, and label the same vectors with it."""
+    return with_segments(vectors, learn_centres(vectors, count, seed))
 
 
 def sweep(vectors: DataFrame, sizes: Sequence[int] = range(2, 9), seed: int = defaults.SEED) -> DataFrame:

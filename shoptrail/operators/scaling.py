@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -116,11 +116,23 @@ def sample_users(profiles: DataFrame, size: int = defaults.SAMPLE_SIZE, seed: in
     return top(lots, size, ["lot", "user_id"], "sample_no").drop("lot")
 
 
-def sample_vectors(profiles: DataFrame, size: int = defaults.SAMPLE_SIZE, seed: int = defaults.SEED) -> DataFrame:
-    """The vectors of :func:`sample_users`: filled with the medians of all profiles, scaled over the sample."""
+def scale_sample(
+    profiles: DataFrame, size: int = defaults.SAMPLE_SIZE, seed: int = defaults.SEED
+) -> tuple[DataFrame, Scaler]:
+    """The vectors of :func:`sample_users`, and their scaler.
+
+    It fills gaps with the medians of all profiles, but takes its means and deviations from the sample.
+    """
     population, sample = side_by_side(
         profiles.sparkSession,
-        lambda: fit_scaler(profiles, for_new_profiles=False),
+        lambda: fit_scaler(profiles),
         lambda: materialize(sample_users(profiles.selectExpr("user_id", *FEATURES), size, seed)),
     )
-    return standardize(population.fill(sample, keep=["sample_no"]), keep=["sample_no"])
+    scaler = replace(fit_scaler(population.fill(sample), for_new_profiles=False), medians=population.medians)
+    return scaler.transform(sample, keep=["sample_no"]), scaler
+
+
+def sample_vectors(profiles: DataFrame, size: int = defaults.SAMPLE_SIZE, seed: int = defaults.SEED) -> DataFrame:
+    """Just the vectors of :func:`scale_sample`."""
+    vectors, _ = scale_sample(profiles, size, seed)
+    return vectors

@@ -1,4 +1,4 @@
-"""Segmentation: from profiles to saved segment labels, segment statistics, similarities and audiences."""
+"""Segmentation: from profiles to a saved model, segment labels, statistics, similarities and audiences."""
 
 import logging
 from collections.abc import Iterator
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail import defaults
 from shoptrail.errors import MissingInputError
 from shoptrail.operators import kmeans, scaling, segments, similarity
+from shoptrail.operators.model import SegmentModel
 from shoptrail.plans.workspace import Workspace
 from shoptrail.schemas import FEATURES, LABELS, PROFILES, Z_SCORES
 from shoptrail.session import side_by_side
@@ -32,7 +33,7 @@ AUDIENCES = {**LABELS, "segment_name": "string", **PROFILES}
 
 
 class Segmentation:
-    """The saved tables of one segmentation.
+    """The saved model and tables of one segmentation.
 
     They belong together, so a manifest vouches for them only once all are written. Until then, neither
     they nor the tables of an earlier run can be read.
@@ -42,6 +43,7 @@ class Segmentation:
         self._spark = spark
         self._folder = workspace.segmentation
         self._manifest = f"{self._folder}/manifest.json"
+        self._model = f"{self._folder}/model.json"
         self._written: list[str] = []
 
     def summary(self) -> dict:
@@ -54,6 +56,11 @@ class Segmentation:
             raise MissingInputError(f"The segmentation at {self._folder} has no {table} table")
         return read_table(self._spark, f"{self._folder}/{table}", TABLES[table])
 
+    def model(self) -> SegmentModel:
+        """The model that gave the labels, for labelling other or later profiles alike."""
+        self._finished()
+        return SegmentModel.load(self._spark, self._model)
+
     @contextmanager
     def replacing(self) -> Iterator[dict]:
         """Withdraw the saved result, and publish the tables saved and the summary filled within the block."""
@@ -69,6 +76,10 @@ class Segmentation:
         self._written.append(table)
         return read_table(self._spark, location, TABLES[table])
 
+    def save_model(self, model: SegmentModel) -> None:
+        """Write the model."""
+        model.save(self._spark, self._model)
+
     def _finished(self) -> dict:
         manifest = files.read_json(self._spark, self._manifest) if files.exists(self._spark, self._manifest) else {}
         if not manifest:
@@ -76,8 +87,10 @@ class Segmentation:
         return manifest
 
 
-def _learn_and_save(result: Segmentation, vectors: DataFrame, count: int, seed: int) -> dict:
-    labels = result.save("labels", kmeans.learn_segments(vectors, count, seed))
+def _learn_and_save(result: Segmentation, vectors: DataFrame, scaler: scaling.Scaler, count: int, seed: int) -> dict:
+    centres = kmeans.learn_centres(vectors, count, seed)
+    result.save_model(SegmentModel(scaler, centres))
+    labels = result.save("labels", kmeans.with_segments(vectors, centres))
     statistics = result.save("statistics", segments.segment_stats(labels, count))
     sizes = dict(statistics.select("segment", "users").collect())
     log.info("Users per segment: %s", dict(sorted(sizes.items())))
@@ -102,12 +115,12 @@ def segment_sample(
     """
     spark = profiles.sparkSession
     require_columns(profiles, ["user_id", *FEATURES], "profile")
-    vectors = scaling.sample_vectors(profiles, sample_size, seed)
+    vectors, scaler = scaling.scale_sample(profiles, sample_size, seed)
     result = Segmentation(spark, workspace)
     with result.replacing() as summary:
         learned, _ = side_by_side(
             spark,
-            lambda: _learn_and_save(result, vectors, count, seed),
+            lambda: _learn_and_save(result, vectors, scaler, count, seed),
             lambda: result.save("similarity", similarity.similarity_matrix(vectors, sample_size)),
         )
         summary.update(learned, similarity_shape=[learned["segmented_users"]] * 2)
@@ -119,10 +132,11 @@ def segment_everyone(
 ) -> Segmentation:
     """Learn segments from all users, and save everyone's label and the statistics, but no similarity matrix."""
     require_columns(profiles, ["user_id", *FEATURES], "profile")
-    vectors = scaling.standardize(profiles)
+    scaler = scaling.fit_scaler(profiles)
+    vectors = scaler.transform(profiles)
     result = Segmentation(profiles.sparkSession, workspace)
     with result.replacing() as summary:
-        summary.update(_learn_and_save(result, vectors, count, seed), similarity_shape=None)
+        summary.update(_learn_and_save(result, vectors, scaler, count, seed), similarity_shape=None)
     return result
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators import cleaning, kmeans, scaling, segments
+from shoptrail.operators.model import SegmentModel
 from shoptrail.schemas import CENTRES, LABELS, PROFILES, RAW_EVENTS, ddl
 
 TABLES = {
@@ -56,6 +57,11 @@ def centres(spark: SparkSession, data_dir: str) -> kmeans.Centres:
     return kmeans.read_centres(table(spark, data_dir, "start_centres"))
 
 
+def model(spark: SparkSession, data_dir: str) -> SegmentModel:
+    """The saved centres, with a scaler fitted on the stored profiles."""
+    return SegmentModel(scaling.fit_scaler(profiles(spark, data_dir)), centres(spark, data_dir))
+
+
 def vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The z-scores of the stored profiles."""
     return scaling.standardize(profiles(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators import distributions, kmeans, profiles, rankings, scaling, segments
+from shoptrail.operators import distributions, profiles, rankings, segments
 from shoptrail.plans import segmentation
 from shoptrail.plans.workspace import Workspace
 from shoptrail.queries import inputs
@@ -10,8 +10,7 @@ from shoptrail.queries import inputs
 
 def assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's nearest saved centre, without fitting anything."""
-    assigned = kmeans.assign(inputs.vectors(spark, data_dir), inputs.centres(spark, data_dir))
-    return assigned.select("user_id", "centre_id", "distance")
+    return inputs.model(spark, data_dir).score(inputs.profiles(spark, data_dir))
 
 
 def users_with_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +67,9 @@ def segment_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How users move between the saved centres from the stored season to that of the event log."""
-    stored = inputs.profiles(spark, data_dir)
+    model = inputs.model(spark, data_dir)
     current = profiles.user_profiles(inputs.events(spark, data_dir))
-    scaler, centres = scaling.fit_scaler(stored, for_new_profiles=True), inputs.centres(spark, data_dir)
-    before, after = (kmeans.assign(scaler.transform(season), centres) for season in (stored, current))
-    return segments.migration(before, after)
+    return segments.migration(model.score(inputs.profiles(spark, data_dir)), model.score(current))
 
 
 def segment_similarity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from shoptrail.operators import kpis, profiles, sales, segments
 from shoptrail.operators.cleaning import clean_events
 from shoptrail.schemas import CLEAN_EVENTS, RAW_EVENTS, ddl
 from shoptrail.sources.versions import VersionedTable
-from shoptrail.streaming.job import StreamJob, TableJob, has_batch, latest_per_user
+from shoptrail.streaming.job import StreamJob, TableJob, is_repeat, latest_per_user
 
 
 class CleanEventsJob(StreamJob):
@@ -97,7 +97,7 @@ class UserProfilesJob(TableJob):
         return clean_events(arrivals)
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        if not has_batch(self.tallies, batch_id):
+        if not is_repeat(self.tallies.notes(), batch_id):
             self.tallies.append(profiles.profile_tallies(batch), batch_id=batch_id)
         touched = self.tallies.read_uncombined().join(batch.select("user_id").distinct(), "user_id", "left_semi")
         updated = profiles.profiles_from_tallies(profiles.merge_tallies(touched))

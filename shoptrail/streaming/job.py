@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shoptrail.errors import InputError
 from shoptrail.functions import named
 from shoptrail.schemas import Columns, ddl
 from shoptrail.sources.versions import VersionedTable
@@ -57,8 +58,9 @@ class TableJob(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Save one batch of :meth:`prepare`."""
         if self.output_mode == "complete":
+            # A repeated batch gives the same rows again, and has to run for Spark to save its state.
             self.table.replace(self.changes(batch, batch_id), batch_id=batch_id)
-        elif not has_batch(self.table, batch_id):
+        elif not is_repeat(self.table.notes(), batch_id):
             self.table.append(self.changes(batch, batch_id), batch_id=batch_id)
 
     @abstractmethod
@@ -78,9 +80,12 @@ class TableJob(StreamJob):
         return self.table.read()
 
 
-def has_batch(table: VersionedTable, batch_id: int) -> bool:
-    """Whether the table already holds the changes of a batch."""
-    return table.notes().get("batch_id", -1) >= batch_id
+def is_repeat(notes: dict, batch_id: int) -> bool:
+    """Whether a result with these notes already holds the batch. Spark only ever repeats the last one."""
+    saved = notes.get("batch_id", -1)
+    if saved > batch_id:
+        raise InputError(f"The result holds batch {saved}, but the saved progress is back at batch {batch_id}")
+    return saved == batch_id
 
 
 def latest_per_user(rows: DataFrame, order: str = "batch_id") -> DataFrame:

@@ -1,7 +1,5 @@
 """Jobs on a stream of profiles: labelling them with a saved model, and learning segments batch by batch."""
 
-from dataclasses import asdict
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,11 +7,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from shoptrail import defaults
 from shoptrail.operators import kmeans
 from shoptrail.operators.centres import best_centres, error, settle, spread_out
+from shoptrail.operators.model import SegmentModel
 from shoptrail.operators.scaling import Scaler
 from shoptrail.schemas import PROFILES
-from shoptrail.sources import files
 from shoptrail.sources.versions import Journal
-from shoptrail.streaming.job import StreamJob, TableJob, latest_per_user
+from shoptrail.streaming.job import StreamJob, TableJob, is_repeat, latest_per_user
 
 # All users seen so far are remembered as at most this many weighted points.
 MICRO_CLUSTERS = 256
@@ -22,18 +20,6 @@ MICRO_CLUSTERS = 256
 RESTART_GAIN = 0.95
 
 
-def save_model(spark: SparkSession, location: str, scaler: Scaler, centres: kmeans.Centres) -> None:
-    """Save all that scoring needs, as one JSON document."""
-    listed = [{"centre_id": centre_id, "z_scores": list(point)} for centre_id, point in centres.items()]
-    files.write_json(spark, location, {"scaler": asdict(scaler), "centres": listed})
-
-
-def load_model(spark: SparkSession, location: str) -> tuple[Scaler, kmeans.Centres]:
-    """The scaler and centres that :func:`save_model` saved."""
-    model = files.read_json(spark, location)
-    return Scaler(**model["scaler"]), {centre["centre_id"]: centre["z_scores"] for centre in model["centres"]}
-
-
 class SegmentScoringJob(TableJob):
     """Gives each arriving profile its nearest centre, using a saved model and never a batch's own statistics.
 
@@ -42,13 +28,13 @@ class SegmentScoringJob(TableJob):
 
     columns = PROFILES
 
-    def __init__(self, spark: SparkSession, output: str, model: str):
+    def __init__(self, spark: SparkSession, output: str, model: SegmentModel):
         super().__init__(spark, output)
-        self.scaler, self.centres = load_model(spark, model)
+        self.model = model
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         delivered = arrivals.selectExpr("*", "_metadata.file_modification_time AS delivered")
-        return kmeans.assign(self.scaler.transform(delivered, keep=["delivered"]), self.centres)
+        return self.model.score(delivered, keep=["delivered"])
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         labels = batch.selectExpr("user_id", "centre_id", "distance", "delivered", f"{batch_id}L AS batch_id")
@@ -91,7 +77,7 @@ class MiniBatchKMeansJob(StreamJob):
     def learn(self, vectors: DataFrame, batch_id: int) -> None:
         """Update the saved model from one batch, unless it has learned from that batch already."""
         saved = self.models.latest()
-        if saved.get("batch_id", -1) >= batch_id:
+        if is_repeat(saved, batch_id):
             return
         points, weights = kmeans.micro_clusters(vectors, MICRO_CLUSTERS, self.seed)
         if not len(points):

@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.queries.inputs import TABLES
 from shoptrail.schemas import CSV_COLUMNS, FEATURES, PROFILES, RAW_EVENTS, Z_SCORES, Columns
+from shoptrail.session import side_by_side
 from shoptrail.sources.tables import small_table
 
 HEADER = ",".join(CSV_COLUMNS)
@@ -112,7 +114,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def _in_order(table: pa.Table) -> list[tuple]:
+def _in_order(table: pa.Table) -> list[pa.Array]:
     floats = [pa.types.is_floating(kind) for kind in table.schema.types]
     exact_columns_first = sorted(zip(floats, range(len(floats)), table.column_names))
     ordered = table.sort_by([(name, "ascending") for _, _, name in exact_columns_first])
@@ -134,3 +136,16 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table, toleranc
         elif got != wanted:
             differences = [pair for pair in zip(got.to_pylist(), wanted.to_pylist()) if pair[0] != pair[1]]
             raise AssertionError(f"{name} differs in {len(differences)} rows, such as {differences[:5]}")
+
+
+def assert_matches_statement(spark: SparkSession, query: Callable, statement: str, *data_dirs: str) -> None:
+    """A query gives the rows of a DuckDB statement on each of the data folders, which are tried side by side."""
+
+    def compare(data_dir: str) -> None:
+        try:
+            assert_same_rows(query(spark, data_dir), run_sql(statement, data_dir))
+        except Exception as failure:
+            failure.add_note(f"on the tables in {data_dir}")
+            raise
+
+    side_by_side(spark, *(partial(compare, data_dir) for data_dir in data_dirs))

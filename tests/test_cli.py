@@ -7,7 +7,7 @@ import pytest
 
 from shoptrail import cli
 from shoptrail.plans import profiling
-from shoptrail.schemas import RAW_EVENTS
+from shoptrail.schemas import PROFILES, RAW_EVENTS
 from tests import two_months
 from tests.support import HEADER, csv_line, event_records, rows, write_lines, write_parquet
 
@@ -36,6 +36,9 @@ def test_a_run_and_the_commands_that_build_on_it(spark, command, tmp_path, works
     views = json.loads(command("dashboard", *target, "--segment", 1))
     assert spark.read.parquet(views["segment_radar"]).count() == 2
 
+    write_parquet(tmp_path / "new" / "a.parquet", [{"user_id": 777, "frequency": 2}], PROFILES)
+    assert "777" in command("score", "--input", tmp_path / "new", *target)
+
     assert json.loads(command("run", *target, "--resume")) == {}
     write_lines(tmp_path / "again" / "2020-Jan.csv", HEADER, csv_line(user_id=9))
     command("reingest", "--input", tmp_path / "again", *target)

@@ -68,6 +68,9 @@ def test_the_sample_segmentation_saves_tables_that_agree(spark, generated, works
     assert_same_rows(saved.read("similarity"), run_sql(similarity_sql.SIMILARITY_MATRIX, generated))
     assert_same_rows(jobs.segmentation_job(spark, generated), labels.drop("distance"))
 
+    scored = saved.model().score(inputs.profiles(spark, generated)).join(labels, "user_id", "left_semi")
+    assert rows(scored) == rows(labels, "user_id", "segment", "distance")
+
     points, segments = by_user(labels), by_user(labels, ["segment"]).ravel()
     np.testing.assert_allclose([points.mean(axis=0), points.std(axis=0)], [[0] * 8, [1] * 8], atol=1e-9)
     brute_force.assert_good_segments(points, segments)

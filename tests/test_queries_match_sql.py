@@ -6,7 +6,7 @@ import importlib.util
 import pytest
 
 from shoptrail.cli import ANALYSES
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_matches_statement
 
 
 def statement(name: str) -> str | None:
@@ -14,11 +14,9 @@ def statement(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
-@pytest.mark.parametrize("tables", ["generated", "odd", "empty"])
 @pytest.mark.parametrize("name", [name for name in ANALYSES if statement(name)])
-def test_query_matches_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(ANALYSES[name](spark, data_dir), run_sql(statement(name), data_dir))
+def test_query_matches_its_statement(spark, generated, odd, empty, name):
+    assert_matches_statement(spark, ANALYSES[name], statement(name), generated, odd, empty)
 
 
 @pytest.mark.parametrize("name", [name for name in ANALYSES if not statement(name)])

@@ -7,7 +7,9 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shoptrail.errors import InputError
 from shoptrail.operators import scaling
+from shoptrail.operators.model import SegmentModel
 from shoptrail.queries import events_sql, inputs, sales_sql, segments_sql, users_sql
 from shoptrail.schemas import FEATURES, PROFILES, RAW_EVENTS
 from shoptrail.sources.versions import Journal
@@ -78,6 +80,13 @@ def test_event_jobs_count_every_row_once(spark, tmp_path, odd, deliveries, monke
     assert_same_rows(inbox.catch_up().result(), run_sql(statement, odd))
 
 
+def test_a_job_that_lost_its_progress_refuses_to_skip_batches(spark, tmp_path, odd):
+    job = events.SegmentSalesJob(spark, str(tmp_path), inputs.labels(spark, odd))
+    job.apply(inputs.events(spark, odd), 3)
+    with pytest.raises(InputError, match="back at batch 0"):
+        job.apply(inputs.events(spark, odd), 0)
+
+
 def test_profiles_stay_exact_when_their_tables_are_compacted(spark, tmp_path, odd, deliveries):
     def make_job(spark, output):
         job = events.UserProfilesJob(spark, output)
@@ -104,8 +113,8 @@ def test_clean_events_are_appended_once_and_an_idle_restart_writes_nothing(spark
 
 
 def test_scoring_uses_the_saved_model_for_every_batch(spark, tmp_path, odd, monkeypatch):
-    model = str(tmp_path / "model.json")
-    segments.save_model(spark, model, scaling.fit_scaler(inputs.profiles(spark, odd)), inputs.centres(spark, odd))
+    inputs.model(spark, odd).save(spark, str(tmp_path / "model.json"))
+    model = SegmentModel.load(spark, str(tmp_path / "model.json"))
     inbox = Inbox(spark, tmp_path, partial(segments.SegmentScoringJob, model=model))
     stored = odd_tables.build()["stored_profiles"]
     for records in (stored[:1], stored[1:50], stored[50:]):
@@ -116,8 +125,7 @@ def test_scoring_uses_the_saved_model_for_every_batch(spark, tmp_path, odd, monk
 
 @pytest.mark.parametrize("files_per_batch", [1, 2])
 def test_a_users_later_profile_replaces_their_label(spark, tmp_path, files_per_batch):
-    model = str(tmp_path / "model.json")
-    segments.save_model(spark, model, UNSCALED, {1: [0.0] * 8, 2: [9.0] + [0.0] * 7})
+    model = SegmentModel(UNSCALED, {1: [0.0] * 8, 2: [9.0] + [0.0] * 7})
     inbox = Inbox(spark, tmp_path, partial(segments.SegmentScoringJob, model=model))
     inbox.deliver(profile_records([[8], [9]]))
     inbox.deliver(profile_records([[1]]))
