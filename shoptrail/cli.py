@@ -169,7 +169,9 @@ def build_parser() -> argparse.ArgumentParser:
         follower.add_argument("--interval", help='such as "1 minute"; without it the job ends once it has caught up')
 
     query = command("query", _query, "input")
-    query.add_argument("name", choices=ANALYSES, metavar="name", help=", ".join(ANALYSES))
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "analyses:\n" + "\n".join(f"  {name}\n      {each.__doc__}" for name, each in ANALYSES.items())
+    query.add_argument("name", choices=ANALYSES, metavar="name", help="one of the analyses below")
     query.add_argument("--output", help="save the result as this new Parquet table instead of showing it")
     return parser
 
@@ -181,7 +183,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("shoptrail").setLevel(logging.INFO)
     try:
         result = args.action(session_builder().getOrCreate(), args)
-    except InputError as error:
+    except (InputError, FileExistsError) as error:
         log.error("%s", error)
         return 1
     if isinstance(result, DataFrame):

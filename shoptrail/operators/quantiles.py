@@ -2,7 +2,7 @@
 
 Spark's ``percentile`` gathers a group's distinct values in one buffer. Here each wanted rank has a
 *bracket*, a range of values known to hold it. One scan cuts all brackets into bins and keeps, for each
-rank, the bin it falls in. A scan shuffles only bin counts and narrows a bracket many thousand times, so
+rank, the bin it falls in. A scan shuffles only bin counts and narrows a bracket some thousand times, so
 even billions of values take a handful of scans, and a small group takes one.
 
 ``values`` is always a table with a ``value`` column, null where missing. Its other columns form the group,
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions import named
 from shoptrail.sources.tables import small_table
 
-BINS = 32_768
+BINS = 4_096
 MAX_GROUPS = 10_000
 
 Group = tuple

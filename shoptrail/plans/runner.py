@@ -9,12 +9,12 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import takewhile
+from itertools import dropwhile, takewhile
 
 from pyspark.sql import SparkSession
 
 from shoptrail import defaults
-from shoptrail.errors import MissingInputError
+from shoptrail.errors import InputError, MissingInputError
 from shoptrail.plans import ingest, profiling, segmentation
 from shoptrail.plans.report import load_report, update_report
 from shoptrail.plans.workspace import Workspace
@@ -59,20 +59,29 @@ def _segment(spark: SparkSession, workspace: Workspace, settings: Settings) -> d
 PHASES = {"ingest": _ingest, "profile": _profile, "segment": _segment}
 
 
+def _finished_phases(spark: SparkSession, workspace: Workspace) -> list[str]:
+    return load_report(spark, workspace.report).get("finished_phases", [])
+
+
 def unfinished_phases(spark: SparkSession, workspace: Workspace) -> list[str]:
-    """The phases that have not run to their end since their input last changed. Running them resumes the run."""
-    finished = load_report(spark, workspace.report).get("finished_phases", [])
-    return [name for name in PHASES if name not in finished]
+    """The phases that resume a run: from the first that has not ended since its input last changed."""
+    finished = _finished_phases(spark, workspace)
+    return list(dropwhile(lambda phase: phase in finished, PHASES))
 
 
 def _run_phase(spark: SparkSession, workspace: Workspace, name: str, work: Callable[[], dict]) -> dict:
     """Do a phase's work, and keep the report's summaries and its list of finished phases true throughout."""
-    unfinished = unfinished_phases(spark, workspace)
-    earlier = [phase for phase in takewhile(lambda phase: phase != name, PHASES) if phase not in unfinished]
+    finished = _finished_phases(spark, workspace)
+    earlier = [phase for phase in takewhile(lambda phase: phase != name, PHASES) if phase in finished]
     update_report(spark, workspace.report, {"finished_phases": earlier})
 
     started = time.monotonic()
-    summary = work()
+    try:
+        summary = work()
+    except InputError:
+        # Phases check their input before they write, so a mistyped path must not cost the finished work.
+        update_report(spark, workspace.report, {"finished_phases": finished})
+        raise
     summary[f"{name}_seconds"] = round(time.monotonic() - started, 2)
     update_report(spark, workspace.report, {**summary, "finished_phases": [*earlier, name]})
     log.info("Finished the %s phase: %s", name, summary)

@@ -14,7 +14,7 @@ from shoptrail.plans.workspace import Workspace
 from shoptrail.schemas import FEATURES, LABELS, PROFILES, Z_SCORES
 from shoptrail.session import side_by_side
 from shoptrail.sources import files
-from shoptrail.sources.tables import read_table, require_columns, write_table
+from shoptrail.sources.tables import read_table, require_columns, small_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -67,6 +67,9 @@ class Segmentation:
         files.write_json(self._spark, self._manifest, {})
         self._written, summary = [], {}
         yield summary
+        for left_over in TABLES.keys() - self._written:
+            if files.exists(self._spark, f"{self._folder}/{left_over}"):
+                write_table(small_table(self._spark, [], TABLES[left_over]), f"{self._folder}/{left_over}")
         files.write_json(self._spark, self._manifest, {"tables": sorted(self._written), "summary": summary})
 
     def save(self, table: str, rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shoptrail.errors import InputError, MissingInputError, SchemaError
+from shoptrail.errors import MissingInputError, SchemaError
 from shoptrail.schemas import Columns, ddl
 from shoptrail.sources import files
 
@@ -18,7 +18,7 @@ def _refuse_foreign_files(spark: SparkSession, location: str) -> None:
     if files.exists(spark, location) and not files.exists(spark, f"{location}/_SUCCESS"):
         for found in files.walk(spark, location):
             if not found.path.rpartition("/")[2].startswith(("part-", ".", "_")):
-                raise InputError(f"{location} is not a table and will not be replaced: it holds {found.path}")
+                raise FileExistsError(f"{location} is not a table and will not be replaced: it holds {found.path}")
 
 
 def write_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:

@@ -36,6 +36,8 @@ def test_a_stopped_run_resumes_without_the_exports(spark, tmp_path, workspace, m
     update_report(spark, workspace.report, {"owner": "analytics", "profiled_users": -1})
     assert runner.unfinished_phases(spark, workspace) == ["profile", "segment"]
     runner.run(spark, workspace, phases=["segment", "profile"])
+    with pytest.raises(MissingInputError):
+        runner.run(spark, workspace, runner.Settings(str(tmp_path / "mistyped")))
     assert runner.unfinished_phases(spark, workspace) == []
     report = json.loads(Path(workspace.report).read_text())
     expected = {
@@ -89,6 +91,7 @@ def test_a_segmentation_is_replaced_whole_or_not_readable(spark, workspace, monk
     assert saved.read("labels").count() == 20
     with pytest.raises(MissingInputError, match="no similarity table"):
         saved.read("similarity")
+    assert spark.read.parquet(f"{workspace.segmentation}/similarity").isEmpty()
     with pytest.raises(SchemaError, match="peak_hour"):
         segmentation.segment_sample(table.drop("peak_hour"), workspace)
 

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from shoptrail.errors import InputError, MissingInputError
+from shoptrail.errors import MissingInputError
 from shoptrail.session import side_by_side
 from shoptrail.sources import files, scratch
 from shoptrail.sources.tables import read_table, write_table
@@ -34,7 +34,7 @@ def test_a_table_is_replaced_whole_even_if_the_session_overwrites_dynamically(sp
 
 def test_a_table_never_takes_the_place_of_other_files(spark, tmp_path):
     (tmp_path / "thesis.txt").write_text("the only copy")
-    with pytest.raises(InputError, match="thesis.txt"):
+    with pytest.raises(FileExistsError, match="thesis.txt"):
         write_table(spark.range(1), str(tmp_path))
     assert (tmp_path / "thesis.txt").exists()
 
