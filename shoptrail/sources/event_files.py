@@ -4,10 +4,12 @@ import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoptrail.session import side_by_side
 from shoptrail.sources import files
 from shoptrail.sources.files import StoredFile
 from shoptrail.sources.tables import small_table
@@ -43,16 +45,21 @@ class EventFile:
     file_idx: int | None = None
 
 
+def _exports_in(spark: SparkSession, folder: str, location: str) -> list[EventFile]:
+    parts = defaultdict(list)
+    # Shorter names come first, so that part-100000 follows part-99999.
+    for found in sorted(files.walk(spark, location), key=lambda file: (len(file.path), file.path)):
+        export = _PART_OF_EXPORT.fullmatch(found.path)
+        path = export[1] if export else found.path
+        if path.endswith(".csv"):
+            parts[path].append(found)
+    return [EventFile(folder, path, tuple(parts[path])) for path in sorted(parts)]
+
+
 def list_event_files(spark: SparkSession, folders: Mapping[str, str]) -> list[EventFile]:
     """Every export, at any depth, in the input folders, which are given as locations by name."""
-    parts = defaultdict(list)
-    for name, location in folders.items():
-        for found in sorted(files.walk(spark, location), key=lambda file: (len(file.path), file.path)):
-            export = _PART_OF_EXPORT.fullmatch(found.path)
-            path = export[1] if export else found.path
-            if path.endswith(".csv"):
-                parts[name, path].append(found)
-    return [EventFile(folder, path, tuple(parts[folder, path])) for folder, path in sorted(parts)]
+    listings = side_by_side(spark, *(partial(_exports_in, spark, *folder) for folder in sorted(folders.items())))
+    return [export for listing in listings for export in listing]
 
 
 def choose_files(listing: DataFrame, names: Sequence[str] = MONTHLY_FILES) -> DataFrame:

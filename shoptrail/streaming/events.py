@@ -41,7 +41,11 @@ class SalesMetricsJob(TableJob):
 
 
 class GlobalKpisJob(TableJob):
-    """Keeps the headline figures current. Its state is the bitmaps of all user and product ids seen."""
+    """Keeps the headline figures current. Its state is the bitmaps of all user and product ids seen.
+
+    Each batch recounts the bitmaps where they lie, at one row per 64 ids, and saves a single row. Passing on only
+    new ids with ``dropDuplicates`` would spare that, but on a stream it sends all of a user's events to one task.
+    """
 
     columns = RAW_EVENTS
     output_mode = "complete"
