@@ -10,7 +10,7 @@ from shoptrail.operators import kpis, profiles, sales, segments
 from shoptrail.operators.cleaning import clean_events
 from shoptrail.schemas import CLEAN_EVENTS, RAW_EVENTS, ddl
 from shoptrail.sources.versions import VersionedTable
-from shoptrail.streaming.job import StreamJob, TableJob, is_repeat, latest_per_user
+from shoptrail.streaming.job import AggregateJob, StreamJob, TableJob, is_repeat, latest_per_user
 
 
 class CleanEventsJob(StreamJob):
@@ -27,20 +27,19 @@ class CleanEventsJob(StreamJob):
         return self.spark.read.schema(ddl(CLEAN_EVENTS)).parquet(f"{self.output}/table").selectExpr(*CLEAN_EVENTS)
 
 
-class SalesMetricsJob(TableJob):
+class SalesMetricsJob(AggregateJob):
     """Keeps all sales aggregates current. Its state is one row of sums per dimension and entry."""
 
     columns = RAW_EVENTS
-    output_mode = "complete"
 
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
+    def aggregate(self, arrivals: DataFrame) -> DataFrame:
         return sales.observed_metrics(clean_events(arrivals))
 
     def result(self) -> DataFrame:
         return sales.with_fixed_entries(self.table.read())
 
 
-class GlobalKpisJob(TableJob):
+class GlobalKpisJob(AggregateJob):
     """Keeps the headline figures current. Its state is the bitmaps of all user and product ids seen.
 
     Each batch recounts the bitmaps where they lie, at one row per 64 ids, and saves a single row. Passing on only
@@ -48,13 +47,12 @@ class GlobalKpisJob(TableJob):
     """
 
     columns = RAW_EVENTS
-    output_mode = "complete"
 
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
+    def aggregate(self, arrivals: DataFrame) -> DataFrame:
         return kpis.id_bitmaps(clean_events(arrivals))
 
-    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        return kpis.headline(kpis.count_bitmaps(batch))
+    def summary(self, state: DataFrame) -> DataFrame:
+        return kpis.headline(kpis.count_bitmaps(state))
 
 
 class SegmentSalesJob(TableJob):

@@ -1,6 +1,7 @@
 """What the streaming jobs share: the file source, saved progress, and applying each batch exactly once."""
 
 from abc import ABC, abstractmethod
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,6 +11,9 @@ from shoptrail.functions import named
 from shoptrail.schemas import Columns, ddl
 from shoptrail.sources.versions import VersionedTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A job that follows an inbox of files and keeps its progress and its result in ``output``."""
@@ -32,48 +36,90 @@ class StreamJob(ABC):
         source = self.spark.readStream.format(file_format).schema(ddl(self.columns))
         arrivals = source.options(recursiveFileLookup=True, **options).load(inbox)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return self.sink(arrivals).trigger(**trigger).option("checkpointLocation", f"{self.output}/progress").start()
+        writer = self.sink(arrivals).trigger(**trigger).option("checkpointLocation", f"{self.output}/progress")
+        return self.launch(writer)
 
     @abstractmethod
     def sink(self, arrivals: DataFrame) -> DataStreamWriter:
-        """The job's work on the stream, ready to start."""
+        """The job's work on the stream."""
+
+    def launch(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start the finished writer."""
+        return writer.start()
+
+
+class AggregateJob(StreamJob):
+    """A job that keeps an aggregate in Spark's state store, and saves a summary of it after every batch.
+
+    ``state_partitions`` is fixed at the first start, and defaults to one per core. Each costs a task and a file
+    in every batch, so the thousands of shuffle partitions that suit large batch jobs would be far too many.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, state_partitions: int | None = None):
+        super().__init__(spark, output)
+        self.table = VersionedTable(spark, f"{output}/table")
+        self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
+
+    @abstractmethod
+    def aggregate(self, arrivals: DataFrame) -> DataFrame:
+        """The streaming aggregation."""
+
+    def summary(self, state: DataFrame) -> DataFrame:
+        """What is saved of the aggregate."""
+        return state
+
+    def sink(self, arrivals: DataFrame) -> DataStreamWriter:
+        # A batch that Spark delivers again gives the same summary, so saving it twice does no harm.
+        def save(state: DataFrame, batch_id: int) -> None:
+            self.table.replace(self.summary(state), batch_id=batch_id)
+
+        return self.aggregate(arrivals).writeStream.outputMode("complete").foreachBatch(save)
+
+    def launch(self, writer: DataStreamWriter) -> StreamingQuery:
+        # A query has no option for this. It copies the session's settings as it starts.
+        with _STARTING:
+            usual = self.spark.conf.get(_PARTITIONS)
+            self.spark.conf.set(_PARTITIONS, self.state_partitions)
+            try:
+                return writer.start()
+            finally:
+                self.spark.conf.set(_PARTITIONS, usual)
+
+    def result(self) -> DataFrame:
+        """The summary as of the last finished batch."""
+        return self.table.read()
 
 
 class TableJob(StreamJob):
-    """A job that changes one table with every batch.
+    """A job that appends the changes of every batch to a table, which combines them.
 
     The table's version notes the batch that made it. A batch that Spark delivers again after a failure is
     recognised by that note and changes nothing.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.table = VersionedTable(spark, f"{output}/table", self.combine)
 
-    def sink(self, arrivals: DataFrame) -> DataStreamWriter:
-        return self.prepare(arrivals).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Save one batch of :meth:`prepare`."""
-        if self.output_mode == "complete":
-            # A repeated batch gives the same rows again, and has to run for Spark to save its state.
-            self.table.replace(self.changes(batch, batch_id), batch_id=batch_id)
-        elif not is_repeat(self.table.notes(), batch_id):
-            self.table.append(self.changes(batch, batch_id), batch_id=batch_id)
-
     @abstractmethod
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        """The streaming part of the work."""
+        """The part of the work that is done row by row."""
 
+    @abstractmethod
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The rows that a batch adds to the table or, in complete mode, replaces it with."""
-        return batch
+        """The rows that a batch of :meth:`prepare` adds to the table."""
 
+    @abstractmethod
     def combine(self, rows: DataFrame) -> DataFrame:
         """The table's current rows, given the changes of several batches."""
-        return rows
+
+    def sink(self, arrivals: DataFrame) -> DataStreamWriter:
+        return self.prepare(arrivals).writeStream.foreachBatch(self.apply)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Save the changes of one batch."""
+        if not is_repeat(self.table.notes(), batch_id):
+            self.table.append(self.changes(batch, batch_id), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         """The result as of the last finished batch."""

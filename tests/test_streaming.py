@@ -80,6 +80,15 @@ def test_event_jobs_count_every_row_once(spark, tmp_path, odd, deliveries, monke
     assert_same_rows(inbox.catch_up().result(), run_sql(statement, odd))
 
 
+def test_state_partitions_do_not_follow_the_sessions_shuffle_setting(spark, tmp_path, deliveries, settings):
+    settings("spark.sql.shuffle.partitions", 500)
+    inbox = Inbox(spark, tmp_path, partial(events.GlobalKpisJob, state_partitions=3))
+    inbox.deliver(deliveries[0], RAW_EVENTS)
+    inbox.catch_up()
+    assert len(list((tmp_path / "output" / "progress" / "state" / "0").glob("[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_a_job_that_lost_its_progress_refuses_to_skip_batches(spark, tmp_path, odd):
     job = events.SegmentSalesJob(spark, str(tmp_path), inputs.labels(spark, odd))
     job.apply(inputs.events(spark, odd), 3)
