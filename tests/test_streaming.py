@@ -15,7 +15,7 @@ from shoptrail.schemas import FEATURES, PROFILES, RAW_EVENTS
 from shoptrail.sources.versions import Journal
 from shoptrail.streaming import events, segments
 from tests import brute_force, odd_tables
-from tests.support import assert_same_rows, profile_records, rows, run_sql, write_parquet
+from tests.support import HEADER, assert_same_rows, csv_line, profile_records, rows, run_sql, write_lines, write_parquet
 
 UNSCALED = scaling.Scaler(*(dict.fromkeys(FEATURES, value) for value in (0.0, 0.0, 1.0)))
 
@@ -80,6 +80,29 @@ def test_event_jobs_count_every_row_once(spark, tmp_path, odd, deliveries, monke
     assert_same_rows(inbox.catch_up().result(), run_sql(statement, odd))
 
 
+def test_a_running_job_takes_csv_files_as_they_come_and_resumes_after_a_stop(spark, tmp_path):
+    def deliver(number):
+        write_lines(tmp_path / "draft", f"event_seq,file_idx,{HEADER}", f"{number},0,{csv_line(user_id=number % 2)}")
+        (tmp_path / "draft").rename(inbox / f"{number}.csv")
+
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = events.GlobalKpisJob(spark, str(tmp_path / "output"))
+    running = job.start(str(inbox), interval="100 milliseconds", file_format="csv", header=True)
+    try:
+        for number in (1, 2):
+            deliver(number)
+            # The first wait can end on a listing that began before the file arrived.
+            running.processAllAvailable()
+            running.processAllAvailable()
+            assert rows(job.result(), "total_events") == [(number,)]
+    finally:
+        running.stop()
+    deliver(3)
+    job.start(str(inbox), file_format="csv", header=True).awaitTermination()
+    assert rows(job.result()) == [(3, 30, 2, 1, 15)]
+
+
 def test_state_partitions_do_not_follow_the_sessions_shuffle_setting(spark, tmp_path, deliveries, settings):
     settings("spark.sql.shuffle.partitions", 500)
     inbox = Inbox(spark, tmp_path, partial(events.GlobalKpisJob, state_partitions=3))
