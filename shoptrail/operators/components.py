@@ -1,11 +1,13 @@
-"""Connected components of an undirected graph, by random contraction.
+"""Connected components of an undirected graph, by contraction until no edge is left.
 
-Every step merges each node into the neighbour, or itself, with the lowest hash. That removes a constant
-share of the nodes, however long the chains are (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020). Once few enough edges are left for one task, a union-find finishes them.
+Every step merges each node into its lowest neighbour, or itself. Every other step ranks the nodes by a fresh
+hash, which removes a constant share of them however long the chains are (Bögeholz, Brand and Todor,
+"In-database connected component analysis", 2020). Between steps each task replaces its own edges by stars
+around their lowest nodes, and the steps that rank nodes by number collapse those stars at once.
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from shoptrail.functions import named
 from shoptrail.operators.skew import spread_join
 from shoptrail.sources.scratch import materialize
 
-EDGES_PER_TASK = 1_000_000
+EDGES_IN_MEMORY = 1_000_000
 
 
 class Forest:
@@ -42,35 +44,42 @@ class Forest:
             np.minimum.at(self._parents, np.maximum(left, right), np.minimum(left, right))
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Rows of ``node`` and ``component`` for edges between the bigint columns ``a`` and ``b``.
 
-    A component is named after one of its nodes. A node whose only edges lead to itself has no row.
+    A component is named after one of its nodes. A node whose only edges lead to itself or to null has no row.
     """
     # Edges that a retried task would choose differently must be fixed before a shuffle can mix two attempts.
-    edges = materialize(edges.where("a != b"))
+    edges = materialize(edges)
     contractions = []
-    while edges.count() > edges_per_task:
-        draw = f"xxhash64(other, {len(contractions)})"
+    while not (edges := _simplified(edges)).isEmpty():
+        rank = f"xxhash64(other, {len(contractions)})" if len(contractions) % 2 else "other"
         ends = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-        merges = materialize(ends.groupBy("node").agg(*named(target=f"min_by(other, {draw})")))
+        merges = materialize(ends.groupBy("node").agg(*named(target=f"min_by(other, {rank})")))
         contractions.append(merges)
-        for end, other_end in ("ab", "ba"):
-            edges = spread_join(edges, merges.withColumnRenamed("node", end), end)
-            edges = edges.selectExpr(f"target AS {end}", other_end)
-        edges = materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        # Only the centres of stars, in column b, can be hot: a leaf has one edge per task.
+        edges = spread_join(edges, merges.selectExpr("node AS b", "target AS merged_b"), "b")
+        edges = edges.join(merges.withColumnRenamed("node", "a"), "a").selectExpr("target AS a", "merged_b AS b")
 
-    components = edges.coalesce(1).mapInArrow(_finish, "node bigint, component bigint")
+    components = (contractions.pop() if contractions else edges).toDF("node", "component")
     for merges in reversed(contractions):
         expanded = spread_join(merges, components.withColumnRenamed("node", "target"), "target", "left")
         components = materialize(expanded.selectExpr("node", "coalesce(component, target) AS component"))
     return components
 
 
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if batches := list(batches):
-        edges = pa.concat_batches(batches)
+def _simplified(edges: DataFrame) -> DataFrame:
+    """Edges that connect the same nodes. They are fixed, because a retried task might choose other ones."""
+    distinct = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    return materialize(distinct.mapInArrow(_stars, "a bigint, b bigint"))
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    batches = iter(batches)
+    for first in batches:
+        edges = pa.concat_batches([first, *islice(batches, EDGES_IN_MEMORY // max(1, len(first)))])
         nodes, ends = np.unique(np.r_[edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
         forest = Forest(len(nodes))
         forest.join(*np.split(ends, 2))
-        yield pa.record_batch({"node": nodes, "component": nodes[forest.roots(np.arange(len(nodes)))]})
+        centres = nodes[forest.roots(np.arange(len(nodes)))]
+        yield pa.record_batch({"a": nodes, "b": centres}).filter(nodes != centres)

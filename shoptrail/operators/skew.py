@@ -1,36 +1,30 @@
 """An equi-join in which no key overloads one task."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.sources.tables import small_table
-
 ROWS_PER_LANE = 100_000
-
-# A key outside the heaviest this many holds less than one part in this many of the rows.
-MAX_HOT_KEYS = 10_000
+BROADCAST_KEYS = 100_000
 
 
 def spread_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", rows_per_lane: int = ROWS_PER_LANE
 ) -> DataFrame:
-    """The inner or left join of ``rows`` with ``lookup``, with the hot keys of ``rows`` split into lanes.
+    """The inner or left join of ``rows`` with ``lookup`` on a numeric key, with every hot key split into lanes.
 
     The rows of a hot key are dealt to its lanes by the hash of their content, so a retried task deals them
-    the same way, and the key's ``lookup`` rows are copied to each lane. ``rows`` is read twice.
+    the same way, and the key's ``lookup`` rows are copied to each lane. ``rows`` is read more than once.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"Only inner and left joins can be spread, not {how!r}")
     sizes = rows.groupBy(key).count().where(f"count > {rows_per_lane}")
-    hot = sizes.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).collect()
-    if not hot:
+    lanes = sizes.selectExpr(key, f"ceil(count / {rows_per_lane}) AS lanes")
+    hot_keys = lanes.count()
+    if not hot_keys:
         return rows.join(lookup, key, how)
 
-    lane_counts = [(value, math.ceil(size / rows_per_lane)) for value, size in hot]
-    columns = {key: dict(rows.dtypes)[key], "lanes": "bigint"}
-    lanes = F.broadcast(small_table(rows.sparkSession, lane_counts, columns))
+    if hot_keys <= BROADCAST_KEYS:
+        lanes = F.broadcast(lanes)
     own_lane = F.pmod(F.xxhash64(*rows.columns), F.expr("coalesce(lanes, 1)"))
     every_lane = F.expr("explode(sequence(0L, coalesce(lanes, 1) - 1))")
     dealt = rows.join(lanes, key, "left").withColumn("lane", own_lane).drop("lanes")

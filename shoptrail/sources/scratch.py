@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,3 +40,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, so that several readers do not each repeat the work."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, for large results: they are compressed, and readers scan only the columns they use.
+
+    Spark releases the shuffle files behind the rows as soon as the table is written.
+    """
+    spark = rows.sparkSession
+    location = f"{scratch_folder(spark, purpose)}/rows"
+    before = spark.conf.get(RELEASE_SHUFFLES_SETTING)
+    spark.conf.set(RELEASE_SHUFFLES_SETTING, "true")
+    try:
+        rows.write.parquet(location)
+    finally:
+        if before != "true":
+            spark.conf.set(RELEASE_SHUFFLES_SETTING, before)
+    return spark.read.schema(rows.schema).parquet(location)

@@ -31,13 +31,14 @@ def test_forest_unites_exactly_the_connected_nodes(edges):
     assert sets_of(enumerate(forest.roots(np.arange(30)))) == brute_force.components(range(30), edges)
 
 
-@pytest.mark.parametrize("edges_per_task", [10, 10_000])
-def test_components_of_a_chain_a_star_and_scattered_edges(spark, edges_per_task):
+@pytest.mark.parametrize("few_tasks", [False, True])
+def test_components_of_a_chain_a_star_and_scattered_edges(spark, settings, few_tasks):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", few_tasks)
     scattered = np.random.default_rng(0).integers(1000, 1200, size=(120, 2)).tolist()
     star = [(-1, leaf) for leaf in range(500, 650)]
     edges = [*pairwise(range(200)), *star, *((a, b) for a, b in scattered if a != b)]
     table = small_table(spark, [*edges, (1, 0), (7, 7)], {"a": "bigint", "b": "bigint"})
-    found = rows(connected_components(table, edges_per_task))
+    found = rows(connected_components(table))
     nodes = {node for edge in edges for node in edge}
     assert len(found) == len(nodes)
     assert sets_of(found) == brute_force.components(nodes, edges)
