@@ -84,3 +84,35 @@ def sliding_hash(hashes: np.ndarray, width: int, covered: int = 1) -> np.ndarray
         hashes = combined
         covered += step
     return mix(hashes)
+
+
+def covered(firsts: np.ndarray, lasts: np.ndarray, times: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """The longest stretches of whole numbers that lie in at least ``times`` of the closed intervals."""
+    firsts = np.sort(firsts)[times - 1 :]
+    lasts = np.sort(lasts)[: len(firsts)]
+    firsts, lasts = firsts[firsts <= lasts], lasts[firsts <= lasts]
+    apart = np.ones(len(firsts) + 1, dtype=bool)
+    apart[1:-1] = firsts[1:] > lasts[:-1] + 1
+    return firsts[apart[:-1]], lasts[apart[1:]]
+
+
+def nearest_smaller(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each value, the place of the nearest smaller one before it (or -1) and after it (or the length)."""
+    return _previous_smaller(values), len(values) - 1 - _previous_smaller(values[::-1].copy())[::-1]
+
+
+def _previous_smaller(values: np.ndarray) -> np.ndarray:
+    """Each value climbs a tree of minima until a left sibling holds something smaller, and descends into that."""
+    levels = [values]
+    while len(below := levels[-1]) > 1:
+        levels.append(np.minimum(below[:-1:2], below[1::2]))
+    found, waiting = np.full(len(values), -1), np.arange(len(values))
+    for height, minima in enumerate(levels):
+        nodes = waiting >> height
+        arrived = (nodes & 1).astype(bool) & (minima[nodes - 1] < values[waiting])
+        seekers, nodes, waiting = waiting.compress(arrived), nodes.compress(arrived) - 1, waiting.compress(~arrived)
+        limits = values[seekers]
+        for lower in reversed(levels[:height]):
+            nodes = 2 * nodes + (lower[2 * nodes + 1] < limits)
+        found[seekers] = nodes
+    return found

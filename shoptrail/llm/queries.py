@@ -3,7 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm import decontamination, packing, quality, secret_scan, token_files, tokens, toxicity
+from shoptrail.llm import (
+    decontamination,
+    exact_repeats,
+    minhash,
+    packing,
+    passages,
+    quality,
+    secret_scan,
+    texts,
+    token_files,
+    tokens,
+    toxicity,
+)
 from shoptrail.sources.scratch import scratch_folder
 
 TABLES = {
@@ -29,12 +41,43 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", F.expr("int(score >= 0.5)"))
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document is toxic, how likely that is, and how likely each kind of abuse is."""
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of fifty words or more that a document nearly shares with one of a lower id."""
+    found = passages.find_passages(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "source_doc_id", "start_word", "end_word", "source_start_word", "similarity")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of 85% shingle similarity, and whether it is the one to keep."""
+    return minhash.duplicate_groups(table(spark, data_dir, "documents"), similarity=0.85).drop("doc_key")
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once every occurrence of any repeated 400 bytes is removed."""
     documents = table(spark, data_dir, "documents")
+    changes = exact_repeats.find_repeats(documents, keep_first=False)
+    changes = changes.selectExpr("doc_id", "doc_key", "n_removed", "size(spans) AS n_spans", "sha2(kept, 256) AS cut")
+    whole = texts.keyed(documents).selectExpr("doc_id", "doc_key", "octet_length(text) AS size", "sha2(text, 256) AS uncut")
+    return texts.join_by_document(whole, changes, "left").selectExpr(
+        "doc_id",
+        "bigint(size) AS n_bytes",
+        "coalesce(n_removed, 0L) AS n_removed",
+        "coalesce(n_spans, 0L) AS n_spans",
+        "coalesce(cut, uncut) AS kept_sha256",
+    )
+
+
+def toxicity_chain(spark: SparkSession, data_dir: str) -> toxicity.ToxicityChain:
+    """A chain from insults and degradation to toxicity, fitted on the labelled documents."""
     labels = table(spark, data_dir, "labels").select("doc_id", "toxic")
-    chain = toxicity.fit_chain(documents, labels, toxicity.seeded_categories())
-    return documents.select("doc_id", chain.scores().alias("scores")).selectExpr(
+    return toxicity.fit_chain(table(spark, data_dir, "documents"), labels, toxicity.seeded_categories())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is toxic, how likely that is, and how likely each kind of abuse is."""
+    scores = toxicity_chain(spark, data_dir).scores().alias("scores")
+    scored = table(spark, data_dir, "documents").select("doc_id", scores)
+    return scored.selectExpr(
         "doc_id",
         "scores.toxic > 0.5 AS toxic",
         "scores.toxic AS score",
@@ -44,8 +87,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold passages of which benchmark items, and with how many edits."""
-    passages = decontamination.cut_passages(table(spark, data_dir, "benchmark"))
-    return decontamination.find_leaks(table(spark, data_dir, "documents"), passages).drop("text_md5")
+    wanted = decontamination.cut_passages(table(spark, data_dir, "benchmark"))
+    return decontamination.find_leaks(table(spark, data_dir, "documents"), wanted).drop("text_md5")
 
 
 def packing_plan(documents: DataFrame) -> DataFrame:

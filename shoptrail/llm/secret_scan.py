@@ -79,7 +79,9 @@ def find_secrets(
         "n_repositories",
         f"CASE WHEN {copied} THEN 'example' WHEN looks_live THEN 'owned' ELSE 'weak' END AS verdict",
     )
-    return findings.where(F.col("kind").isin(*BASE_KINDS) | (F.col("verdict") == "owned"))
+    is_base = F.col("kind").isin(*BASE_KINDS)
+    findings = findings.withColumn("known", F.bool_or(is_base).over(Window.partitionBy("row_key", "value_start", "end")))
+    return findings.where(is_base | F.expr("verdict = 'owned' AND NOT known")).drop("known")
 
 
 def _matches(documents: DataFrame, owner: str, repository: str) -> DataFrame:

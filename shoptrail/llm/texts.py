@@ -30,6 +30,31 @@ def id_and_text(documents: DataFrame) -> DataFrame:
     return documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
 
 
+def doc_key() -> Column:
+    """A hash of ``doc_id`` and ``text``. It tells apart rows whose id is null or repeated, and spreads them in joins."""
+    return F.expr("xxhash64(bigint(doc_id), coalesce(string(text), ''))").alias("doc_key")
+
+
+def keyed(documents: DataFrame) -> DataFrame:
+    """:func:`id_and_text` with the :func:`doc_key`."""
+    return id_and_text(documents).withColumn("doc_key", doc_key())
+
+
+def join_by_document(rows: DataFrame, details: DataFrame, how: str = "inner") -> DataFrame:
+    """The join on ``doc_key`` and ``doc_id`` in which null ids match."""
+    details = details.withColumnsRenamed({"doc_id": "matched_id", "doc_key": "matched_key"})
+    same = F.expr("doc_key = matched_key AND doc_id <=> matched_id")
+    return rows.join(details, same, how).drop("matched_id", "matched_key")
+
+
+def replace_texts(documents: DataFrame, changes: DataFrame) -> DataFrame:
+    """All rows and columns, with the ``text`` that ``changes`` has for their ``doc_id`` and ``doc_key``, if any."""
+    rows = documents.select(F.struct("*").alias("document"), "doc_id", doc_key())
+    joined = join_by_document(rows, changes.select("doc_id", "doc_key", "text"), "left")
+    changed = F.col("document").withField("text", F.coalesce("text", "document.text"))
+    return joined.select(changed.alias("document")).select("document.*")
+
+
 def as_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array without nulls, and the bounds of its values. Nothing is copied."""
     texts = texts.cast(pa.large_binary())
@@ -50,6 +75,19 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(*ends) for ends in arrays.even_groups(bounds + np.arange(len(bounds)), size))
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Batches of rows that are sorted by a numeric ``key``, cut anew so that no key is divided between two."""
+    pending = []
+    for batch in batches:
+        last_group = arrays.run_bounds(batch[key].to_numpy())[-2]
+        if last_group or pending and pending[-1][key][-1] != batch[key][0]:
+            yield pa.concat_batches([*pending, batch[:last_group]])
+            pending = []
+        pending.append(batch[last_group:])
+    if pending:
+        yield pa.concat_batches(pending)
+
+
 def map_batches(rows: DataFrame, work: PartitionWork, schema: str) -> DataFrame:
     """``mapInArrow`` for a function that yields columns by name, which are converted to the types of ``schema``."""
     large_types = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"

@@ -26,6 +26,14 @@ FOLDS = 4
 # A word has its full effect once it is this share of a text, so a stray use in a long text counts little.
 FULL_RATE = 1 / 500
 
+# The beginnings of a word count as words too, so that what is learned carries over to its other inflections.
+STEM_BYTES = range(4, 9)
+
+# Each example is shown several times with some of its words hidden. Abusive words come in groups, and this teaches
+# the links that one of them can be enough.
+SHOWINGS = 4
+SHOWN_SHARE = 0.55
+
 # The G statistic from which a word counts as telling: one in a thousand neutral words would reach it.
 MIN_EVIDENCE = 10.8
 
@@ -57,14 +65,20 @@ class WordRates(NamedTuple):
 
 
 def word_rates(column: pa.Array) -> WordRates:
-    """Words are runs of letters and digits in lower case, known by 40 bits of their hashes."""
+    """Words are runs of letters and digits in lower case, and their stems. They are known by 40 bits of a hash."""
     data, bounds = texts.as_bytes(pc.utf8_lower(column))
     gaps = (data < 0x80) & (data - ord("a") >= 26) & (data - ord("0") >= 10)
     # The UTF-8 lead bytes of Latin-1 punctuation, and of general punctuation and symbols.
     for lead, size in ((0xC2, 2), (0xE2, 3)):
         gaps[np.flatnonzero(data == lead)[:, None] + np.arange(size)] = True
     words = texts.split_words(data, bounds, gaps)
-    keys = np.sort(arrays.owners(words.bounds) << 40 | (words.hashes >> 24).view(np.int64))
+    rows, hashes = [arrays.owners(words.bounds)], [words.hashes]
+    beginnings, sizes = texts.eight_bytes(data)[words.starts], words.ends - words.starts
+    for size in STEM_BYTES:
+        longer = np.flatnonzero(sizes > size)
+        rows.append(rows[0][longer])
+        hashes.append(arrays.mix(beginnings[longer] << (64 - 8 * size)))
+    keys = np.sort(np.concatenate(rows) << 40 | (np.concatenate(hashes) >> 24).view(np.int64))
     runs = arrays.run_bounds(keys)
     keys = keys[runs[:-1]]
     rates = np.diff(runs) / np.diff(words.bounds)[keys >> 40]
@@ -138,8 +152,11 @@ def fit_chain(
     table = texts.map_slices(examples, describe, schema).toArrow().sort_by("doc_id")
     words, rates, answers = (pc.list_flatten(table[name]).to_numpy() for name in ("words", "rates", "targets"))
     rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["words"]).to_numpy())
-    features = SparseRows(rows, words, rates, (len(table), len(vocabulary)))
-    links = fit_links(features, answers.reshape(-1, len(categories)), table["fold"].to_numpy())
+    showings, shown = np.nonzero(np.random.default_rng(0).random((SHOWINGS, len(rows))) < SHOWN_SHARE)
+    shape = (SHOWINGS * len(table), len(vocabulary))
+    features = SparseRows(showings * len(table) + rows[shown], words[shown], rates[shown], shape)
+    answers = np.tile(answers, SHOWINGS).reshape(-1, len(categories))
+    links = fit_links(features, answers, np.tile(table["fold"].to_numpy(), SHOWINGS))
     return ToxicityChain(tuple(categories), vocabulary, links)
 
 
