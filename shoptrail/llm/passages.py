@@ -186,7 +186,8 @@ def _join_intervals(matches: DataFrame, settings: Settings) -> DataFrame:
             new_diagonal = new_document | np.append(True, (source_id[1:] != source_id[:-1]) | (shift[1:] != shift[:-1]))
             both_last = np.where(source_id == doc_id, -1, both_last)
             rows, first, last = _overlaps(new_diagonal, both_first, both_last, settings.agreeing)
-            yield {"doc_id": doc_id[rows], "first": first, "last": last, "source_id": source_id[rows], "shift": shift[rows]}
+            diagonal = {"doc_id": doc_id[rows], "source_id": source_id[rows], "shift": shift[rows]}
+            yield {**diagonal, "first": first, "last": last}
 
     aligned = matches.selectExpr(
         "doc_id",
@@ -224,9 +225,9 @@ def _excerpts(corpus: DataFrame, ranges: DataFrame, settings: Settings) -> DataF
 
     wanted = ranges.groupBy("doc_id").agg(*named(ranges="collect_set(struct(first, last))"))
     named_texts = corpus.join(postings.splittable(wanted), "doc_id").groupBy("doc_id")
-    named_texts = named_texts.agg(*named(text="max(text)", ranges="first(ranges)")).withColumn("doc_key", texts.doc_key())
+    named_texts = named_texts.agg(*named(text="max(text)", ranges="first(ranges)"))
     schema = "doc_id bigint, doc_key bigint, first int, last int, text string"
-    return scratch_table(texts.map_slices(named_texts, cut, schema), "excerpts")
+    return scratch_table(texts.map_slices(named_texts.select("*", texts.doc_key()), cut, schema), "excerpts")
 
 
 def _verify(pairs: DataFrame, settings: Settings) -> DataFrame:

@@ -57,7 +57,7 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = table(spark, data_dir, "documents")
     changes = exact_repeats.find_repeats(documents, keep_first=False)
     changes = changes.selectExpr("doc_id", "doc_key", "n_removed", "size(spans) AS n_spans", "sha2(kept, 256) AS cut")
-    whole = texts.keyed(documents).selectExpr("doc_id", "doc_key", "octet_length(text) AS size", "sha2(text, 256) AS uncut")
+    whole = texts.keyed(documents).selectExpr("*", "octet_length(text) AS size", "sha2(text, 256) AS uncut")
     return texts.join_by_document(whole, changes, "left").selectExpr(
         "doc_id",
         "bigint(size) AS n_bytes",

@@ -79,8 +79,8 @@ def find_secrets(
         "n_repositories",
         f"CASE WHEN {copied} THEN 'example' WHEN looks_live THEN 'owned' ELSE 'weak' END AS verdict",
     )
-    is_base = F.col("kind").isin(*BASE_KINDS)
-    findings = findings.withColumn("known", F.bool_or(is_base).over(Window.partitionBy("row_key", "value_start", "end")))
+    is_base, same_value = F.col("kind").isin(*BASE_KINDS), Window.partitionBy("row_key", "value_start", "end")
+    findings = findings.withColumn("known", F.bool_or(is_base).over(same_value))
     return findings.where(is_base | F.expr("verdict = 'owned' AND NOT known")).drop("known")
 
 
@@ -129,7 +129,7 @@ def _looks_live(value: Column) -> Column:
 
 
 def with_findings(documents: DataFrame, findings: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
-    """Each row's ``columns`` as the struct ``document``, beside the array of its ``findings`` in no particular order."""
+    """Each row's ``columns`` as the struct ``document``, beside the array of its ``findings``, unordered."""
     listed = findings.groupBy("row_key")
     listed = listed.agg(*named(findings="collect_list(struct(kind, start, value_start, end, verdict))"))
     keyed = documents.select(F.struct(*columns).alias("document"), F.expr(_ROW_KEY).alias("row_key"))

@@ -31,7 +31,7 @@ def id_and_text(documents: DataFrame) -> DataFrame:
 
 
 def doc_key() -> Column:
-    """A hash of ``doc_id`` and ``text``. It tells apart rows whose id is null or repeated, and spreads them in joins."""
+    """A hash of ``doc_id`` and ``text``. It tells apart, and spreads in joins, rows with null or repeated ids."""
     return F.expr("xxhash64(bigint(doc_id), coalesce(string(text), ''))").alias("doc_key")
 
 
@@ -106,7 +106,9 @@ def map_partitions(
     return map_batches(rows, sliced, schema)
 
 
-def map_slices(rows: DataFrame, work: SliceWork, schema: str, size: int = SLICE_BYTES, column: str = "text") -> DataFrame:
+def map_slices(
+    rows: DataFrame, work: SliceWork, schema: str, size: int = SLICE_BYTES, column: str = "text"
+) -> DataFrame:
     """:func:`map_partitions` for a function that looks at one slice at a time."""
     return map_partitions(rows, lambda parts: chain.from_iterable(map(work, parts)), schema, size, column)
 

@@ -60,7 +60,8 @@ def split(text: str | None) -> list[bytes]:
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Pairs of id and text, or triples with a source, as a table that also has all the ``CLASHING`` columns."""
-    table = small_table(spark, [(*row, None)[:3] for row in rows], {"doc_id": "bigint", "text": "string", "source": "string"})
+    columns = {"doc_id": "bigint", "text": "string", "source": "string"}
+    table = small_table(spark, [(*row, None)[:3] for row in rows], columns)
     return table.withColumns({name: F.lit("extra") for name in CLASHING}).coalesce(3)
 
 

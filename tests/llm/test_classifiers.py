@@ -19,7 +19,8 @@ def test_quality_scores_equal_the_textbook_formula(spark):
     marks = np.arange(120) % 2
     ignored = [(None, 1), (9001, None), (9002, 7), (9004, 0), (9004, 1), (0, 0)]
     table = documents(spark, [*enumerate(texts), *ODD_ROWS])
-    model = quality.fit_quality(table, labels(spark, "quality", [*enumerate(marks), *ignored]), pooling=0.3, shrinkage=0.2)
+    given = labels(spark, "quality", [*enumerate(marks), *ignored])
+    model = quality.fit_quality(table, given, pooling=0.3, shrinkage=0.2)
 
     points, densities = quality.text_statistics(pa.array(texts)), []
     covariances = [np.cov(points[marks == mark].T, bias=True) for mark in (0, 1)]
@@ -27,7 +28,8 @@ def test_quality_scores_equal_the_textbook_formula(spark):
         blended = 0.7 * covariances[mark] + 0.3 * np.mean(covariances, axis=0)
         shrunk = 0.8 * blended + np.diag(0.2 * np.diag(blended) + quality.VARIANCE_FLOOR)
         offsets = points - points[marks == mark].mean(axis=0)
-        densities.append(-0.5 * ((offsets @ np.linalg.inv(shrunk) * offsets).sum(axis=1) + np.linalg.slogdet(shrunk)[1]))
+        mahalanobis = (offsets @ np.linalg.inv(shrunk) * offsets).sum(axis=1)
+        densities.append(-0.5 * (mahalanobis + np.linalg.slogdet(shrunk)[1]))
     scores = rows(table.select("doc_id", model.score()))
     wanted = 1 / (1 + np.exp(densities[0] - densities[1]))
     np.testing.assert_allclose([score for doc_id, score in scores if doc_id in range(120)], wanted, atol=1e-7)
@@ -44,7 +46,8 @@ def test_quality_without_examples_of_a_class_follows_the_priors(spark):
 def test_quality_is_accurate_on_held_out_documents(spark, generated):
     scored = queries.quality_scores(spark, generated).where("held_out")
     checked = scored.join(queries.table(spark, generated, "labels"), "doc_id").groupBy("quality")
-    assert [accuracy > 0.95 for _, accuracy in rows(checked.agg(F.expr("avg(int(predicted = quality))")))] == [True, True]
+    accuracy = dict(rows(checked.agg(F.expr("avg(int(predicted = quality))"))))
+    assert accuracy[0] > 0.95 and accuracy[1] > 0.95
 
 
 def sparse(matrix: np.ndarray) -> logistic.SparseRows:
@@ -73,7 +76,8 @@ def test_a_chain_learns_labelled_categories_and_keeps_odd_rows(spark):
     # Made-up abuse: "grumpf" stands for a threat and "blärg" for an insult.
     examples = [(n, prose(n, 40) + " Grumpf!" * (n % 5 == 0) + " “BLÄRG”" * (n % 7 == 0)) for n in range(300)]
     marks = [(n, int(n % 5 == 0), int(n % 5 == 0 or n % 7 == 0)) for n in range(200)]
-    marks = small_table(spark, [*marks, *marks[:9], (None, 1, 1), (9001, None, 1)], {"doc_id": "bigint", "threat": "int", "toxic": "int"})
+    marks += [*marks[:9], (None, 1, 1), (9001, None, 1)]
+    marks = small_table(spark, marks, {"doc_id": "bigint", "threat": "int", "toxic": "int"})
     table = documents(spark, [*examples, *ODD_ROWS])
     chain = toxicity.fit_chain(table, marks, toxicity.labelled_categories("threat", "toxic"), max_examples=180)
     assert rows(table.where(chain.scores()["threat"] > 0.5), "doc_id") == [(n,) for n in range(0, 300, 5)]

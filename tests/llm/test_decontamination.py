@@ -36,7 +36,8 @@ def test_leaks_are_found_in_blocks_and_dropped(spark):
         (3, f"{prose(3, 30)} {long[len(long) // 2 :]}"),
         (None, short),
     ]
-    clean = [(4, f"yes {short[:11]}"), (5, short[11:]), (1, "the same id"), *(row for row in ODD_ROWS if row[1] != TWIN)]
+    clean = [(4, f"yes {short[:11]}"), (5, short[11:]), (1, "the same id")]
+    clean += [row for row in ODD_ROWS if row[1] != TWIN]
     table = documents(spark, [*leaking, *clean, (9007, TWIN), (9007, TWIN)])
     leaks = decontamination.find_leaks(table, passages, block_chars=300).cache()
     assert rows(leaks, "doc_id", "item_id", "n_passages", "n_found", "edits") == [

@@ -46,7 +46,7 @@ def removed_by_brute_force(given_rows, size, keep_first):
 def test_repeats_equal_brute_force_also_when_anchors_are_split(spark, keep_first, anchor_bytes):
     draw, common = random.Random(0), prose("common", 30)
     given_rows = [
-        *((n, prose(n, n % 9) + common[draw.randrange(60) : draw.randrange(60, 170)] + prose(-n, 5)) for n in range(80)),
+        *((n, prose(n, n % 9) + common[draw.randint(0, 59) : draw.randint(60, 169)] + prose(-n, 5)) for n in range(80)),
         *((n, "".join(draw.choices(["aaaaaaaaaaaa", "é", "b"], k=30))) for n in range(100, 120)),
         (200, "ab" * 3000),
         (201, prose("inner", 12) + "|" + prose("inner", 12)),
@@ -59,7 +59,8 @@ def test_repeats_equal_brute_force_also_when_anchors_are_split(spark, keep_first
         *ODD_ROWS,
     ]
     found = exact_repeats.find_repeats(documents(spark, given_rows), 40, keep_first, anchor_bytes)
-    assert rows(found, "doc_id", "spans", "n_removed", "kept") == in_order(removed_by_brute_force(given_rows, 40, keep_first))
+    wanted = removed_by_brute_force(given_rows, 40, keep_first)
+    assert rows(found, "doc_id", "spans", "n_removed", "kept") == in_order(wanted)
 
 
 def test_removal_keeps_the_first_copy_and_whole_characters(spark):

@@ -59,7 +59,8 @@ def test_reworded_passages_are_found_and_short_ones_are_not(spark):
     copies = [(100 + n, f"{prose(100 + n, n)} {reworded(prose(('shared', n), 55), 1, n)}") for n in range(60)]
     short = [(200 + n, f"{prose(200 + n, 40)} {prose(('shared', n), 40)} {prose(300 + n, 40)}") for n in range(60)]
     given_rows = [*originals, *copies, *short]
-    flagged = {doc_id for doc_id, _ in checked_starts(passages.find_passages(documents(spark, given_rows)), given_rows, 50, 5)}
+    found = passages.find_passages(documents(spark, given_rows))
+    flagged = {doc_id for doc_id, _ in checked_starts(found, given_rows, 50, 5)}
     assert flagged <= set(range(100, 160)) and len(flagged) >= 57
 
 
