@@ -15,7 +15,7 @@ from shoptrail.plans.workspace import Workspace
 from shoptrail.queries import estimates, events, features, jobs, models, sales, segments, similarity, users
 from shoptrail.schemas import FEATURES
 from shoptrail.session import session_builder
-from shoptrail.sources.event_files import MONTHLY_FILES
+from shoptrail.sources.event_files import MONTHLY_FILES, list_event_files
 from shoptrail.sources.files import subfolders
 from shoptrail.streaming.events import CleanEventsJob, GlobalKpisJob, SalesMetricsJob, UserProfilesJob
 from shoptrail.streaming.segments import SegmentScoringJob
@@ -46,8 +46,9 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> dict:
     settings = runner.Settings(
         input_folder=args.input,
         file_names=args.file_names,
+        in_parts=args.in_parts,
         exact_profiles=args.exact_profiles,
-        sample_size=None if args.all_users else args.sample_size,
+        sample_size=args.sample_size,
         segments=args.segments,
         seed=args.seed,
     )
@@ -71,19 +72,20 @@ def _audiences(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def _reingest(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Replace the clean rows of exports that were delivered again, and refresh the sales report."""
-    return runner.reingest(spark, args.workspace, args.input)
+    return runner.reingest(spark, args.workspace, args.input, in_parts=args.in_parts)
 
 
 def _drop_folders(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Ingest every subfolder of the input as a delivery of its own, skipping what cannot be read."""
     folders = subfolders(spark, args.input)
-    return drop_folders.ingest_drop_folders(spark, folders, args.workspace).orderBy("folder", "file_idx")
+    exports = list_event_files(spark, folders, in_parts=args.in_parts)
+    return drop_folders.ingest_drop_folders(spark, folders, exports, args.workspace).orderBy("folder", "file_idx")
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Account for every CSV line in the subfolders of the input, and quarantine the unreadable ones."""
-    folders = subfolders(spark, args.input)
-    return drop_folders.validate_drop_folders(spark, folders, args.workspace).orderBy("folder", "path")
+    exports = list_event_files(spark, subfolders(spark, args.input), in_parts=args.in_parts)
+    return drop_folders.validate_drop_folders(spark, exports, args.workspace).orderBy("folder", "path")
 
 
 def _add_season(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -146,18 +148,16 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--exact-profiles", action="store_true", help="profile whole histories, not merged files")
     run.add_argument("--segments", type=_positive, default=defaults.SEGMENTS, help="how many to learn")
     run.add_argument("--seed", type=int, default=defaults.SEED, help="for the sample and the first centres")
-    scope = run.add_mutually_exclusive_group()
-    scope.add_argument("--sample-size", type=_positive, default=defaults.SAMPLE_SIZE, help="users to segment")
-    scope.add_argument("--all-users", action="store_true", help="segment everyone; saves no similarity matrix")
+    run.add_argument("--sample-size", type=_positive, help="segment only this many users and save their similarities")
 
     views = command("dashboard", _dashboard, "workspace")
     views.add_argument("--segment", type=int, help="show only this segment")
     views.add_argument("--feature", choices=FEATURES, default=defaults.HISTOGRAM_FEATURE, help="of the histogram")
 
     command("audiences", _audiences, "workspace")
-    command("reingest", _reingest, "input", "workspace")
-    command("drop-folders", _drop_folders, "input", "workspace")
-    command("validate", _validate, "input", "workspace")
+    csv_commands = {"reingest": _reingest, "drop-folders": _drop_folders, "validate": _validate}
+    for reader in (run, *(command(name, action, "input", "workspace") for name, action in csv_commands.items())):
+        reader.add_argument("--in-parts", action="store_true", help="read a folder x.csv of part files as one export")
 
     season = command("add-season", _add_season, "workspace")
     season.add_argument("name", help="the season's name; a known one is not merged again")

@@ -23,10 +23,7 @@ _AVG_TICKET = f"{ratio('revenue', 'unique_users')} AS avg_ticket"
 
 
 def id_bitmaps(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Per group, ``kind`` of id and ``word``: the ``bits`` of the ids seen, and their events and ticks.
-
-    The input may be a stream.
-    """
+    """Per group, ``kind`` of id and ``word``: the ``bits`` of the ids seen, and their events and ticks."""
     return (
         events.unpivot([*keys, "price"], ["user_id", "product_id"], "kind", "id")
         .groupBy(*keys, "kind", *named(word="shiftright(id, 6)"))
@@ -34,6 +31,11 @@ def id_bitmaps(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def merge_bitmaps(bitmaps: DataFrame) -> DataFrame:
+    """The ``bits`` of each ``kind`` and ``word`` over several sets of :func:`id_bitmaps`."""
+    return bitmaps.groupBy("kind", "word").agg(*named(bits="bit_or(bits)"))
+
+
 def count_bitmaps(bitmaps: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The ``FIGURES`` of each group of :func:`id_bitmaps`."""
 

@@ -52,7 +52,7 @@ class Components:
         """The leading axes' variance, share of all variance and main feature; no rows if nothing varies."""
         total = self.variances.sum()
         rows = []
-        for place in range(count if total else 0):
+        for place in range(min(count, len(self.axes)) if total else 0):
             axis, variance = self.axes[place], self.variances[place]
             main = _main_loading(axis)
             rows.append((place + 1, variance, variance / total, self.columns[main], axis[main]))
@@ -78,17 +78,17 @@ def fit_components(rows: DataFrame, columns: Sequence[str]) -> Components:
     return Components(columns, mean, axes, np.maximum(variances[::-1], 0))
 
 
-def segment_map(members: DataFrame) -> tuple[DataFrame, Components]:
-    """Every member's position on the two leading components of the raw features, and the components.
+def segment_map(members: DataFrame, features: Sequence[str] = FEATURES) -> tuple[DataFrame, Components]:
+    """Every member's position on the two leading components of two or more raw features, and the components.
 
     Gaps count as 0. Since nothing is scaled, the feature with the largest numbers dominates.
     """
-    zero_filled = {feature: f"IF({is_finite(feature)}, {feature}, 0)" for feature in FEATURES}
+    zero_filled = {feature: f"IF({is_finite(feature)}, {feature}, 0)" for feature in features}
     filled = materialize(members.select("user_id", "segment", *named(**zero_filled)))
-    components = fit_components(filled, FEATURES)
+    components = fit_components(filled, features)
     first, second, *_ = components.coordinates()
-    positions = filled.select("user_id", "segment", *named(pc1=first, pc2=second), "frequency", "total_spend")
-    return positions, components
+    shown = [feature for feature in ("frequency", "total_spend") if feature in features]
+    return filled.select("user_id", "segment", *named(pc1=first, pc2=second), *shown), components
 
 
 def standardized_map(vectors: DataFrame) -> DataFrame:

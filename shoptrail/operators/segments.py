@@ -3,6 +3,7 @@
 ``members`` are profiles or vectors with a ``segment`` column, as :func:`label` returns them.
 """
 
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -76,7 +77,7 @@ def segment_radar(members: DataFrame, segments: int = defaults.SEGMENTS) -> Data
     return _every_segment(means, segments).selectExpr("segment", f"{segment_name()} AS segment_name", *Z_SCORES)
 
 
-def segment_summary(members: DataFrame) -> DataFrame:
+def segment_summary(members: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Count, mean, sample deviation and range of each raw feature per segment, to three decimals."""
     figures = named(
         value_count="count(value)",
@@ -86,7 +87,7 @@ def segment_summary(members: DataFrame) -> DataFrame:
         min_value="bround(min(value), 3)",
         max_value="bround(max(value), 3)",
     )
-    return long_form(members, FEATURES, ["segment"]).groupBy("segment", "feature").agg(*figures)
+    return long_form(members, features, ["segment"]).groupBy("segment", "feature").agg(*figures)
 
 
 def segment_similarity(members: DataFrame, segments: int = defaults.SEGMENTS) -> DataFrame:

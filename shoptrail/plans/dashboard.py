@@ -1,14 +1,15 @@
 """The tables behind a dashboard, saved so that a charting tool has nothing left to compute."""
 
 import logging
-from collections.abc import Callable, Mapping
-from functools import partial
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail import defaults
 from shoptrail.errors import MissingInputError
+from shoptrail.functions import named
 from shoptrail.operators import distributions, kpis, pca, scaling, segments, similarity
 from shoptrail.plans.profiling import load_profiles
 from shoptrail.plans.report import SavedReport
@@ -17,13 +18,31 @@ from shoptrail.plans.workspace import Workspace
 from shoptrail.schemas import FEATURES
 from shoptrail.session import side_by_side
 from shoptrail.sources.scratch import materialize
-from shoptrail.sources.tables import save_table
+from shoptrail.sources.tables import read_table, save_table
 
 log = logging.getLogger(__name__)
 
 Input = TypeVar("Input")
 Views = Mapping[str, DataFrame]
 
+# For each view, the column whose sum shows at a glance whether its content has changed.
+CONTROL_COLUMNS = {
+    "global_kpis": "avg_ticket",
+    "top_brands": "revenue",
+    "hourly_stats": "mean_price",
+    "monthly_stats": "revenue",
+    "pca_projection": "pc1",
+    "pca_explained_variance": "variance_share",
+    "segment_radar": "z_total_spend",
+    "similarity_block": "similarity",
+    "segment_box_stats": "median_value",
+    "segment_histogram": "users",
+    "segment_summary": "mean_value",
+}
+
+# The views of whole feature vectors.
+MODEL_VIEWS = ("similarity_block", "segment_radar")
+
 
 def _sales_views(report: SavedReport) -> Views:
     return {
@@ -39,8 +58,8 @@ def _heat_map(profiles: DataFrame) -> Views:
     return {"similarity_block": block}
 
 
-def _segment_map(members: DataFrame, segment: int | None) -> Views:
-    positions, components = pca.segment_map(members)
+def _segment_map(members: DataFrame, segment: int | None, features: Sequence[str]) -> Views:
+    positions, components = pca.segment_map(members, features)
     return {
         "pca_projection": segments.only_segment(positions, segment),
         "pca_explained_variance": components.explained_variance(members.sparkSession),
@@ -52,14 +71,40 @@ def _radar(profiles: DataFrame, members: DataFrame, count: int) -> Views:
     return {"segment_radar": segments.segment_radar(vectors, count)}
 
 
-def _distributions(members: DataFrame, feature: str) -> Views:
+def _distributions(members: DataFrame, features: Sequence[str]) -> Views:
     return {
-        "segment_box_stats": distributions.box_stats(members),
-        "segment_histogram": distributions.histogram(members, feature),
-        "segment_summary": segments.segment_summary(members),
+        "segment_box_stats": distributions.box_stats(members, features),
+        "segment_summary": segments.segment_summary(members, features),
     }
 
 
+def _histogram(members: DataFrame, feature: str) -> Views:
+    return {"segment_histogram": distributions.histogram(members, feature)}
+
+
+def _save_panels(spark: SparkSession, place: Callable[[str], str], panels: Sequence[Callable[[], Views]]) -> Views:
+    def save(panel: Callable[[], Views]) -> Views:
+        return {name: save_table(rows, place(name)) for name, rows in panel().items()}
+
+    saved = side_by_side(spark, *(partial(save, panel) for panel in panels))
+    return {name: rows for views in saved for name, rows in views.items()}
+
+
+def save_model_views(
+    workspace: Workspace, profiles: DataFrame, labels: DataFrame | None, count: int = defaults.SEGMENTS
+) -> Views:
+    """Save the ``MODEL_VIEWS`` of whole profiles, where later dashboards find them if their profiles lack a feature."""
+    panels = [partial(_heat_map, profiles)]
+    if labels is not None:
+        panels.append(partial(_radar, profiles, segments.label(profiles, labels, count), count))
+    return _save_panels(profiles.sparkSession, workspace.model_view, panels)
+
+
+def _earlier_model_views(spark: SparkSession, workspace: Workspace) -> Views:
+    saved = {name: _if_saved(partial(read_table, spark, workspace.model_view(name))) for name in MODEL_VIEWS}
+    return {name: rows for name, rows in saved.items() if rows is not None}
+
+
 def save_views(
     spark: SparkSession,
     workspace: Workspace,
@@ -70,11 +115,13 @@ def save_views(
     segment: int | None = None,
     feature: str = defaults.HISTOGRAM_FEATURE,
     count: int = defaults.SEGMENTS,
-) -> dict[str, DataFrame]:
+) -> Views:
     """Write every view whose inputs are there as a table of its own, and return them as saved, by name.
 
     ``segment`` narrows the map, box plots, histogram and summary to one of the ``count`` segments. The map's
     axes are still fitted on all of them. ``feature`` is the one that the histogram shows.
+
+    Profiles that lack features give the views that the remaining ones allow, and the ``MODEL_VIEWS`` saved last.
     """
     if feature not in FEATURES:
         raise ValueError(f"The histogram's feature must be one of {', '.join(FEATURES)}")
@@ -84,19 +131,30 @@ def save_views(
     panels = []
     if report is not None:
         panels.append(partial(_sales_views, report))
-    if profiles is not None:
-        panels.append(partial(_heat_map, profiles))
-    if profiles is not None and labels is not None:
-        members = materialize(segments.label(profiles.selectExpr("user_id", *FEATURES), labels, count))
-        panels.append(partial(_segment_map, members, segment))
-        panels.append(partial(_radar, profiles, members, count))
-        panels.append(partial(_distributions, segments.only_segment(members, segment), feature))
+    present = [name for name in FEATURES if profiles is not None and name in profiles.columns]
+    if len(present) == len(FEATURES):
+        panels.append(partial(save_model_views, workspace, profiles, labels, count))
+    elif profiles is not None:
+        log.warning("The profiles lack %s", ", ".join(name for name in FEATURES if name not in present))
+        panels.append(partial(_earlier_model_views, spark, workspace))
+    if present and labels is not None:
+        members = materialize(segments.label(profiles.selectExpr("user_id", *present), labels, count))
+        panels.append(partial(_distributions, segments.only_segment(members, segment), present))
+        if feature in present:
+            panels.append(partial(_histogram, segments.only_segment(members, segment), feature))
+        if len(present) >= pca.MAP_AXES:
+            panels.append(partial(_segment_map, members, segment, present))
+    return _save_panels(spark, workspace.view, panels)
 
-    def save(panel: Callable[[], Views]) -> Views:
-        return {name: save_table(rows, workspace.view(name)) for name, rows in panel().items()}
 
-    saved = side_by_side(spark, *(partial(save, panel) for panel in panels))
-    return {name: rows for views in saved for name, rows in views.items()}
+def control_totals(views: Views) -> DataFrame:
+    """Each view's number of rows, and the sum of the absolute values in its control column."""
+
+    def control(name: str) -> DataFrame:
+        total = f"coalesce(sum(abs(double({CONTROL_COLUMNS[name]}))), 0D)"
+        return views[name].agg(*named(view_name=f"'{name}'", row_count="count(*)", control_total=total))
+
+    return reduce(DataFrame.union, map(control, views))
 
 
 def _if_saved(load: Callable[[], Input]) -> Input | None:
@@ -109,7 +167,7 @@ def _if_saved(load: Callable[[], Input]) -> Input | None:
 
 def refresh_dashboard(
     spark: SparkSession, workspace: Workspace, segment: int | None = None, feature: str = defaults.HISTOGRAM_FEATURE
-) -> dict[str, DataFrame]:
+) -> Views:
     """:func:`save_views` from whatever the phases have saved in the workspace so far."""
     segmentation = Segmentation(spark, workspace)
     summary = _if_saved(segmentation.summary)
@@ -117,7 +175,7 @@ def refresh_dashboard(
         spark,
         workspace,
         report=_if_saved(lambda: SavedReport(spark, workspace.report)),
-        profiles=_if_saved(lambda: load_profiles(spark, workspace)),
+        profiles=_if_saved(lambda: load_profiles(spark, workspace, features=())),
         labels=segmentation.read("labels") if summary else None,
         segment=segment,
         feature=feature,

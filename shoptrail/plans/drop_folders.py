@@ -1,10 +1,11 @@
 """Untidy drop folders: ingesting whatever is usable in them, and auditing every line that was delivered.
 
-``folders`` gives the location of each by its name. They are separate inputs, but all are read in the same scan.
+``exports`` is their listing, from :func:`shoptrail.sources.event_files.list_event_files`.
+The folders are separate inputs, but all are read in the same scan.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,32 +14,31 @@ from shoptrail.operators.cleaning import clean_events
 from shoptrail.plans.report import update_report
 from shoptrail.plans.workspace import Workspace
 from shoptrail.sources.event_csv import EventCsv
-from shoptrail.sources.event_files import MONTHLY_FILES, discover, list_event_files
+from shoptrail.sources.event_files import MONTHLY_FILES, EventFile, discover
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import save_table
 
 log = logging.getLogger(__name__)
 
 
-def all_exports(spark: SparkSession, folders: Mapping[str, str]) -> EventCsv:
-    """Every CSV file of the folders, whether or not ingest would choose it."""
-    return EventCsv(spark, list_event_files(spark, folders))
-
-
 def ingest_drop_folders(
-    spark: SparkSession, folders: Mapping[str, str], workspace: Workspace, names: Sequence[str] = MONTHLY_FILES
+    spark: SparkSession,
+    folders: Iterable[str],
+    exports: Sequence[EventFile],
+    workspace: Workspace,
+    names: Sequence[str] = MONTHLY_FILES,
 ) -> DataFrame:
-    """Write the clean events of all folders, divided by folder and source file, and count them per file.
+    """Write the clean events of the named folders, divided by folder and source file, and count them per file.
 
     Folders without CSV files and files with an unsound header stop nothing. They are logged and listed in
     the report, and such a file keeps its number and counts zero.
     """
-    chosen = EventCsv(spark, discover(spark, folders, names))
+    chosen = EventCsv(spark, discover(spark, exports, names))
     source_file = ["folder", "file_idx"]
     events = save_table(clean_events(chosen.events(), keep=["folder"]), workspace.clean_events, source_file)
 
     problems = {
-        "folders_without_csv": sorted(folders.keys() - {file.folder for file in chosen.exports}),
+        "folders_without_csv": sorted(set(folders) - {file.folder for file in chosen.exports}),
         "unsound_headers": [f"{file.folder}/{file.path}" for file in chosen.exports if not chosen.header_ok(file)],
     }
     update_report(spark, workspace.report, problems)
@@ -50,9 +50,9 @@ def ingest_drop_folders(
     return counted.selectExpr(*source_file, "path", *kpis.FIGURES)
 
 
-def validate_drop_folders(spark: SparkSession, folders: Mapping[str, str], workspace: Workspace) -> DataFrame:
+def validate_drop_folders(spark: SparkSession, exports: Sequence[EventFile], workspace: Workspace) -> DataFrame:
     """Account for every line of every CSV file, and set the unreadable ones aside with their reason."""
-    exports = all_exports(spark, folders)
-    ledger = materialize(quality.line_ledger(exports.lines()))
+    source = EventCsv(spark, exports)
+    ledger = materialize(quality.line_ledger(source.lines()))
     unreadable = save_table(quality.unreadable_lines(ledger), workspace.unreadable_lines)
-    return quality.line_account(exports.files(), ledger, unreadable)
+    return quality.line_account(source.files(), ledger, unreadable)

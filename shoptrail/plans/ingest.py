@@ -6,21 +6,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from shoptrail.errors import InputError, MissingInputError, SchemaError
-from shoptrail.operators import sketches
+from shoptrail.operators import quality, sketches
 from shoptrail.operators.cleaning import clean_events, rejected_events
 from shoptrail.plans.report import TOTALS, load_report, sales_report, update_report
 from shoptrail.plans.workspace import Workspace
-from shoptrail.schemas import CLEAN_EVENTS, CSV_COLUMNS
+from shoptrail.schemas import CLEAN_EVENTS, CSV_COLUMNS, ddl
+from shoptrail.sources import files
 from shoptrail.sources.event_csv import EventCsv
 from shoptrail.sources.event_files import MONTHLY_FILES, EventFile, discover, list_event_files
-from shoptrail.sources.tables import read_table, replace_partitions, save_table, write_table
+from shoptrail.sources.scratch import materialize
+from shoptrail.sources.tables import read_table, replace_partitions, save_table, small_table, write_table
 
 log = logging.getLogger(__name__)
 
 
 def open_exports(spark: SparkSession, exports: Sequence[EventFile]) -> EventCsv:
     """The exports, ready to read. An unsound header is an error: a report that lacked a month would mislead."""
-    source = EventCsv(spark, exports, exponents=True)
+    source = EventCsv(spark, exports)
     unsound = [export.path for export in exports if not source.header_ok(export)]
     if unsound:
         raise SchemaError(f"The header of {', '.join(unsound)} must name each of {', '.join(CSV_COLUMNS)} once")
@@ -33,7 +35,10 @@ def save_clean_events(raw: DataFrame, workspace: Workspace) -> None:
 
 
 def load_clean_events(spark: SparkSession, workspace: Workspace) -> DataFrame:
-    """The clean table, across all its source files."""
+    """The clean table, across all its source files. Where ingest never ran, the one that the stream keeps."""
+    streamed = files.exists(spark, f"{workspace.streamed_events}/_spark_metadata")
+    if streamed and not files.exists(spark, workspace.clean_events):
+        return spark.read.schema(ddl(CLEAN_EVENTS)).parquet(workspace.streamed_events).selectExpr(*CLEAN_EVENTS)
     return read_table(spark, workspace.clean_events, CLEAN_EVENTS)
 
 
@@ -44,13 +49,20 @@ def refresh_report(spark: SparkSession, workspace: Workspace) -> dict:
     return {name: report[name] for name in TOTALS}
 
 
-def ingest(spark: SparkSession, input_folder: str, workspace: Workspace, names: Sequence[str] = MONTHLY_FILES) -> dict:
+def ingest(
+    spark: SparkSession,
+    input_folder: str,
+    workspace: Workspace,
+    names: Sequence[str] = MONTHLY_FILES,
+    *,
+    in_parts: bool = False,
+) -> dict:
     """Write the clean table and the sales report of a folder of exports.
 
     Returns the report's totals, and how many lines could not be read and how many rows cleaning dropped.
     The text is parsed once and without a shuffle; the report is computed from the Parquet output.
     """
-    exports = discover(spark, {input_folder: input_folder}, names)
+    exports = discover(spark, list_event_files(spark, {input_folder: input_folder}, in_parts=in_parts), names)
     if not exports:
         raise MissingInputError(f"There are no CSV files in {input_folder}")
     log.info("Reading %d CSV files from %s", len(exports), input_folder)
@@ -76,10 +88,11 @@ def replace_files(resent: DataFrame, numbers: Sequence[int], workspace: Workspac
     return refresh_report(resent.sparkSession, workspace)
 
 
-def reingest(spark: SparkSession, input_folder: str, workspace: Workspace) -> dict:
+def reingest(spark: SparkSession, input_folder: str, workspace: Workspace, *, in_parts: bool = False) -> dict:
     """:func:`replace_files` with the CSV files of a folder, which must be named as in the first delivery."""
     ingested = load_report(spark, workspace.report).get("source_files", [])
-    resent = {export.path: export.parts for export in list_event_files(spark, {input_folder: input_folder})}
+    listed = list_event_files(spark, {input_folder: input_folder}, in_parts=in_parts)
+    resent = {export.path: export.parts for export in listed}
     if not resent:
         raise MissingInputError(f"There are no CSV files in {input_folder}")
     if unknown := sorted(resent.keys() - set(ingested)):
@@ -88,6 +101,32 @@ def reingest(spark: SparkSession, input_folder: str, workspace: Workspace) -> di
     return replace_files(open_exports(spark, exports).events(), list(map(ingested.index, resent)), workspace)
 
 
+def replace_months(
+    spark: SparkSession, delivered: Sequence[EventFile], workspace: Workspace, names: Sequence[str] = MONTHLY_FILES
+) -> DataFrame:
+    """:func:`replace_files` with what is usable in an untidy delivery, where ``names`` numbers the source files.
+
+    Other files are ignored. Returns each name's ``file_idx``, its ``malformed_lines``, which go to the quarantine,
+    and its ``action``: ``kept`` if it was not delivered, ``refused`` for an unsound header, which changes nothing,
+    ``withdrawn`` if it has nothing but a header, and otherwise ``replaced``.
+    """
+    parts = {export.path: export.parts for export in delivered}
+    source = EventCsv(spark, [EventFile("", name, parts.get(name, ()), number) for number, name in enumerate(names)])
+    ledger = materialize(quality.line_ledger(source.lines()))
+    unreadable = save_table(quality.unreadable_lines(ledger), workspace.unreadable_lines)
+
+    outcomes, swapped = [], []
+    for file in quality.line_account(source.files(), ledger, unreadable).collect():
+        number = names.index(file.path)
+        if file.path not in parts or not file.header_ok:
+            outcomes.append((number, "refused" if file.path in parts else "kept", 0))
+        else:
+            outcomes.append((number, "replaced" if file.data_lines else "withdrawn", file.unreadable_lines))
+            swapped.append(number)
+    replace_files(source.events(), swapped, workspace)
+    return small_table(spark, outcomes, {"file_idx": "int", "action": "string", "malformed_lines": "bigint"})
+
+
 def quarantine_events(raw: DataFrame, workspace: Workspace) -> DataFrame:
     """Keep the raw events that cleaning drops for repair, each with its reason, and return them as saved."""
     return save_table(rejected_events(raw), workspace.rejected_events)

@@ -1,14 +1,18 @@
 """Profiling: from the clean event table to one profile per user, and a store that spans seasons."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoptrail.functions import named
 from shoptrail.operators import profiles
 from shoptrail.plans.ingest import load_clean_events
 from shoptrail.plans.workspace import Workspace
 from shoptrail.schemas import FEATURES, PROFILES
-from shoptrail.sources.tables import read_table, require_columns, save_table
+from shoptrail.sources.scratch import materialize
+from shoptrail.sources.tables import read_table, replace_partitions, require_columns, save_table, write_table
 from shoptrail.sources.versions import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -25,13 +29,57 @@ def profile(spark: SparkSession, workspace: Workspace, *, exact: bool = False) -
     return save_table(rows, workspace.profiles)
 
 
-def load_profiles(spark: SparkSession, workspace: Workspace) -> DataFrame:
-    """The saved profile table, which must have all the model features."""
+def load_profiles(spark: SparkSession, workspace: Workspace, features: Sequence[str] = FEATURES) -> DataFrame:
+    """The saved profile table, which must have the given features."""
     saved = read_table(spark, workspace.profiles)
-    require_columns(saved, ["user_id", *FEATURES], "profile")
+    require_columns(saved, ["user_id", *features], "profile")
     return saved
 
 
+class RefreshableProfiles:
+    """Merged profiles that are kept beside their pieces, so that a resent file costs only its own events."""
+
+    def __init__(self, spark: SparkSession, workspace: Workspace):
+        self._spark, self._pieces = spark, workspace.file_profiles
+        self._table = VersionedTable(spark, workspace.merged_profiles)
+
+    def read(self) -> DataFrame:
+        """One profile per user."""
+        return self._table.read().drop("files")
+
+    def build(self, events: DataFrame) -> None:
+        """Profile all clean events anew."""
+        write_table(profiles.user_profiles(events, by=["file_idx"]), self._pieces, ["file_idx"])
+        self._table.replace(self._merge(self._saved_pieces()))
+
+    def refresh(self, events: DataFrame, numbers: Sequence[int]) -> DataFrame:
+        """Take ``events`` as all clean events of the source files with these ``numbers``.
+
+        Only users of those files, in either delivery, are merged again. Returns each of them with the ``action``
+        taken: insert, update or delete. A repeat changes nothing, and finishes a refresh that stopped.
+        """
+        resent = materialize(profiles.user_profiles(events, by=["file_idx"]))
+        replace_partitions(resent, self._pieces, "file_idx", numbers)
+
+        before = self._table.read()
+        in_resent_file = F.exists("files", lambda number: number.isin(*numbers))
+        touched = materialize(before.where(in_resent_file).select("user_id").union(resent.select("user_id")).distinct())
+        merged = materialize(self._merge(self._saved_pieces().join(touched, "user_id", "left_semi")))
+        self._table.replace(before.join(touched, "user_id", "left_anti").unionByName(merged))
+
+        was = before.join(touched, "user_id", "left_semi").selectExpr("user_id", "true AS was")
+        action = "CASE WHEN was IS NULL THEN 'insert' WHEN stays IS NULL THEN 'delete' ELSE 'update' END"
+        sides = was.join(merged.selectExpr("user_id", "true AS stays"), "user_id", "full")
+        return materialize(sides.select("user_id", *named(action=action)))
+
+    def _saved_pieces(self) -> DataFrame:
+        return read_table(self._spark, self._pieces, {"file_idx": "int", **PROFILES})
+
+    @staticmethod
+    def _merge(pieces: DataFrame) -> DataFrame:
+        return profiles.merge_profiles(pieces, "file_idx", files="collect_list(file_idx)")
+
+
 class ProfileStore:
     """One profile per user over all seasons so far, kept up to date without the old events.
 

@@ -30,9 +30,11 @@ class Settings:
     input_folder: str | None = None
     """Where the CSV exports lie. Only the ingest phase needs it."""
     file_names: Sequence[str] = MONTHLY_FILES
+    in_parts: bool = False
+    """Whether a folder of ``part-...`` files counts as one export."""
     exact_profiles: bool = False
-    sample_size: int | None = defaults.SAMPLE_SIZE
-    """How many users to segment and compare. None segments everyone and saves no similarity matrix."""
+    sample_size: int | None = None
+    """Segment only this many users, and save their similarity matrix. By default everyone is segmented."""
     segments: int = defaults.SEGMENTS
     seed: int = defaults.SEED
 
@@ -40,7 +42,7 @@ class Settings:
 def _ingest(spark: SparkSession, workspace: Workspace, settings: Settings) -> dict:
     if settings.input_folder is None:
         raise MissingInputError("The ingest phase needs an input folder")
-    return ingest.ingest(spark, settings.input_folder, workspace, settings.file_names)
+    return ingest.ingest(spark, settings.input_folder, workspace, settings.file_names, in_parts=settings.in_parts)
 
 
 def _profile(spark: SparkSession, workspace: Workspace, settings: Settings) -> dict:
@@ -106,6 +108,7 @@ def run(
     return summaries
 
 
-def reingest(spark: SparkSession, workspace: Workspace, input_folder: str) -> dict:
+def reingest(spark: SparkSession, workspace: Workspace, input_folder: str, *, in_parts: bool = False) -> dict:
     """Repeat the ingest phase for just the exports that were delivered again. The later phases are then due."""
-    return _run_phase(spark, workspace, "ingest", partial(ingest.reingest, spark, input_folder, workspace))
+    work = partial(ingest.reingest, spark, input_folder, workspace, in_parts=in_parts)
+    return _run_phase(spark, workspace, "ingest", work)

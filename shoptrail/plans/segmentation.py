@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail import defaults
 from shoptrail.errors import MissingInputError
-from shoptrail.operators import kmeans, scaling, segments, similarity
+from shoptrail.operators import classification, kmeans, scaling, segments, similarity
 from shoptrail.operators.model import SegmentModel
+from shoptrail.plans.report import update_report
 from shoptrail.plans.workspace import Workspace
 from shoptrail.schemas import FEATURES, LABELS, PROFILES, Z_SCORES
 from shoptrail.session import side_by_side
 from shoptrail.sources import files
-from shoptrail.sources.tables import read_table, require_columns, small_table, write_table
+from shoptrail.sources.tables import read_table, require_columns, save_table, small_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -143,6 +144,15 @@ def segment_everyone(
     return result
 
 
+def extend_labels(vectors: DataFrame, labels: DataFrame, workspace: Workspace) -> DataFrame:
+    """Save a predicted segment for every user, and in the report the accuracy on the held-out members."""
+    predictions = save_table(classification.extend_labels(vectors, labels), workspace.predicted_labels)
+    accuracy = classification.held_out_accuracy(predictions)
+    update_report(vectors.sparkSession, workspace.report, {"held_out_accuracy": accuracy})
+    log.info("Accuracy on the held-out users: %s, saved in %s", accuracy, workspace.report)
+    return predictions
+
+
 def export_audiences(
     profiles: DataFrame, labels: DataFrame, workspace: Workspace, count: int = defaults.SEGMENTS
 ) -> None:

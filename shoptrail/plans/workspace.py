@@ -23,6 +23,11 @@ class Workspace:
         """The clean event table, with one folder per source file."""
         return f"{self.root}/clean_events"
 
+    @property
+    def streamed_events(self) -> str:
+        """The clean event table that the streaming job keeps."""
+        return f"{self.stream('clean-events')}/table"
+
     @property
     def rejected_events(self) -> str:
         """Raw events that cleaning dropped."""
@@ -48,6 +53,16 @@ class Workspace:
         """The profile table of the ingested events."""
         return f"{self.root}/profiles"
 
+    @property
+    def file_profiles(self) -> str:
+        """Each user's profile within each source file, with one folder per file."""
+        return f"{self.root}/file_profiles"
+
+    @property
+    def merged_profiles(self) -> str:
+        """The merger of those pieces, which is refreshed when files are delivered again."""
+        return f"{self.root}/merged_profiles"
+
     @property
     def profile_store(self) -> str:
         """The profiles of all seasons so far."""
@@ -58,6 +73,11 @@ class Workspace:
         """Segment labels, statistics and similarities."""
         return f"{self.root}/segmentation"
 
+    @property
+    def predicted_labels(self) -> str:
+        """Segments that a classifier gave to all users."""
+        return f"{self.root}/predicted_labels"
+
     @property
     def audiences(self) -> str:
         """Labelled profiles, with one folder per segment."""
@@ -67,6 +87,10 @@ class Workspace:
         """One of the tables behind the dashboard."""
         return f"{self.root}/dashboard/{name}"
 
+    def model_view(self, name: str) -> str:
+        """The last version of a dashboard table that needs all model features."""
+        return f"{self.segmentation}/views/{name}"
+
     def stream(self, name: str) -> str:
         """The progress and result of one streaming job."""
         return f"{self.root}/streams/{name}"

@@ -14,6 +14,8 @@ TABLES = {
     "resent_events": RAW_EVENTS,
     # Drop folders of text files, one row per line.
     "export_lines": {"line_id": "bigint", "folder": "string", "path": "string", "line": "string"},
+    # One folder of text files that deliver months of the log again.
+    "resent_lines": {"line_id": "bigint", "path": "string", "line": "string"},
     # The profiles of an earlier season, the segments that an earlier model gave, and hand-set centres.
     "stored_profiles": PROFILES,
     "segment_labels": LABELS,

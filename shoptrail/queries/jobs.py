@@ -1,33 +1,15 @@
 """Whole jobs run on the tables of a data folder. Each returns what it saved, as read back."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions import named
-from shoptrail.operators import kpis, profiles
+from shoptrail.operators import cleaning, kpis, profiles
 from shoptrail.plans import dashboard, ingest, profiling, segmentation
 from shoptrail.plans.report import SavedReport, sales_report, update_report
 from shoptrail.plans.workspace import Workspace
 from shoptrail.queries import inputs
 from shoptrail.sources.tables import save_table
 
-# For each dashboard view, the column whose sum shows at a glance whether its content has changed.
-CONTROL_COLUMNS = {
-    "global_kpis": "avg_ticket",
-    "top_brands": "revenue",
-    "hourly_stats": "mean_price",
-    "monthly_stats": "revenue",
-    "pca_projection": "pc1",
-    "pca_explained_variance": "variance_share",
-    "segment_radar": "z_total_spend",
-    "similarity_block": "similarity",
-    "segment_box_stats": "median_value",
-    "segment_histogram": "users",
-    "segment_summary": "mean_value",
-}
-
 
 def profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the clean table, then profile its users per source file and merge the pieces."""
@@ -63,12 +45,7 @@ def dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
         profiles=inputs.profiles(spark, data_dir),
         labels=inputs.labels(spark, data_dir),
     )
-
-    def control(name: str) -> DataFrame:
-        total = f"coalesce(sum(abs(double({CONTROL_COLUMNS[name]}))), 0D)"
-        return views[name].agg(*named(view_name=f"'{name}'", row_count="count(*)", control_total=total))
-
-    return reduce(DataFrame.union, map(control, views))
+    return dashboard.control_totals(views)
 
 
 def reingest_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +60,16 @@ def reingest_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivered.distinct().join(counts, "file_idx", "left").fillna(0)
 
 
+def refresh_profiles_after_resend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the merged profiles, then profile only the resent files. Gives every user's profile and what changed."""
+    store = profiling.RefreshableProfiles(spark, Workspace.temporary(spark, "refresh"))
+    store.build(inputs.events(spark, data_dir))
+    resent = inputs.table(spark, data_dir, "resent_events")
+    numbers = [row.file_idx for row in resent.select("file_idx").distinct().collect()]
+    actions = store.refresh(cleaning.clean_events(resent), numbers)
+    return actions.join(store.read(), "user_id", "full").fillna("keep", ["action"])
+
+
 def upsert_profile_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a profile store from the stored profiles, and merge the season of the event log into it."""
     store = profiling.ProfileStore(spark, Workspace.temporary(spark, "store").profile_store)

@@ -1,16 +1,12 @@
 """Models learned from the stored profiles: segments, a classifier and principal components."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators import classification, kmeans, pca
+from shoptrail.operators import kmeans, pca
 from shoptrail.plans import segmentation
 from shoptrail.plans.workspace import Workspace
 from shoptrail.queries import inputs
 
-log = logging.getLogger(__name__)
-
 
 def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments learned from all users: everyone's saved label and distance to its centre."""
@@ -29,10 +25,9 @@ def segment_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extend_segment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A predicted segment for every user, learned from the labelled ones. Logs the held-out accuracy."""
-    predictions = classification.extend_labels(inputs.vectors(spark, data_dir), inputs.labels(spark, data_dir))
-    log.info("Accuracy on the held-out users: %s", classification.held_out_accuracy(predictions))
-    return predictions
+    """A predicted segment for every user, learned from the labelled ones. Reports the held-out accuracy."""
+    workspace = Workspace.temporary(spark, "labels")
+    return segmentation.extend_labels(inputs.vectors(spark, data_dir), inputs.labels(spark, data_dir), workspace)
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:

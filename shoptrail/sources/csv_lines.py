@@ -14,12 +14,11 @@ from shoptrail.functions import named
 from shoptrail.functions.labels import null_if_missing
 from shoptrail.schemas import CSV_COLUMNS
 
-# A field is enclosed in double quotes, which are doubled inside it, or holds neither quotes nor commas.
-FIELD = r'"((?:[^"]++|"")*+)"|([^",]*+)'
+# A field is enclosed in double quotes, which are doubled inside it, or has no comma and does not start with a quote.
+FIELD = r'("(?:[^"]++|"")*+)"|((?!")[^,]*+)'
 WELL_QUOTED_LINE = rf"\A(?:{FIELD})(?:,(?:{FIELD}))*+\z"
 
-PLAIN_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
-EXPONENT = r"(?:[eE][+-]?\d++)?"
+DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 # What a header says about the lines below it: their number of fields, and the place of each column.
 LAYOUT = {"header_ok": "boolean", "width": "int", **{f"{name}_at": "int" for name in CSV_COLUMNS}}
@@ -43,15 +42,15 @@ def layout(header: Sequence[str], header_ok: bool) -> tuple:
     return header_ok, len(header), *(header.index(name) if header_ok else None for name in CSV_COLUMNS)
 
 
-def parse(lines: DataFrame, *, exponents: bool = False) -> DataFrame:
+def parse(lines: DataFrame) -> DataFrame:
     """To rows of ``line`` and ``LAYOUT``, add the nine typed values and the line's ``problem``, if it has one.
 
     Nothing is trimmed, short lines are padded with nulls, and marks for a missing value become null. A price
-    must be a plain decimal number; with ``exponents`` it may also be written like ``1.5E7``.
+    must be a decimal number, which may have an exponent.
     """
     split = lines.select("*", *named(fields=_fields("line")))
     texts = split.select("*", *named(**{name: null_if_missing(f"get(fields, {name}_at)") for name in CSV_COLUMNS}))
-    values = {name: _value(name, kind, exponents) for name, kind in CSV_COLUMNS.items()}
+    values = {name: _value(name, kind) for name, kind in CSV_COLUMNS.items()}
     bad_numbers = " ".join(
         f"WHEN {name} IS NOT NULL AND {values[name]} IS NULL THEN 'bad_{name}'"
         for name, kind in CSV_COLUMNS.items()
@@ -70,19 +69,21 @@ def parse(lines: DataFrame, *, exponents: bool = False) -> DataFrame:
 def _fields(line: str) -> str:
     """A line's fields without their quotes, or null if its quoting is broken."""
     # No line holds a line break, so one can stand for the commas between fields while the quotes come off.
-    separated = rf"substr(regexp_replace(',' || {line}, r',(?:{FIELD})', '\n$1$2'), 2)"
+    # A quoted field keeps its opening quote until its inner ones are undoubled, since bare fields keep theirs.
+    separated = rf"regexp_replace(',' || {line}, r',(?:{FIELD})', '\n$1$2')"
+    undoubled = rf"""regexp_replace({separated}, r'((?:\n"|\G)[^"\n]*+")"', '$1')"""
     return rf"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN {line} RLIKE r'{WELL_QUOTED_LINE}' THEN split(replace({separated}, '""', '"'), '\n') END"""
+        WHEN {line} RLIKE r'{WELL_QUOTED_LINE}' THEN split(substr(replace({undoubled}, '\n"', '\n'), 2), '\n') END"""
 
 
-def _value(text: str, kind: str, exponents: bool) -> str:
+def _value(text: str, kind: str) -> str:
     """The text as a value of its column's type, or null if it does not plainly spell one."""
     if kind == "bigint":
         # The cast accepts only a sign and digits, but it trims white space first.
         plain = f"{text} BETWEEN '+' AND ':' AND right({text}, 1) BETWEEN '0' AND '9'"
     elif kind == "double":
-        plain = rf"{text} RLIKE r'\A{PLAIN_DECIMAL}{EXPONENT if exponents else ''}\z'"
+        plain = rf"{text} RLIKE r'\A{DECIMAL}\z'"
     else:
         return text
     return f"IF({plain}, try_cast({text} AS {kind}), NULL)"

@@ -4,25 +4,16 @@ Any number of files is read in one scan, and large ones in parallel splits.
 """
 
 from collections.abc import Iterable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from shoptrail.functions import named
 from shoptrail.schemas import RAW_EVENTS
-from shoptrail.session import side_by_side
-from shoptrail.sources import csv_lines, files
+from shoptrail.sources import csv_lines
 from shoptrail.sources.event_files import EventFile
 from shoptrail.sources.files import StoredFile
-from shoptrail.sources.scratch import scratch_folder
-from shoptrail.sources.tables import small_table
-
-# Up to this many parts are opened directly for their header. More are left to a distributed scan.
-MAX_OPENED_PARTS = 5_000
-
-# The headers of up to this many parts, a few hundred bytes each, are sent to every task.
-MAX_BROADCAST_PARTS = 1_000_000
+from shoptrail.sources.tables import lookup_table, small_table
+from shoptrail.sources.text_files import TextFiles
 
 # monotonically_increasing_id() counts the rows of a task in its lowest 33 bits.
 _ROWS_PER_TASK = 1 << 33
@@ -34,13 +25,11 @@ _EXPORT = {"folder": "string", "path": "string", "file_idx": "int"}
 class EventCsv:
     """A set of exports whose headers have been checked. One with an unsound header gives no events."""
 
-    def __init__(self, spark: SparkSession, exports: Sequence[EventFile], *, exponents: bool = False):
+    def __init__(self, spark: SparkSession, exports: Sequence[EventFile]):
         self.spark = spark
         self.exports = list(exports)
-        self._exponents = exponents
-        self._locations = {part: _visible(spark, part.location) for export in exports for part in export.parts}
-        first_lines = _first_lines(spark, list(self._locations.values()))
-        self._headers = dict(zip(self._locations, map(csv_lines.header_names, first_lines)))
+        self._text = TextFiles(spark, (part for export in exports for part in export.parts))
+        self._headers = {part: csv_lines.header_names(line) for part, line in self._text.first_lines().items()}
 
     def header_ok(self, export: EventFile) -> bool:
         """Whether every part of the export has a sound header."""
@@ -73,12 +62,12 @@ class EventCsv:
           header is the one among them with the lowest ``event_seq``.
         """
         header_split = "IF(split_start = 0 AND width > 0, first_seq, NULL) AS header_split"
-        return self._parse(self._locations).selectExpr("folder", "path", *RAW_EVENTS, "line", "problem", header_split)
+        return self._parse(self._headers).selectExpr("folder", "path", *RAW_EVENTS, "line", "problem", header_split)
 
     def _parse(self, parts: Iterable[StoredFile]) -> DataFrame:
-        text = _read_text(self.spark, [self._locations[part] for part in parts]).where("line != ''")
+        text = _with_positions(self._text.lines(parts)).where("line != ''")
         lines = text.join(self._layouts(), "uri", "left").selectExpr("*", "first_seq + position AS event_seq")
-        return csv_lines.parse(lines, exponents=self._exponents)
+        return csv_lines.parse(lines)
 
     def _layouts(self) -> DataFrame:
         """One row per part: its export, its first sequence number and the layout that its header declares."""
@@ -88,37 +77,19 @@ class EventCsv:
             # Each export owns an equal range of sequence numbers, so one can be replaced without the others.
             first_seq = number * (_SEQUENCE_NUMBERS // len(self.exports))
             for part in export.parts:
-                uri = files.uri(self.spark, self._locations[part])
+                uri = self._text.uri(part)
                 layout = csv_lines.layout(self._headers[part], header_ok)
                 rows.append((uri, export.folder, export.path, export.file_idx, first_seq, *layout))
                 first_seq += part.size + _ROWS_PER_TASK
-        parts = small_table(self.spark, rows, {"uri": "string", **_EXPORT, "first_seq": "bigint", **csv_lines.LAYOUT})
-        return F.broadcast(parts) if len(rows) <= MAX_BROADCAST_PARTS else parts
-
-
-def _visible(spark: SparkSession, location: str) -> str:
-    """The location itself, or that of a copy if Spark would pass over the file because of its name."""
-    if not location.rpartition("/")[2].startswith(("_", ".")):
-        return location
-    return files.copy(spark, location, f"{scratch_folder(spark, 'hidden-export')}/export.csv")
-
-
-def _first_lines(spark: SparkSession, locations: Sequence[str]) -> list[str]:
-    """The first line of each file; an empty one for an empty file."""
-    if len(locations) <= MAX_OPENED_PARTS:
-        return side_by_side(spark, *(partial(files.first_line, spark, location) for location in locations))
-    starts = _read_text(spark, locations).where("split_start = 0")
-    found = dict(starts.groupBy("uri").agg(F.min_by("line", "position")).collect())
-    return [found.get(files.uri(spark, location), "") for location in locations]
+        return lookup_table(self.spark, rows, {"uri": "string", **_EXPORT, "first_seq": "bigint", **csv_lines.LAYOUT})
 
 
-def _read_text(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+def _with_positions(text: DataFrame) -> DataFrame:
     """The lines of text files, with a ``position`` that rises through each file.
 
     The position is the split's byte offset plus the task's row counter. Only a file's last split can share
     a task with others, and a split has fewer lines than bytes, so it never reaches the next split's offset.
     """
-    text = spark.read.text(list(map(files.without_wildcards, locations)), recursiveFileLookup=True)
     return text.select(
         *named(
             uri="_metadata.file_path",

@@ -35,8 +35,7 @@ _PART_OF_EXPORT = re.compile(r"(.*\.csv)/part-\d{5}[^/]*")
 class EventFile:
     """One CSV export.
 
-    It is a single file or, as distributed writers leave a large one, a folder named ``*.csv`` that holds
-    ``part-00000...`` files. Every part starts with a header, and the parts follow each other by name.
+    It is a single file, or several ``parts`` in order, each of which starts with a header.
     """
 
     folder: str
@@ -45,20 +44,25 @@ class EventFile:
     file_idx: int | None = None
 
 
-def _exports_in(spark: SparkSession, folder: str, location: str) -> list[EventFile]:
+def _exports_in(spark: SparkSession, folder: str, location: str, in_parts: bool) -> list[EventFile]:
     parts = defaultdict(list)
     # Shorter names come first, so that part-100000 follows part-99999.
     for found in sorted(files.walk(spark, location), key=lambda file: (len(file.path), file.path)):
-        export = _PART_OF_EXPORT.fullmatch(found.path)
+        export = in_parts and _PART_OF_EXPORT.fullmatch(found.path)
         path = export[1] if export else found.path
         if path.endswith(".csv"):
             parts[path].append(found)
     return [EventFile(folder, path, tuple(parts[path])) for path in sorted(parts)]
 
 
-def list_event_files(spark: SparkSession, folders: Mapping[str, str]) -> list[EventFile]:
-    """Every export, at any depth, in the input folders, which are given as locations by name."""
-    listings = side_by_side(spark, *(partial(_exports_in, spark, *folder) for folder in sorted(folders.items())))
+def list_event_files(spark: SparkSession, folders: Mapping[str, str], *, in_parts: bool = False) -> list[EventFile]:
+    """Every ``.csv`` file, at any depth, in the input folders, which are given as locations by name.
+
+    With ``in_parts``, a folder named ``*.csv`` whose files are named ``part-00000...``, as distributed writers
+    leave them, is one export. Parts may be compressed.
+    """
+    walks = (partial(_exports_in, spark, *folder, in_parts) for folder in sorted(folders.items()))
+    listings = side_by_side(spark, *walks)
     return [export for listing in listings for export in listing]
 
 
@@ -83,10 +87,10 @@ def choose_files(listing: DataFrame, names: Sequence[str] = MONTHLY_FILES) -> Da
 
 
 def discover(
-    spark: SparkSession, folders: Mapping[str, str], names: Sequence[str] = MONTHLY_FILES
+    spark: SparkSession, exports: Sequence[EventFile], names: Sequence[str] = MONTHLY_FILES
 ) -> list[EventFile]:
-    """The exports that :func:`choose_files` takes from the input folders, numbered and in order."""
-    found = {(file.folder, file.path): file for file in list_event_files(spark, folders)}
+    """Those of the listed exports that :func:`choose_files` takes, numbered and in order."""
+    found = {(file.folder, file.path): file for file in exports}
     listing = small_table(spark, found, {"folder": "string", "path": "string"})
     places = sorted(choose_files(listing, names).select("folder", "file_idx", "path").collect())
     return [replace(found[folder, path], file_idx=file_idx) for folder, file_idx, path in places]

@@ -39,6 +39,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def total_size(spark: SparkSession, location: str) -> int:
+    """The bytes of all files under a folder."""
+    system, path = locate(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
 def uri(spark: SparkSession, location: str) -> str:
     """A listed file's location as Spark shows it in the column ``_metadata.file_path``."""
     return _hadoop(spark, "fs.Path")(location).toUri().toString()
@@ -73,29 +79,6 @@ def without_wildcards(location: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
 
 
-def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The location of the alphabetically last file in the folder whose name fits a glob pattern."""
-    system, glob = locate(spark, f"{without_wildcards(folder)}/{pattern}")
-    matches = system.globStatus(glob)
-    return matches[-1].getPath().toString() if matches else None
-
-
-def first_line(spark: SparkSession, location: str) -> str:
-    """The first line of a text file, without a byte order mark. The rest is not read."""
-    system, path = locate(spark, location)
-    line = _hadoop(spark, "io.Text")()
-    with closing(_hadoop(spark, "util.LineReader")(system.open(path))) as reader:
-        reader.readLine(line)
-    return line.toString().removeprefix("\N{BYTE ORDER MARK}")
-
-
-def copy(spark: SparkSession, source: str, target: str) -> str:
-    """Copy a file and return the copy's full location."""
-    system, path = locate(spark, target)
-    _hadoop(spark, "fs.FileUtil").copy(*locate(spark, source), system, path, False, system.getConf())
-    return system.makeQualified(path).toString()
-
-
 def read_json(spark: SparkSession, location: str) -> dict:
     """A small JSON document."""
     system, path = locate(spark, location)

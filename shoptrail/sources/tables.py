@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -12,6 +13,7 @@ from shoptrail.schemas import Columns, ddl
 from shoptrail.sources import files
 
 SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+BROADCAST_BYTES = 16 << 20
 
 
 def _refuse_foreign_files(spark: SparkSession, location: str) -> None:
@@ -21,20 +23,28 @@ def _refuse_foreign_files(spark: SparkSession, location: str) -> None:
                 raise FileExistsError(f"{location} is not a table and will not be replaced: it holds {found.path}")
 
 
-def write_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
+def write_table(rows: DataFrame, location: str, partition_by: Sequence[str] = (), **options: object) -> None:
     """Write a whole table as Snappy Parquet, whatever the session's own writer settings are.
 
     It takes the place of an earlier table, finished or not, but never of anything else.
     """
     _refuse_foreign_files(rows.sparkSession, location)
-    options = {"compression": "snappy", "partitionOverwriteMode": "static", SUCCESS_MARKER_OPTION: "true"}
+    options |= {"compression": "snappy", "partitionOverwriteMode": "static", SUCCESS_MARKER_OPTION: "true"}
     rows.write.mode("overwrite").options(**options).partitionBy(*partition_by).parquet(location)
 
 
-def require_table(spark: SparkSession, location: str) -> None:
-    """Fail unless the last write of a table ran to its end. What a stopped job left behind counts as missing."""
+def _unfinished_swap(spark: SparkSession, location: str) -> set[int]:
+    """The folders of a written table whose replacement has begun but not ended."""
     if not files.exists(spark, f"{location}/_SUCCESS"):
         raise MissingInputError(f"There is no complete table at {location}; run the job that writes it first")
+    note = f"{location}/_swap.json"
+    return set(files.read_json(spark, note)["pending"]) if files.exists(spark, note) else set()
+
+
+def require_table(spark: SparkSession, location: str) -> None:
+    """Fail unless the last change of a table ran to its end. What a stopped job left behind counts as missing."""
+    if pending := _unfinished_swap(spark, location):
+        raise MissingInputError(f"The replacement of the folders {sorted(pending)} of {location} stopped; repeat it")
 
 
 def read_table(spark: SparkSession, location: str, columns: Columns | None = None) -> DataFrame:
@@ -52,14 +62,20 @@ def save_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ())
 
 
 def replace_partitions(rows: DataFrame, location: str, column: str, numbers: Iterable[int]) -> None:
-    """Make ``rows`` the content of the folders of a table in which ``column`` has one of the ``numbers``."""
-    require_table(rows.sparkSession, location)
+    """Make ``rows`` the content of the folders of a table in which ``column`` has one of the ``numbers``.
+
+    From the first change until the last, the table cannot be read. If the call stops, a repeat finishes it.
+    """
+    spark, numbers = rows.sparkSession, set(numbers)
+    pending = _unfinished_swap(spark, location) | numbers
     filled = {number for (number,) in rows.select(column).distinct().collect()}
+    files.write_json(spark, f"{location}/_swap.json", {"pending": sorted(pending)})
     writer = rows.write.mode("overwrite").options(compression="snappy", partitionOverwriteMode="dynamic")
     writer.partitionBy(column).parquet(location)
     # A dynamic overwrite passes over the folders for which it has no rows, so those get an empty table.
-    for number in set(numbers) - filled:
+    for number in numbers - filled:
         write_table(rows.where("false").drop(column), f"{location}/{column}={number}")
+    files.write_json(spark, f"{location}/_swap.json", {"pending": sorted(pending - numbers)})
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], table: str) -> None:
@@ -69,8 +85,19 @@ def require_columns(rows: DataFrame, names: Iterable[str], table: str) -> None:
         raise SchemaError(f"The {table} table lacks the columns {', '.join(lacking)}")
 
 
+def _as_arrow(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: Columns) -> DataFrame:
     """Python rows as a table whose size the optimizer knows, and that needs no Python worker to read."""
     schema = StructType.fromDDL(ddl(columns))
-    records = [dict(zip(columns, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(_as_arrow(rows, schema), schema)
+
+
+def lookup_table(spark: SparkSession, rows: Iterable[Sequence], columns: Columns) -> DataFrame:
+    """A :func:`small_table` that joins broadcast if it has at most ``BROADCAST_BYTES``, and otherwise shuffle."""
+    schema = StructType.fromDDL(ddl(columns))
+    content = _as_arrow(rows, schema)
+    table = spark.createDataFrame(content, schema)
+    return F.broadcast(table) if content.nbytes <= BROADCAST_BYTES else table

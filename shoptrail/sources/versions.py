@@ -17,6 +17,9 @@ from shoptrail.sources.tables import write_table
 
 MAX_FOLDERS = 16
 
+# Small pages let a filter on the column that a table is sorted by skip nearly all other rows.
+_WRITER_OPTIONS = {"parquet.page.row.count.limit": 2_000}
+
 
 class Journal:
     """A series of JSON notes, of which the last one counts. Published notes never change."""
@@ -24,25 +27,34 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._version = 0
 
     def latest(self) -> dict:
-        """The last note, or an empty one before the first."""
-        location = files.last_match(self.spark, self.folder, "*.json")
-        return files.read_json(self.spark, location) if location else {}
+        """The last note, or an empty one before the first. It is found by doubling steps, without a listing."""
+        step = 1
+        while step:
+            if files.exists(self.spark, self._location(self._version + step)):
+                self._version, step = self._version + step, 2 * step
+            else:
+                step //= 2
+        return files.read_json(self.spark, self._location(self._version)) if self._version else {}
 
     def publish(self, **content: Any) -> None:
         """Add a note."""
         version = self.latest().get("version", 0) + 1
-        location = f"{self.folder}/{version:012d}.json"
-        files.write_json(self.spark, location, {**content, "version": version}, replace=False)
+        files.write_json(self.spark, self._location(version), {**content, "version": version}, replace=False)
+
+    def _location(self, version: int) -> str:
+        return f"{self.folder}/{version:012d}.json"
 
 
 class VersionedTable:
     """A Parquet table that is replaced or added to in steps.
 
     ``combine`` reduces rows that were appended in different steps to the table's current rows, for
-    example by adding up counts or by keeping each key's latest row. It runs on reading, and its result
-    is written back once there are ``max_folders`` folders, so an append usually writes only its own rows.
+    example by adding up counts or by keeping each key's latest row. It runs on reading. Once there are
+    ``max_folders`` folders, the newest are combined into one; a large old folder is written again only after as
+    much has been added since. ``arrange`` lays rows out before they are written.
     """
 
     def __init__(
@@ -51,11 +63,13 @@ class VersionedTable:
         location: str,
         combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         max_folders: int = MAX_FOLDERS,
+        arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self.spark = spark
         self.location = location
         self.combine = combine
         self.max_folders = max_folders
+        self.arrange = arrange
         self.journal = Journal(spark, f"{location}/journal")
 
     def notes(self) -> dict:
@@ -78,11 +92,14 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows that need no combining among themselves."""
-        folders = self.journal.latest().get("folders", [])
-        if len(folders) < self.max_folders:
-            self._publish(rows, folders, notes)
-        else:
-            self.replace(self.combine(self.read_uncombined().unionByName(rows)), **notes)
+        current = self.journal.latest()
+        folders = current.get("folders", [])
+        if len(folders) >= self.max_folders:
+            sizes = [files.total_size(self.spark, f"{self.location}/{folder}") for folder in folders]
+            kept = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(sizes) - 1)
+            rows = self.combine(self._scan({**current, "folders": folders[kept:]}).select(rows.columns).union(rows))
+            folders = folders[:kept]
+        self._publish(rows, folders, notes)
 
     def _current(self) -> dict:
         current = self.journal.latest()
@@ -100,7 +117,8 @@ class VersionedTable:
         folders = current.get("folders", [])
         in_use = {*folders, *current.get("previous_folders", [])}
         free = next(folder for folder in map("data-{}".format, count()) if folder not in in_use)
-        write_table(rows, f"{self.location}/{free}")
+        rows = self.arrange(rows)
+        write_table(rows, f"{self.location}/{free}", **_WRITER_OPTIONS)
         self.journal.publish(
             folders=[*kept, free], previous_folders=folders, schema=ddl(dict(rows.dtypes)), notes=notes
         )

@@ -1,6 +1,9 @@
 """Jobs on a stream of raw events. Each ends up with exactly what its batch counterpart computes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail import defaults
@@ -9,7 +12,10 @@ from shoptrail.functions.numbers import exact_sum
 from shoptrail.operators import kpis, profiles, sales, segments
 from shoptrail.operators.cleaning import clean_events
 from shoptrail.schemas import CLEAN_EVENTS, RAW_EVENTS, ddl
+from shoptrail.sources.scratch import materialize
+from shoptrail.sources.tables import small_table
 from shoptrail.sources.versions import VersionedTable
+from shoptrail.streaming import state
 from shoptrail.streaming.job import AggregateJob, StreamJob, TableJob, is_repeat, latest_per_user
 
 
@@ -39,27 +45,50 @@ class SalesMetricsJob(AggregateJob):
         return sales.with_fixed_entries(self.table.read())
 
 
-class GlobalKpisJob(AggregateJob):
+class GlobalKpisJob(StreamJob):
     """Keeps the headline figures current. Its state is the bitmaps of all user and product ids seen.
 
-    Each batch recounts the bitmaps where they lie, at one row per 64 ids, and saves a single row. Passing on only
-    new ids with ``dropDuplicates`` would spare that, but on a stream it sends all of a user's events to one task.
+    A batch looks up only the bitmap words that it touches, appends its new bits, and adds their number to the totals
+    that are published with them. ``dropDuplicates`` on the stream would send all of a user's events to one task.
     """
 
     columns = RAW_EVENTS
 
-    def aggregate(self, arrivals: DataFrame) -> DataFrame:
-        return kpis.id_bitmaps(clean_events(arrivals))
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        by_word = partial(state.by_slot, key="word")
+        self.table = VersionedTable(spark, f"{output}/table", kpis.merge_bitmaps, arrange=by_word)
 
-    def summary(self, state: DataFrame) -> DataFrame:
-        return kpis.headline(kpis.count_bitmaps(state))
+    def sink(self, arrivals: DataFrame) -> DataStreamWriter:
+        return clean_events(arrivals).select("user_id", "product_id", "price").writeStream.foreachBatch(self.apply)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Count one batch of clean events."""
+        if is_repeat(self.table.notes(), batch_id):
+            return
+        bitmaps = materialize(kpis.id_bitmaps(batch))
+        if self.table.notes():
+            seen = kpis.merge_bitmaps(state.touched(self.table.read_uncombined(), bitmaps, "word"))
+            bitmaps = bitmaps.join(seen.withColumnRenamed("bits", "seen"), ["kind", "word"], "left")
+            bitmaps = materialize(bitmaps.withColumn("bits", F.expr("bits & ~coalesce(seen, 0)")))
+        sums = [exact_sum(name) if name == "revenue" else f"sum({name})" for name in kpis.FIGURES]
+        totals = self._totals().union(kpis.count_bitmaps(bitmaps)).selectExpr(*sums).first()
+        self.table.append(bitmaps.where("bits != 0").select("kind", "word", "bits"), batch_id=batch_id, totals=totals)
+
+    def _totals(self) -> DataFrame:
+        columns = {name: "double" if name == "revenue" else "bigint" for name in kpis.FIGURES}
+        return small_table(self.spark, [self.table.notes().get("totals", [0] * len(columns))], columns)
+
+    def result(self) -> DataFrame:
+        """The figures as of the last finished batch."""
+        return kpis.headline(self._totals())
 
 
 class SegmentSalesJob(TableJob):
     """Keeps monthly sales per segment current, for fixed segment labels.
 
-    The labels are joined per batch, after summing per user. A join on the stream itself would send all events
-    of the busiest account to one task.
+    The valid labels are saved once, and a batch reads those of its own users. It joins them after summing per user:
+    a join on the stream itself would send all events of the busiest account to one task.
     """
 
     columns = RAW_EVENTS
@@ -68,12 +97,15 @@ class SegmentSalesJob(TableJob):
         super().__init__(spark, output)
         self.labels = labels
         self.count = count
+        self.saved_labels = VersionedTable(spark, f"{output}/labels", arrange=state.by_slot)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return clean_events(arrivals).select("user_id", "year", "month", "price")
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        return segments.segment_sales(batch, self.labels, self.count)
+        if not self.saved_labels.notes():
+            self.saved_labels.replace(segments.valid_labels(self.labels, self.count), batch_id=batch_id)
+        return segments.segment_sales(batch, state.touched(self.saved_labels.read(), batch), self.count)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("segment", "period").agg(*named(events="sum(events)", revenue=exact_sum("revenue")))
@@ -86,14 +118,15 @@ class UserProfilesJob(TableJob):
     """Keeps every user's exact profile current.
 
     A batch appends its tallies to a second table, merges them with the earlier tallies of the users it
-    touched, and writes new profiles for just those users. Earlier events are never read again.
+    touched, and writes new profiles for just those users. Neither earlier events nor the tallies of other users
+    are read again.
     """
 
     columns = RAW_EVENTS
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.tallies = VersionedTable(spark, f"{output}/tallies", profiles.merge_tallies)
+        self.tallies = VersionedTable(spark, f"{output}/tallies", profiles.merge_tallies, arrange=state.by_slot)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return clean_events(arrivals)
@@ -101,7 +134,7 @@ class UserProfilesJob(TableJob):
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         if not is_repeat(self.tallies.notes(), batch_id):
             self.tallies.append(profiles.profile_tallies(batch), batch_id=batch_id)
-        touched = self.tallies.read_uncombined().join(batch.select("user_id").distinct(), "user_id", "left_semi")
+        touched = state.touched(self.tallies.read_uncombined(), batch)
         updated = profiles.profiles_from_tallies(profiles.merge_tallies(touched))
         return updated.selectExpr("*", f"{batch_id}L AS batch_id")
 

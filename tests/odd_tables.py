@@ -82,6 +82,9 @@ def _lines() -> list[dict]:
         ("loose 50%", "_é.csv"): [f"{HEADER},note", f"{csv_line()},x", f"{csv_line()},x,y"],
         ("loose 50%", "Z.csv"): [f"{HEADER},price", csv_line()],
         ("loose 50%", "2019-Oct.CSV"): [HEADER, csv_line()],
+        ("nested", "2019-Oct.csv/part-00000.csv"): [HEADER, csv_line()],
+        ("nested", "b.csv/part-00000.txt"): [HEADER, csv_line()],
+        ("nested", "export 10:30.csv"): [HEADER, csv_line(brand='a""b')],
         ("007", "notes.txt"): ["nothing here"],
     }
     lines = [{"folder": folder, "path": path, "line": line} for (folder, path), text in texts.items() for line in text]
@@ -100,6 +103,7 @@ def build() -> dict[str, list[dict]]:
         "shop_events": _events(draw, 900, [0, 1, 3, 6]),
         "resent_events": _events(draw, 60, [1, 2]) + without_prices,
         "export_lines": _lines(),
+        "resent_lines": [line for line in _lines() if line["folder"] == "named"],
         "stored_profiles": _profiles(draw),
         "segment_labels": labels,
         "start_centres": [{**point, "centre_id": centre} for centre, point in zip([40, -1, 2**40, 8, 9], points)],

@@ -25,7 +25,7 @@ def command(spark, capsys):
 
 def test_a_run_and_the_commands_that_build_on_it(spark, command, tmp_path, workspace):
     exports, target = two_months.write(tmp_path / "in"), ["--workspace", workspace.root]
-    options = ["--exact-profiles", "--all-users", "--segments", 2]
+    options = ["--exact-profiles", "--segments", 2]
     summary = json.loads(command("run", "--input", exports, *target, *options))
     assert (summary["total_events"], sum(summary["segment_sizes"]), summary["n_segments"]) == (6, 3, 2)
     assert rows(profiling.load_profiles(spark, workspace), "user_id", "avg_price")[0] == (1, 150)
@@ -58,6 +58,15 @@ def test_a_stream_catches_up_and_shows_its_result(command, tmp_path, workspace):
     assert "24.5" in command("stream", "global-kpis", "--input", tmp_path / "inbox", "--workspace", workspace.root)
 
 
+def test_streamed_events_can_be_profiled_and_every_user_gets_an_audience(spark, command, tmp_path, workspace):
+    arrivals = event_records({"user_id": number, "price": 1.0 + number % 7} for number in range(2100))
+    write_parquet(tmp_path / "inbox" / "a.parquet", arrivals, RAW_EVENTS)
+    command("stream", "clean-events", "--input", tmp_path / "inbox", "--workspace", workspace.root)
+    command("run", "--workspace", workspace.root, "--phase", "profile", "--phase", "segment")
+    command("audiences", "--workspace", workspace.root)
+    assert spark.read.parquet(workspace.audiences).count() == 2100
+
+
 def test_an_analysis_is_shown_or_saved(spark, command, odd, tmp_path):
     assert "price_bucket" in command("query", "price_bucket_stats", "--input", odd)
     command("query", "hourly_stats", "--input", odd, "--output", tmp_path / "hours")

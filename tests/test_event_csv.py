@@ -1,32 +1,26 @@
 """Finding and reading CSV exports. All lines, the corrupted ones too, are made up for the tests."""
 
 import csv
+import gzip
 import io
 
-import pytest
 from hypothesis import HealthCheck, given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
 from shoptrail.functions.labels import MISSING_MARKS
 from shoptrail.schemas import CSV_COLUMNS
-from shoptrail.sources import event_csv
 from shoptrail.sources.event_csv import EventCsv
 from shoptrail.sources.event_files import discover, list_event_files
 from tests.support import GOOD_EVENT, HEADER, csv_line, rows, write_lines
 
 
-@pytest.fixture(params=[0, event_csv.MAX_OPENED_PARTS], ids=["scanned", "opened"])
-def either_header_reader(request, monkeypatch):
-    monkeypatch.setattr(event_csv, "MAX_OPENED_PARTS", request.param)
-
-
 def chosen(spark, folder):
-    return [(export.file_idx, export.path) for export in discover(spark, {"in": str(folder)})]
+    return [(export.file_idx, export.path) for export in discover(spark, list_event_files(spark, {"in": str(folder)}))]
 
 
 def exports(spark, folder, **options):
-    return EventCsv(spark, list_event_files(spark, {"in": str(folder)}), **options)
+    return EventCsv(spark, list_event_files(spark, {"in": str(folder)}, **options))
 
 
 def in_order(table, column):
@@ -45,7 +39,7 @@ def test_without_monthly_names_all_csv_files_go_by_path(spark, tmp_path):
     assert chosen(spark, tmp_path) == list(enumerate(["Z.csv", "w-10.csv", "w-2.csv", "w/2019-Oct.csv"]))
 
 
-def test_columns_bind_by_header_name(spark, tmp_path, either_header_reader):
+def test_columns_bind_by_header_name(spark, tmp_path):
     backwards = [",".join(["note", *reversed(line.split(","))]) for line in (HEADER, csv_line())]
     write_lines(tmp_path / "backwards.csv", *backwards)
     write_lines(tmp_path / "quoted.csv", HEADER.replace("brand", '"brand"'), csv_line())
@@ -53,7 +47,7 @@ def test_columns_bind_by_header_name(spark, tmp_path, either_header_reader):
     assert rows(exports(spark, tmp_path).events(), *CSV_COLUMNS) == [tuple(map(GOOD_EVENT.get, CSV_COLUMNS))] * 3
 
 
-def test_a_file_with_an_unsound_header_gives_no_rows(spark, tmp_path, either_header_reader):
+def test_a_file_with_an_unsound_header_gives_no_rows(spark, tmp_path):
     headers = [HEADER.replace(",price", ""), f"{HEADER},price", HEADER.upper(), f" {HEADER}", f'"{HEADER}', ""]
     for number, header in enumerate(headers):
         write_lines(tmp_path / f"{number}.csv", header, csv_line())
@@ -69,12 +63,12 @@ def test_every_malformed_line_gets_its_reason(spark, tmp_path):
         f"{csv_line()},": "too_many_fields",
         csv_line(brand='"open'): "broken_quoting",
         csv_line(brand='"a"b'): "broken_quoting",
-        csv_line(brand='a"b'): "broken_quoting",
+        csv_line(brand='a"b'): None,
         csv_line(product_id=2**63): "bad_product_id",
         csv_line(category_id="1.0"): "bad_category_id",
         **{csv_line(user_id=text): "bad_user_id" for text in [" 1", "1 ", "1\t", "1 1", "-", "--1", "1e3", "1L", "١"]},
         csv_line(price='"12,50"'): "bad_price",
-        csv_line(price="1e3"): "bad_price",
+        csv_line(price="1e"): "bad_price",
         csv_line(price="inf"): "bad_price",
         csv_line(price="1d"): "bad_price",
         csv_line(price="-.5", product_id=-(2**63), user_id='"007"'): None,
@@ -86,9 +80,15 @@ def test_every_malformed_line_gets_its_reason(spark, tmp_path):
     assert in_order(exports(spark, tmp_path).lines(), "problem") == list(problems.values())
 
 
-def test_exponents_can_be_allowed(spark, tmp_path):
+def test_prices_may_have_exponents(spark, tmp_path):
     write_lines(tmp_path / "a.csv", HEADER, csv_line(price="1.0E7"), csv_line(price="5e-4"))
-    assert in_order(exports(spark, tmp_path, exponents=True).events(), "price") == [1e7, 5e-4]
+    assert in_order(exports(spark, tmp_path).events(), "price") == [1e7, 5e-4]
+
+
+def test_quotes_are_text_in_a_field_that_does_not_start_with_one(spark, tmp_path):
+    brands = {'a""b': 'a""b', ' "x': ' "x', '5"': '5"', '"""a"""""': '"a""', '""': None}
+    write_lines(tmp_path / "a.csv", HEADER, *(csv_line(category_code='"x""y"', brand=brand) for brand in brands))
+    assert in_order(exports(spark, tmp_path).events(), "brand") == list(brands.values())
 
 
 @examples(max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
@@ -107,6 +107,8 @@ def test_any_text_survives_standard_quoting(spark, tmp_path_factory, brands):
 
 def test_awkward_file_names_are_read(spark, tmp_path):
     paths = ["_first.csv", ".second.csv", "_old/a.csv", "a [1]{x}*?.csv", "50%20 é+#.csv", "day=1/a,b.csv"]
+    paths += ["export 10:30.csv", "10:30/_50% é.csv"]
+    write_lines(tmp_path / "notes 10:30.txt", "no events")
     for path in paths:
         write_lines(tmp_path / path, HEADER, csv_line())
     assert rows(exports(spark, tmp_path).events(), "path") == sorted(zip(paths))
@@ -118,8 +120,9 @@ def test_event_seq_follows_the_lines_across_splits_parts_and_files(spark, tmp_pa
     users = {"a.csv": range(200), "b.csv/part-00000": range(200, 203), "b.csv/part-00001-x.csv": range(203, 260)}
     for path, numbers in users.items():
         write_lines(tmp_path / path, HEADER, *(csv_line(user_id=number) for number in numbers))
-    events = exports(spark, tmp_path).events()
+    (tmp_path / "b.csv/part-00002.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{csv_line(user_id=260)}".encode()))
+    events = exports(spark, tmp_path, in_parts=True).events()
     assert events.rdd.getNumPartitions() > 5
-    assert in_order(events, "user_id") == list(range(260))
-    assert len(set(rows(events, "event_seq"))) == 260
+    assert in_order(events, "user_id") == list(range(261))
+    assert len(set(rows(events, "event_seq"))) == 261
     assert set(rows(events, "path")) == {("a.csv",), ("b.csv",)}

@@ -9,10 +9,12 @@ import pytest
 from shoptrail.errors import InputError, MissingInputError, SchemaError
 from shoptrail.plans import drop_folders, ingest
 from shoptrail.plans.report import SavedReport
+from shoptrail.sources import tables
+from shoptrail.sources.event_files import list_event_files
 from shoptrail.sources.files import subfolders
 from shoptrail.sources.tables import read_table
 from tests import two_months
-from tests.support import HEADER, csv_line, rows, write_lines
+from tests.support import HEADER, csv_line, raw_events, rows, write_lines
 
 
 def report(workspace) -> dict:
@@ -27,6 +29,15 @@ def data_folders(workspace) -> set[str]:
     return {str(file.parent) for file in data_files(workspace)}
 
 
+def ingest_folders(spark, folders, workspace):
+    return drop_folders.ingest_drop_folders(spark, folders, list_event_files(spark, folders), workspace)
+
+
+def validate(spark, folder, workspace):
+    exports = list_event_files(spark, {"shop": str(folder)})
+    return drop_folders.validate_drop_folders(spark, exports, workspace).drop("folder")
+
+
 def test_ingest_saves_snappy_parquet_by_file_and_one_report(spark, tmp_path, workspace):
     totals = ingest.ingest(spark, two_months.write(tmp_path / "in"), workspace)
     left_out = {"unreadable_lines": 0, "dropped_rows": 3}
@@ -91,13 +102,13 @@ def test_a_resent_file_replaces_only_its_own_rows(spark, tmp_path, workspace):
 
 def test_drop_folders_go_on_past_what_they_cannot_read(spark, tmp_path, workspace):
     write_lines(tmp_path / "earlier" / "a.csv", HEADER, csv_line())
-    drop_folders.ingest_drop_folders(spark, {"gone": str(tmp_path / "earlier")}, workspace)
+    ingest_folders(spark, {"gone": str(tmp_path / "earlier")}, workspace)
 
     zone = tmp_path / "zone"
     write_lines(zone / "001" / "a.csv", "user_id,price", "1,2")
     write_lines(zone / "001" / "b.csv", HEADER, csv_line(), csv_line(), csv_line(product_id="", user_id=2))
     write_lines(zone / "idle" / "notes.txt", "no events")
-    assert rows(drop_folders.ingest_drop_folders(spark, subfolders(spark, str(zone)), workspace)) == [
+    assert rows(ingest_folders(spark, subfolders(spark, str(zone)), workspace)) == [
         ("001", 0, "a.csv", 0, 0, 0, 0),
         ("001", 1, "b.csv", 3, 30, 2, 1),
     ]
@@ -112,7 +123,7 @@ def test_validation_accounts_for_every_line_and_quarantines_it_unchanged(spark,
     write_lines(folder / "b.csv", "user_id,price", "1,2")
     write_lines(folder / "c.csv", "", HEADER)
     write_lines(folder / "d.csv", HEADER)
-    assert rows(drop_folders.validate_drop_folders(spark, {"shop": str(folder)}, workspace).drop("folder")) == [
+    assert rows(validate(spark, folder, workspace)) == [
         ("a.csv", True, 5, 3, 1, 1),
         ("b.csv", False, 1, 1, 0, 0),
         ("c.csv", False, 1, 1, 0, 0),
@@ -125,3 +136,47 @@ def test_validation_accounts_for_every_line_and_quarantines_it_unchanged(spark,
         ("b.csv", "unsound_header", "1,2"),
         ("c.csv", "unsound_header", HEADER),
     ]
+
+
+def test_files_in_a_folder_named_like_an_export_keep_their_own_paths(spark, tmp_path, workspace):
+    folder = tmp_path / "shop"
+    for path in ("a.csv", "b.csv/part-00000.txt", "2019-Oct.csv/part-00000.csv", "export 10:30.csv", "notes 10:30.txt"):
+        write_lines(folder / path, HEADER, csv_line())
+    write_lines(folder / "2019-Oct.csv/part-00001.csv", "user_id,price", "1,2")
+    assert rows(validate(spark, folder, workspace)) == [
+        ("2019-Oct.csv/part-00000.csv", True, 1, 0, 0, 1),
+        ("2019-Oct.csv/part-00001.csv", False, 1, 1, 0, 0),
+        ("a.csv", True, 1, 0, 0, 1),
+        ("export 10:30.csv", True, 1, 0, 0, 1),
+    ]
+    assert rows(ingest_folders(spark, {"shop": str(folder)}, workspace), "file_idx", "path", "events") == [
+        (0, "2019-Oct.csv/part-00000.csv", 1),
+        (1, "2019-Oct.csv/part-00001.csv", 0),
+        (2, "a.csv", 1),
+        (3, "export 10:30.csv", 1),
+    ]
+
+
+def test_a_stopped_replacement_of_months_is_unreadable_until_it_is_repeated(spark, tmp_path, workspace, monkeypatch):
+    ingest.save_clean_events(raw_events(spark, [{"file_idx": number} for number in range(4)]), workspace)
+    write_lines(tmp_path / "again" / "2019-Oct.csv", HEADER, csv_line(price="2e1"), csv_line(price="free"))
+    write_lines(tmp_path / "again" / "2019-Nov.csv", HEADER, "")
+    write_lines(tmp_path / "again" / "2019-Dec.csv", "user_id,price", "1,2")
+    write_lines(tmp_path / "again" / "old" / "2020-Jan.csv", HEADER)
+    delivered = list_event_files(spark, {"again": str(tmp_path / "again")})
+
+    def stop_before_emptying_a_month(table, location, *rest, write_table=tables.write_table):
+        if "file_idx=" in location:
+            raise RuntimeError("stopped")
+        write_table(table, location, *rest)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(tables, "write_table", stop_before_emptying_a_month)
+        ingest.replace_months(spark, delivered, workspace)
+    with pytest.raises(MissingInputError, match="stopped; repeat it"):
+        ingest.load_clean_events(spark, workspace)
+
+    outcomes = rows(ingest.replace_months(spark, delivered, workspace))
+    assert outcomes[:4] == [(0, "replaced", 1), (1, "withdrawn", 0), (2, "refused", 0), (3, "kept", 0)]
+    assert rows(ingest.load_clean_events(spark, workspace), "file_idx", "price") == [(0, 20), (2, 10), (3, 10)]
+    assert report(workspace)["total_revenue"] == 40

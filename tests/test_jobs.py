@@ -9,6 +9,7 @@ import pytest
 from shoptrail.cli import ANALYSES
 from shoptrail.errors import MissingInputError, SchemaError
 from shoptrail.operators import profiles, scaling, similarity
+from shoptrail.operators.cleaning import clean_events
 from shoptrail.plans import dashboard, profiling, runner, segmentation
 from shoptrail.plans.report import SavedReport, sales_report, update_report
 from shoptrail.queries import inputs, jobs, similarity_sql, users
@@ -35,7 +36,7 @@ def test_a_stopped_run_resumes_without_the_exports(spark, tmp_path, workspace, m
 
     update_report(spark, workspace.report, {"owner": "analytics", "profiled_users": -1})
     assert runner.unfinished_phases(spark, workspace) == ["profile", "segment"]
-    runner.run(spark, workspace, phases=["segment", "profile"])
+    runner.run(spark, workspace, runner.Settings(sample_size=10), ["segment", "profile"])
     with pytest.raises(MissingInputError):
         runner.run(spark, workspace, runner.Settings(str(tmp_path / "mistyped")))
     assert runner.unfinished_phases(spark, workspace) == []
@@ -52,7 +53,7 @@ def test_a_stopped_run_resumes_without_the_exports(spark, tmp_path, workspace, m
     assert {key: report[key] for key in expected} == expected
     assert report.keys() >= {"revenue_by_brand", "ingest_seconds", "profile_seconds", "segment_seconds"}
     assert rows(profiling.load_profiles(spark, workspace), "user_id", "avg_price")[0] == (1, 137.5)
-    assert dashboard.refresh_dashboard(spark, workspace).keys() == jobs.CONTROL_COLUMNS.keys()
+    assert dashboard.refresh_dashboard(spark, workspace).keys() == dashboard.CONTROL_COLUMNS.keys()
 
 
 def test_phases_need_a_known_name_and_their_input(spark, workspace):
@@ -135,10 +136,10 @@ def test_every_dashboard_view_equals_the_analysis_of_its_name(spark, odd, worksp
         spark, workspace, report=report, profiles=inputs.profiles(spark, odd), labels=inputs.labels(spark, odd)
     )
     controls = rows(jobs.dashboard_job(spark, odd))
-    assert [name for name, _, _ in controls] == sorted(jobs.CONTROL_COLUMNS)
+    assert [name for name, _, _ in controls] == sorted(dashboard.CONTROL_COLUMNS)
     for name, row_count, control_total in controls:
         assert_same_rows(views[name], ANALYSES[name](spark, odd))
-        values = [abs(value or 0) for (value,) in rows(views[name], jobs.CONTROL_COLUMNS[name])]
+        values = [abs(value or 0) for (value,) in rows(views[name], dashboard.CONTROL_COLUMNS[name])]
         assert (row_count, control_total) == pytest.approx((len(values), sum(values)))
 
 
@@ -156,3 +157,39 @@ def test_a_chosen_segment_narrows_the_views_but_not_the_fit(spark, odd, workspac
     for wrong in ({"segment": 5}, {"feature": "shoe_size"}):
         with pytest.raises(ValueError, match="must be"):
             dashboard.save_views(spark, workspace, **saved, **wrong)
+
+
+def test_the_dashboard_shows_what_the_remaining_features_allow(spark, odd, workspace):
+    whole, labels = inputs.profiles(spark, odd), inputs.labels(spark, odd)
+    views = dashboard.save_views(spark, workspace, report=None, profiles=whole["user_id", "peak_hour"], labels=labels)
+    assert sorted(views) == ["segment_box_stats", "segment_summary"]
+    assert_same_rows(views["segment_summary"], ANALYSES["segment_summary"](spark, odd).where("feature = 'peak_hour'"))
+
+    dashboard.save_model_views(workspace, whole, labels)
+    two = whole["peak_hour", "user_id", "frequency"]
+    views = dashboard.save_views(spark, workspace, report=None, profiles=two, labels=labels)
+    assert_same_rows(views["segment_radar"], ANALYSES["segment_radar"](spark, odd))
+    points = rows(inputs.members(spark, odd).fillna(0), "frequency", "peak_hour")
+    variances = np.ravel(rows(views["pca_explained_variance"], "variance"))
+    np.testing.assert_allclose(variances, np.linalg.eigvalsh(np.cov(np.transpose(points))))
+
+
+def test_the_accuracy_of_extended_labels_is_saved(spark, odd, workspace):
+    saved = segmentation.extend_labels(inputs.vectors(spark, odd), inputs.labels(spark, odd), workspace)
+    hits = [given == found for given, found in rows(saved.where("role = 'test'"), "given_segment", "predicted_segment")]
+    assert json.loads(Path(workspace.report).read_text()) == {"held_out_accuracy": pytest.approx(np.mean(hits))}
+
+
+def test_refreshed_profiles_keep_no_trace_of_withdrawn_events(spark, workspace):
+    def events(*triples):
+        changes = [dict(zip(("file_idx", "user_id", "price"), triple)) for triple in triples]
+        return clean_events(support.raw_events(spark, changes))
+
+    store = profiling.RefreshableProfiles(spark, workspace)
+    store.build(events((0, 1, 10.0), (0, 2, 10.0), (1, 2, 900.0), (1, 3, 5.0), (2, 4, 5.0)))
+    actions = store.refresh(events((2, 4, 6.0), (2, 5, 7.0)), [1, 2])
+    assert rows(actions) == [(2, "update"), (3, "delete"), (4, "update"), (5, "insert")]
+    refreshed = rows(store.read())
+    assert rows(store.read(), "user_id", "frequency", "max_price") == [(1, 1, 10), (2, 1, 10), (4, 1, 6), (5, 1, 7)]
+    store.refresh(events((2, 4, 6.0), (2, 5, 7.0)), [1, 2])
+    assert rows(store.read()) == refreshed

@@ -68,6 +68,17 @@ def test_appended_rows_combine_and_folders_are_reused(spark, tmp_path):
     assert len(list(tmp_path.glob("data-*"))) <= 4
 
 
+def test_small_additions_do_not_rewrite_a_large_folder(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), lambda all_rows: all_rows.distinct(), max_folders=2)
+    table.append(spark.range(100_000))
+    written = set(tmp_path.glob("data-0/*"))
+    for step in range(4):
+        table.append(spark.range(-step, 0, numPartitions=1))
+    current = VersionedTable(spark, str(tmp_path)).journal.latest()
+    assert (current["version"], current["folders"][0], set(tmp_path.glob("data-0/*"))) == (5, "data-0", written)
+    assert table.read().count() == 100_003
+
+
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     first, second = (scratch.scratch_folder(spark, "test") for _ in range(2))
     assert first != second

@@ -12,8 +12,8 @@ from shoptrail.operators import scaling
 from shoptrail.operators.model import SegmentModel
 from shoptrail.queries import events_sql, inputs, sales_sql, segments_sql, users_sql
 from shoptrail.schemas import FEATURES, PROFILES, RAW_EVENTS
-from shoptrail.sources.versions import Journal
-from shoptrail.streaming import events, segments
+from shoptrail.sources.versions import Journal, VersionedTable
+from shoptrail.streaming import events, segments, state
 from tests import brute_force, odd_tables
 from tests.support import HEADER, assert_same_rows, csv_line, profile_records, rows, run_sql, write_lines, write_parquet
 
@@ -105,13 +105,23 @@ def test_a_running_job_takes_csv_files_as_they_come_and_resumes_after_a_stop(spa
 
 def test_state_partitions_do_not_follow_the_sessions_shuffle_setting(spark, tmp_path, deliveries, settings):
     settings("spark.sql.shuffle.partitions", 500)
-    inbox = Inbox(spark, tmp_path, partial(events.GlobalKpisJob, state_partitions=3))
+    inbox = Inbox(spark, tmp_path, partial(events.SalesMetricsJob, state_partitions=3))
     inbox.deliver(deliveries[0], RAW_EVENTS)
     inbox.catch_up()
     assert len(list((tmp_path / "output" / "progress" / "state" / "0").glob("[0-9]*"))) == 3
     assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
 
 
+def test_a_small_batch_reads_a_small_part_of_the_state(spark, tmp_path, settings):
+    table = VersionedTable(spark, str(tmp_path), arrange=state.by_slot)
+    table.replace(spark.range(400_000).selectExpr("id DIV 4 AS user_id"))
+    settings("spark.sql.adaptive.enabled", False)
+    found = state.touched(table.read(), spark.range(0, 99_999, 9_000).toDF("user_id"))
+    assert len(found.collect()) == 4 * 12
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 400_000 / 10
+
+
 def test_a_job_that_lost_its_progress_refuses_to_skip_batches(spark, tmp_path, odd):
     job = events.SegmentSalesJob(spark, str(tmp_path), inputs.labels(spark, odd))
     job.apply(inputs.events(spark, odd), 3)
