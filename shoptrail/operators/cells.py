@@ -1,13 +1,15 @@
 """Partitioning users by direction, so that similar users meet without all pairs being compared.
 
 This is range partitioning in eight dimensions. A k-d tree, fitted on a sample of bounded size, cuts the
-sphere of directions into *cells* of about equally many users, and each cell becomes one Spark partition.
+sphere of directions into regions of about equally many users. A region is one *cell* or, if it is too large for a
+task, is dealt to several by the hash of the user. Each cell becomes one Spark partition.
 A user is a *resident* of one cell, and a *visitor* to the others that lie within their search radius. The
 sample only balances the cells: exact results do not depend on it.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import chain
 
@@ -24,10 +26,13 @@ from shoptrail.schemas import UNIT_SCORES
 DIMENSIONS = len(UNIT_SCORES)
 ZERO_VECTOR = f"array_repeat(0D, {DIMENSIONS})"
 
-# Users per cell. Cells are made smaller to keep all cores busy, and larger only beyond MAX_CELLS of them.
+# Users per cell. Small tables get smaller cells, so that there are up to PARALLEL_CELLS of them.
 CELL_SIZE = 65_536
 MIN_CELL_SIZE = 512
-MAX_CELLS = 16_384
+PARALLEL_CELLS = 8
+
+# These bound the sample and the tree, and nothing else.
+TREE_LEAVES = 16_384
 SAMPLE_PER_CELL = 64
 MIN_SAMPLE = 512
 
@@ -81,36 +86,72 @@ class Residents:
             yield asking[query], living[resident], cosines.ravel()[hits].clip(-1, 1)
 
 
-def plan_cells(vectors: DataFrame, cell_size: int = CELL_SIZE) -> tuple[KdTree, DataFrame]:
-    """The cells for some z-score vectors, and the users as rows of ``cell``, ``user_id`` and ``direction``."""
+@dataclass(frozen=True)
+class Layout:
+    """The regions of a tree, each of which is dealt to ``shards`` cells."""
+
+    tree: KdTree
+    shards: int
+
+    @property
+    def cells(self) -> int:
+        """How many there are."""
+        return self.tree.leaves * self.shards
+
+    def homes(self, users: pa.RecordBatch) -> np.ndarray:
+        """The cell of each user."""
+        shards = (_lots(users) * 2**20 % 1 * self.shards).astype(np.intp)
+        return (self.tree.locate(_positions(users)) * self.shards + shards).astype(np.int32)
+
+    def in_reach(
+        self, vectors: np.ndarray, radii: np.ndarray, labels: np.ndarray | None = None, limits: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a vector's row and a cell within its radius whose label, if cells have any, is within its limit."""
+        least = None if labels is None else labels.reshape(-1, self.shards).min(axis=1)
+        regions, rows = zip((0, np.empty(0, np.intp)), *self.tree.reach(vectors, radii + _SLACK, least, limits))
+        rows, cells = self._every_shard(np.concatenate(rows), np.repeat(regions, [len(each) for each in rows]))
+        wanted = slice(None) if labels is None else labels[cells] <= limits[rows]
+        return rows[wanted], cells[wanted]
+
+    def nearest(self, vectors: np.ndarray, radii: np.ndarray, regions: int) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`in_reach`, but only for each vector's few nearest regions."""
+        return self._every_shard(*self.tree.nearest_leaves(vectors, radii + _SLACK, regions))
+
+    def _every_shard(self, rows: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        cells = regions[:, None] * self.shards + np.arange(self.shards)
+        return np.repeat(rows, self.shards), cells.ravel().astype(np.int32)
+
+
+def plan_cells(vectors: DataFrame, cell_size: int = CELL_SIZE) -> tuple[Layout, DataFrame]:
+    """The cells for some z-score vectors, and the users as rows of ``cell``, ``user_id`` and ``direction``.
+
+    They depend only on the vectors, not on the cluster or on how the table is partitioned.
+    """
     points = directions(vectors).selectExpr("user_id", f"array({', '.join(UNIT_SCORES)}) AS direction")
     users = points.count()
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    cells = min(MAX_CELLS, max(math.ceil(users / cell_size), min(cores, users // MIN_CELL_SIZE)))
-    positions = np.empty((0, DIMENSIONS))
-    if cells > 1:
-        share = min(1.0, max(MIN_SAMPLE, cells * SAMPLE_PER_CELL) / users)
-        sample = points.sample(share, defaults.SEED).toArrow().to_batches()
-        positions = np.concatenate([positions, *map(_positions, sample)])
-    tree = KdTree(positions, max(1, min(cells, len(positions))), tight=False)
-    return tree, points.mapInArrow(partial(_place, tree), "cell int, user_id bigint, direction array<double>")
+    cells = max(1, math.ceil(users / cell_size), min(PARALLEL_CELLS, users // MIN_CELL_SIZE))
+    regions, positions = min(cells, TREE_LEAVES), np.empty((0, DIMENSIONS))
+    if regions > 1:
+        share = max(MIN_SAMPLE, regions * SAMPLE_PER_CELL) / users
+        sample = points.where(f"shiftrightunsigned(xxhash64(user_id, {defaults.SEED}), 11) < {share * 2**53}D")
+        positions = np.concatenate([positions, *map(_positions, sample.toArrow().sort_by("user_id").to_batches())])
+    tree = KdTree(positions, max(1, min(regions, len(positions))), tight=False)
+    layout = Layout(tree, math.ceil(cells / tree.leaves))
+    return layout, points.mapInArrow(partial(_place, layout), "cell int, user_id bigint, direction array<double>")
+
+
+def _lots(rows: pa.RecordBatch) -> np.ndarray:
+    # Multiplying by the golden ratio of 2**64 spreads any run of ids evenly.
+    return rows["user_id"].to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) / 2.0**64
 
 
 def _positions(rows: pa.RecordBatch) -> np.ndarray:
-    # Multiplying by the golden ratio of 2**64 spreads any run of ids evenly.
-    hashes = rows["user_id"].to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return matrix(rows) + (hashes / 2.0**64 * _JITTER)[:, None]
+    return matrix(rows) + (_lots(rows) * _JITTER)[:, None]
 
 
-def _place(tree: KdTree, batches: Batches) -> Batches:
+def _place(layout: Layout, batches: Batches) -> Batches:
     for rows in batches:
-        yield rows.add_column(0, "cell", pa.array(tree.locate(_positions(rows)), pa.int32()))
-
-
-def cells_in_reach(tree: KdTree, vectors: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a vector's row and a cell within its radius, its own included."""
-    cells, rows = zip(*tree.reach(vectors, radii + _SLACK))
-    return np.concatenate(rows), np.repeat(cells, [len(each) for each in rows]).astype(np.int32)
+        yield rows.add_column(0, "cell", pa.array(layout.homes(rows)))
 
 
 def one_way(users: pa.RecordBatch, cells: np.ndarray) -> np.ndarray:
@@ -120,7 +161,7 @@ def one_way(users: pa.RecordBatch, cells: np.ndarray) -> np.ndarray:
 
 
 def send_visitors(
-    tree: KdTree,
+    layout: Layout,
     residents: DataFrame,
     similarity: float,
     rule: Callable[[pa.RecordBatch, np.ndarray], np.ndarray] = one_way,
@@ -132,7 +173,7 @@ def send_visitors(
 
     def send(batches: Batches) -> Batches:
         for batch in filter(len, batches):
-            rows, cells = cells_in_reach(tree, matrix(batch), radius(np.full(len(batch), similarity)))
+            rows, cells = layout.in_reach(matrix(batch), radius(np.full(len(batch), similarity)))
             users = batch.take(rows)
             away = cells != users["cell"].to_numpy()
             sent = users.drop_columns("cell").append_column("cell", pa.array(cells))
@@ -142,18 +183,18 @@ def send_visitors(
     return residents.mapInArrow(send, payload.add("cell", "integer").add("visitor", "boolean"))
 
 
-def map_cells(tree: KdTree, rows: DataFrame, work: Callable[[pa.RecordBatch], Batches], schema: str) -> DataFrame:
+def map_cells(layout: Layout, rows: DataFrame, work: Callable[[pa.RecordBatch], Batches], schema: str) -> DataFrame:
     """Shuffle residents to their ``cell``, and run ``work`` on those of each cell that has any."""
 
     def run(batches: Batches) -> Batches:
         if residents := list(filter(len, batches)):
             yield from work(pa.concat_batches(residents))
 
-    return rows.repartitionById(tree.leaves, "cell").mapInArrow(run, schema)
+    return rows.repartitionById(layout.cells, "cell").mapInArrow(run, schema)
 
 
 def map_visits(
-    tree: KdTree, rows: DataFrame, work: Callable[[pa.RecordBatch, Batches], Batches], schema: str
+    layout: Layout, rows: DataFrame, work: Callable[[pa.RecordBatch, Batches], Batches], schema: str
 ) -> DataFrame:
     """Like :func:`map_cells` for rows with a ``visitor`` flag. Visitors stream past, however many they are."""
 
@@ -171,4 +212,4 @@ def map_visits(
         for _ in visitors:
             pass
 
-    return rows.repartitionById(tree.leaves, "cell").sortWithinPartitions("visitor").mapInArrow(run, schema)
+    return rows.repartitionById(layout.cells, "cell").sortWithinPartitions("visitor").mapInArrow(run, schema)

@@ -55,15 +55,41 @@ class KdTree:
             nodes[moving] = 2 * at + 1 + (points[moving, self._axis[at]] >= self._cut[at])
         return nodes - self._first_leaf
 
-    def reach(self, points: np.ndarray, radii: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each leaf that lies within the radius of some points, with the row numbers of those points."""
+    def _squared_gaps(self, points: np.ndarray, nodes: int | np.ndarray) -> np.ndarray:
+        gaps = points - np.clip(points, self._low[nodes], self._high[nodes])
+        return np.einsum("ij,ij->i", gaps, gaps)
+
+    def reach(
+        self, points: np.ndarray, radii: np.ndarray, labels: np.ndarray | None = None, limits: np.ndarray | None = None
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf that lies within the radius of some points, with the row numbers of those points.
+
+        If the leaves have ``labels``, a point passes over those whose label is above its own limit.
+        """
+        if labels is not None:
+            least = np.r_[np.zeros(self._first_leaf, labels.dtype), labels]
+            for node in reversed(range(self._first_leaf)):
+                least[node] = min(least[2 * node + 1], least[2 * node + 2])
         pending = [(0, np.arange(len(points)))]
         while pending:
             node, rows = pending.pop()
-            gaps = points[rows]
-            gaps -= np.clip(gaps, self._low[node], self._high[node])
-            rows = rows[np.einsum("ij,ij->i", gaps, gaps) <= radii[rows] ** 2]
+            if labels is not None:
+                rows = rows[limits[rows] >= least[node]]
+            rows = rows[self._squared_gaps(points[rows], node) <= radii[rows] ** 2]
             if len(rows) and node < self._first_leaf:
                 pending += [(2 * node + 2, rows), (2 * node + 1, rows)]
             elif len(rows):
                 yield node - self._first_leaf, rows
+
+    def nearest_leaves(self, points: np.ndarray, radii: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a point's row and up to ``count`` leaves within its radius, by following the nearest nodes down."""
+        rows, nodes = np.arange(len(points)), np.zeros(len(points), dtype=np.intp)
+        while (inner := nodes < self._first_leaf).any():
+            rows = np.concatenate([rows[~inner], rows[inner], rows[inner]])
+            nodes = np.concatenate([nodes[~inner], 2 * nodes[inner] + 1, 2 * nodes[inner] + 2])
+            gaps = self._squared_gaps(points[rows], nodes)
+            near = np.flatnonzero(gaps <= radii[rows] ** 2)
+            near = near[np.lexsort([gaps[near], rows[near]])]
+            near = near[np.arange(len(near)) - np.searchsorted(rows[near], rows[near]) < count]
+            rows, nodes = rows[near], nodes[near]
+        return rows, nodes - self._first_leaf

@@ -34,12 +34,12 @@ def lookalike_groups(
     """Every user's group, when users with at least this cosine are linked: its lowest user id and its size."""
     if not 0 < similarity < 1:
         raise ValueError("The least similarity of a link must lie between 0 and 1")
-    tree, located = cells.plan_cells(vectors, cell_size)
-    users = materialize(cells.map_cells(tree, located, partial(_merge_in_cell, similarity), _PARTS))
+    layout, located = cells.plan_cells(vectors, cell_size)
+    users = materialize(cells.map_cells(layout, located, partial(_merge_in_cell, similarity), _PARTS))
     stand_ins = users.where("direction IS NOT NULL")
-    hubs, known_edges = _link_main_parts(stand_ins, tree.leaves, similarity)
-    meetings = cells.send_visitors(tree, stand_ins.drop("user_id"), similarity, partial(_must_visit, hubs))
-    edges = cells.map_visits(tree, meetings, partial(_touching_parts, similarity), ddl(_EDGES)).union(known_edges)
+    hubs, known_edges = _link_main_parts(stand_ins, layout.cells, similarity)
+    meetings = cells.send_visitors(layout, stand_ins.drop("user_id"), similarity, partial(_must_visit, hubs))
+    edges = cells.map_visits(layout, meetings, partial(_touching_parts, similarity), ddl(_EDGES)).union(known_edges)
 
     parts = materialize(
         users.groupBy("part")

@@ -3,6 +3,7 @@
 1. In its home cell, each vector learns a *floor*, a cosine that enough residents reach to fill its list.
    Equal vectors of a cell are merged into one query, so many copies cost no more than one.
 2. The query visits every cell that could hold a cosine from its floor up, and takes the best it finds there.
+   Amid a crowd of tied vectors, only the cells that hold the crowd's lowest ids need a visit.
 3. The finds of all visits are merged.
 """
 
@@ -17,13 +18,15 @@ from pyspark.sql import DataFrame
 from shoptrail import defaults
 from shoptrail.functions import named
 from shoptrail.operators import cells
-from shoptrail.operators.kdtree import KdTree
 
 # Cosines that are equal in steps of this size count as tied, and the lower user id wins.
 TIE_STEP = 1e-9
 
-# The part of its search radius within which an approximate query looks.
-APPROXIMATE_REACH = 0.5
+# An approximate query looks at home and in at most this many of the regions nearest to it.
+APPROXIMATE_PROBES = 8
+
+# Every task knows this many of the users with the lowest ids, and the lowest id of every cell.
+KNOWN_USERS = 16_384
 
 # A floor is taken from about this many residents close to the query.
 FLOOR_BOX = 512
@@ -39,18 +42,19 @@ _FINDS = """query bigint, copies array<bigint>,
 
 
 def neighbour_lists(
-    vectors: DataFrame, count: int = defaults.NEIGHBOURS, reach: float = 1.0, cell_size: int = cells.CELL_SIZE
+    vectors: DataFrame, count: int = defaults.NEIGHBOURS, probes: int | None = None, cell_size: int = cells.CELL_SIZE
 ) -> DataFrame:
     """Rows of ``users`` (at most a cell of them) who all have the same list of ``neighbours``, best first.
 
-    With a ``reach`` of 1 the lists are exact. Below 1 a query visits other cells only within that part of
-    its search radius, which saves many visits and misses a few of its farther neighbours.
+    The lists are exact, unless ``probes`` limits how many regions a query may visit. That bounds the work per user,
+    and misses a few of the farther neighbours.
     """
     # A query finds its own users too, so it keeps one more than they need.
     keep = count + 1
-    tree, users = cells.plan_cells(vectors, cell_size)
-    queries = cells.map_cells(tree, users, partial(_send_queries, tree, keep, reach), _QUERIES)
-    finds = cells.map_visits(tree, queries, partial(_answer_queries, keep, reach), _FINDS)
+    layout, users = cells.plan_cells(vectors, cell_size)
+    routes = _Routes(layout, users, keep, probes)
+    queries = cells.map_cells(layout, users, partial(_send_queries, routes, keep), _QUERIES)
+    finds = cells.map_visits(layout, queries, partial(_answer_queries, keep), _FINDS)
     merged = named(
         copies="flatten(collect_list(copies))",
         finds=f"slice(sort_array(flatten(collect_list(finds))), 1, {keep})",
@@ -67,11 +71,11 @@ def neighbour_lists(
 
 
 def nearest_neighbours(
-    vectors: DataFrame, count: int = defaults.NEIGHBOURS, reach: float = 1.0, cell_size: int = cells.CELL_SIZE
+    vectors: DataFrame, count: int = defaults.NEIGHBOURS, probes: int | None = None, cell_size: int = cells.CELL_SIZE
 ) -> DataFrame:
     """:func:`neighbour_lists` with one row per user and neighbour, ranked from 1."""
     return (
-        neighbour_lists(vectors, count, reach, cell_size)
+        neighbour_lists(vectors, count, probes, cell_size)
         .selectExpr("explode(users) AS user_id", "neighbours")
         .selectExpr("user_id", "posexplode(neighbours)")
         .select("user_id", *named(neighbour_rank="pos + 1", neighbour_id="col.user_id", similarity="col.similarity"))
@@ -88,7 +92,49 @@ def _floors(vectors: np.ndarray, keep: int) -> np.ndarray:
     return floors
 
 
-def _send_queries(tree: KdTree, keep: int, reach: float, users: pa.RecordBatch) -> cells.Batches:
+def _is_crowded(floors: np.ndarray) -> np.ndarray:
+    return floors > 1 - 2 * TIE_STEP
+
+
+class _Routes:
+    """Decides which cells a query visits.
+
+    If enough of the known users tie for first place in a query's list, no higher id can get into that list, so the
+    cells without a lower one are passed over. That cannot save a visit unless there are more cells than places.
+    """
+
+    def __init__(self, layout: cells.Layout, users: DataFrame, keep: int, probes: int | None):
+        self._layout, self._keep, self._probes, self._known = layout, keep, probes, None
+        if probes is None and layout.cells > keep:
+            self._known = pa.concat_batches(users.orderBy("user_id").limit(KNOWN_USERS).toArrow().to_batches())
+            lowest = users.groupBy("cell").min("user_id").toArrow()
+            self._lowest_ids = np.full(layout.cells, np.iinfo(np.int64).max)
+            self._lowest_ids[lowest[0].to_numpy()] = lowest[1].to_numpy()
+
+    def visits(self, vectors: np.ndarray, floors: np.ndarray, home: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a query's row and a cell. Every query visits its home, so that its list is sure to be filled."""
+        radii = cells.radius(floors)
+        if self._probes is not None and np.isfinite(floors).all():
+            rows, visited = self._layout.nearest(vectors, radii, self._probes)
+        elif self._known is not None and _is_crowded(floors).any():
+            rows, visited = self._layout.in_reach(vectors, radii, self._lowest_ids, self._highest_ids(vectors, floors))
+        else:
+            rows, visited = self._layout.in_reach(vectors, radii)
+        away, at_home = visited != home, np.full(len(vectors), home, np.int32)
+        return np.r_[np.arange(len(vectors)), rows[away]], np.r_[at_home, visited[away]]
+
+    def _highest_ids(self, vectors: np.ndarray, floors: np.ndarray) -> np.ndarray:
+        """For each query, an id that nobody in its list exceeds."""
+        crowded, search = np.flatnonzero(_is_crowded(floors)), _Search(self._known, self._keep)
+        best = _best(list(search.lowest_ids_first(vectors, floors, crowded)), self._keep)
+        is_last = np.arange(len(best.query)) - np.searchsorted(best.query, best.query) == self._keep - 1
+        settled = is_last & (_place(best.cosine) == 0)
+        limits = np.full(len(vectors), np.iinfo(np.int64).max)
+        limits[best.query[settled]] = best.user_id[settled]
+        return limits
+
+
+def _send_queries(routes: _Routes, keep: int, users: pa.RecordBatch) -> cells.Batches:
     home = users["cell"][0].as_py()
     users, starts = cells.group_copies(users)
     bounds = np.r_[starts, len(users)]
@@ -113,7 +159,7 @@ def _send_queries(tree: KdTree, keep: int, reach: float, users: pa.RecordBatch)
     distinct = cells.matrix(users)[starts]
     by_box = np.concatenate(cells.Residents(distinct).boxes.members)
     for chunk in np.array_split(by_box, len(by_box) // cells.CELL_SIZE + 1):
-        rows, visited = cells.cells_in_reach(tree, distinct[chunk], cells.radius(floors[chunk]) * reach)
+        rows, visited = routes.visits(distinct[chunk], floors[chunk], home)
         queries = chunk[rows]
         yield pa.record_batch(
             {
@@ -159,27 +205,23 @@ def _best(found: Sequence[_Finds], keep: int) -> _Finds:
 class _Search:
     """Finds the best ``keep`` of some residents for any number of queries."""
 
-    def __init__(self, living: pa.RecordBatch, keep: int, reach: float):
-        self.living, self.keep, self.reach = living, keep, reach
+    def __init__(self, living: pa.RecordBatch, keep: int):
+        self.living, self.keep = living, keep
         self.user_ids = living["user_id"].to_numpy()
         self.residents = cells.Residents(cells.matrix(living))
         self._id_ranges: list[_Search] = []
 
-    def by_distance(self, queries: pa.RecordBatch, rows: np.ndarray) -> _Finds:
+    def by_distance(self, queries: np.ndarray, floors: np.ndarray, rows: np.ndarray) -> _Finds:
         """Answer some rows of a batch of queries by comparing each with all residents within its radius."""
-        asking = queries.take(rows)
-        floors = asking["floor"].to_numpy()
-        # At home a query always looks as far as its floor, so that its list is sure to be filled.
-        radii = cells.radius(floors) * np.where(asking["copies"].is_valid(), 1, self.reach)
         found, held = [], 0
-        for query, resident, cosine in self.residents.matches(cells.matrix(asking), floors, radii):
+        for query, resident, cosine in self.residents.matches(queries[rows], floors[rows], cells.radius(floors[rows])):
             found.append(_Finds(rows[query], self.user_ids[resident], cosine))
             held += len(query)
             if held > MAX_HELD_FINDS:
                 found, held = [_best(found, self.keep)], 0
         return _best(found, self.keep)
 
-    def lowest_ids_first(self, queries: pa.RecordBatch, rows: np.ndarray) -> Iterator[_Finds]:
+    def lowest_ids_first(self, queries: np.ndarray, floors: np.ndarray, rows: np.ndarray) -> Iterator[_Finds]:
         """The same for queries amid a crowd of almost equal vectors, which all tie for first place.
 
         They search ever larger ranges of ids, and stop once their list is full of such ties.
@@ -187,22 +229,23 @@ class _Search:
         if not self._id_ranges:
             rest, size = self.living.sort_by("user_id"), 2 * self.keep
             while len(rest):
-                self._id_ranges.append(_Search(rest[:size], self.keep, self.reach))
+                self._id_ranges.append(_Search(rest[:size], self.keep))
                 rest, size = rest[size:], 4 * size
         ties = np.zeros(len(queries), np.int64)
         for search in self._id_ranges:
-            finds = search.by_distance(queries, rows[ties[rows] < self.keep])
+            finds = search.by_distance(queries, floors, rows[ties[rows] < self.keep])
             ties += np.bincount(finds.query[_place(finds.cosine) == 0], minlength=len(queries))
             yield finds
 
 
-def _answer_queries(keep: int, reach: float, living: pa.RecordBatch, visitors: cells.Batches) -> cells.Batches:
-    search = _Search(living, keep, reach)
+def _answer_queries(keep: int, living: pa.RecordBatch, visitors: cells.Batches) -> cells.Batches:
+    search = _Search(living, keep)
     for queries in visitors:
-        crowded = queries["floor"].to_numpy() > 1 - 2 * TIE_STEP
-        best = search.by_distance(queries, np.flatnonzero(~crowded))
+        vectors, floors = cells.matrix(queries), queries["floor"].to_numpy()
+        crowded = _is_crowded(floors)
+        best = search.by_distance(vectors, floors, np.flatnonzero(~crowded))
         if crowded.any():
-            best = _best([best, *search.lowest_ids_first(queries, np.flatnonzero(crowded))], keep)
+            best = _best([best, *search.lowest_ids_first(vectors, floors, np.flatnonzero(crowded))], keep)
 
         fields = {"place": _place(best.cosine), "user_id": best.user_id, "similarity": best.cosine}
         bounds = np.searchsorted(best.query, np.arange(len(queries) + 1))

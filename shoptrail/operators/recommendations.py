@@ -1,47 +1,127 @@
-"""Collaborative filtering: recommend what a user's most similar users bought."""
+"""Collaborative filtering: recommend what a user's most similar users bought, and test how well that predicts."""
+
+from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoptrail.functions import named
-from shoptrail.functions.numbers import rounded
-from shoptrail.operators.shaping import top_per_group
+from shoptrail.functions.numbers import ratio, rounded
+from shoptrail.operators.shaping import numbered, top_per_group, with_empty_groups
 from shoptrail.operators.skew import spread_join
 from shoptrail.session import side_by_side
 from shoptrail.sources.scratch import materialize
+from shoptrail.sources.tables import small_table
 
 RECOMMENDATIONS = 5
 
-# A buyer's products are dealt to several tasks from this many on, since each meets every list naming them.
-PRODUCTS_PER_LANE = 10_000
+# The purchases of someone with more products than this are never copied to the lists that name them.
+HEAVY_BUYER = 64
+
+
+def _bought(purchases: DataFrame) -> DataFrame:
+    return purchases.where("product_id IS NOT NULL").select("user_id", "product_id").distinct()
 
 
-def recommend(lists: DataFrame, purchases: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
+def recommend(
+    lists: DataFrame, purchases: DataFrame, count: int = RECOMMENDATIONS, heavy_buyer: int = HEAVY_BUYER
+) -> DataFrame:
     """Each user's best products among those that their neighbours bought and they did not.
 
     ``lists`` comes from :func:`shoptrail.operators.neighbours.neighbour_lists`. A product's ``score`` sums the
     positive similarities of its ``supporters``, the neighbours who bought it. Scores are compared at six
     decimals, and the lower product id wins a tie.
 
-    Products are ranked once per list, not once per user. Someone who owns n products finds their best within
-    the first ``count + n`` of that ranking, so a heavy buyer next to very many equal users stays cheap.
+    Products are ranked once per *audience*: the ordinary users of a list, or one heavy buyer, who is then its
+    ``owner``. Someone who has n products finds their best within the first ``count + n`` of that ranking.
     """
-    owned = purchases.where("product_id IS NOT NULL").select("user_id", "product_id").distinct()
-    numbered = lists.selectExpr("users[0] AS list_id", "*")
-    bought, lists = side_by_side(lists.sparkSession, lambda: materialize(owned), lambda: materialize(numbered))
-
-    neighbours = lists.selectExpr("list_id", "inline(neighbours)").where("similarity > 0")
-    order = f"-{rounded('score', 6)}, product_id"
-    ranking = (
-        spread_join(bought, neighbours, "user_id", rows_per_lane=PRODUCTS_PER_LANE)
-        .groupBy("list_id", "product_id")
-        .agg(*named(score="sum(similarity)", supporters="int(count(*))"))
-        .select("*", *named(position=f"row_number() OVER (PARTITION BY list_id ORDER BY {order})"))
-    )
-    needs = (
-        lists.selectExpr("list_id", "explode(users) AS user_id")
-        .join(bought.groupBy("user_id").agg(*named(owned="int(count(*))")), "user_id", "left")
-        .selectExpr("list_id", "user_id", f"explode(sequence(1, {count} + coalesce(owned, 0))) AS position")
-    )
-    candidates = needs.join(ranking, ["list_id", "position"]).join(bought, ["user_id", "product_id"], "left_anti")
-    best = top_per_group(candidates, ["user_id"], count, ["position"], "product_rank")
+    spark, keyed = lists.sparkSession, lists.selectExpr("users[0] AS list_id", "*")
+    bought, lists = side_by_side(spark, lambda: materialize(_bought(purchases)), lambda: materialize(keyed))
+    sizes = materialize(bought.groupBy("user_id").agg(*named(owned="int(count(*))", heavy=f"count(*) > {heavy_buyer}")))
+
+    needs = named(owner="IF(heavy, user_id, NULL)", depth=f"{count} + IF(NOT heavy, owned, 0)")
+    members = lists.selectExpr("list_id", "neighbours", "explode(users) AS user_id").join(sizes, "user_id", "left")
+    gathered = named(audience="min(user_id)", users="collect_list(struct(user_id, depth))", depth="max(depth)")
+    audiences = materialize(members.select("*", *needs).groupBy("list_id", "neighbours", "owner").agg(*gathered))
+    voices = audiences.selectExpr("audience", "owner", "depth", "inline(neighbours)").where("similarity > 0")
+    voices = materialize(spread_join(voices, sizes.drop("owned"), "user_id"))
+
+    scores = supports(voices, bought, count + heavy_buyer).groupBy("audience", "owner", "product_id")
+    scores = scores.agg(*named(score="sum(similarity)", supporters="int(count(*))"))
+    order = [f"-{rounded('score', 6)}", "product_id"]
+    ranking = top_per_group(_not_owned(scores, bought), ["audience"], count + heavy_buyer, order, "position")
+    wanted = audiences.selectExpr("audience", "inline(users)")
+    wanted = wanted.selectExpr("*", "explode(sequence(1, depth)) AS position")
+    best = _first_unowned(wanted.join(ranking, ["audience", "position"]), bought, count)
     return best.select("user_id", "product_rank", "product_id", "score", "supporters")
+
+
+def supports(voices: DataFrame, bought: DataFrame, max_depth: int) -> DataFrame:
+    """A row for each audience, each product that could be within its ``depth``, and each neighbour who bought that.
+
+    Products that just the same heavy buyers have tie in score, so only their lowest ids can win. Those are found
+    once per *circle*, a distinct set of heavy neighbours. The heavy buyers' support for a candidate is looked up.
+    """
+    columns = ["audience", "owner", "product_id", "similarity"]
+    light = spread_join(voices.where("NOT heavy"), bought, "user_id").select(columns)
+    if (heavy := voices.where("heavy")).isEmpty():
+        return light
+
+    circles = heavy.groupBy("audience", "owner", "depth").agg(*named(buyers="sort_array(collect_list(user_id))"))
+    circles = circles.withColumn("circle", F.to_json(F.struct("owner", "buyers")))
+    buyers = circles.select("circle", "owner", "buyers").distinct().selectExpr("*", "explode(buyers) AS user_id")
+    held = spread_join(bought, buyers, "user_id").groupBy("circle", "owner", "product_id")
+    held = _not_owned(held.agg(*named(holders="sort_array(collect_list(user_id))")), bought)
+    leading = top_per_group(held, ["circle", "holders"], max_depth, ["product_id"], "place")
+    offered = circles.selectExpr("audience", "circle", "explode(sequence(1, depth)) AS place")
+    offered = offered.join(leading, ["circle", "place"]).select("audience", "product_id")
+
+    candidates = offered.union(light.select("audience", "product_id")).distinct().join(heavy, "audience")
+    return light.union(candidates.join(bought, ["user_id", "product_id"], "left_semi").select(columns))
+
+
+def _not_owned(rows: DataFrame, bought: DataFrame) -> DataFrame:
+    """The rows without an ``owner``, and those whose product that owner has not bought."""
+    # Rows without an owner would all meet under their product, so they get a key that spreads them.
+    keyed = rows.withColumn("holder", F.coalesce("owner", F.xxhash64(rows.columns[0])))
+    owned = bought.selectExpr("user_id AS holder", "product_id", "true AS has_it")
+    marked = keyed.join(owned, ["holder", "product_id"], "left")
+    return marked.where("owner IS NULL OR has_it IS NULL").select(rows.columns)
+
+
+def _first_unowned(offers: DataFrame, bought: DataFrame, count: int) -> DataFrame:
+    unowned = offers.join(bought, ["user_id", "product_id"], "left_anti")
+    return top_per_group(unowned, ["user_id"], count, ["position"], "product_rank")
+
+
+def best_sellers(users: DataFrame, purchases: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
+    """For each of some users, the products with the most buyers among those that they did not buy."""
+    bought = materialize(_bought(purchases))
+    ranking = numbered(bought.groupBy("product_id").count(), ["-count", "product_id"], "position")
+    owners = users.join(bought.groupBy("user_id").agg(*named(owned="count(*)")), "user_id", "left")
+    wanted = owners.selectExpr("user_id", f"explode(sequence(1, {count} + coalesce(owned, 0))) AS position")
+    offers = spread_join(wanted, ranking, "position")
+    return _first_unowned(offers, bought, count).select("user_id", "product_rank", "product_id")
+
+
+def backtest(lists: DataFrame, history: DataFrame, later: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
+    """How often :func:`recommend` and :func:`best_sellers`, given the ``history``, foresee the ``later`` purchases.
+
+    One row per ``method`` and list length ``k``, over the listed users who later bought something new to them.
+    """
+    lists, history = materialize(lists), materialize(_bought(history))
+    targets = _bought(later).join(history, ["user_id", "product_id"], "left_anti")
+    targets = materialize(targets.join(lists.selectExpr("explode(users) AS user_id"), "user_id", "left_semi"))
+    judged = targets.select("user_id").distinct()
+
+    methods = {"neighbours": recommend(lists, history, count), "popular": best_sellers(judged, history, count)}
+    entry = ["user_id", "product_id", f"explode(sequence(product_rank, {count})) AS k"]
+    entries = [made.selectExpr(f"'{name}' AS method", *entry) for name, made in methods.items()]
+    hits = targets.selectExpr("*", "user_id AS hit")
+    marked = reduce(DataFrame.union, entries).join(judged, "user_id").join(hits, ["user_id", "product_id"], "left")
+    counts = {"recommended": "count(*)", "hits": "count(hit)", "hit_users": "count(DISTINCT hit)"}
+    every = small_table(lists.sparkSession, product(methods, range(1, count + 1)), {"method": "string", "k": "int"})
+    totals = with_empty_groups(marked.groupBy("method", "k").agg(*named(**counts)), every)
+    users = f"{judged.count()}L"
+    return totals.select("method", "k", *named(users=users), *counts, *named(hit_rate=ratio("hit_users", users)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions import named
 from shoptrail.functions.numbers import finite, rounded
+from shoptrail.sources.scratch import materialize
 
 
 def by_revenue(tie_break: str) -> list[str]:
@@ -33,6 +34,16 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], count: int, order: Seque
     return rows.selectExpr("*", f"row_number() OVER ({window}) AS {rank}").where(f"{rank} <= {count}")
 
 
+def numbered(rows: DataFrame, order: Sequence[str], rank: str) -> DataFrame:
+    """All rows, numbered from 1 in ascending order of some formulas. No task sees more than its range of them."""
+    ordered = rows.orderBy(*map(F.expr, order))
+    placed = materialize(ordered.select("*", *named(task="spark_partition_id()", row="monotonically_increasing_id()")))
+    # This window and this broadcast hold one row per task.
+    tasks = placed.groupBy("task").agg(*named(size="count(*)", last_row="max(row)"))
+    shifts = F.broadcast(tasks.selectExpr("task", "sum(size) OVER (ORDER BY task) - last_row AS shift"))
+    return placed.join(shifts, "task").select(*rows.columns, *named(**{rank: "row + shift"}))
+
+
 def with_empty_groups(figures: DataFrame, groups: DataFrame) -> DataFrame:
     """Add a row of zeros for each of the ``groups`` that has no figures."""
     return groups.join(figures, groups.columns, "full").fillna(0)

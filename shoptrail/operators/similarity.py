@@ -59,10 +59,10 @@ def similar_pairs(
     """
     if similarity <= 0:
         raise ValueError("The least similarity of a pair must be above 0")
-    tree, users = cells.plan_cells(vectors, cell_size)
-    meetings = cells.send_visitors(tree, users.where(f"direction != {cells.ZERO_VECTOR}"), similarity)
+    layout, users = cells.plan_cells(vectors, cell_size)
+    meetings = cells.send_visitors(layout, users.where(f"direction != {cells.ZERO_VECTOR}"), similarity)
     schema = "user_a bigint, user_b bigint, similarity double"
-    return cells.map_visits(tree, meetings, partial(_pairs_in_cell, similarity), schema)
+    return cells.map_visits(layout, meetings, partial(_pairs_in_cell, similarity), schema)
 
 
 def _pairs_in_cell(similarity: float, living: pa.RecordBatch, visitors: cells.Batches) -> cells.Batches:

@@ -1,11 +1,14 @@
-"""Which of the stored profiles are alike, by the cosine of their vectors."""
+"""Which users and which products are alike, and the recommendations that follow from that."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail import defaults
-from shoptrail.operators import lookalikes, neighbours, recommendations, scaling, similarity
+from shoptrail.operators import lookalikes, neighbours, recommendations, related, scaling, similarity
 from shoptrail.queries import inputs
 
+# The backtest predicts the purchases from this time on, in UTC.
+BACKTEST_START = "TIMESTAMP_NTZ '2020-03-01 00:00:00'"
+
 
 def similarity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The similarity of every ordered pair of sampled users."""
@@ -25,8 +28,8 @@ def similar_users_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About every user's ten most similar users, with fewer comparisons and a smaller shuffle."""
-    return neighbours.nearest_neighbours(inputs.vectors(spark, data_dir), reach=neighbours.APPROXIMATE_REACH)
+    """About every user's ten most similar users, from a bounded number of nearby regions."""
+    return neighbours.nearest_neighbours(inputs.vectors(spark, data_dir), probes=neighbours.APPROXIMATE_PROBES)
 
 
 def similar_user_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +46,15 @@ def neighbour_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five products for each user, from what their ten most similar users bought."""
     lists = neighbours.neighbour_lists(inputs.vectors(spark, data_dir))
     return recommendations.recommend(lists, inputs.purchases(spark, data_dir))
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether those recommendations foresee the purchases from March 2020 on better than a list of best sellers."""
+    lists, purchases = neighbours.neighbour_lists(inputs.vectors(spark, data_dir)), inputs.purchases(spark, data_dir)
+    history, later = purchases.where(f"event_at < {BACKTEST_START}"), purchases.where(f"event_at >= {BACKTEST_START}")
+    return recommendations.backtest(lists, history, later)
+
+
+def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's ten most related products by shared visits, which also serves visitors without a profile."""
+    return related.related_products(inputs.events(spark, data_dir, keep=["user_session"]))

@@ -41,10 +41,16 @@ reachable(origin, user_id) AS (
 SELECT user_id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
 FROM reachable GROUP BY user_id"""
 
-NEIGHBOUR_RECOMMENDATIONS = f"""
-WITH bought AS (
-    SELECT DISTINCT user_id, product_id FROM ({clean_rows("shop_events")})
-    WHERE event_type = 'purchase' AND product_id IS NOT NULL),
+
+def _bought(period: str) -> str:
+    return f"""
+SELECT DISTINCT user_id, product_id FROM ({clean_rows("shop_events")})
+WHERE event_type = 'purchase' AND product_id IS NOT NULL AND {period}"""
+
+
+def _recommendations(period: str) -> str:
+    return f"""
+WITH bought AS ({_bought(period)}),
 scored AS (
     SELECT near.user_id, product_id, sum(similarity) AS score, count(*)::INT AS supporters
     FROM ({SIMILAR_USERS_TOP_K}) AS near JOIN bought ON bought.user_id = neighbour_id
@@ -53,3 +59,37 @@ SELECT user_id,
     (row_number() OVER (PARTITION BY user_id ORDER BY round(score, 6) DESC, product_id))::INT AS product_rank,
     product_id, score, supporters
 FROM scored ANTI JOIN bought USING (user_id, product_id) QUALIFY product_rank <= 5"""
+
+
+NEIGHBOUR_RECOMMENDATIONS = _recommendations("true")
+
+RECOMMENDATION_BACKTEST = f"""
+WITH history AS ({_bought("event_at < '2020-03-01'")}),
+targets AS (FROM ({_bought("event_at >= '2020-03-01'")} EXCEPT FROM history) SEMI JOIN stored_profiles USING (user_id)),
+judged AS (SELECT DISTINCT user_id FROM targets),
+offers AS (FROM judged, (SELECT product_id, count(*) AS buyers FROM history GROUP BY 1)),
+lists AS (
+    SELECT 'neighbours' AS listed_by, user_id, product_id, product_rank
+    FROM ({_recommendations("event_at < '2020-03-01'")}) SEMI JOIN judged USING (user_id)
+    UNION ALL
+    SELECT 'popular', user_id, product_id, row_number() OVER (PARTITION BY user_id ORDER BY -buyers, product_id)
+    FROM offers ANTI JOIN history USING (user_id, product_id)),
+marked AS (SELECT lists.*, targets.user_id AS hit FROM lists LEFT JOIN targets USING (user_id, product_id))
+SELECT method, k::INT AS k, (SELECT count(*) FROM judged) AS users, count(product_id) AS recommended,
+    count(hit) AS hits, count(DISTINCT hit) AS hit_users,
+    count(DISTINCT hit) / (SELECT greatest(count(*), 1) FROM judged) AS hit_rate
+FROM (FROM unnest(['neighbours', 'popular']) AS methods(method), range(1, 6) AS lengths(k))
+LEFT JOIN marked ON listed_by = method AND product_rank <= k GROUP BY method, k"""
+
+RELATED_PRODUCTS = f"""
+WITH seen AS (
+    SELECT user_id, user_session, product_id, count(*) OVER (PARTITION BY product_id) AS visits
+    FROM ({clean_rows("shop_events")}) WHERE user_session <> '' AND product_id IS NOT NULL GROUP BY 1, 2, 3),
+pairs AS (
+    SELECT a.product_id, b.product_id AS related_id, count(*) AS shared_visits,
+        count(*) / sqrt(min(a.visits * b.visits)) AS similarity
+    FROM seen AS a JOIN seen AS b USING (user_id, user_session) WHERE a.product_id <> b.product_id GROUP BY 1, 2)
+SELECT product_id,
+    (row_number() OVER (PARTITION BY product_id ORDER BY round(similarity, 9) DESC, related_id))::INT AS related_rank,
+    related_id, shared_visits, similarity
+FROM pairs QUALIFY related_rank <= 10"""

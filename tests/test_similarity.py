@@ -1,11 +1,11 @@
 """Similarity searches against brute force, with cells so small that most answers lie in another cell."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from shoptrail.operators import cells, lookalikes, neighbours, recommendations, similarity
+from shoptrail.operators import cells, lookalikes, neighbours, recommendations, related, similarity
 from shoptrail.operators.kdtree import KdTree
 from shoptrail.queries import inputs
 from shoptrail.queries import similarity as queries
@@ -88,14 +88,44 @@ def test_the_fringe_of_a_dense_core_is_grouped_exactly(spark, seed):
     assert rows(lookalikes.lookalike_groups(vectors(spark, points), cell_size=SMALL_CELLS)) == expected
 
 
-def test_users_of_one_dense_ball_need_not_visit_each_other(spark, monkeypatch):
-    visitors, map_visits = [], cells.map_visits
+@pytest.fixture
+def visitors(monkeypatch):
+    """The number of visitors in each search of a test."""
+    counts, map_visits = [], cells.map_visits
 
-    def count_visitors(tree, meetings, *work):
-        visitors.append(meetings.where("visitor").count())
-        return map_visits(tree, meetings, *work)
+    def count_visitors(layout, meetings, *work):
+        counts.append(meetings.where("visitor").count())
+        return map_visits(layout, meetings, *work)
 
     monkeypatch.setattr(cells, "map_visits", count_visitors)
+    return counts
+
+
+def test_visits_per_user_do_not_grow_with_a_crowd_of_almost_equal_vectors(spark, visitors):
+    for users in (3_000, 12_000):
+        points = 1 + 1e-7 * np.random.default_rng(0).normal(size=(users, 8))
+        neighbours.neighbour_lists(vectors(spark, points), cell_size=250)
+        assert visitors.pop() <= 12 * users
+
+
+def test_probes_bound_the_visits_and_still_hit_among_a_hundred_cells(spark, generated, visitors):
+    points = brute_force.by_user(inputs.vectors(spark, generated))
+    found = neighbours.nearest_neighbours(vectors(spark, points), probes=neighbours.APPROXIMATE_PROBES, cell_size=25)
+    exact = brute_force.neighbours(points, 10)
+    assert visitors[0] <= (neighbours.APPROXIMATE_PROBES + 1) * len(points)
+    assert sum(cosine >= exact[user][-1][1] - 1e-9 for user, _, _, cosine in rows(found)) >= 0.9 * 10 * len(points)
+
+
+def test_regions_too_large_for_a_task_are_dealt_to_several_cells(spark, monkeypatch):
+    monkeypatch.setattr(cells, "TREE_LEAVES", 4)
+    points = POPULATIONS["almost equal"]
+    _, users = cells.plan_cells(vectors(spark, points), SMALL_CELLS)
+    assert max(Counter(rows(users, "cell")).values()) < 1.5 * SMALL_CELLS
+    found = rows(neighbours.nearest_neighbours(vectors(spark, points), cell_size=SMALL_CELLS))
+    assert [row[2] for row in found] == [user for each in brute_force.neighbours(points, 10) for user, _ in each]
+
+
+def test_users_of_one_dense_ball_need_not_visit_each_other(spark, visitors):
     points = 1 + 0.001 * np.random.default_rng(0).normal(size=(1000, 8))
     assert set(rows(lookalikes.lookalike_groups(vectors(spark, points), cell_size=100), "group_size")) == {(1000,)}
     assert visitors == [0]
@@ -129,12 +159,11 @@ def test_the_matrix_is_whole_across_tiles(spark):
     np.testing.assert_allclose(found["similarity"], brute_force.cosines(points).ravel(), atol=1e-12)
 
 
-def test_recommendations_skip_what_a_user_owns_however_much_that_is(spark, monkeypatch):
-    monkeypatch.setattr(recommendations, "PRODUCTS_PER_LANE", 10)
+def test_recommendations_skip_what_a_user_owns_however_much_that_is(spark):
     bought = [(0, product) for product in range(50)] + [(20, product) for product in range(47)] + [(1, 30), (1, 30)]
     purchases = small_table(spark, [*bought, (2, None)], {"user_id": "bigint", "product_id": "bigint"})
     lists = neighbours.neighbour_lists(vectors(spark, [[1]] * 30))
-    found = rows(recommendations.recommend(lists, purchases))
+    found = rows(recommendations.recommend(lists, purchases, heavy_buyer=48))
 
     def products(user):
         return [product for owner, _, product, _, _ in found if owner == user]
@@ -146,6 +175,45 @@ def test_recommendations_skip_what_a_user_owns_however_much_that_is(spark, monke
     assert (21, 1, 30, 2.0, 2) in found
 
 
+def test_recommendations_with_several_heavy_buyers_equal_brute_force(spark):
+    random, points = np.random.default_rng(0), POPULATIONS["same direction"]
+    sizes = random.choice([0, 1, 3, 40], len(points))
+    owned = [set(random.choice(60, size, replace=False).tolist()) for size in sizes]
+    expected = []
+    for user, nearest in enumerate(brute_force.neighbours(points, 10)):
+        backing = defaultdict(list)
+        for other, cosine in nearest:
+            for item in owned[other] - owned[user] if cosine > 0 else ():
+                backing[item].append(cosine)
+        best = sorted(backing.items(), key=lambda entry: (-round(sum(entry[1]), 6), entry[0]))[:5]
+        expected += [(user, rank, item, sum(found), len(found)) for rank, (item, found) in enumerate(best, 1)]
+    bought = [(user, item) for user, items in enumerate(owned) for item in items]
+    purchases = small_table(spark, bought, {"user_id": "bigint", "product_id": "bigint"})
+    found = recommendations.recommend(neighbours.neighbour_lists(vectors(spark, points)), purchases, heavy_buyer=3)
+    np.testing.assert_allclose(rows(found), expected, atol=1e-9)
+
+
+def test_a_heavy_buyers_products_are_not_copied_to_every_list(spark):
+    voices = spark.range(500).selectExpr(
+        "id AS audience", "bigint(NULL) AS owner", "5 AS depth", "-1L AS user_id", "1D AS similarity", "true AS heavy"
+    )
+    bought = spark.range(1000).selectExpr("-1L AS user_id", "id AS product_id")
+    assert recommendations.supports(voices, bought, max_depth=69).count() == 500 * 5
+
+
+def test_related_products_equal_brute_force_when_some_visits_are_long(spark):
+    random = np.random.default_rng(0)
+    seen = random.random((30, 50)) < random.choice([0.04, 0.5], (30, 1), p=[0.85, 0.15])
+    visits = [(visit % 7, f"s{visit // 7}", item) for visit, item in np.argwhere(seen).tolist()] * 2
+    table = small_table(spark, visits, {"user_id": "bigint", "user_session": "string", "product_id": "bigint"})
+    shared, expected = seen.T.astype(int) @ seen, []
+    for item, row in enumerate(shared):
+        cosines = {other: row[other] / (row[item] * shared[other, other]) ** 0.5 for other in np.flatnonzero(row)}
+        ranked = sorted((-round(cosine, 9), other) for other, cosine in cosines.items() if other != item)
+        expected += [(item, rank, other, row[other], cosines[other]) for rank, (_, other) in enumerate(ranked[:3], 1)]
+    np.testing.assert_allclose(rows(related.related_products(table, count=3, long_visit=5)), expected)
+
+
 @pytest.mark.parametrize("leaves", [1, 2, 7, 64])
 @pytest.mark.parametrize("tight", [True, False])
 def test_the_tree_reaches_the_leaf_of_every_point_in_range(leaves, tight):
