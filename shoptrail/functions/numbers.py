@@ -3,11 +3,16 @@
 Amounts are added up in *ticks* of 0.0001. A price with up to four decimals is a whole number of
 ticks, and doubles add whole numbers without error up to 2**53. That gives decimal-exact sums at the
 speed of doubles. Finer prices and larger totals are still summed, with ordinary floating-point error.
+A count of ticks is stored divided by 2**14, which changes none of its digits and keeps any finite amount finite.
 """
 
 import math
 
-TICKS_PER_UNIT = "1e4"
+_STORED_PER_TICK = f"{2.0**-14}D"
+_STORED_PER_UNIT = f"{1e4 * 2.0**-14}D"
+
+# From here on a double has no fraction to round.
+_WHOLE = f"{2.0**52}D"
 
 
 def literal(value: float) -> str:
@@ -33,7 +38,12 @@ def ratio(part: str, whole: str) -> str:
 
 def rounded(value: str, places: int) -> str:
     """The value rounded to ``places`` decimals, halves to even."""
-    return f"(rint(({value}) * 1e{places}) / 1e{places})"
+    return f"IF(abs({value}) < {_WHOLE}, rint(({value}) * 1e{places}) / 1e{places}, {value})"
+
+
+def rounded_price(price: str, places: int) -> str:
+    """A given price rounded as it is written in decimals, halves to even. Most need no rounding, which is slow."""
+    return f"IF({rounded(price, places)} = {price}, {price}, bround({price}, {places}))"
 
 
 def rounded_ratio(part: str, whole: str, places: int) -> str:
@@ -43,15 +53,16 @@ def rounded_ratio(part: str, whole: str, places: int) -> str:
 
 def ticks(amount: str) -> str:
     """The amount in ticks."""
-    scaled = f"{amount} * {TICKS_PER_UNIT}"
-    return f"IF(rint({scaled}) / {TICKS_PER_UNIT} = {amount}, rint({scaled}), {scaled})"
+    whole = f"rint({amount} * 1e4)"
+    return f"IF({whole} / 1e4 = {amount}, {whole} * {_STORED_PER_TICK}, {amount} * {_STORED_PER_UNIT})"
 
 
 def from_ticks(count: str, places: int | None = None) -> str:
     """The amount that ``count`` ticks make, optionally rounded to ``places`` decimals, halves to even."""
+    amount = f"(({count}) / {_STORED_PER_UNIT})"
     if places is None:
-        return f"(({count}) / {TICKS_PER_UNIT})"
-    return f"(rint(({count}) / ({TICKS_PER_UNIT} / 1e{places})) / 1e{places})"
+        return amount
+    return f"IF(abs({amount}) < {_WHOLE}, rint(({count}) / ({_STORED_PER_UNIT} / 1e{places})) / 1e{places}, {amount})"
 
 
 def exact_sum(amount: str) -> str:
@@ -61,7 +72,7 @@ def exact_sum(amount: str) -> str:
 
 def exact_mean(amount: str) -> str:
     """Aggregate: the mean of the non-null amounts."""
-    return f"try_divide(sum({ticks(amount)}), count({amount}) * {TICKS_PER_UNIT})"
+    return f"try_divide(sum({ticks(amount)}), count({amount}) * {_STORED_PER_UNIT})"
 
 
 def entropy_bits(count: str) -> str:

@@ -14,6 +14,7 @@ from shoptrail.functions.numbers import (
     from_ticks,
     ratio,
     rounded,
+    rounded_price,
     rounded_ratio,
     ticks,
 )
@@ -21,10 +22,11 @@ from shoptrail.functions.times import is_weekend
 from shoptrail.operators.shaping import long_form, with_empty_groups
 from shoptrail.operators.tallies import most_frequent, tally, within
 from shoptrail.schemas import PROFILES
+from shoptrail.sources.scratch import scratch_table
 from shoptrail.sources.tables import small_table
 
 PLACES = 4
-FACETS = ("brand", "category_top", "hour", "price_bucket")
+FACETS = ("price_bucket", "brand", "category_top", "hour")
 
 # The features that merging can only approximate: those compared by size, and those compared for equality.
 DRIFTING_NUMBERS = ("avg_price", "std_price", "entropy_cat", "brand_loyalty", "weekend_ratio", "span_months")
@@ -70,7 +72,6 @@ def profiles_from_tallies(tallies: DataFrame, owner: Sequence[str] = ("user_id",
     """Fold :func:`profile_tallies` to one profile per owner, with fractions rounded to four decimals."""
 
     def total(measure: str) -> str:
-        # Every facet covers all of an owner's events, so totals are taken over just one.
         return f"sum({within('price_bucket', measure)})"
 
     events, spend = total("events"), total("ticks")
@@ -82,8 +83,8 @@ def profiles_from_tallies(tallies: DataFrame, owner: Sequence[str] = ("user_id",
         total_spend=from_ticks(spend, PLACES),
         avg_price=from_ticks(f"{spend} / {events}", PLACES),
         std_price=rounded(f"sqrt({variance})", PLACES),
-        min_price=rounded("min(min_price)", PLACES),
-        max_price=rounded("max(max_price)", PLACES),
+        min_price=rounded_price("min(min_price)", PLACES),
+        max_price=rounded_price("max(max_price)", PLACES),
         last_month="max(last_month)",
         span_months="greatest(max(last_month) - min(first_month), 1)",
         entropy_cat=rounded(entropy_bits(within("category_top", "events")), PLACES),
@@ -142,12 +143,14 @@ def merged_file_profiles(events: DataFrame, **extras: str) -> DataFrame:
 
 def merge_drift(events: DataFrame) -> DataFrame:
     """Per feature: how far merged profiles stray from exact ones, over the users seen in several files."""
-    merged = merged_file_profiles(events, files="count(*)").where("files > 1")
+    owner = ["file_idx", "user_id"]
+    tallies = scratch_table(profile_tallies(events, owner), "tallies")
+    merged = merge_profiles(profiles_from_tallies(tallies, owner), "file_idx", files="count(*)").where("files > 1")
     gaps = {
         **{name: f"abs(merged.{name} - exact.{name})" for name in DRIFTING_NUMBERS},
         **{name: f"int(merged.{name} != exact.{name})" for name in DRIFTING_MODES},
     }
-    compared = merged.alias("merged").join(user_profiles(events).alias("exact"), "user_id")
+    compared = merged.alias("merged").join(profiles_from_tallies(merge_tallies(tallies)).alias("exact"), "user_id")
     drift = (
         long_form(compared.select(*named(**gaps)), list(gaps))
         .groupBy("feature")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from shoptrail.functions import named
-from shoptrail.functions.labels import UNKNOWN
-from shoptrail.functions.times import month_number
-from shoptrail.operators.cleaning import IS_CLEAN, clean_events
+from shoptrail.functions.labels import UNKNOWN, or_unknown, top_category
+from shoptrail.functions.times import month_number, utc_date
+from shoptrail.operators.cleaning import IS_CLEAN
 from shoptrail.schemas import CSV_COLUMNS
 from shoptrail.sources.event_files import FIRST_MONTH
 
@@ -16,29 +16,27 @@ def quality_by_file(raw: DataFrame, first_month: tuple[int, int] = FIRST_MONTH)
     A repeat equals an earlier row of any file in all nine raw columns. A late row lies before its file's
     month, which is ``file_idx`` months after ``first_month``, given as year and month.
     """
-    # Counting first occurrences, instead of numbering the copies, lets every task collapse its own copies.
-    originals = (
-        raw.groupBy(*CSV_COLUMNS)
-        .agg(*named(file_idx="min_by(file_idx, event_seq)"))
-        .groupBy("file_idx")
-        .agg(*named(original_rows="count(*)"))
-    )
     file_month = f"{month_number(*map(str, first_month))} + file_idx"
-    among_clean = {
-        "clean_rows": "count(*)",
-        "unknown_brand_rows": f"count_if(brand = '{UNKNOWN}')",
-        "unknown_category_rows": f"count_if(category_top = '{UNKNOWN}')",
-        "late_rows": f"count_if({month_number()} < {file_month})",
+    counted = {
+        "raw_rows": "true",
+        "clean_rows": "clean",
+        "unknown_brand_rows": f"clean AND {or_unknown('brand')} = '{UNKNOWN}'",
+        "unknown_category_rows": f"clean AND {top_category(or_unknown('category_code'))} = '{UNKNOWN}'",
+        "late_rows": f"{month_number('year(day)', 'month(day)')} < {file_month}",
     }
-    clean = clean_events(raw).groupBy("file_idx").agg(*named(**among_clean))
-    return (
-        raw.groupBy("file_idx")
-        .agg(*named(raw_rows="count(*)"))
-        .join(originals, "file_idx", "left")
-        .join(clean, "file_idx", "left")
-        .fillna(0)
-        .selectExpr("file_idx", "raw_rows", "raw_rows - original_rows AS repeated_rows", *among_clean)
+    dated = raw.select("*", *named(clean=IS_CLEAN, day=f"IF(clean, {utc_date('event_time')}, NULL)"))
+    flagged = dated.select("event_seq", "file_idx", *CSV_COLUMNS, *named(**counted, holder="file_idx"))
+
+    # One scan groups the rows by file and by content. Counting first occurrences, instead of numbering the copies,
+    # lets every task collapse its own copies.
+    groups = flagged.groupingSets([["file_idx"], list(CSV_COLUMNS)], "file_idx", *CSV_COLUMNS).agg(
+        *named(by_content="grouping(file_idx) = 1", holder="min_by(holder, event_seq)"),
+        *named(**{name: f"count_if({name})" for name in counted}),
     )
+    totals = {name: f"sum({name}) FILTER (WHERE NOT by_content)" for name in counted}
+    files = groups.groupBy("holder").agg(*named(**totals, original_rows="count_if(by_content)"))
+    _, *among_clean = counted
+    return files.selectExpr("holder AS file_idx", "raw_rows", "raw_rows - original_rows AS repeated_rows", *among_clean)
 
 
 def line_ledger(lines: DataFrame) -> DataFrame:

@@ -10,18 +10,24 @@ such as a feature or a segment and a feature. Results are Python values, keyed b
 """
 
 import math
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions import named
+from shoptrail.functions.numbers import finite, literal
 from shoptrail.sources.tables import small_table
 
 BINS = 4_096
 MAX_GROUPS = 10_000
 
+# A first guess at a median is off by at most one part in this many of the values.
+GUESS_ACCURACY = 1_000
+
 Group = tuple
 
 
@@ -64,17 +70,21 @@ def _group_columns(values: DataFrame) -> dict[str, str]:
     return {name: kind for name, kind in values.dtypes if name != "value"}
 
 
+def _summary_figures(value: str) -> dict[str, str]:
+    return {
+        "count": f"count({value})",
+        "missing": f"count(*) - count({value})",
+        "mean": f"avg({value})",
+        "scatter": f"var_pop({value}) * count({value})",
+        "low": f"min({value})",
+        "high": f"max({value})",
+    }
+
+
 def summarise(values: DataFrame) -> dict[Group, Summary]:
     """The summary of every group, from one scan."""
     keys = list(_group_columns(values))
-    figures = named(
-        count="count(value)",
-        missing="count(*) - count(value)",
-        mean="avg(value)",
-        scatter="var_pop(value) * count(value)",
-        low="min(value)",
-        high="max(value)",
-    )
+    figures = named(**_summary_figures("value"))
     rows = values.groupBy(keys).agg(*figures).orderBy(keys).limit(MAX_GROUPS + 1).collect()
     if len(rows) > MAX_GROUPS:
         raise ValueError(f"Exact quantiles are meant for at most {MAX_GROUPS} groups")
@@ -146,3 +156,56 @@ def exact_quantiles(
         ]
         for group, wanted in places.items()
     }
+
+
+class ColumnStatistics:
+    """The ``summaries`` and exact medians of some columns of one table, in which only finite values count.
+
+    The scan that summarises them also guesses a narrow range around each median, so up to about a million rows
+    need just one more. A wrong guess would only cost further scans.
+    """
+
+    def __init__(self, rows: DataFrame, columns: Sequence[str]):
+        self._values = rows.select(*named(**{column: finite(column) for column in columns}))
+        around_the_middle = f"array({0.5 - 2 / GUESS_ACCURACY}, {0.5 + 2 / GUESS_ACCURACY}), {GUESS_ACCURACY}"
+        figures = (
+            f"struct({', '.join(_summary_figures(column).values())}, approx_percentile({column}, {around_the_middle}))"
+            for column in columns
+        )
+        found = dict(zip(columns, self._values.selectExpr(*figures).first()))
+        self.summaries = {column: Summary(*each[:-1]) for column, each in found.items()}
+        self._guesses = {column: each[-1] for column, each in found.items()}
+
+    def medians(self, columns: Sequence[str], bins: int = 2 * BINS) -> dict[str, float]:
+        """The median of each of these columns that has values."""
+        counts = {column: self.summaries[column].count for column in columns if self.summaries[column].count}
+        ranges = {column: (*self._guesses[column], 6 * count // GUESS_ACCURACY) for column, count in counts.items()}
+        medians = {}
+        while ranges:
+            histograms, ranges = self._histograms(ranges, bins), {}
+            for column, histogram in histograms.items():
+                ends, count = list(accumulate(size for _, _, size in histogram)), counts[column]
+                lower, upper = (histogram[bisect_right(ends, rank)] for rank in ((count - 1) // 2, count // 2))
+                # Two middle values in different bins are the greatest of the one and the least of the other.
+                if lower[1] <= upper[0]:
+                    medians[column] = lower[1] + (upper[0] - lower[1]) / 2
+                else:
+                    ranges[column] = lower
+        return medians
+
+    def _histograms(self, ranges: Mapping[str, tuple], bins: int) -> dict[str, list[tuple]]:
+        """The least value, greatest value and size of each bin of a range, and of all values on either side of it."""
+
+        def binned(column: str, low: float, high: float, inside: int) -> str:
+            low, high = literal(low), literal(high)
+            within = column if inside <= bins else f"width_bucket({column}, {low}, {high}, {bins})"
+            side = f"int({column} > {high}) - int({column} < {low})"
+            return f"'{column}', {side}, double(IF({column} BETWEEN {low} AND {high}, {within}, 0)), {column}"
+
+        entries = ", ".join(binned(column, *bounds) for column, bounds in ranges.items())
+        values = self._values.selectExpr(f"stack({len(ranges)}, {entries}) AS (name, side, bin, value)")
+        grouped = values.where("value IS NOT NULL").groupBy("name", "side", "bin")
+        histograms = {column: [] for column in ranges}
+        for column, _, _, *figures in grouped.agg(F.min("value"), F.max("value"), F.count("*")).collect():
+            histograms[column].append(tuple(figures))
+        return {column: sorted(histogram) for column, histogram in histograms.items()}

@@ -10,8 +10,8 @@ from shoptrail import defaults
 from shoptrail.functions import named
 from shoptrail.functions.numbers import finite, literal
 from shoptrail.functions.vectors import length
-from shoptrail.operators.quantiles import Summary, exact_quantiles, summarise
-from shoptrail.operators.shaping import long_form, top
+from shoptrail.operators.quantiles import ColumnStatistics, Summary
+from shoptrail.operators.shaping import top
 from shoptrail.schemas import FEATURES, UNIT_SCORES, Z_SCORES
 from shoptrail.session import side_by_side
 from shoptrail.sources.scratch import materialize
@@ -68,13 +68,11 @@ def fit_scaler(profiles: DataFrame, *, for_new_profiles: bool = True) -> Scaler:
     With ``for_new_profiles=False`` the scaler serves only these profiles, which saves finding the medians
     of features that have no gaps.
     """
-    values = long_form(profiles, FEATURES)
-    summaries = {(feature,): Summary() for feature in FEATURES} | summarise(values)
-    needed = {group: summary for group, summary in summaries.items() if for_new_profiles or summary.missing}
-    found = exact_quantiles(values, needed, [0.5])
-    medians = {feature: found.get((feature,), [0.0])[0] for (feature,) in needed}
+    statistics = ColumnStatistics(profiles, FEATURES)
+    needed = [feature for feature, summary in statistics.summaries.items() if for_new_profiles or summary.missing]
+    medians = dict.fromkeys(needed, 0.0) | statistics.medians(needed)
     means, deviations = {}, {}
-    for (feature,), summary in summaries.items():
+    for feature, summary in statistics.summaries.items():
         means[feature], deviations[feature] = _filled_moments(summary, medians.get(feature, 0.0))
     return Scaler(medians, means, deviations)
 

@@ -15,9 +15,13 @@ from shoptrail.functions import named
 def tally(events: DataFrame, owner: Sequence[str], facets: Sequence[str], **measures: str) -> DataFrame:
     """One row per owner, facet and value, in which the other facets are null.
 
-    It holds the number of ``events``, the ``first_seq`` among them, and any further ``measures``.
+    It holds the number of ``events`` and the ``first_seq`` among them. Every facet covers all of an owner's events,
+    so the further ``measures`` are taken only within the first facet; for the others, their inputs are null.
     """
-    grouped = events.groupingSets([[*owner, facet] for facet in facets], *owner, *facets)
+    facet_of = {name: facets.index(name) if name in facets else 0 for name in events.drop(*owner, "event_seq").columns}
+    copies = events.selectExpr("*", f"explode(sequence(0, {len(facets) - 1})) AS facet")
+    masked = named(**{name: f"IF(facet = {number}, `{name}`, NULL)" for name, number in facet_of.items()})
+    grouped = copies.select(*owner, "event_seq", *masked).groupBy(*owner, *facets)
     return grouped.agg(*named(events="count(*)", first_seq="min(event_seq)", **measures))
 
 

@@ -32,6 +32,7 @@ def plan(spark, generated, settings, capsys):
         ("session_features", 2),
         ("split_returning_users", 2),
         ("category_conversion", 2),
+        ("event_quality_by_file", 2),
     ],
 )
 def test_events_are_scanned_once_in_the_jvm_and_combined_before_every_shuffle(plan, name, shuffles):
@@ -43,6 +44,10 @@ def test_events_are_scanned_once_in_the_jvm_and_combined_before_every_shuffle(pl
     assert not any(re.search("Python|Arrow|Pandas|Join", step) for step in steps)
 
 
+def test_both_sides_of_the_merge_drift_come_from_tallies_of_one_scan(plan):
+    assert "shop_events" not in plan("profile_merge_drift")
+
+
 def test_filters_and_column_choices_reach_the_scan(plan):
     brands = plan("top_brands")
     assert "ReadSchema: struct<event_time:string,brand:string,price:double,user_id:bigint>" in brands

@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from shoptrail.operators import customers, profiles
+from shoptrail.operators import customers, profiles, sales
 from shoptrail.operators.cleaning import clean_events
 from shoptrail.queries import inputs
 from shoptrail.schemas import PROFILES
@@ -82,3 +82,9 @@ def test_rfm_scores_count_only_strictly_worse_buyers(spark, spend, scores):
     raw = raw_events(spark, [{"user_id": user, "price": price} for user, price in enumerate(spend)])
     scored = customers.rfm_scores(clean_events(raw, keep=["event_at"]))
     assert rows(scored, "user_id", "m_score") == list(enumerate(scores))
+
+
+def test_profiles_and_bands_round_extreme_prices_alike(spark):
+    events = clean_events(raw_events(spark, [{"price": 0.00015}, {"price": 1e305}]))
+    assert rows(profiles.user_profiles(events), "min_price", "max_price", "total_spend") == [(0.0002, 1e305, 1e305)]
+    assert rows(sales.price_bucket_stats(events).where("events > 0"), "min_price") == [(0.0002,), (1e305,)]

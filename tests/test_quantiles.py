@@ -35,3 +35,13 @@ def test_too_many_groups_are_refused_rather_than_cut(spark, monkeypatch):
     monkeypatch.setattr(quantiles, "MAX_GROUPS", 2)
     with pytest.raises(ValueError, match="at most 2 groups"):
         quantiles.summarise(small_table(spark, [(name, 1.0) for name in "abc"], COLUMNS))
+
+
+@pytest.mark.parametrize("bins", [2, quantiles.BINS])
+def test_medians_of_columns_equal_numpys(spark, bins):
+    table = np.random.default_rng(0).lognormal(0, 5, size=(9_000, 5))
+    table[:3_000, 1], table[1:, 2], table[:, 3], table[:1, 4] = 1.0, np.nan, np.arange(9_000) % 2, np.nan
+    columns = dict.fromkeys("abcdef", "double")
+    statistics = quantiles.ColumnStatistics(small_table(spark, [(*row, None) for row in table], columns), list(columns))
+    expected = dict(zip(columns, np.nanmedian(table, axis=0)))
+    assert statistics.medians(list(columns), bins) == pytest.approx(expected, rel=1e-15)
