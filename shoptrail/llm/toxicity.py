@@ -26,9 +26,6 @@ FOLDS = 4
 # A word has its full effect once it is this share of a text, so a stray use in a long text counts little.
 FULL_RATE = 1 / 500
 
-# The beginnings of a word count as words too, so that what is learned carries over to its other inflections.
-STEM_BYTES = range(4, 9)
-
 # Each example is shown several times with some of its words hidden. Abusive words come in groups, and this teaches
 # the links that one of them can be enough.
 SHOWINGS = 4
@@ -37,6 +34,8 @@ SHOWN_SHARE = 0.55
 # The G statistic from which a word counts as telling: one in a thousand neutral words would reach it.
 MIN_EVIDENCE = 10.8
 
+_WORD_BITS = 40
+
 # Common English abuse, by kind. These words only sort examples that are already labelled toxic.
 CATEGORY_SEEDS = {
     "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid"),
@@ -56,40 +55,42 @@ def labelled_categories(*names: str) -> dict[str, Column]:
     return {name: F.col(f"labels.{name}").cast("int") == 1 for name in names}
 
 
-class WordRates(NamedTuple):
-    """Each distinct word of each text, with its rate there on a scale that ends at 1."""
+class Uses(NamedTuple):
+    """Each use of a word in some texts."""
 
     rows: np.ndarray
     words: np.ndarray
-    rates: np.ndarray
+    word_counts: np.ndarray
+    """One per text."""
+
+    def where(self, wanted: np.ndarray) -> "Uses":
+        """Some of the uses."""
+        return Uses(self.rows[wanted], self.words[wanted], self.word_counts)
+
+    def within(self, vocabulary: np.ndarray) -> "Uses":
+        """The uses of the vocabulary's words, which are now known by their places in it."""
+        places = pc.index_in(self.words, value_set=pa.array(vocabulary)).fill_null(-1).to_numpy()
+        return self._replace(words=places).where(places >= 0)
+
+    def rates(self, width: int = 1 << _WORD_BITS) -> SparseRows:
+        """Each word's rate in each text, on a scale that ends at 1."""
+        keys = np.sort(self.rows << _WORD_BITS | self.words)
+        runs = arrays.run_bounds(keys)
+        rows, words = np.divmod(keys[runs[:-1]], 1 << _WORD_BITS)
+        rates = np.minimum(np.diff(runs) / self.word_counts[rows] / FULL_RATE, 1)
+        return SparseRows(rows, words, rates, (len(self.word_counts), width))
 
 
-def word_rates(column: pa.Array) -> WordRates:
-    """Words are runs of letters and digits in lower case, and their stems. They are known by 40 bits of a hash."""
+def word_uses(column: pa.Array) -> Uses:
+    """Words are runs of letters and digits in lower case. They are known by their hashes."""
     data, bounds = texts.as_bytes(pc.utf8_lower(column))
     gaps = (data < 0x80) & (data - ord("a") >= 26) & (data - ord("0") >= 10)
     # The UTF-8 lead bytes of Latin-1 punctuation, and of general punctuation and symbols.
     for lead, size in ((0xC2, 2), (0xE2, 3)):
         gaps[np.flatnonzero(data == lead)[:, None] + np.arange(size)] = True
     words = texts.split_words(data, bounds, gaps)
-    rows, hashes = [arrays.owners(words.bounds)], [words.hashes]
-    beginnings, sizes = texts.eight_bytes(data)[words.starts], words.ends - words.starts
-    for size in STEM_BYTES:
-        longer = np.flatnonzero(sizes > size)
-        rows.append(rows[0][longer])
-        hashes.append(arrays.mix(beginnings[longer] << (64 - 8 * size)))
-    keys = np.sort(np.concatenate(rows) << 40 | (np.concatenate(hashes) >> 24).view(np.int64))
-    runs = arrays.run_bounds(keys)
-    keys = keys[runs[:-1]]
-    rates = np.diff(runs) / np.diff(words.bounds)[keys >> 40]
-    return WordRates(keys >> 40, keys & ((1 << 40) - 1), np.minimum(rates / FULL_RATE, 1))
-
-
-def _features(column: pa.Array, vocabulary: np.ndarray) -> SparseRows:
-    rows, words, rates = word_rates(column)
-    places = pc.index_in(words, value_set=pa.array(vocabulary)).fill_null(-1).to_numpy()
-    known = places >= 0
-    return SparseRows(rows[known], places[known], rates[known], (len(column), len(vocabulary)))
+    hashes = (words.hashes >> (64 - _WORD_BITS)).view(np.int64)
+    return Uses(arrays.owners(words.bounds), hashes, np.diff(words.bounds))
 
 
 @dataclass(frozen=True)
@@ -102,7 +103,7 @@ class ToxicityChain:
 
     def probabilities(self, column: pa.Array) -> np.ndarray:
         """A row for each text, with a column for each category."""
-        features, found = _features(column, self.vocabulary), []
+        features, found = word_uses(column).within(self.vocabulary).rates(len(self.vocabulary)), []
         for weights in self.links:
             found.append(predict(features, weights))
             features = features.with_column(found[-1])
@@ -142,21 +143,25 @@ def fit_chain(
     vocabulary = _telling_words(examples, vocabulary_size)
 
     def describe(batch: pa.RecordBatch) -> Iterator[dict]:
-        found = _features(batch["text"], vocabulary)
-        bounds = np.searchsorted(found.rows, np.arange(len(batch) + 1))
-        lists = {"words": found.columns, "rates": found.values}
-        lists = {name: pa.ListArray.from_arrays(bounds, values) for name, values in lists.items()}
-        yield {"doc_id": batch["doc_id"], "fold": batch["fold"], "targets": batch["targets"], **lists}
-
-    schema = "doc_id bigint, fold int, targets array<double>, words array<int>, rates array<float>"
-    table = texts.map_slices(examples, describe, schema).toArrow().sort_by("doc_id")
+        uses = word_uses(batch["text"]).within(vocabulary)
+        lots = uses.words.astype(np.uint64) + arrays.mix(batch["doc_id"].to_numpy().view(np.uint64))[uses.rows]
+        for showing, salt in enumerate(arrays.random_words(SHOWINGS, seed=6)):
+            found = uses.where(arrays.mix(lots ^ salt) < SHOWN_SHARE * 2**64).rates()
+            bounds = np.searchsorted(found.rows, np.arange(len(batch) + 1))
+            yield {
+                **{name: batch[name] for name in ("doc_id", "fold", "targets")},
+                "showing": np.full(len(batch), showing),
+                "words": pa.ListArray.from_arrays(bounds, found.columns),
+                "rates": pa.ListArray.from_arrays(bounds, found.values),
+            }
+
+    schema = "doc_id bigint, showing int, fold int, targets array<double>, words array<int>, rates array<float>"
+    table = texts.map_slices(examples, describe, schema).toArrow()
+    table = table.sort_by([("doc_id", "ascending"), ("showing", "ascending")])
     words, rates, answers = (pc.list_flatten(table[name]).to_numpy() for name in ("words", "rates", "targets"))
     rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["words"]).to_numpy())
-    showings, shown = np.nonzero(np.random.default_rng(0).random((SHOWINGS, len(rows))) < SHOWN_SHARE)
-    shape = (SHOWINGS * len(table), len(vocabulary))
-    features = SparseRows(showings * len(table) + rows[shown], words[shown], rates[shown], shape)
-    answers = np.tile(answers, SHOWINGS).reshape(-1, len(categories))
-    links = fit_links(features, answers, np.tile(table["fold"].to_numpy(), SHOWINGS))
+    features = SparseRows(rows, words, rates, (len(table), len(vocabulary)))
+    links = fit_links(features, answers.reshape(-1, len(categories)), table["fold"].to_numpy())
     return ToxicityChain(tuple(categories), vocabulary, links)
 
 
@@ -177,7 +182,7 @@ def _telling_words(examples: DataFrame, size: int) -> np.ndarray:
     """The words that are most significantly more common in the examples of any category than in the others."""
 
     def tally(batch: pa.RecordBatch) -> Iterator[dict]:
-        rows, words, rates = word_rates(batch["text"])
+        rows, words, rates, _ = word_uses(batch["text"]).rates()
         flagged = batch["flagged"].to_numpy()[rows]
         words, places = np.unique(words, return_inverse=True)
         yield {"word": words, "hits": np.bincount(places, rates * flagged), "uses": np.bincount(places, rates)}

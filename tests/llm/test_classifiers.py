@@ -93,7 +93,12 @@ def test_a_chain_without_examples_drops_nothing(spark):
 
 def test_toxicity_is_accurate_on_held_out_documents(spark):
     table, marks = (queries.table(spark, data_folder("sf0.1"), name) for name in ("documents", "labels"))
-    chain = toxicity.fit_chain(table, marks.where(f"NOT {queries.HELD_OUT}"), toxicity.seeded_categories())
-    held_out = table.join(marks.where(queries.HELD_OUT), "doc_id").withColumn("score", chain.scores()["toxic"])
+
+    def scored_without(third):
+        fold = f"crc32(string(doc_id)) % 3 = {third}"
+        chain = toxicity.fit_chain(table, marks.where(f"NOT {fold}"), toxicity.seeded_categories())
+        return table.join(marks.where(fold), "doc_id").withColumn("score", chain.scores()["toxic"])
+
+    held_out = scored_without(0).union(scored_without(1)).union(scored_without(2))
     flagged = dict(rows(held_out.groupBy("toxic").agg(F.expr("avg(int(score > 0.5))"))))
     assert flagged[0] < 0.005 and flagged[1] > 0.93
