@@ -29,6 +29,7 @@ PAIRS_IN_MEMORY = 1 << 12
 
 _LOW_HALF = (1 << 32) - 1
 _RANGE = ["doc_id", "first", "last"]
+_ROLES = ("copy", "source", "hidden")
 
 
 @dataclass(frozen=True)
@@ -117,11 +118,12 @@ def find_passages(documents: DataFrame, settings: Settings = Settings()) -> Data
     pairs = candidates.where("source_id IS NOT NULL")
     pairs = pairs.selectExpr("*", "first + shift AS source_first", "last + shift AS source_last")
     source_range = ["source_id", "source_first", "source_last"]
-    excerpts = _excerpts(corpus, candidates.select(_RANGE).union(pairs.select(source_range)), settings)
+    ranges = candidates.selectExpr(*_RANGE, "IF(source_id IS NULL, 'hidden', 'copy') AS role")
+    excerpts = _excerpts(corpus, ranges.union(pairs.selectExpr(*source_range, "'source'")), settings)
+    copies, sources, hidden = (excerpts.where(f"role = '{role}'").drop("role") for role in _ROLES)
 
-    sources = excerpts.select(*_RANGE, "text").toDF(*source_range, "source_text")
-    verified = scratch_table(_verify(pairs.join(excerpts, _RANGE).join(sources, source_range), settings), "verified")
-    hidden = excerpts.join(candidates.where("source_id IS NULL"), _RANGE, "left_semi")
+    sources = sources.select(*_RANGE, "text").toDF(*source_range, "source_text")
+    verified = scratch_table(_verify(pairs.join(copies, _RANGE).join(sources, source_range), settings), "verified")
     whole = _match_whole(hidden, verified.where("verbatim"), settings)
     return _stretches(verified.drop("verbatim").unionByName(whole), settings)
 
@@ -210,7 +212,7 @@ def _overlaps(opens_group: np.ndarray, first: np.ndarray, last: np.ndarray, time
 
 
 def _excerpts(corpus: DataFrame, ranges: DataFrame, settings: Settings) -> DataFrame:
-    """The text of each distinct range of passages."""
+    """The text of each distinct range of passages, for each ``role`` in which it is wanted."""
 
     def cut(batch: pa.RecordBatch) -> Iterator[dict]:
         data, words = texts.as_bytes(batch["text"])[0], texts.plain_words(batch["text"])
@@ -221,12 +223,13 @@ def _excerpts(corpus: DataFrame, ranges: DataFrame, settings: Settings) -> DataF
         starts = words.starts[words.bounds[rows] + first]
         ends = words.ends[words.bounds[rows] + last + settings.passage_words - 1]
         keys = {name: batch[name].take(rows) for name in ("doc_id", "doc_key")}
+        keys["role"] = wanted.field("role").filter(fits)
         yield {**keys, "first": first, "last": last, "text": [data[a:b].tobytes() for a, b in zip(starts, ends)]}
 
-    wanted = ranges.groupBy("doc_id").agg(*named(ranges="collect_set(struct(first, last))"))
+    wanted = ranges.groupBy("doc_id").agg(*named(ranges="collect_set(struct(first, last, role))"))
     named_texts = corpus.join(postings.splittable(wanted), "doc_id").groupBy("doc_id")
     named_texts = named_texts.agg(*named(text="max(text)", ranges="first(ranges)"))
-    schema = "doc_id bigint, doc_key bigint, first int, last int, text string"
+    schema = "doc_id bigint, doc_key bigint, role string, first int, last int, text string"
     return scratch_table(texts.map_slices(named_texts.select("*", texts.doc_key()), cut, schema), "excerpts")
 
 
