@@ -67,7 +67,8 @@ class SetComparer:
     def __init__(self, column: pa.Array, width: int, coordinates: int, similarity: float):
         hashes, self._bounds = shingle_sets(column, width)
         self._signatures = signatures(hashes, self._bounds, coordinates)
-        self._threshold, self._ratio = match_threshold(similarity, coordinates), Fraction(str(similarity))
+        self._threshold = match_threshold(similarity, coordinates)
+        self._ratio = Fraction(similarity).limit_denominator()
         self._shingles = pa.array(hashes).dictionary_encode().indices.to_numpy()
         holders = np.bincount(self._shingles)
         self._sizes = np.diff(self._bounds)
