@@ -6,6 +6,7 @@ random-looking value that few hold is probably live. Only built-in Spark functio
 """
 
 from collections.abc import Sequence
+import string
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -39,6 +40,9 @@ KINDS = {**BASE_KINDS, "opaque": Kind(r"(?<![\w+-])(?=[A-Za-z+_-]*+[0-9])[\w+-]{
 # What documentation puts where a credential belongs.
 PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|redacted|your|xxxx|12345678|abcdefgh"
 
+# A random value of the least length has about this many.
+MIN_DISTINCT_CHARACTERS = 7
+
 EXAMPLE_OWNERS = 3
 EXAMPLE_REPOSITORIES = 5
 
@@ -125,7 +129,8 @@ def _matches_of(name: str, kind: Kind) -> Column:
 
 def _looks_live(value: Column) -> Column:
     mixed = (value.rlike("[0-9]") & value.rlike("[A-Za-z]")) | value.startswith("AKIA")
-    return mixed & ~value.rlike(PLACEHOLDER) & (F.size(F.array_distinct(F.split(value, ""))) >= 7)
+    unused = F.length(F.call_function("translate", F.lit(string.printable), value, F.lit("")))
+    return mixed & ~value.rlike(PLACEHOLDER) & (len(string.printable) - unused >= MIN_DISTINCT_CHARACTERS)
 
 
 def with_findings(documents: DataFrame, findings: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
