@@ -1,11 +1,12 @@
 """Connected components of an undirected graph, by contraction until no edge is left.
 
-Every step merges each node into its lowest neighbour, or itself. Every other step ranks the nodes by a fresh
+Every step merges each node into its lowest neighbour, or itself. Every third step ranks the nodes by a fresh
 hash, which removes a constant share of them however long the chains are (Bögeholz, Brand and Todor,
 "In-database connected component analysis", 2020). Between steps each task replaces its own edges by stars
 around their lowest nodes, and the steps that rank nodes by number collapse those stars at once.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shoptrail.functions import named
-from shoptrail.operators.skew import spread_join
+from shoptrail.operators.skew import ROWS_PER_LANE, spread_join
 from shoptrail.sources.scratch import materialize
 
 EDGES_IN_MEMORY = 1_000_000
@@ -50,28 +51,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after one of its nodes. A node whose only edges lead to itself or to null has no row.
     """
     # Edges that a retried task would choose differently must be fixed before a shuffle can mix two attempts.
-    edges = materialize(edges)
+    edges = materialize(edges.where("a != b"))
     contractions = []
-    while not (edges := _simplified(edges)).isEmpty():
-        rank = f"xxhash64(other, {len(contractions)})" if len(contractions) % 2 else "other"
-        ends = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-        merges = materialize(ends.groupBy("node").agg(*named(target=f"min_by(other, {rank})")))
-        contractions.append(merges)
-        # Only the centres of stars, in column b, can be hot: a leaf has one edge per task.
-        edges = spread_join(edges, merges.selectExpr("node AS b", "target AS merged_b"), "b")
-        edges = edges.join(merges.withColumnRenamed("node", "a"), "a").selectExpr("target AS a", "merged_b AS b")
-
-    components = (contractions.pop() if contractions else edges).toDF("node", "component")
-    for merges in reversed(contractions):
-        expanded = spread_join(merges, components.withColumnRenamed("node", "target"), "target", "left")
-        components = materialize(expanded.selectExpr("node", "coalesce(component, target) AS component"))
+    while remaining := edges.count():
+        # The graph shrinks with every step, and the number of tasks follows it down to one per core.
+        tasks = max(edges.sparkSession.sparkContext.defaultParallelism, math.ceil(remaining / EDGES_IN_MEMORY))
+        stars = materialize(edges.coalesce(tasks).mapInArrow(_stars, "a bigint, b bigint"))
+        rank = f"xxhash64(other, {len(contractions)})" if len(contractions) % 3 == 2 else "other"
+        ends = stars.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
+        merges = materialize(ends.groupBy("node").agg(*named(target=f"min_by(other, {rank})")).coalesce(tasks))
+        contractions.append((merges, remaining, tasks))
+        for end, other_end in ("ab", "ba"):
+            relabelled = _join(stars, remaining, merges.withColumnRenamed("node", end), end)
+            stars = relabelled.selectExpr(f"target AS {end}", other_end).coalesce(tasks)
+        edges = stars.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        edges = materialize(edges.distinct().coalesce(tasks))
+
+    components = (contractions.pop()[0] if contractions else edges).toDF("node", "component")
+    for merges, remaining, tasks in reversed(contractions):
+        expanded = _join(merges, 2 * remaining, components.withColumnRenamed("node", "target"), "target", "left")
+        expanded = expanded.selectExpr("node", "coalesce(component, target) AS component")
+        components = materialize(expanded.coalesce(tasks))
     return components
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    """Edges that connect the same nodes. They are fixed, because a retried task might choose other ones."""
-    distinct = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    return materialize(distinct.mapInArrow(_stars, "a bigint, b bigint"))
+def _join(rows: DataFrame, most_rows: int, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """:func:`spread_join`, without its search for hot keys where there are too few rows to make one."""
+    return rows.join(lookup, key, how) if most_rows <= ROWS_PER_LANE else spread_join(rows, lookup, key, how)
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,8 @@ Whatever is kept there survives the loss of any executor.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,18 +44,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like :func:`materialize`, for large results: they are compressed, and readers scan only the columns they use.
-
-    Spark releases the shuffle files behind the rows as soon as the table is written.
-    """
-    spark = rows.sparkSession
-    location = f"{scratch_folder(spark, purpose)}/rows"
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees an action's shuffle files as soon as it ends. Meant for results that are saved."""
     before = spark.conf.get(RELEASE_SHUFFLES_SETTING)
     spark.conf.set(RELEASE_SHUFFLES_SETTING, "true")
     try:
-        rows.write.parquet(location)
+        yield
     finally:
         if before != "true":
             spark.conf.set(RELEASE_SHUFFLES_SETTING, before)
+
+
+def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, for large results: they are compressed, and readers scan only the columns they use."""
+    spark = rows.sparkSession
+    location = f"{scratch_folder(spark, purpose)}/rows"
+    with releasing_shuffles(spark):
+        rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
