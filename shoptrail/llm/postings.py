@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm import arrays
-from shoptrail.sources.scratch import scratch_table
+from shoptrail.sources.scratch import materialize, releasing_shuffles
 
 
 def splittable(totals: DataFrame) -> DataFrame:
@@ -14,7 +14,8 @@ def splittable(totals: DataFrame) -> DataFrame:
     Spark splits the large partitions of a join only if it shuffles both sides for that join. It would not shuffle
     the direct result of an aggregation again.
     """
-    return scratch_table(totals, "totals")
+    with releasing_shuffles(totals.sparkSession):
+        return materialize(totals.select("*"))
 
 
 def local_repeats(keys: np.ndarray) -> np.ndarray:
