@@ -118,7 +118,7 @@ def test_drop_folders_go_on_past_what_they_cannot_read(spark, tmp_path, workspac
 
 def test_validation_accounts_for_every_line_and_quarantines_it_unchanged(spark, tmp_path, workspace, settings):
     settings("spark.sql.files.maxPartitionBytes", 200)
-    folder, broken = tmp_path / "shop", csv_line(brand=' "x')
+    folder, broken = tmp_path / "shop", csv_line(brand='"x ')
     write_lines(folder / "a.csv", HEADER, HEADER, csv_line(), "", csv_line(price=0), broken, HEADER)
     write_lines(folder / "b.csv", "user_id,price", "1,2")
     write_lines(folder / "c.csv", "", HEADER)
