@@ -92,6 +92,10 @@ WORKED_OUT = {
         "true",
         [(0, "acme", 2, 20, 1 / 21, 26 / 21), (0, "zeta", 1, 400, 20 / 21, 104 / 105), (1, "zeta", 1, 100, 1, 1.04)],
     ),
+    "segment_monthly_sales": (
+        "true",
+        [(-1, "2019-11", 1, 80), (0, "2019-10", 2, 20), (0, "2019-11", 1, 400), (1, "2019-10", 1, 100)],
+    ),
     "segment_migration": ("true", [(None, 10, "new", 1), (10, 10, "stayed", 2), (20, None, "lapsed", 2)]),
     "segment_similarity": ("pairs > 0", [(0, 1, 3, -1 / 3), (1, 0, 3, -1 / 3), (1, 1, 6, -1 / 3)]),
     "segment_radar": ("segment <= 1", [(0, "Seg 0", -3 * STEP, *[0] * 7), (1, "Seg 1", STEP, *[0] * 7)]),

@@ -201,6 +201,19 @@ def test_a_heavy_buyers_products_are_not_copied_to_every_list(spark):
     assert recommendations.supports(voices, bought, max_depth=69).count() == 500 * 5
 
 
+def test_the_backtest_counts_hits_among_the_first_places(spark):
+    columns = {"user_id": "bigint", "product_id": "bigint"}
+    history = small_table(spark, [(0, 1), (1, 1), (1, 7), (8, 1), (8, 2), (9, 2)], columns)
+    later = small_table(spark, [(0, 7), (1, 7), (2, 1), (9, 1)], columns)
+    lists = neighbours.neighbour_lists(vectors(spark, [[1], [2], [-1]]))
+    assert rows(recommendations.backtest(lists, history, later, count=2)) == [
+        ("neighbours", 1, 2, 1, 1, 1, 0.5),
+        ("neighbours", 2, 2, 1, 1, 1, 0.5),
+        ("popular", 1, 2, 2, 1, 1, 0.5),
+        ("popular", 2, 2, 4, 2, 2, 1.0),
+    ]
+
+
 def test_related_products_equal_brute_force_when_some_visits_are_long(spark):
     random = np.random.default_rng(0)
     seen = random.random((30, 50)) < random.choice([0.04, 0.5], (30, 1), p=[0.85, 0.15])
