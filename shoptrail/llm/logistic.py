@@ -6,7 +6,9 @@ import numpy as np
 
 RIDGE = 0.05
 NEWTON_STEPS = 50
-TOLERANCE = 1e-4
+
+# Fitting ends once a step has lowered the loss by less than this share of it.
+TOLERANCE = 1e-6
 
 
 class SparseRows(NamedTuple):
@@ -37,24 +39,26 @@ def predict(features: SparseRows, weights: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -features.times(weights) - weights[-1]))
 
 
-def fit_logistic(features: SparseRows, target: np.ndarray, chosen: np.ndarray, ridge: float = RIDGE) -> np.ndarray:
-    """The weights that fit the ``chosen`` rows, by damped Newton steps that conjugate gradients solve."""
+def fit_logistic(features: SparseRows, target: np.ndarray, counts: np.ndarray, ridge: float = RIDGE) -> np.ndarray:
+    """The weights for rows that occur ``counts`` times, by damped Newton steps that conjugate gradients solve."""
     design = features.with_column(np.ones(features.shape[0]))
 
     def loss(weights: np.ndarray) -> float:
         margins = design.times(weights)
-        return (np.logaddexp(0, margins) - target * margins)[chosen].sum() + ridge / 2 * weights @ weights
+        return (np.logaddexp(0, margins) - target * margins) @ counts + ridge / 2 * weights @ weights
 
     weights = np.zeros(design.shape[1])
     for _ in range(NEWTON_STEPS):
         fitted = predict(features, weights)
-        gradient = design.transposed_times((fitted - target) * chosen) + ridge * weights
-        if np.abs(gradient).max() < TOLERANCE:
+        gradient = design.transposed_times((fitted - target) * counts) + ridge * weights
+        if not gradient.any():
             break
-        step, before = _newton_step(design, fitted * (1 - fitted) * chosen, ridge, gradient), loss(weights)
+        step, before = _newton_step(design, fitted * (1 - fitted) * counts, ridge, gradient), loss(weights)
         while loss(weights - step) > before:
             step /= 2
         weights -= step
+        if step @ gradient < TOLERANCE * before:
+            break
     return weights
 
 

@@ -34,6 +34,9 @@ SHOWN_SHARE = 0.55
 # The G statistic from which a word counts as telling: one in a thousand neutral words would reach it.
 MIN_EVIDENCE = 10.8
 
+# It must also raise the odds of abuse by this factor. Among many examples even everyday words differ significantly.
+MIN_ODDS_RATIO = 3
+
 _WORD_BITS = 40
 
 # Common English abuse, by kind. These words only sort examples that are already labelled toxic.
@@ -145,35 +148,40 @@ def fit_chain(
     def describe(batch: pa.RecordBatch) -> Iterator[dict]:
         uses = word_uses(batch["text"]).within(vocabulary)
         lots = uses.words.astype(np.uint64) + arrays.mix(batch["doc_id"].to_numpy().view(np.uint64))[uses.rows]
-        for showing, salt in enumerate(arrays.random_words(SHOWINGS, seed=6)):
+        for salt in arrays.random_words(SHOWINGS, seed=6):
             found = uses.where(arrays.mix(lots ^ salt) < SHOWN_SHARE * 2**64).rates()
             bounds = np.searchsorted(found.rows, np.arange(len(batch) + 1))
             yield {
-                **{name: batch[name] for name in ("doc_id", "fold", "targets")},
-                "showing": np.full(len(batch), showing),
+                "fold": batch["fold"],
+                "targets": batch["targets"],
                 "words": pa.ListArray.from_arrays(bounds, found.columns),
                 "rates": pa.ListArray.from_arrays(bounds, found.values),
             }
 
-    schema = "doc_id bigint, showing int, fold int, targets array<double>, words array<int>, rates array<float>"
-    table = texts.map_slices(examples, describe, schema).toArrow()
-    table = table.sort_by([("doc_id", "ascending"), ("showing", "ascending")])
+    # Most clean examples have no telling word and so look alike. Only their number is fetched.
+    schema = "fold int, targets array<double>, words array<int>, rates array<float>"
+    described = texts.map_slices(examples, describe, schema)
+    table = described.groupBy(described.columns).count().withColumn("order", F.xxhash64("*")).toArrow().sort_by("order")
     words, rates, answers = (pc.list_flatten(table[name]).to_numpy() for name in ("words", "rates", "targets"))
     rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["words"]).to_numpy())
     features = SparseRows(rows, words, rates, (len(table), len(vocabulary)))
-    links = fit_links(features, answers.reshape(-1, len(categories)), table["fold"].to_numpy())
+    answers = answers.reshape(-1, len(categories))
+    links = fit_links(features, answers, table["fold"].to_numpy(), table["count"].to_numpy())
     return ToxicityChain(tuple(categories), vocabulary, links)
 
 
-def fit_links(features: SparseRows, targets: np.ndarray, folds: np.ndarray) -> tuple[np.ndarray, ...]:
+def fit_links(
+    features: SparseRows, targets: np.ndarray, folds: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, ...]:
     """The weights for each column of ``targets``, given the out-of-fold probabilities of the columns before it."""
     links = []
     for target in targets.T:
-        links.append(fit_logistic(features, target, np.ones(len(target), dtype=bool)))
+        links.append(fit_logistic(features, target, counts))
         if len(links) < targets.shape[1]:
             unseen = np.zeros(len(target))
             for fold in np.unique(folds):
-                unseen[folds == fold] = predict(features, fit_logistic(features, target, folds != fold))[folds == fold]
+                weights = fit_logistic(features, target, counts * (folds != fold))
+                unseen[folds == fold] = predict(features, weights)[folds == fold]
             features = features.with_column(unseen)
     return tuple(links)
 
@@ -194,6 +202,7 @@ def _telling_words(examples: DataFrame, size: int) -> np.ndarray:
     evidence = (
         f"round(2 * (hits * ln(hits / uses / {share}D) + coalesce(misses * ln(misses / uses / {1 - share}D), 0)), 6)"
     )
-    telling = totals.where(f"hits > uses * {share}D").selectExpr("word", f"{evidence} AS evidence")
+    telling = totals.where(f"hits > misses * {MIN_ODDS_RATIO * share / (1 - share)}D")
+    telling = telling.selectExpr("word", f"{evidence} AS evidence")
     best = telling.where(f"evidence >= {MIN_EVIDENCE}").orderBy(F.desc("evidence"), "word").limit(size)
     return np.array([word for word, _ in best.collect()], np.int64)

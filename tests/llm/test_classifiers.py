@@ -67,8 +67,8 @@ def test_logistic_regression_reaches_its_optimum_on_the_chosen_rows():
 def test_a_link_trusts_an_earlier_one_only_as_far_as_it_generalises():
     target, folds = np.random.default_rng(0).integers(2, size=400) * 1.0, np.arange(400) % 4
     targets = np.column_stack([target, target])
-    memorised = toxicity.fit_links(sparse(np.eye(400)), targets, folds)[1][-2]
-    learned = toxicity.fit_links(sparse(target[:, None]), targets, folds)[1][-2]
+    memorised = toxicity.fit_links(sparse(np.eye(400)), targets, folds, np.ones(400))[1][-2]
+    learned = toxicity.fit_links(sparse(target[:, None]), targets, folds, np.ones(400))[1][-2]
     assert learned > 3 and memorised < 0.5
 
 
