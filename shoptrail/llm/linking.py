@@ -60,7 +60,7 @@ def link_lists(
         return edges
 
     keys = ["leader", "doc_key", "doc_id"]
-    crowds = scratch_table(first.join(crowded, "leader").dropDuplicates(keys).join(members, keys), "crowds")
+    crowds = scratch_table(members.join(crowded, "leader").join(first.dropDuplicates(keys), keys), "crowds")
     loose, core = (f"ceil(sum(if({test}, weight, 0)) / {block_weight})" for test in ("NOT in_core", "in_core"))
     dealt = crowds.join(splittable(crowds.groupBy("leader").agg(*named(loose=loose, core=core))), "leader")
     dealt = dealt.where("loose > 0").selectExpr(
