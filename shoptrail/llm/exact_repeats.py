@@ -3,8 +3,8 @@
 One suffix array of a whole corpus would be many times its size. Instead, each suffix is filed under an anchor: the
 lowest hash of any gram within its first ``min_bytes``. Suffixes that agree on that many bytes have the same anchor,
 so each anchor has a suffix array of its own, and the many anchors that occur once need none. Consecutive suffixes
-mostly share their anchor and travel as one segment of text. Equal segments are sorted only once, and the segments
-of an anchor that is still too heavy for a task are filed again under longer grams. The result is exact.
+mostly share their anchor and form one segment of text. Of equal segments only the first travels and is sorted, and
+the segments of an anchor that is still too heavy for a task are filed again under longer grams. The result is exact.
 """
 
 from collections.abc import Iterator
@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 
 from shoptrail.functions import named
@@ -23,7 +24,9 @@ from shoptrail.sources.scratch import scratch_table
 MIN_BYTES = 400
 ANCHOR_BYTES = 1 << 19
 
-_PLACE = "struct(doc_id, doc_key, start)"
+# A piece is a text or a segment of one, known by the offset at which it begins there.
+_PIECE = ["doc_id", "doc_key", "piece"]
+_PLACE = "struct(doc_id, doc_key, start, piece)"
 
 
 class Segments(NamedTuple):
@@ -79,13 +82,12 @@ def find_repeats(
         raise ValueError("min_bytes must be at least 1")
     gram = -(-min_bytes // 3)
     suspects = _suspects(texts.keyed(documents), min_bytes, gram)
-    pieces = suspects.selectExpr("doc_id", "doc_key", "0L AS start", "binary(text) AS data", "anchors")
+    pieces = suspects.selectExpr("doc_id", "doc_key", "0L AS piece", "binary(text) AS data", "anchors")
     removals = []
     while True:
         segments = _segments(pieces, min_bytes, gram)
-        variants = segments.groupBy("anchor", "digest", "size").agg(
-            *named(first=f"min({_PLACE})", copies="count(*)", periodic="every(periodic)", data="first(data)")
-        )
+        variants = segments.groupBy("anchor", "digest", "size")
+        variants = variants.agg(*named(first=f"min({_PLACE})", copies="count(*)", periodic="every(periodic)"))
         variants = scratch_table(variants, "distinct-segments")
         copies = segments.join(variants.where("copies > 1").select("anchor", "digest", "first"), ["anchor", "digest"])
         copies = copies.where(f"{_PLACE} != first") if keep_first else copies
@@ -94,7 +96,7 @@ def find_repeats(
         heavy = f"sum(size) > {anchor_bytes} AND {gram < min_bytes}"
         loads = variants.groupBy("anchor").agg(*named(may_match="count(*) > 1 OR any(periodic)", heavy=heavy))
         loads = postings.splittable(loads.where("may_match"))
-        pieces = variants.join(loads, "anchor").select("anchor", "first.*", "data", "heavy")
+        pieces = _fetch(pieces, variants.join(loads, "anchor").select("first.*", "size", "anchor", "heavy"))
         removals.append(_previous_factors(pieces.where("NOT heavy"), min_bytes, keep_first))
         if loads.where("heavy").isEmpty():
             return _cut_out(suspects, reduce(DataFrame.union, removals))
@@ -128,20 +130,46 @@ def _segments(pieces: DataFrame, min_bytes: int, gram: int) -> DataFrame:
         if "anchors" in batch.schema.names:
             wanted = np.isin(found.anchors, batch["anchors"].flatten().to_numpy())
             found = Segments(*(values[wanted] for values in found))
-        for first, last in arrays.even_groups(arrays.bounds_of(found.sizes), texts.SLICE_BYTES):
-            rows, starts, sizes, anchors, periodic = (values[first:last] for values in found)
-            yield {
-                "anchor": anchors,
-                "periodic": periodic,
-                "doc_id": batch["doc_id"].take(rows),
-                "doc_key": batch["doc_key"].take(rows),
-                "start": batch["start"].to_numpy()[rows] + starts - bounds[rows],
-                "data": texts.as_binary(data[arrays.ranges(starts, sizes)], arrays.bounds_of(sizes)),
-            }
-
-    schema = "anchor bigint, periodic boolean, doc_id bigint, doc_key bigint, start bigint, data binary"
-    segments = texts.map_slices(pieces, cut, schema, texts.SLICE_BYTES // 4, "data")
-    return scratch_table(segments.selectExpr("*", "length(data) AS size", "unhex(md5(data)) AS digest"), "segments")
+        ends = (found.starts + found.sizes).tolist()
+        yield {
+            **{name: batch[name].take(found.rows) for name in _PIECE},
+            "start": (batch["piece"].to_numpy() - bounds[:-1])[found.rows] + found.starts,
+            "size": found.sizes,
+            "anchor": found.anchors,
+            "periodic": found.periodic,
+            "digest": [xxhash.xxh3_128_digest(data[start:end]) for start, end in zip(found.starts.tolist(), ends)],
+        }
+
+    schema = "doc_id bigint, doc_key bigint, piece bigint, start bigint, size int, anchor bigint, periodic boolean"
+    segments = texts.map_slices(pieces, cut, f"{schema}, digest binary", texts.SLICE_BYTES // 4, "data")
+    return scratch_table(segments, "segments")
+
+
+def _fetch(pieces: DataFrame, segments: DataFrame) -> DataFrame:
+    """Some segments of the pieces, as pieces of their own that keep their ``anchor`` and whether it is ``heavy``."""
+
+    def cut(batch: pa.RecordBatch) -> Iterator[dict]:
+        (data, bounds), wanted = texts.as_bytes(batch["data"]), batch["wanted"].flatten()
+        rows, sizes = batch["wanted"].value_parent_indices().to_numpy(), wanted.field("size").to_numpy()
+        starts = (bounds[:-1] - batch["piece"].to_numpy())[rows] + wanted.field("start").to_numpy()
+        yield {
+            **{name: batch[name].take(rows) for name in ("doc_id", "doc_key")},
+            **{name: wanted.field(name) for name in ("anchor", "heavy")},
+            "piece": wanted.field("start"),
+            "data": [data[start : start + size].tobytes() for start, size in zip(starts.tolist(), sizes.tolist())],
+        }
+
+    wanted = segments.groupBy(_PIECE).agg(*named(wanted="collect_list(struct(start, size, anchor, heavy))"))
+    holders = _join_once(pieces.select(*_PIECE, "data"), wanted, "piece")
+    schema = "doc_id bigint, doc_key bigint, piece bigint, anchor bigint, heavy boolean, data binary"
+    return scratch_table(texts.map_slices(holders, cut, schema, column="data"), "pieces")
+
+
+def _join_once(rows: DataFrame, details: DataFrame, *also: str) -> DataFrame:
+    """The join by document, of one of any repeated rows. The same keys serve both steps, so the rows move once."""
+    keys, plain_id = ["doc_key", "plain_id", *also], "coalesce(doc_id, 0) AS plain_id"
+    single = rows.selectExpr("*", plain_id).dropDuplicates(keys)
+    return single.join(details.selectExpr("*", plain_id).drop("doc_id"), keys).drop("plain_id")
 
 
 def _previous_factors(segments: DataFrame, min_bytes: int, keep_first: bool) -> DataFrame:
@@ -159,11 +187,11 @@ def _previous_factors(segments: DataFrame, min_bytes: int, keep_first: bool) ->
             places = starts[repeated] + np.searchsorted(bounds, starts[repeated], "right") - 1
             first, last = arrays.stretches(places)
             rows = np.searchsorted(bounds + np.arange(len(bounds)), first, "right") - 1
-            origins = batch["start"].to_numpy()[rows] - bounds[rows] - rows
+            origins = batch["piece"].to_numpy()[rows] - bounds[rows] - rows
             keys = {name: batch[name].take(rows) for name in ("doc_id", "doc_key")}
             yield {**keys, "start": origins + first, "end": origins + last + min_bytes}
 
-    ordered = segments.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "doc_key", "start")
+    ordered = segments.repartition("anchor").sortWithinPartitions("anchor", *_PIECE)
     schema = "doc_id bigint, doc_key bigint, start bigint, end bigint"
     return texts.map_partitions(ordered, search, schema, texts.SLICE_BYTES // 8, "data")
 
@@ -193,6 +221,6 @@ def _cut_out(suspects: DataFrame, removals: DataFrame) -> DataFrame:
         }
 
     ranges = removals.groupBy("doc_id", "doc_key").agg(*named(ranges="collect_set(struct(start, end))"))
-    changed = texts.join_by_document(suspects.drop("anchors").dropDuplicates(["doc_id", "doc_key"]), ranges)
+    changed = _join_once(suspects.drop("anchors"), postings.splittable(ranges))
     schema = "doc_id bigint, doc_key bigint, spans array<struct<start: bigint, end: bigint>>, n_removed bigint"
     return texts.map_slices(changed, cut, f"{schema}, kept binary, text string")
