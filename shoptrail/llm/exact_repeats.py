@@ -81,7 +81,7 @@ def find_repeats(
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
     gram = -(-min_bytes // 3)
-    suspects = _suspects(texts.keyed(documents), min_bytes, gram)
+    suspects = _suspects(postings.in_repeatable_order(texts.keyed(documents)), min_bytes, gram)
     pieces = suspects.selectExpr("doc_id", "doc_key", "0L AS piece", "binary(text) AS data", "anchors")
     removals = []
     while True:

@@ -113,7 +113,7 @@ def find_passages(documents: DataFrame, settings: Settings = Settings()) -> Data
     of the stretch's passages. Texts shorter than a passage and rows without an id have none. Rows that share an id
     are one document, for which the greatest of their texts stands.
     """
-    corpus = texts.id_and_text(documents).where("doc_id IS NOT NULL")
+    corpus = postings.in_repeatable_order(texts.id_and_text(documents).where("doc_id IS NOT NULL"))
     candidates = scratch_table(_join_intervals(_with_earliest(_windows(corpus, settings)), settings), "candidates")
     pairs = candidates.where("source_id IS NOT NULL")
     pairs = pairs.selectExpr("*", "first + shift AS source_first", "last + shift AS source_last")
@@ -124,7 +124,7 @@ def find_passages(documents: DataFrame, settings: Settings = Settings()) -> Data
 
     sources = sources.select(*_RANGE, "text").toDF(*source_range, "source_text")
     verified = scratch_table(_verify(pairs.join(copies, _RANGE).join(sources, source_range), settings), "verified")
-    whole = _match_whole(hidden, verified.where("verbatim"), settings)
+    whole = _match_whole(whole_passages(hidden, verified.where("verbatim"), settings))
     return _stretches(verified.drop("verbatim").unionByName(whole), settings)
 
 
@@ -261,8 +261,8 @@ def _verify(pairs: DataFrame, settings: Settings) -> DataFrame:
     return texts.map_slices(pairs, verify, f"{schema}, similarity double, verbatim boolean")
 
 
-def _match_whole(excerpts: DataFrame, settled: DataFrame, settings: Settings) -> DataFrame:
-    """The verbatim repeats among those passages of the excerpts that are in no ``settled`` range."""
+def whole_passages(excerpts: DataFrame, settled: DataFrame, settings: Settings) -> DataFrame:
+    """A posting, under the hash of all its words, for each passage of the excerpts that is in no ``settled`` range."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in texts.whole_groups(batches, "doc_id"):
@@ -286,7 +286,11 @@ def _match_whole(excerpts: DataFrame, settled: DataFrame, settings: Settings) ->
 
     both = excerpts.unionByName(settled.select(*_RANGE, "doc_key", F.lit("").alias("text")))
     schema = "key bigint, doc_id bigint, first int, doc_key bigint, proof bigint, repeat int"
-    posted = texts.map_partitions(both.repartition("doc_id").sortWithinPartitions("doc_id"), post, schema)
+    return texts.map_partitions(both.repartition("doc_id").sortWithinPartitions(*_RANGE, "text"), post, schema)
+
+
+def _match_whole(posted: DataFrame) -> DataFrame:
+    """The verbatim repeats among the :func:`whole_passages`."""
     matches = _with_earliest(posted).where("source.doc_id != doc_id AND source.proof = proof")
     return matches.selectExpr(
         *("doc_id", "doc_key", "source.doc_id AS source_id", "source.first - first AS shift"),

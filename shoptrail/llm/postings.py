@@ -1,11 +1,13 @@
 """Steps on inverted lists in which one key may hold any share of the rows."""
 
+import re
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm import arrays
-from shoptrail.sources.scratch import materialize, releasing_shuffles
+from shoptrail.sources.scratch import materialize, releasing_shuffles, scratch_table
 
 
 def splittable(totals: DataFrame) -> DataFrame:
@@ -18,6 +20,12 @@ def splittable(totals: DataFrame) -> DataFrame:
         return materialize(totals.select("*"))
 
 
+def in_repeatable_order(rows: DataFrame) -> DataFrame:
+    """The rows, saved first if they come out of a shuffle, from which a retried task fetches them in another order."""
+    shuffled = re.search(r"\bExchange\b", rows._jdf.queryExecution().executedPlan().toString())
+    return scratch_table(rows, "ordered-input") if shuffled else rows
+
+
 def local_repeats(keys: np.ndarray) -> np.ndarray:
     """For the keys of one slice: 0 for a key that occurs once there, otherwise which occurrence it is, from 1."""
     order = np.argsort(keys, kind="stable")
@@ -31,7 +39,8 @@ def recurring(postings: DataFrame) -> DataFrame:
     """The postings whose ``key`` occurs more than once, in a single shuffle.
 
     The column ``repeat`` holds the :func:`local_repeats`. Only a key's first posting from each slice goes to the key's
-    own partition. The others are already known to recur, and scatter.
+    own partition. The others are already known to recur, and scatter. A retried task must number them as before, or
+    some would be lost, so they must be made from rows that are fully sorted or :func:`in_repeatable_order`.
     """
     lane = F.when(F.col("repeat") > 1, F.hash(*postings.columns))
     neighbours = Window.partitionBy("key", "lane").orderBy("key")
