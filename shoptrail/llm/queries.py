@@ -24,6 +24,9 @@ TABLES = {
     "benchmark": "item_id bigint, text string",
 }
 
+# The vocabulary of packed sequences, and its id that ends a document.
+SEQUENCE_VOCABULARY, SEQUENCE_END_ID = "word_bpe_49k.json", 1
+
 # The classifiers never learn from this third of the documents, so their accuracy can be measured on it.
 HELD_OUT = "coalesce(crc32(string(doc_id)) % 3 = 1, false)"
 
@@ -93,11 +96,17 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(documents: DataFrame) -> DataFrame:
     """Where each piece of the documents lies in sequences of 4,096 tokens, with a checksum in place of its ids."""
-    pieces = packing.cut_pieces(documents, tokens.vocabulary_file("word_bpe_49k.json"), end_id=1)
+    pieces = packing.cut_pieces(documents, tokens.vocabulary_file(SEQUENCE_VOCABULARY), SEQUENCE_END_ID)
     summed = pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32")
     return packing.pack(summed, packing.group_count(documents))
 
 
+def training_sequences(documents: DataFrame) -> DataFrame:
+    """The documents packed into sequences of 4,096 tokens, as one row per sequence with its ids."""
+    vocabulary = tokens.vocabulary_file(SEQUENCE_VOCABULARY)
+    return packing.assemble(packing.pack_documents(documents, vocabulary, SEQUENCE_END_ID))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The :func:`packing_plan` of all documents."""
     return packing_plan(table(spark, data_dir, "documents"))
