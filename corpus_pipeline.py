@@ -4,12 +4,21 @@ Toxic documents, near duplicates and documents that leak a benchmark are dropped
 is left is packed. Every stage takes ``(spark, docs, sf_dir)``, where the folder holds the labels and the benchmark.
 All but the last return the columns that they were given. A null text counts as empty and passes every filter; the
 operators say what they do with null and repeated ids, and an empty table stays empty.
+
+:func:`run` gives the packing plan. :func:`build`, which is also this file's command line, saves the sequences.
 """
 
+import argparse
+import json
+import sys
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm import decontamination, minhash, queries, secret_scan
+from shoptrail.errors import InputError
+from shoptrail.llm import decontamination, minhash, queries, secret_scan, stages
+from shoptrail.session import session_builder
 from shoptrail.sources.scratch import scratch_table
 
 
@@ -40,6 +49,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return queries.packing_plan(docs)
 
 
+def assemble_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Like :func:`pack_sequences`, but one row per sequence with the token ids themselves."""
+    return queries.training_sequences(docs)
+
+
 STAGES = [
     ("toxicity", drop_toxic),
     ("near_dedup", drop_near_duplicates),
@@ -55,3 +69,27 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def build(spark: SparkSession, data_dir: str, output: str) -> dict[str, dict]:
+    """Save what each filter keeps, and then the training sequences, in ``output``. A stopped build is resumed."""
+    return stages.save_stages(spark, [*STAGES[:-1], ("sequences", assemble_sequences)], data_dir, output)
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run :func:`build`, print each stage's table and row counts, and return the exit code."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--input", required=True, help="the folder with the documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="the folder of all results; finished stages are not repeated")
+    args = parser.parse_args(arguments)
+    try:
+        report = build(session_builder("shoptrail-corpus").getOrCreate(), args.input, args.output)
+    except InputError as error:
+        print(error, file=sys.stderr)
+        return 1
+    print(json.dumps(report, indent=2))
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())
