@@ -1,11 +1,15 @@
 """The corpus pipeline from end to end, and every ready-made corpus job on empty tables."""
 
+import json
 from functools import partial
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from shoptrail.llm import fingerprints, queries
+from shoptrail.errors import InputError, MissingInputError
+from shoptrail.llm import fingerprints, queries, stages, tokens
 from shoptrail.session import side_by_side
 from shoptrail.sources.scratch import scratch_table
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, reworded
@@ -54,6 +58,49 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert rows(packed.where("piece = 0"), "doc_id") == rows(docs, "doc_id")
 
 
+def test_the_command_line_saves_the_token_ids_of_the_documents_that_are_kept(spark, tmp_path, capsys):
+    kept = {n: prose(n, 60) for n in range(5)}
+    given_rows = [(doc_id, text, None, None, None) for doc_id, text in [*kept.items(), (9, prose("item", 25))]]
+    folder = write_tables(spark, tmp_path / "in", documents=given_rows, benchmark=[(1, prose("item", 25))])
+    assert corpus_pipeline.main(["--input", f"{folder}/absent", "--output", f"{tmp_path}/out"]) == 1
+    assert corpus_pipeline.main(["--input", folder, "--output", f"{tmp_path}/out"]) == 0
+    report = json.loads(capsys.readouterr().out)
+    assert [(note["rows_in"], note["rows_out"]) for note in report.values()] == [(6, 6), (6, 6), (6, 5), (5, 5), (5, 1)]
+
+    (sequence,) = stages.read_stage(spark, f"{tmp_path}/out", "sequences").collect()
+    tokenizer = Tokenizer.from_file(tokens.vocabulary_file(queries.SEQUENCE_VOCABULARY))
+    pieces = np.split(np.frombuffer(sequence.ids, "<u4"), sequence.offsets[1:])
+    wanted = {doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for doc_id, text in kept.items()}
+    assert {doc_id: piece.tolist() for doc_id, piece in zip(sequence.doc_ids, pieces)} == wanted
+
+
+def test_a_stopped_build_repeats_only_its_unfinished_stages(spark, tmp_path, nothing):
+    folder = write_tables(spark, tmp_path / "in", documents=[(n, "text", None, None, None) for n in range(9)])
+    output, started = f"{tmp_path}/out", []
+
+    def keeping(name, condition):
+        def stage(session, docs, data_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, stage
+
+    even, small = keeping("even", "doc_id % 2 = 0"), keeping("small", "doc_id < 5")
+    failing = keeping("small", "assert_true(doc_id < 8, 'stopped midway') IS NULL")
+    with pytest.raises(Exception, match="stopped midway"):
+        stages.save_stages(spark, [even, failing], folder, output)
+    with pytest.raises(MissingInputError):
+        stages.read_stage(spark, output, "small")
+
+    report = stages.save_stages(spark, [even, small], f"{folder}/", output)
+    assert started == ["even", "small", "small"]
+    assert [(note["rows_in"], note["rows_out"]) for note in report.values()] == [(9, 5), (5, 3)]
+    assert rows(stages.read_stage(spark, output, "small"), "doc_id") == [(0,), (2,), (4,)]
+    for other_stages, other_folder in ([small], folder), ([even, small], nothing):
+        with pytest.raises(InputError, match="other input"):
+            stages.save_stages(spark, other_stages, other_folder, output)
+
+
 def test_empty_tables_give_empty_results(spark, nothing):
     jobs = [
         corpus_pipeline.run,
