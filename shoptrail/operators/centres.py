@@ -9,11 +9,36 @@ MAX_STEPS = 100
 _TIE = 1e-12
 
 
+def _detours(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each centre and point, by how much their squared distance exceeds the point's least one."""
+    # The squared length of the point is the same for all centres, so it is left out.
+    scores = -2 * centres @ points.T
+    scores += (centres * centres).sum(axis=1)[:, None]
+    scores -= scores.min(axis=0)
+    return scores
+
+
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The number of each point's nearest centre; the lowest among tied ones."""
-    # Squared distances, less the squared length of the point, which is the same for all centres.
-    scores = (centres * centres).sum(axis=1)[:, None] - 2 * centres @ points.T
-    return (scores <= scores.min(axis=0) + _TIE).argmax(axis=0)
+    return (_detours(points, centres) <= _TIE).argmax(axis=0)
+
+
+def reassign(points: np.ndarray, centres: np.ndarray, before: np.ndarray | None) -> tuple[np.ndarray, ...]:
+    """Each point's :func:`nearest` centre, their squared distance, and whether it had another one ``before``, or none.
+
+    By the triangle inequality, a point can have changed only if a second centre is farther from it by at most twice
+    the longest move of any centre. Only those points are labelled a second time.
+    """
+    detours = _detours(points, centres)
+    labels = (detours <= _TIE).argmax(axis=0)
+    gaps = squared_gaps(points, centres.take(labels, axis=0))
+    changed = np.full(len(points), before is None)
+    if before is not None:
+        reach = 2 * np.sqrt(squared_gaps(centres, before).max()) + 2 * np.sqrt(_TIE)
+        rivals = (detours <= reach * (2 * np.sqrt(gaps) + reach)).sum(axis=0, dtype=np.int32)
+        contested = np.flatnonzero(rivals > 1)
+        changed[contested] = labels[contested] != nearest(points.take(contested, axis=0), before)
+    return labels, gaps, changed
 
 
 def squared_gaps(points: np.ndarray, others: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from shoptrail import defaults
 from shoptrail.functions import named
 from shoptrail.functions.vectors import dot, point, squared_distance
-from shoptrail.operators.centres import best_centres, nearest, squared_gaps, sums_by_label
+from shoptrail.operators.centres import best_centres, nearest, reassign, squared_gaps, sums_by_label
 from shoptrail.schemas import FEATURES, Z_SCORES
 from shoptrail.sources.tables import small_table
 
@@ -71,9 +71,7 @@ def _sum_blocks(steps: Sequence[_Step], batches: Iterator[pa.RecordBatch]) -> It
         points = np.frombuffer(block.as_buffer()).reshape(-1, DIMENSIONS)
         values = np.column_stack([np.ones((len(points), 3)), points])
         for total, (centres, before) in zip(totals, steps):
-            labels = nearest(points, centres)
-            values[:, 1] = squared_gaps(points, centres[labels])
-            values[:, 2] = 1 if before is None else labels != nearest(points, before)
+            labels, values[:, 1], values[:, 2] = reassign(points, centres, before)
             total += sums_by_label(values, labels, len(centres))
     flat = np.concatenate(totals).ravel()
     yield pa.record_batch({"slot": np.arange(len(flat)), "total": flat})

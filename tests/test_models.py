@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from shoptrail.operators import classification, kmeans, pca, segments
+from shoptrail.operators.centres import reassign
 from shoptrail.queries import inputs, models
 from shoptrail.schemas import FEATURES, LABELS, Z_SCORES
 from shoptrail.sources.tables import small_table
@@ -23,6 +24,20 @@ def principal_axes(points):
     return centred, axes * signs[:, None], spreads**2 / (len(points) - 1)
 
 
+@pytest.mark.parametrize("move", [0, 1 / 1024, 1 / 16, 2])
+def test_the_points_that_change_centre_are_those_of_two_full_labellings(move):
+    # Coordinates on a grid make many exact ties.
+    draw = np.random.default_rng(0)
+    points, before = (draw.integers(-3, 4, (count, 3)) / 2 for count in (3000, 6))
+    centres = before + move * draw.integers(-1, 2, before.shape)
+    then, now = (np.square(points[:, None] - some).sum(axis=2) for some in (before, centres))
+    labels, gaps, changed = reassign(points, centres, before)
+    np.testing.assert_array_equal(labels, now.argmin(axis=1))
+    np.testing.assert_array_equal(gaps, now.min(axis=1))
+    np.testing.assert_array_equal(changed, now.argmin(axis=1) != then.argmin(axis=1))
+    assert changed.any() == bool(move) and reassign(points, centres, None)[2].all()
+
+
 def test_learned_segments_are_about_as_good_as_the_best_of_ten_runs(spark, data_dir):
     labels = labels_of(models.kmeans_segments(spark, data_dir))
     brute_force.assert_good_segments(by_user(inputs.vectors(spark, data_dir)), labels)
