@@ -9,8 +9,11 @@ agree are verified on their shingle sets.
 
 The earliest holders of a passage's min-hashes may all be unrelated texts that hide its true source. Passages whose
 min-hashes were nearly all seen before are therefore also matched whole, so that no verbatim repeat is ever missed.
+Every passage that still has no source is then compared with all distinct earlier windows of each of its min-hashes.
+A near copy is thus missed only if it shares no min-hash with any of its sources, which ``miss_chance`` bounds.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -27,6 +30,9 @@ from shoptrail.sources.scratch import scratch_table
 
 PAIRS_IN_MEMORY = 1 << 12
 
+# The windows of a frequent min-hash are dealt to blocks of about this size, and every two blocks meet in a task.
+BLOCK_WINDOWS = 1 << 14
+
 _LOW_HALF = (1 << 32) - 1
 _RANGE = ["doc_id", "first", "last"]
 _ROLES = ("copy", "source", "hidden")
@@ -34,18 +40,29 @@ _ROLES = ("copy", "source", "hidden")
 
 @dataclass(frozen=True)
 class Settings:
-    """What counts as a repeated passage, and how many of how many min-hashes must agree to make it a candidate."""
+    """What counts as a repeated passage, and the chance of missing a pair of exactly the least ``similarity``.
+
+    A source on which ``agreeing`` min-hashes agree is tried before all others.
+    """
 
     passage_words: int = 50
     shingle_words: int = 5
     similarity: float = 0.8
-    hashes: int = 4
+    miss_chance: float = 1e-4
     agreeing: int = 2
 
     def __post_init__(self):
+        if not (0 < self.similarity <= 1 and 0 < self.miss_chance < 1):
+            raise ValueError("similarity must be above 0 and at most 1, and miss_chance between 0 and 1")
         if not (1 <= self.shingle_words <= self.passage_words and 1 <= self.agreeing <= self.hashes):
             raise ValueError("A passage must hold a shingle, and from one to all of the hashes must agree")
 
+    @property
+    def hashes(self) -> int:
+        """Enough min-hashes that two similar passages differ in all of them with at most the ``miss_chance``."""
+        needed = math.log(self.miss_chance, 1 - self.similarity) if self.similarity < 1 else 1
+        return max(self.agreeing, math.ceil(needed))
+
     @property
     def span(self) -> int:
         """The shingles of one passage."""
@@ -105,6 +122,69 @@ def _count_distinct(matrix: np.ndarray) -> np.ndarray:
     return 1 + np.count_nonzero(matrix[:, 1:] != matrix[:, :-1], axis=1)
 
 
+class WindowIndex:
+    """The shingles of some windows, which are sorted by tile and then by id. Only those of one tile are compared."""
+
+    def __init__(self, batch: pa.RecordBatch, settings: Settings):
+        shingles, self.bounds = texts.shingles(texts.plain_words(batch["text"]), settings.shingle_words)
+        self._span, self._similarity = settings.span, settings.similarity
+        self.rows, self._counts = arrays.owners(self.bounds), np.diff(self.bounds) - settings.span + 1
+        self.starts = arrays.ranges(self.bounds[:-1], self._counts)
+
+        tiles = batch["tile"].to_numpy()
+        shingles ^= tiles.view(np.uint64)[self.rows]
+        order = np.argsort(shingles, kind="stable")
+        self._lists, self._holders = arrays.run_bounds(shingles[order]), self.rows[order]
+        # For each shingle: its list, how far back it last occurred, and how often lower ids hold it.
+        self._list, self._gaps, self._earlier = np.empty((3, len(order)), np.int32)
+        self._list[order] = lists = arrays.owners(self._lists)
+        self._gaps[order] = np.diff(order, prepend=0)
+        self._gaps[order[self._lists[:-1]]] = self._span
+        documents = arrays.owners(arrays.run_bounds(batch["doc_id"].to_numpy()))
+        runs = arrays.run_bounds(lists << 32 | documents[self._holders])
+        self._earlier[order] = np.repeat(runs[:-1], np.diff(runs)) - self._lists[lists]
+
+        self._sizes = self._distinct(np.ones(len(order), dtype=bool), self._gaps)
+        self._least_size = np.minimum.reduceat(self._sizes[self.starts], arrays.bounds_of(self._counts)[:-1])
+        runs = arrays.run_bounds(tiles)
+        self._least_in_tile = np.repeat(np.minimum.reduceat(self._least_size, runs[:-1]), np.diff(runs))
+
+    def _distinct(self, marked: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+        """How many distinct marked shingles the passage from each place holds."""
+        places = np.flatnonzero(marked)
+        counted_from = np.maximum(places + 1 - np.minimum(gaps[places], self._span), 0)
+        return np.cumsum(np.bincount(counted_from, minlength=len(marked)) - marked) + marked
+
+    def _may_reach(self, shared: np.ndarray, size: np.ndarray, least_size: np.ndarray) -> np.ndarray:
+        return shared / (size + np.maximum(least_size - shared, 0)) >= self._similarity
+
+    def matches(self, starts: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """For each passage that has a source under a lower id: its start, the source's start and their similarity."""
+        seen = self._distinct(self._earlier > 0, self._gaps)[starts]
+        for start in starts[self._may_reach(seen, self._sizes[starts], self._least_in_tile[self.rows[starts]])]:
+            own = start + np.flatnonzero(self._gaps[start : start + self._span] > np.arange(self._span))
+            others, wanted, step = self._shortlist(own), np.sort(self._list[own]), 4
+            while len(others):
+                tried, others, step = others[:step], others[step:], 8 * step
+                lengths = self._counts[tried] + self._span - 1
+                places = arrays.ranges(self.bounds[tried], lengths)
+                lists, begins = self._list[places], places + self._span <= np.repeat(self.bounds[tried + 1], lengths)
+                held = wanted.take(np.searchsorted(wanted, lists), mode="clip") == lists
+                shared, places = self._distinct(held, self._gaps[places])[begins], places[begins]
+                similarities = shared / (len(own) + self._sizes[places] - shared)
+                if similarities[best := similarities.argmax()] >= self._similarity:
+                    yield start, places[best], similarities[best]
+                    break
+
+    def _shortlist(self, own: np.ndarray) -> np.ndarray:
+        """The earlier windows that hold enough of the rarest of these shingles, of which no source can lack all."""
+        rarest = own[np.argsort(self._earlier[own], kind="stable")[: int(len(own) * (1 - self._similarity)) + 2]]
+        holders = self._holders[arrays.ranges(self._lists[self._list[rarest]], self._earlier[rarest])]
+        others, held = np.unique(holders, return_counts=True)
+        shared = len(own) - np.maximum(len(rarest) - held, 0)
+        return others[self._may_reach(shared, len(own), self._least_size[others])]
+
+
 def find_passages(documents: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """The stretches of words in which every passage is nearly one of a document with a lower id.
 
@@ -114,7 +194,9 @@ def find_passages(documents: DataFrame, settings: Settings = Settings()) -> Data
     are one document, for which the greatest of their texts stands.
     """
     corpus = postings.in_repeatable_order(texts.id_and_text(documents).where("doc_id IS NOT NULL"))
-    candidates = scratch_table(_join_intervals(_with_earliest(_windows(corpus, settings)), settings), "candidates")
+    shared = scratch_table(postings.recurring(_windows(corpus, settings)), "shared-windows")
+    later = _with_earliest(shared.drop("variant"))
+    candidates = scratch_table(_join_intervals(later, settings), "candidates")
     pairs = candidates.where("source_id IS NOT NULL")
     pairs = pairs.selectExpr("*", "first + shift AS source_first", "last + shift AS source_last")
     source_range = ["source_id", "source_first", "source_last"]
@@ -125,47 +207,73 @@ def find_passages(documents: DataFrame, settings: Settings = Settings()) -> Data
     sources = sources.select(*_RANGE, "text").toDF(*source_range, "source_text")
     verified = scratch_table(_verify(pairs.join(copies, _RANGE).join(sources, source_range), settings), "verified")
     whole = _match_whole(whole_passages(hidden, verified.where("verbatim"), settings))
-    return _stretches(verified.drop("verbatim").unionByName(whole), settings)
+    settled = scratch_table(verified.drop("verbatim").unionByName(whole), "settled")
+    rivals = _with_rivals(corpus, shared, scratch_table(_unsettled(later, settled), "unsettled"))
+    return _stretches(settled.unionByName(_match_near(_window_texts(corpus, rivals, settings), settings)), settings)
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
-    """All rows and columns, with the words of the found ``passages`` and the white space after them cut out."""
+    """All rows and columns, with the words of the found ``passages`` and the white space after them cut out.
+
+    Words beside a verbatim copy stay if they only reach beyond the ends of its source.
+    """
 
     def cut(batch: pa.RecordBatch) -> Iterator[dict]:
         (data, bounds), words, kept = texts.as_bytes(batch["text"]), texts.plain_words(batch["text"]), []
         for row, spans in enumerate(batch["spans"].to_pylist()):
-            first, last = arrays.covered(*np.array(spans).T)
+            first, last = arrays.covered(*_without_overhangs(spans))
             offsets = np.append(words.starts[words.bounds[row] : words.bounds[row + 1]], bounds[row + 1])
             between = zip([bounds[row], *offsets[last + 1]], [*offsets[first], bounds[row + 1]])
             kept.append(b"".join(data[start:end].tobytes() for start, end in between).decode())
         yield {"doc_id": batch["doc_id"], "doc_key": batch["doc_key"], "text": kept}
 
-    spans = passages.groupBy("doc_id", "doc_key").agg(*named(spans="collect_set(array(start_word, end_word - 1))"))
+    span = "struct(start_word, end_word, source_doc_id, source_start_word, similarity)"
+    spans = passages.groupBy("doc_id", "doc_key").agg(*named(spans=f"collect_set({span})"))
     changed = texts.join_by_document(texts.keyed(documents).dropDuplicates(["doc_id", "doc_key"]), spans)
     return texts.replace_texts(documents, texts.map_slices(changed, cut, "doc_id bigint, doc_key bigint, text string"))
 
 
+def _without_overhangs(spans: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last word of each stretch, unless it shares only its overlap with a verbatim copy."""
+    start, end, source, origin, similarity = map(np.array, zip(*(span.values() for span in spans)))
+    sizes, repeats = end - start, np.ones(len(spans), dtype=bool)
+    for near in np.flatnonzero(similarity < 1):
+        holds_source = (source == source[near]) & (origin <= origin[near]) & (origin + sizes >= (origin + sizes)[near])
+        overlaps = np.minimum(end, end[near]) - np.maximum(start, start[near])
+        overlap = overlaps[holds_source & (similarity == 1)].max(initial=0)
+        repeats[near] = similarity[near] > overlap / (2 * sizes[near] - overlap)
+    return start[repeats], end[repeats] - 1
+
+
 def _windows(corpus: DataFrame, settings: Settings) -> DataFrame:
-    """Each compact window, with the ``first`` and ``last`` word at which a passage within it can begin."""
+    """Each compact window, with the ``first`` and ``last`` word at which a passage within it can begin.
+
+    Windows with the same words have the same ``variant``.
+    """
 
     def post(batch: pa.RecordBatch) -> Iterator[dict]:
         shingles, bounds = texts.shingles(texts.plain_words(batch["text"]), settings.shingle_words)
         rows, keys, left, centre, right = compact_windows(shingles, bounds, settings.span, settings.hashes)
+        first, last = np.maximum(left, centre - settings.span + 1), np.minimum(centre, right - settings.span + 1)
+        # The first and the last passage both hold the centre, so together they cover the window.
+        whole = arrays.sliding_hash(shingles, settings.span)
+        variants = arrays.mix(whole[bounds[rows] + first] + (last - first).view(np.uint64)) ^ whole[bounds[rows] + last]
         yield {
             "key": keys,
             "doc_id": batch["doc_id"].take(rows),
             "centre": centre,
-            "first": np.maximum(left, centre - settings.span + 1),
-            "last": np.minimum(centre, right - settings.span + 1),
+            "first": first,
+            "last": last,
+            "variant": variants.view(np.int64),
             "repeat": postings.local_repeats(keys),
         }
 
-    return texts.map_slices(corpus, post, "key bigint, doc_id bigint, centre int, first int, last int, repeat int")
+    schema = "key bigint, doc_id bigint, centre int, first int, last int, variant bigint, repeat int"
+    return texts.map_slices(corpus, post, schema)
 
 
-def _with_earliest(posted: DataFrame) -> DataFrame:
+def _with_earliest(shared: DataFrame) -> DataFrame:
     """The postings that are not the earliest of their key, each with that one as the struct ``source``."""
-    shared = scratch_table(postings.recurring(posted), "shared-windows")
     posting = F.struct(*shared.drop("key").columns)
     earliest = postings.splittable(shared.groupBy("key").agg(F.min(posting).alias("source")))
     return shared.join(earliest, "key").where(posting != F.col("source"))
@@ -211,26 +319,35 @@ def _overlaps(opens_group: np.ndarray, first: np.ndarray, last: np.ndarray, time
     return first >> 32, first & _LOW_HALF, last & _LOW_HALF
 
 
+def _with_ranges(corpus: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The text that stands for each id that has ``ranges``, with the distinct ones of them as an array."""
+    wanted = ranges.groupBy("doc_id").agg(F.collect_set(F.struct(*ranges.drop("doc_id").columns)).alias("ranges"))
+    named_texts = corpus.join(postings.splittable(wanted), "doc_id").groupBy("doc_id")
+    return named_texts.agg(*named(text="max(text)", ranges="first(ranges)")).select("*", texts.doc_key())
+
+
+def _cut_ranges(batch: pa.RecordBatch, settings: Settings) -> tuple[np.ndarray, pa.StructArray, list[bytes]]:
+    """The row, the range and the text of each of the ``ranges`` that fits into its document."""
+    data, words = texts.as_bytes(batch["text"])[0], texts.plain_words(batch["text"])
+    rows, wanted = batch["ranges"].value_parent_indices().to_numpy(), batch["ranges"].flatten()
+    first, last = (wanted.field(name).to_numpy() for name in ("first", "last"))
+    fits = last + settings.passage_words <= np.diff(words.bounds)[rows]
+    rows, first, last = rows[fits], first[fits], last[fits]
+    starts = words.starts[words.bounds[rows] + first]
+    ends = words.ends[words.bounds[rows] + last + settings.passage_words - 1]
+    return rows, wanted.filter(fits), [data[a:b].tobytes() for a, b in zip(starts, ends)]
+
+
 def _excerpts(corpus: DataFrame, ranges: DataFrame, settings: Settings) -> DataFrame:
     """The text of each distinct range of passages, for each ``role`` in which it is wanted."""
 
     def cut(batch: pa.RecordBatch) -> Iterator[dict]:
-        data, words = texts.as_bytes(batch["text"])[0], texts.plain_words(batch["text"])
-        rows, wanted = batch["ranges"].value_parent_indices().to_numpy(), batch["ranges"].flatten()
-        first, last = (wanted.field(name).to_numpy() for name in ("first", "last"))
-        fits = last + settings.passage_words <= np.diff(words.bounds)[rows]
-        rows, first, last = rows[fits], first[fits], last[fits]
-        starts = words.starts[words.bounds[rows] + first]
-        ends = words.ends[words.bounds[rows] + last + settings.passage_words - 1]
+        rows, wanted, excerpts = _cut_ranges(batch, settings)
         keys = {name: batch[name].take(rows) for name in ("doc_id", "doc_key")}
-        keys["role"] = wanted.field("role").filter(fits)
-        yield {**keys, "first": first, "last": last, "text": [data[a:b].tobytes() for a, b in zip(starts, ends)]}
+        yield {**keys, **{name: wanted.field(name) for name in ("role", "first", "last")}, "text": excerpts}
 
-    wanted = ranges.groupBy("doc_id").agg(*named(ranges="collect_set(struct(first, last, role))"))
-    named_texts = corpus.join(postings.splittable(wanted), "doc_id").groupBy("doc_id")
-    named_texts = named_texts.agg(*named(text="max(text)", ranges="first(ranges)"))
     schema = "doc_id bigint, doc_key bigint, role string, first int, last int, text string"
-    return scratch_table(texts.map_slices(named_texts.select("*", texts.doc_key()), cut, schema), "excerpts")
+    return scratch_table(texts.map_slices(_with_ranges(corpus, ranges), cut, schema), "excerpts")
 
 
 def _verify(pairs: DataFrame, settings: Settings) -> DataFrame:
@@ -291,13 +408,93 @@ def whole_passages(excerpts: DataFrame, settled: DataFrame, settings: Settings)
 
 def _match_whole(posted: DataFrame) -> DataFrame:
     """The verbatim repeats among the :func:`whole_passages`."""
-    matches = _with_earliest(posted).where("source.doc_id != doc_id AND source.proof = proof")
+    shared = scratch_table(postings.recurring(posted), "shared-passages")
+    matches = _with_earliest(shared).where("source.doc_id != doc_id AND source.proof = proof")
     return matches.selectExpr(
         *("doc_id", "doc_key", "source.doc_id AS source_id", "source.first - first AS shift"),
         *("first", "first AS last", "1D AS similarity"),
     )
 
 
+def _unsettled(later: DataFrame, settled: DataFrame) -> DataFrame:
+    """The windows whose min-hash a lower id has, with a byte in ``open`` for each passage: 1 if it lacks a source."""
+
+    def subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in texts.whole_groups(batches, "doc_id"):
+            doc_id, first, last = (batch[name].to_numpy() for name in _RANGE)
+            origins = arrays.owners(arrays.run_bounds(doc_id)) << 32
+            first, last, done = origins + first, origins + last, batch["key"].is_null().to_numpy(zero_copy_only=False)
+            counts = (last - first + 1)[~done]
+            places, bounds = arrays.ranges(first[~done], counts), arrays.bounds_of(counts)
+            begun = np.searchsorted(np.sort(first[done]), places, "right")
+            lacking = begun == np.searchsorted(np.sort(last[done]), places)
+            windows = batch.filter(~done).append_column("open", texts.as_binary(lacking.view(np.uint8), bounds))
+            windows = windows.filter(np.diff(arrays.bounds_of(lacking)[bounds]) > 0)
+            yield dict(zip(windows.column_names, windows.columns))
+
+    both = later.where("source.doc_id != doc_id").select(*_RANGE, "key").union(settled.select(*_RANGE, F.lit(None)))
+    schema = "key bigint, doc_id bigint, first int, last int, open binary"
+    return texts.map_batches(both.repartition("doc_id").sortWithinPartitions("doc_id"), subtract, schema)
+
+
+def _with_rivals(corpus: DataFrame, shared: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """The unsettled windows and the earliest of each variant of their min-hashes, with their key's ``blocks``."""
+    # A window under a repeated id may come from a text that does not stand, so it cannot represent other ids.
+    repeated = corpus.groupBy("doc_id").count().where("count > 1").selectExpr("doc_id", "doc_id AS repeated_id")
+    rivals = shared.join(postings.splittable(unsettled.select("key").distinct()), "key")
+    variants = rivals.join(postings.splittable(repeated), "doc_id", "left").groupBy("key", "variant", "repeated_id")
+    sources = variants.agg(F.min(F.struct(*_RANGE)).alias("earliest")).select("key", "earliest.*")
+    members = unsettled.unionByName(sources, allowMissingColumns=True).groupBy("key", *_RANGE)
+    members = scratch_table(members.agg(*named(open="max(open)")), "variants")
+    sizes = members.groupBy("key").agg(*named(blocks=f"int(ceil(count(*) / {BLOCK_WINDOWS}))"))
+    return members.join(postings.splittable(sizes), "key")
+
+
+def _window_texts(corpus: DataFrame, windows: DataFrame, settings: Settings) -> DataFrame:
+    """The windows with their ``text``."""
+
+    def cut(batch: pa.RecordBatch) -> Iterator[dict]:
+        rows, wanted, excerpts = _cut_ranges(batch, settings)
+        keys = {name: batch[name].take(rows) for name in ("doc_id", "doc_key")}
+        yield {**keys, **{name: wanted.field(name) for name in ("key", "blocks", "first", "open")}, "text": excerpts}
+
+    schema = "doc_id bigint, doc_key bigint, key bigint, blocks int, first int, open binary, text string"
+    return texts.map_slices(_with_ranges(corpus, windows), cut, schema)
+
+
+def _match_near(windows: DataFrame, settings: Settings) -> DataFrame:
+    """A source for each open passage that is similar to any passage, at any shift, of an earlier window of its key."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in texts.whole_groups(batches, "tile"):
+            index, probes = WindowIndex(batch, settings), batch["open"].is_valid().to_numpy(zero_copy_only=False)
+            starts = index.starts[probes[index.rows[index.starts]]]
+            if found := list(index.matches(starts[texts.as_bytes(batch["open"].drop_null())[0] > 0])):
+                own, other, similarities = map(np.array, zip(*found))
+                origins = batch["first"].to_numpy() - index.bounds[:-1]
+                yield {
+                    **{name: batch[name].take(index.rows[own]) for name in ("doc_id", "doc_key")},
+                    "first": origins[index.rows[own]] + own,
+                    "source_id": batch["doc_id"].take(index.rows[other]),
+                    "source_first": origins[index.rows[other]] + other,
+                    "similarity": similarities,
+                }
+
+    dealt = windows.selectExpr(
+        "*", "pmod(hash(doc_id, first), blocks) AS block", "explode(sequence(0, blocks - 1)) AS partner"
+    )
+    tile = "xxhash64(key, least(block, partner), greatest(block, partner)) AS tile"
+    tiles = dealt.selectExpr(tile, "doc_id", "doc_key", "first", "open", "text")
+    # A tile can be far more work than its size suggests, so Spark must not merge these partitions by their size.
+    partitions = int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = tiles.repartition(partitions, "tile").sortWithinPartitions("tile", "doc_id", "first")
+    schema = "doc_id bigint, doc_key bigint, first int, source_id bigint, source_first int, similarity double"
+    found = scratch_table(texts.map_partitions(ordered, search, schema), "near-passages")
+    best = named(best="min(struct(source_id, source_first - first AS shift, similarity))")
+    chosen = found.groupBy("doc_id", "doc_key", "first").agg(*best)
+    return chosen.selectExpr("doc_id", "doc_key", "first", "first AS last", "best.*")
+
+
 def _stretches(matches: DataFrame, settings: Settings) -> DataFrame:
     """Join the ranges that continue each other in both documents."""
     diagonal = ["doc_id", "doc_key", "source_id", "shift"]

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -64,6 +65,27 @@ def test_reworded_passages_are_found_and_short_ones_are_not(spark):
     assert flagged <= set(range(100, 160)) and len(flagged) >= 57
 
 
+@pytest.mark.parametrize("block_windows", [2, 1000])
+def test_older_variants_do_not_hide_the_source_of_a_near_copy(spark, monkeypatch, block_windows):
+    monkeypatch.setattr(passages, "BLOCK_WINDOWS", block_windows, raising=False)
+    # The texts and their altered copies are made up for the test.
+    given_rows = [(n, reworded(prose(n, 60), 4, ("older", n))) for n in range(30)]
+    given_rows += [(100 + n, prose(n, 60)) for n in range(30)]
+    given_rows += [(200 + n, f"{prose(-n - 1, n % 7)} {reworded(prose(n, 60), 1, n)}") for n in range(30)]
+    given_rows += [(300 + n, reworded(f"{prose('refrain', 35)} " * 3, 2, n)) for n in range(6)]
+    sets = [
+        (doc_id, start, {tuple(own[at : at + 5]) for at in range(start, start + 46)})
+        for doc_id, own in ((doc_id, split(text)) for doc_id, text in given_rows)
+        for start in range(len(own) - 49)
+    ]
+    wanted = {
+        (doc_id, start)
+        for doc_id, start, a in sets
+        if any(len(a & b) / len(a | b) >= 0.8 for source, _, b in sets if source < doc_id and not a.isdisjoint(b))
+    }
+    assert checked_starts(passages.find_passages(documents(spark, given_rows)), given_rows, 50, 5) == wanted
+
+
 def test_removal_cuts_later_copies_and_leaves_odd_rows_alone(spark):
     table = documents(spark, [*ODD_ROWS, (None, TWIN), (9100, f"Über\n{TWIN.replace('a', 'A')}  end")])
     wanted = documents(spark, [*ODD_ROWS, (None, TWIN), (9100, "Über\nend")])
