@@ -4,6 +4,8 @@ By the q-gram lemma, a text within ``k`` edits of a passage of ``m`` characters
 of its q-grams, all on ``k + 1`` adjacent diagonals. Shared q-grams are counted in every such band, and the few bands
 that reach the bound are verified by banded alignment (Rasmussen, Stoye and Myers, "Efficient q-gram filters for
 finding all epsilon-matches over a given length", 2006). The filter loses no match, and the corpus is not shuffled.
+
+The same holds for every window of ``WINDOW_CHARS`` at any offset in an item, so excerpts of that length are found too.
 """
 
 import hashlib
@@ -24,10 +26,14 @@ ERROR_RATE = 0.1
 PASSAGE_CHARS = 200
 MIN_CHARS = 20
 
+# The shortest excerpt of a longer item that counts as a leak.
+WINDOW_CHARS = 80
+
 # The benchmark is broadcast and searched in blocks of about this many characters.
 BLOCK_CHARS = 4_000_000
 
 LONGEST_GRAM = 8
+SHORT_GRAM = 4
 SCAN_CHARS = 1 << 18
 HITS_IN_MEMORY = 1 << 21
 BANDS_IN_MEMORY = 1 << 12
@@ -35,8 +41,9 @@ BANDS_IN_MEMORY = 1 << 12
 # Bands that begin within this many diagonals of each other are verified together.
 BAND_STEP = 8
 
-_PASSAGE_KEYS = ("item_id", "n_passages", "number")
-_FOUND = "doc_id bigint, text_md5 string, item_id bigint, n_passages int, number int, edits int"
+_PASSAGE_KEYS = ("item_id", "n_passages", "number", "whole")
+_PASSAGE = "item_id bigint, n_passages int, number int, whole boolean"
+_FOUND = f"doc_id bigint, text_md5 string, {_PASSAGE}, edits int"
 
 
 def normalize(text: str) -> str:
@@ -45,12 +52,16 @@ def normalize(text: str) -> str:
 
 
 class PassageIndex:
-    """The places of the q-grams of some passages, each of which has its own budget of edits."""
+    """The places of the q-grams of some passages, each of which has its own budget of edits.
+
+    A passage matches if any of its ``windows`` of the given length does. By default it is its own only window.
+    """
 
-    def __init__(self, passages: list[str], budgets: list[int], gram: int):
+    def __init__(self, passages: list[str], budgets: list[int], gram: int, windows: list[int] | None = None):
         self._gram, self._budgets = gram, np.array(budgets)
         self._lengths = np.array([len(passage) for passage in passages])
-        self._needed = self._lengths + 1 - gram * (self._budgets + 1)
+        self._windows = self._lengths if windows is None else np.array(windows)
+        self._needed = self._windows + 1 - gram * (self._budgets + 1)
         self._codes, self._bounds = texts.code_points("".join(passages)), arrays.bounds_of(self._lengths)
         self._longest, self._slack = int(self._lengths.max()), int(self._budgets.max())
         self.band_width = 2 * self._slack + BAND_STEP
@@ -99,63 +110,114 @@ class PassageIndex:
         return np.column_stack([bands >> 32, (bands & 0xFFFFFFFF) - self._longest])
 
     def matches(self, codes: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The passage, the place of its middle in the text, and the edits, for each band that holds a match."""
+        """The passage, the place of the window's middle in the text, and the edits, for the best matches of bands."""
         bands = self.bands(codes)
         for start in range(0, len(bands), BANDS_IN_MEMORY):
-            yield from self._align(codes, *bands[start : start + BANDS_IN_MEMORY].T)
-
-    def _align(self, codes: np.ndarray, passages: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Fill in the edit distances of all bands row by row, and give up on those that exceed their budget."""
+            passages, places = bands[start : start + BANDS_IN_MEMORY].T
+            least = self._least_edits(codes, passages, places)
+            band, offsets = np.nonzero(least <= self._budgets[passages, None])
+            # Windows at consecutive offsets lie in one text, and only the best of them counts.
+            runs = arrays.run_bounds((band << 32) + offsets - np.arange(len(band)))
+            run, least = arrays.owners(runs), least[band, offsets]
+            passages, places = passages[band], places[band] + offsets
+            best = self._budgets[passages[runs[:-1]]] + 1
+            likeliest = np.zeros(len(band), dtype=bool)
+            likeliest[np.lexsort((least, run))[runs[:-1]]] = True
+            for turn in (likeliest, ~likeliest):
+                waiting = np.flatnonzero(turn & (least < best[run]))
+                for begin in range(0, len(waiting), BANDS_IN_MEMORY):
+                    some = waiting[begin : begin + BANDS_IN_MEMORY]
+                    edits = self._align(codes, passages[some], offsets[some], places[some], best[run[some]] - 1)
+                    found, edits = some[edits >= 0], edits[edits >= 0]
+                    np.minimum.at(best, run[found], edits)
+                    middles = places[found] + self._windows[passages[found]] // 2
+                    yield from zip(passages[found].tolist(), middles.tolist(), edits.tolist())
+
+    def _least_edits(self, codes: np.ndarray, passages: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """For each band and offset of a window, the edits that its short q-grams without a match in the band imply."""
+        gram, lengths, windows = min(SHORT_GRAM, self._gram), self._lengths[passages], self._windows[passages]
+        longest = int(lengths.max())
+        steps = np.arange(longest + self.band_width)[:, None]
+        wanted = self._codes.take(self._bounds[passages] + steps[:longest], mode="clip").astype(np.uint8)
+        seen = codes.take(places - self._slack + steps, mode="clip").astype(np.uint8)
+        matched = np.zeros((longest - gram + 1, len(passages)), dtype=bool)
+        for diagonal in range(self.band_width):
+            matched |= arrays.sliding_minimum(wanted == seen[diagonal : diagonal + longest], gram)
+        lacking = np.zeros((len(passages), len(matched) + 1), np.int32)
+        np.cumsum(~matched.T, axis=1, out=lacking[:, 1:])
+        offsets = np.arange((lengths - windows).max() + 1)
+        ends = np.minimum(offsets + (windows - gram + 1)[:, None], len(matched))
+        spoilt = np.take_along_axis(lacking, ends, axis=1) - lacking[:, : len(offsets)]
+        return np.where(offsets <= (lengths - windows)[:, None], -(-spoilt // gram), self._slack + 1)
+
+    def _align(
+        self, codes: np.ndarray, passages: np.ndarray, offsets: np.ndarray, places: np.ndarray, budgets: np.ndarray
+    ) -> np.ndarray:
+        """The edit distance of each window, filled in row by row, or -1 for those that exceed their budget."""
         diagonals = np.arange(self.band_width, dtype=np.int32)[:, None]
         costs = np.zeros((self.band_width, len(passages)), np.int32)
+        starts, lengths = self._bounds[passages] + offsets, self._windows[passages]
+        result, live = np.full(len(passages), -1), np.arange(len(passages))
         for row in range(self._longest):
-            seen = codes.take(places + (row - self._slack) + diagonals, mode="clip")
-            above, costs = costs, costs + (seen != self._codes[self._bounds[passages] + row])
+            seen = codes.take(places[live] + (row - self._slack) + diagonals, mode="clip")
+            above, costs = costs, costs + (seen != self._codes[starts[live] + row])
             np.minimum(costs[:-1], above[1:] + 1, out=costs[:-1])
             costs = np.minimum.accumulate(costs - diagonals) + diagonals
 
             edits = costs.min(axis=0)
-            within, ended = edits <= self._budgets[passages], self._lengths[passages] == row + 1
+            within, ended = edits <= budgets[live], lengths[live] == row + 1
             if not (going := within & ~ended).all():
-                found = within & ended
-                yield from zip(passages[found].tolist(), (places[found] + row // 2).tolist(), edits[found].tolist())
-                passages, places, costs = passages[going], places[going], costs[:, going]
-                if not len(passages):
-                    return
+                result[live[within & ended]] = edits[within & ended]
+                live, costs = live[going], costs[:, going]
+                if not len(live):
+                    break
+        return result
 
 
 def cut_passages(
-    benchmark: DataFrame, error_rate: float = ERROR_RATE, passage_chars: int = PASSAGE_CHARS, min_chars: int = MIN_CHARS
+    benchmark: DataFrame,
+    error_rate: float = ERROR_RATE,
+    passage_chars: int = PASSAGE_CHARS,
+    min_chars: int = MIN_CHARS,
+    window_chars: int = WINDOW_CHARS,
 ) -> DataFrame:
-    """Each distinct item as equal passages of at most ``passage_chars``, with their ``budget`` of edits.
+    """Each distinct item as equal passages of at most ``passage_chars``, each sought ``whole`` and in part.
 
-    ``gram`` is the longest q-gram for which the lemma still demands a shared one.
+    A row matches if any ``window`` consecutive characters of its text occur within its ``budget`` of edits. The row
+    that is not whole spans all of the item's windows of ``window_chars`` whose middle lies in the passage, so a quote
+    may begin and end anywhere. ``gram`` is the longest q-gram for which the lemma still demands a shared one.
     """
-    if not 0 <= error_rate < 1 or min_chars < 1:
-        raise ValueError("error_rate must be at least 0 and below 1, and min_chars at least 1")
+    if not 0 <= error_rate < 1 or min(min_chars, window_chars) < 1:
+        raise ValueError("error_rate must be at least 0 and below 1, and min_chars and window_chars at least 1")
+
+    def sought(passage: str, window: int) -> tuple[str, int, int, int]:
+        budget = int(window * error_rate)
+        return passage, window, budget, min(LONGEST_GRAM, window // (budget + 1))
 
     def cut(batch: pa.RecordBatch) -> Iterator[dict]:
         rows = []
         for item_id, text in zip(batch["item_id"].to_pylist(), map(normalize, batch["text"].to_pylist())):
             count = -(-len(text) // passage_chars) if len(text) >= min_chars else 0
             for number in range(count):
-                passage = text[len(text) * number // count : len(text) * (number + 1) // count]
-                budget = int(len(passage) * error_rate)
-                rows.append((item_id, count, number, passage, budget, min(LONGEST_GRAM, len(passage) // (budget + 1))))
+                start, end = len(text) * number // count, len(text) * (number + 1) // count
+                rows.append((item_id, count, number, True, *sought(text[start:end], end - start)))
+                around = text[max(0, start - window_chars // 2) : end + (window_chars - 1) // 2]
+                if len(around) >= window_chars:
+                    rows.append((item_id, count, number, False, *sought(around, window_chars)))
         if rows:
-            yield dict(zip((*_PASSAGE_KEYS, "passage", "budget", "gram"), zip(*rows)))
+            yield dict(zip((*_PASSAGE_KEYS, "passage", "window", "budget", "gram"), zip(*rows)))
 
     items = benchmark.where("text IS NOT NULL").selectExpr("bigint(item_id) AS item_id", "text").distinct()
-    schema = "item_id bigint, n_passages int, number int, passage string, budget int, gram int"
-    return texts.map_slices(items, cut, schema)
+    return texts.map_slices(items, cut, f"{_PASSAGE}, passage string, window int, budget int, gram int")
 
 
 def find_leaks(documents: DataFrame, passages: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """One row for each document and benchmark item of which it holds a passage within that passage's budget.
+    """One row for each document and benchmark item of which it holds a passage or a window within its budget.
 
     ``passages`` comes from :func:`cut_passages`, where null items and those too short to be evidence are left out.
     Returns ``doc_id``, ``text_md5``, ``item_id``, the item's ``n_passages``, the ``n_found`` of them, and the fewest
-    ``edits`` that those need together. Null ids are reported as null. Rows with equal id and text are reported once.
+    ``edits`` that those need together. A passage that is not found whole counts with its best window. Null ids are
+    reported as null. Rows with equal id and text are reported once.
     """
     passages = scratch_table(passages, "benchmark-passages")
     corpus = texts.id_and_text(documents)
@@ -168,7 +230,8 @@ def find_leaks(documents: DataFrame, passages: DataFrame, block_chars: int = BLO
                 scans.append(_scan(corpus, table, gram))
 
     keys = ["doc_id", "text_md5", "item_id", "n_passages"]
-    best = reduce(DataFrame.union, scans).groupBy(*keys, "number").agg(*named(edits="min(edits)"))
+    fewest = named(edits="coalesce(min(if(whole, edits, null)), min(edits))")
+    best = reduce(DataFrame.union, scans).groupBy(*keys, "number").agg(*fewest)
     return best.groupBy(*keys).agg(*named(n_found="count(*)", edits="sum(edits)"))
 
 
@@ -177,7 +240,8 @@ def _scan(corpus: DataFrame, block: pa.Table, gram: int) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         passages = shared.value
-        index = PassageIndex(passages["passage"].to_pylist(), passages["budget"].to_pylist(), gram)
+        sought, budgets, windows = (passages[name].to_pylist() for name in ("passage", "budget", "window"))
+        index = PassageIndex(sought, budgets, gram, windows)
         # No passage has a line break, and no band is wide enough to reach across this many.
         gap = "\n" * (2 * index.band_width)
         for batch in batches:

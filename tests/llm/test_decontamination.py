@@ -48,3 +48,31 @@ def test_leaks_are_found_in_blocks_and_dropped(spark):
         (9007, None, 1, 1, 0),
     ]
     assert rows(decontamination.drop_leaks(table, leaks)) == rows(documents(spark, clean))
+
+
+def test_the_best_window_at_any_offset_is_found_with_its_exact_edits():
+    # The passage and its corrupted excerpts are made up for the test.
+    draw, matched = random.Random(1), 0
+    passage = "".join(draw.choices("abc字", k=60))
+    index = decontamination.PassageIndex([passage], [3], 6, [30])
+    for trial in range(40):
+        noise = "".join(draw.choices("abc字", k=20))
+        text = noise[:10] + edited(passage[trial % 25 :][:35], trial % 8, trial) + noise[10:]
+        found = [edits for _, _, edits in index.matches(texts.code_points("\n" * 50 + text + "\n" * 50))]
+        least = min(edit_distance(passage[at : at + 30], text, anywhere=True) for at in range(31))
+        assert min(found, default=None) == (least if least <= 3 else None)
+        matched += bool(found)
+    assert 10 < matched < 40
+
+
+def test_quotes_that_begin_and_end_inside_an_item_are_dropped(spark):
+    # The items and their corrupted quotes are made up for the test.
+    items = [(1, prose("two passages", 60)), (2, prose("one passage", 30))]
+    passages = decontamination.cut_passages(small_table(spark, items, {"item_id": "bigint", "text": "string"}))
+    quotes = [text[at : at + 80] for _, text in items for at in range(len(text) - 79)]
+    quotes += [edited(text[at : at + 90], 4, at) for _, text in items for at in range(10, len(text) - 100, 9)]
+    leaking = [(n, f"{prose(n, 20)} {quote} {prose(-n - 1, 20)}") for n, quote in enumerate(quotes)]
+    clean = [(-item_id, f"{prose(item_id, 20)} {text[50:110]} {prose(-item_id, 20)}") for item_id, text in items]
+    table = documents(spark, [*leaking, *clean])
+    kept = decontamination.drop_leaks(table, decontamination.find_leaks(table, passages))
+    assert rows(kept) == rows(documents(spark, clean))
