@@ -5,8 +5,11 @@ character, say whether it then moves on. Two walks that an insertion has put out
 few edits change few of the written characters (Chakraborty, Goldenberg and Koucký, "Streaming algorithms for
 embedding and computing edit distance in the low distance regime", 2016). A fingerprint samples steps from all over
 several walks. Bands of samples find candidates, which are verified (Zhang and Zhang, "EmbedJoin", 2017).
+
+Walks drift apart under many edits, so bands of min-hashed q-grams, sized to the allowed edits, find the other pairs.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -23,6 +26,12 @@ WALKS = 3
 SAMPLES_PER_WALK = 48
 MAX_EDITS = 32
 
+# Grams are so short that the allowed edits spoil at most a quarter of them, which leaves a similarity of 3/5.
+MISS_CHANCE = 1e-4
+GRAMS_PER_BAND = 3
+GRAM_BANDS = math.ceil(math.log(MISS_CHANCE, 1 - (3 / 5) ** GRAMS_PER_BAND))
+SHORTEST_GRAM = 4
+
 # The random bits repeat after this many steps, far more than the walks of two similar texts drift apart.
 PERIOD = 1024
 
@@ -151,14 +160,56 @@ class EditComparer:
 
     def confirm(self, probe: int, others: np.ndarray) -> np.ndarray:
         """Whether each is within the allowed edits."""
-        return np.array([within_edits(self._codes[probe], self._codes[other], self._max_edits) for other in others])
+        own = self._codes[probe]
+        if 4 * len(own) < len(others) * self._max_edits**2:
+            parts = np.array_split(others, -(-len(others) * (len(own) + 2 * self._max_edits) // CHARACTERS_IN_MEMORY))
+            return np.concatenate([self._confirm_together(own, part) for part in parts])
+        return np.array([within_edits(own, self._codes[other], self._max_edits) for other in others])
+
+    def _confirm_together(self, own: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Fill in a band of edit distances for all others at once, which is faster for many short texts."""
+        slack, lengths = self._max_edits, np.array([len(self._codes[other]) for other in others], np.int64)
+        padded = np.full((len(own) + 2 * slack, len(others)), -1, np.int32)
+        for column, other in zip(padded.T, others):
+            column[slack : slack + len(self._codes[other])] = self._codes[other][: len(own) + slack]
+        diagonals = np.arange(-slack, slack + 1, dtype=np.int32)[:, None]
+        costs = np.repeat(np.where(diagonals < 0, slack + 1, diagonals), len(others), axis=1)
+        for row, code in enumerate(own.tolist()):
+            above, costs = costs, costs + (padded[row : row + len(diagonals)] != code)
+            np.minimum(costs[:-1], above[1:] + 1, out=costs[:-1])
+            costs = np.minimum.accumulate(costs - diagonals) + diagonals
+            if not (costs <= slack).any():
+                break
+        return ((costs <= slack) & (diagonals == lengths - len(own))).any(axis=0)
+
+
+def gram_keys(text: str, max_edits: int) -> np.ndarray:
+    """Keys of which two texts within ``max_edits`` share none with at most the ``MISS_CHANCE``.
+
+    The shorter text of a pair decides the size of the grams. Texts too short for telling grams are keyed by length.
+    """
+    keys, widths = [], set()
+    for length in (max(0, len(text) - max_edits), len(text)):
+        if (longest := length // (4 * max_edits + 1)) >= SHORTEST_GRAM:
+            widths.add(1 << longest.bit_length() - 1)
+        if len(text) - max_edits < SHORTEST_GRAM * (4 * max_edits + 1):
+            keys.append(arrays.mix(np.array([1 + length // (max_edits + 1)], np.uint64)))
+    factors = arrays.random_words(GRAM_BANDS * GRAMS_PER_BAND, seed=6)[:, None] | 1
+    for width in sorted(widths):
+        grams = np.sort(arrays.sliding_hash(arrays.mix(texts.code_points(text).astype(np.uint64)), width))
+        # Each occurrence of a gram is an element of its own, so that the bound also holds for repetitive texts.
+        grams = arrays.mix(grams + arrays.ranges(0, np.diff(arrays.run_bounds(grams))).view(np.uint64))
+        parts = np.array_split(grams, -(-grams.size * factors.size // CELLS_IN_CACHE))
+        lowest = np.min([(factors * part).min(axis=1) for part in parts], axis=0)
+        keys.append(arrays.mix(lowest).reshape(GRAM_BANDS, -1).sum(axis=1))
+    return arrays.distinct(np.concatenate(keys))
 
 
 def edit_groups(documents: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """Each row's ``doc_id`` and ``component_id``: the smallest id that steps of at most ``max_edits`` edits reach.
 
     Every link is verified, and equal texts are always linked. Other pairs are found if they agree on a band of eight
-    samples, which is almost certain while the edits are few against the square root of the length. Empty texts and
+    samples or on one of their :func:`gram_keys`, so each is missed with at most the ``MISS_CHANCE``. Empty texts and
     rows without an id are linked with nothing. Rows that share an id are one node.
     """
     corpus = texts.keyed(documents)
@@ -175,7 +226,15 @@ def edit_groups(documents: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
         doc_keys = np.repeat(batch["doc_key"].to_numpy(), bands.shape[1])
         yield {"key": keys, "doc_key": doc_keys, "repeat": postings.local_repeats(keys)}
 
-    posted = texts.map_slices(firsts, post, "key bigint, doc_key bigint, repeat int", column="samples")
+    def post_grams(batch: pa.RecordBatch) -> Iterator[dict]:
+        own = [gram_keys(text, max_edits) for text in batch["text"].to_pylist()]
+        keys, doc_keys = np.concatenate(own).view(np.int64), np.repeat(batch["doc_key"].to_numpy(), list(map(len, own)))
+        yield {"key": keys, "doc_key": doc_keys, "repeat": postings.local_repeats(keys)}
+
+    schema = "key bigint, doc_key bigint, repeat int"
+    originals = postings.in_repeatable_order(linkable.join(firsts.select("doc_key"), "doc_key", "left_semi"))
+    posted = texts.map_slices(firsts, post, schema, column="samples")
+    posted = posted.union(texts.map_slices(originals, post_grams, schema))
     lists = scratch_table(postings.recurring(posted).withColumn("rank", F.lit(0)), "bands")
     near = linking.link_lists(lists, linkable, partial(EditComparer, max_edits=max_edits))
     equal = prints.selectExpr("digest", "doc_id AS a").join(firsts.selectExpr("digest", "doc_id AS b"), "digest")

@@ -95,3 +95,19 @@ def test_banding_finds_lightly_edited_copies_and_nothing_else(spark):
     assert len(found) == len(copies) + len(ODD_ROWS)
     assert linked.items() <= {4 * n + k: 4 * n for n in range(50) for k in (1, 2)}.items()
     assert len(linked) >= 98
+
+
+def test_copies_that_use_up_the_default_edits_are_grouped_at_any_length(spark):
+    # The texts and their corrupted copies are made up for the test.
+    originals = [prose(n, 20 + 3 * n) for n in range(100)]
+    copies = [(100 + n, edited(text, fingerprints.MAX_EDITS, n)) for n, text in enumerate(originals)]
+    found = rows(fingerprints.edit_groups(documents(spark, [*enumerate(originals), *copies])))
+    assert sum(doc_id != component for doc_id, component in found) == 100
+    assert found == [(n, n % 100) for n in range(200)]
+
+
+def test_many_short_texts_are_confirmed_by_their_exact_distance():
+    # The corrupted copies are made up for the test.
+    strings = [edited(prose("short", 6), n % 16, n) for n in range(200)]
+    confirmed = fingerprints.EditComparer(pa.array(strings), 6).confirm(0, np.arange(200))
+    assert confirmed.tolist() == [edit_distance(strings[0], other) <= 6 for other in strings]
