@@ -16,6 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from shoptrail.functions import named
 from shoptrail.llm import arrays, texts, tokens
+from shoptrail.sources.scratch import scratch_table
 
 CAPACITY = 4096
 
@@ -121,8 +122,12 @@ def pack(pieces: DataFrame, groups: int, capacity: int = CAPACITY) -> DataFrame:
 
 
 def pack_documents(documents: DataFrame, vocabulary: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
-    """:func:`cut_pieces`, then :func:`pack`."""
-    return pack(cut_pieces(documents, vocabulary, end_id, capacity), group_count(documents), capacity)
+    """:func:`cut_pieces`, then :func:`pack`. Only keys and lengths pass through the groups; the ids are joined back."""
+    key = F.expr("unhex(sha2(concat(binary(to_json(struct(doc_id, piece))), ids), 256))")
+    pieces = scratch_table(cut_pieces(documents, vocabulary, end_id, capacity).withColumn("key", key), "pieces")
+    places = pack(pieces.select("key", "length"), group_count(pieces, PIECES_PER_GROUP), capacity).drop("length")
+    # Repeated rows give equal pieces under one key, and each of them has a place of its own.
+    return pieces.dropDuplicates(["key"]).join(places.hint("merge"), "key").drop("key")
 
 
 def assemble(packed: DataFrame) -> DataFrame:

@@ -76,6 +76,22 @@ def test_packing_keeps_every_token_in_few_gapless_sequences(spark, groups):
     assert dict(rows(packing.assemble(packed), "sequence_id", "ids")) == content
 
 
+def test_long_documents_are_packed_in_several_groups_that_see_no_token_ids(spark, monkeypatch):
+    def watched(pieces, groups, capacity):
+        assert "ids" not in pieces.columns and groups > 1
+        return pack(pieces, groups, capacity)
+
+    pack, table = packing.pack, documents(spark, ODD_ROWS)
+    monkeypatch.setattr(packing, "pack", watched)
+    monkeypatch.setattr(packing, "PIECES_PER_GROUP", 300)
+    packed, pieces = packing.pack_documents(table, WORDS, 1, 256).cache(), packing.cut_pieces(table, WORDS, 1, 256)
+    assert rows(packed, *pieces.columns) == rows(pieces)
+    filled = defaultdict(int)
+    for sequence, offset, length in rows(packed, "sequence_id", "offset", "length"):
+        assert filled[sequence] == offset <= 256 - length
+        filled[sequence] += length
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from([0, 1, 70_000]), min_size=1, max_size=80), st.integers(1, 30), st.data())
 def test_any_range_of_a_grammar_expands_to_its_ids(pattern, repeats, data):
