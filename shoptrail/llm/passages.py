@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions import named
 from shoptrail.llm import arrays, postings, texts
-from shoptrail.sources.scratch import scratch_table
+from shoptrail.sources.scratch import Save, scratch_table, temporary_tables
 
 PAIRS_IN_MEMORY = 1 << 12
 
@@ -133,7 +133,7 @@ class WindowIndex:
 
         tiles = batch["tile"].to_numpy()
         shingles ^= tiles.view(np.uint64)[self.rows]
-        order = np.argsort(shingles, kind="stable")
+        order = arrays.stable_order(shingles)
         self._lists, self._holders = arrays.run_bounds(shingles[order]), self.rows[order]
         # For each shingle: its list, how far back it last occurred, and how often lower ids hold it.
         self._list, self._gaps, self._earlier = np.empty((3, len(order)), np.int32)
@@ -194,22 +194,16 @@ def find_passages(documents: DataFrame, settings: Settings = Settings()) -> Data
     are one document, for which the greatest of their texts stands.
     """
     corpus = postings.in_repeatable_order(texts.id_and_text(documents).where("doc_id IS NOT NULL"))
-    shared = scratch_table(postings.recurring(_windows(corpus, settings)), "shared-windows")
-    later = _with_earliest(shared.drop("variant"))
-    candidates = scratch_table(_join_intervals(later, settings), "candidates")
-    pairs = candidates.where("source_id IS NOT NULL")
-    pairs = pairs.selectExpr("*", "first + shift AS source_first", "last + shift AS source_last")
-    source_range = ["source_id", "source_first", "source_last"]
-    ranges = candidates.selectExpr(*_RANGE, "IF(source_id IS NULL, 'hidden', 'copy') AS role")
-    excerpts = _excerpts(corpus, ranges.union(pairs.selectExpr(*source_range, "'source'")), settings)
-    copies, sources, hidden = (excerpts.where(f"role = '{role}'").drop("role") for role in _ROLES)
-
-    sources = sources.select(*_RANGE, "text").toDF(*source_range, "source_text")
-    verified = scratch_table(_verify(pairs.join(copies, _RANGE).join(sources, source_range), settings), "verified")
-    whole = _match_whole(whole_passages(hidden, verified.where("verbatim"), settings))
-    settled = scratch_table(verified.drop("verbatim").unionByName(whole), "settled")
-    rivals = _with_rivals(corpus, shared, scratch_table(_unsettled(later, settled), "unsettled"))
-    return _stretches(settled.unionByName(_match_near(_window_texts(corpus, rivals, settings), settings)), settings)
+    # Several steps save about as much as the corpus holds, so each table goes as soon as its readers are done.
+    with temporary_tables(corpus.sparkSession, "rivals") as keep:
+        with temporary_tables(corpus.sparkSession, "windows") as save:
+            shared = save(postings.recurring(_windows(corpus, settings)))
+            joined = save(_join_intervals(_with_earliest(shared.drop("variant"), save), settings))
+            settled = _settle(corpus, joined.where("first IS NOT NULL").drop("windows"), settings)
+            unsettled = save(_unsettled(joined.where("first IS NULL"), settled))
+            rivals = keep(_by_document(_with_rivals(corpus, shared, unsettled, save)))
+        near = _match_near(_window_texts(keep(_with_ranges(corpus, rivals)), settings), settings)
+    return _stretches(settled.unionByName(near), settings)
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -272,10 +266,10 @@ def _windows(corpus: DataFrame, settings: Settings) -> DataFrame:
     return texts.map_slices(corpus, post, schema)
 
 
-def _with_earliest(shared: DataFrame) -> DataFrame:
+def _with_earliest(shared: DataFrame, save: Save) -> DataFrame:
     """The postings that are not the earliest of their key, each with that one as the struct ``source``."""
     posting = F.struct(*shared.drop("key").columns)
-    earliest = postings.splittable(shared.groupBy("key").agg(F.min(posting).alias("source")))
+    earliest = save(shared.groupBy("key").agg(F.min(posting).alias("source")))
     return shared.join(earliest, "key").where(posting != F.col("source"))
 
 
@@ -283,21 +277,30 @@ def _join_intervals(matches: DataFrame, settings: Settings) -> DataFrame:
     """The ranges of passages for which enough hashes agree on a ``source_id`` and a ``shift`` within it.
 
     Ranges without a source have so many min-hashes from elsewhere that a later copy could not agree on them.
+    One more row per document has no range, but the ``windows`` whose min-hash a lower id has. Each is two 64-bit
+    numbers: its key, and its first and last passage as the high and the low half.
     """
 
+    def rows_of(doc_id: np.ndarray, **columns: object) -> dict:
+        unknown = dict.fromkeys(["first", "last", "source_id", "shift", "windows"], pa.nulls(len(doc_id)))
+        return {"doc_id": doc_id, **unknown, **columns}
+
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in texts.whole_groups(batches, "doc_id"):
-            doc_id, source_id, shift, first, last, both_first, both_last = (column.to_numpy() for column in batch)
+            order = np.lexsort([batch[name].to_numpy() for name in ("shift", "source_id", "doc_id")])
+            doc_id, source_id, shift, first, last, both_first, both_last, key = (own.to_numpy()[order] for own in batch)
             new_document = np.append(True, doc_id[1:] != doc_id[:-1])
             seen = _overlaps(new_document, first, last, settings.hashes - settings.agreeing + 1)
-            unknown = pa.nulls(len(seen[0]))
-            yield {"doc_id": doc_id[seen[0]], "first": seen[1], "last": seen[2], "source_id": unknown, "shift": unknown}
+            yield rows_of(doc_id[seen[0]], first=seen[1], last=seen[2])
+
+            if (later := source_id != doc_id).any():
+                windows = np.column_stack([key, first.astype(np.int64) << 32 | last])[later].ravel()
+                bounds = arrays.run_bounds(doc_id[later])
+                yield rows_of(doc_id[later][bounds[:-1]], windows=texts.as_binary(windows, 2 * bounds))
 
             new_diagonal = new_document | np.append(True, (source_id[1:] != source_id[:-1]) | (shift[1:] != shift[:-1]))
-            both_last = np.where(source_id == doc_id, -1, both_last)
-            rows, first, last = _overlaps(new_diagonal, both_first, both_last, settings.agreeing)
-            diagonal = {"doc_id": doc_id[rows], "source_id": source_id[rows], "shift": shift[rows]}
-            yield {**diagonal, "first": first, "last": last}
+            rows, first, last = _overlaps(new_diagonal, both_first, np.where(later, both_last, -1), settings.agreeing)
+            yield rows_of(doc_id[rows], first=first, last=last, source_id=source_id[rows], shift=shift[rows])
 
     aligned = matches.selectExpr(
         "doc_id",
@@ -307,9 +310,10 @@ def _join_intervals(matches: DataFrame, settings: Settings) -> DataFrame:
         "last",
         "greatest(first, source.first - shift) AS both_first",
         "least(last, source.last - shift) AS both_last",
+        "key",
     )
-    ordered = aligned.repartition("doc_id").sortWithinPartitions("doc_id", "source_id", "shift")
-    return texts.map_batches(ordered, sweep, "doc_id bigint, first int, last int, source_id bigint, shift int")
+    schema = "doc_id bigint, first int, last int, source_id bigint, shift int, windows binary"
+    return texts.map_batches(aligned.repartition("doc_id").sortWithinPartitions("doc_id"), sweep, schema)
 
 
 def _overlaps(opens_group: np.ndarray, first: np.ndarray, last: np.ndarray, times: int) -> tuple[np.ndarray, ...]:
@@ -319,10 +323,31 @@ def _overlaps(opens_group: np.ndarray, first: np.ndarray, last: np.ndarray, time
     return first >> 32, first & _LOW_HALF, last & _LOW_HALF
 
 
-def _with_ranges(corpus: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The text that stands for each id that has ``ranges``, with the distinct ones of them as an array."""
-    wanted = ranges.groupBy("doc_id").agg(F.collect_set(F.struct(*ranges.drop("doc_id").columns)).alias("ranges"))
-    named_texts = corpus.join(postings.splittable(wanted), "doc_id").groupBy("doc_id")
+def _settle(corpus: DataFrame, candidates: DataFrame, settings: Settings) -> DataFrame:
+    """The ranges of passages that are similar enough to their candidate source, or are verbatim repeats."""
+    pairs = candidates.where("source_id IS NOT NULL")
+    pairs = pairs.selectExpr("*", "first + shift AS source_first", "last + shift AS source_last")
+    source_range = ["source_id", "source_first", "source_last"]
+    ranges = candidates.selectExpr(*_RANGE, "IF(source_id IS NULL, 'hidden', 'copy') AS role")
+    with temporary_tables(corpus.sparkSession, "excerpts") as save:
+        wanted = save(_by_document(ranges.union(pairs.selectExpr(*source_range, "'source'"))))
+        excerpts = save(_excerpts(_with_ranges(corpus, wanted), settings))
+        copies, sources, hidden = (excerpts.where(f"role = '{role}'").drop("role") for role in _ROLES)
+
+        sources = sources.select(*_RANGE, "text").toDF(*source_range, "source_text")
+        verified = save(_verify(pairs.join(copies, _RANGE).join(sources, source_range), settings))
+        whole = _match_whole(whole_passages(hidden, verified.where("verbatim"), settings), save)
+        return scratch_table(verified.drop("verbatim").unionByName(whole), "settled")
+
+
+def _by_document(ranges: DataFrame) -> DataFrame:
+    """Each id with its distinct ``ranges`` as an array."""
+    return ranges.groupBy("doc_id").agg(F.collect_set(F.struct(*ranges.drop("doc_id").columns)).alias("ranges"))
+
+
+def _with_ranges(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The text that stands for each id of a saved :func:`_by_document`, with its ``ranges``."""
+    named_texts = corpus.join(wanted, "doc_id").groupBy("doc_id")
     return named_texts.agg(*named(text="max(text)", ranges="first(ranges)")).select("*", texts.doc_key())
 
 
@@ -338,7 +363,7 @@ def _cut_ranges(batch: pa.RecordBatch, settings: Settings) -> tuple[np.ndarray,
     return rows, wanted.filter(fits), [data[a:b].tobytes() for a, b in zip(starts, ends)]
 
 
-def _excerpts(corpus: DataFrame, ranges: DataFrame, settings: Settings) -> DataFrame:
+def _excerpts(holders: DataFrame, settings: Settings) -> DataFrame:
     """The text of each distinct range of passages, for each ``role`` in which it is wanted."""
 
     def cut(batch: pa.RecordBatch) -> Iterator[dict]:
@@ -347,7 +372,7 @@ def _excerpts(corpus: DataFrame, ranges: DataFrame, settings: Settings) -> DataF
         yield {**keys, **{name: wanted.field(name) for name in ("role", "first", "last")}, "text": excerpts}
 
     schema = "doc_id bigint, doc_key bigint, role string, first int, last int, text string"
-    return scratch_table(texts.map_slices(_with_ranges(corpus, ranges), cut, schema), "excerpts")
+    return texts.map_slices(holders, cut, schema)
 
 
 def _verify(pairs: DataFrame, settings: Settings) -> DataFrame:
@@ -406,10 +431,10 @@ def whole_passages(excerpts: DataFrame, settled: DataFrame, settings: Settings)
     return texts.map_partitions(both.repartition("doc_id").sortWithinPartitions(*_RANGE, "text"), post, schema)
 
 
-def _match_whole(posted: DataFrame) -> DataFrame:
+def _match_whole(posted: DataFrame, save: Save) -> DataFrame:
     """The verbatim repeats among the :func:`whole_passages`."""
-    shared = scratch_table(postings.recurring(posted), "shared-passages")
-    matches = _with_earliest(shared).where("source.doc_id != doc_id AND source.proof = proof")
+    shared = save(postings.recurring(posted))
+    matches = _with_earliest(shared, save).where("source.doc_id != doc_id AND source.proof = proof")
     return matches.selectExpr(
         *("doc_id", "doc_key", "source.doc_id AS source_id", "source.first - first AS shift"),
         *("first", "first AS last", "1D AS similarity"),
@@ -417,41 +442,51 @@ def _match_whole(posted: DataFrame) -> DataFrame:
 
 
 def _unsettled(later: DataFrame, settled: DataFrame) -> DataFrame:
-    """The windows whose min-hash a lower id has, with a byte in ``open`` for each passage: 1 if it lacks a source."""
+    """The ``windows`` that are not wholly settled, with a byte in ``open`` for each passage: 1 if it lacks a source."""
 
     def subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in texts.whole_groups(batches, "doc_id"):
             doc_id, first, last = (batch[name].to_numpy() for name in _RANGE)
-            origins = arrays.owners(arrays.run_bounds(doc_id)) << 32
-            first, last, done = origins + first, origins + last, batch["key"].is_null().to_numpy(zero_copy_only=False)
-            counts = (last - first + 1)[~done]
-            places, bounds = arrays.ranges(first[~done], counts), arrays.bounds_of(counts)
-            begun = np.searchsorted(np.sort(first[done]), places, "right")
-            lacking = begun == np.searchsorted(np.sort(last[done]), places)
-            windows = batch.filter(~done).append_column("open", texts.as_binary(lacking.view(np.uint8), bounds))
-            windows = windows.filter(np.diff(arrays.bounds_of(lacking)[bounds]) > 0)
-            yield dict(zip(windows.column_names, windows.columns))
-
-    both = later.where("source.doc_id != doc_id").select(*_RANGE, "key").union(settled.select(*_RANGE, F.lit(None)))
+            data, bounds = texts.as_bytes(batch["windows"])
+            origins, done = arrays.owners(arrays.run_bounds(doc_id)) << 32, np.diff(bounds) == 0
+            begun, ended = arrays.covered((origins + first)[done], (origins + last)[done])
+            reached = np.append(-1, ended)
+
+            rows, (keys, ends) = arrays.owners(bounds // 16), data.view(np.int64).reshape(-1, 2).T
+            first, last = origins[rows] + (ends >> 32), origins[rows] + (ends & _LOW_HALF)
+            some = np.flatnonzero(reached[np.searchsorted(begun, first, "right")] < last)
+            counts = (last - first + 1)[some]
+            places = arrays.ranges(first[some], counts)
+            lacking = reached[np.searchsorted(begun, places, "right")] < places
+            yield {
+                "key": keys[some],
+                "doc_id": doc_id[rows[some]],
+                "first": first[some] & _LOW_HALF,
+                "last": last[some] & _LOW_HALF,
+                "open": texts.as_binary(lacking.view(np.uint8), arrays.bounds_of(counts)),
+            }
+
+    both = settled.selectExpr(*_RANGE, "X'' AS windows").union(later.selectExpr("doc_id", "0", "0", "windows"))
+    ordered = both.repartition("doc_id").sortWithinPartitions("doc_id")
     schema = "key bigint, doc_id bigint, first int, last int, open binary"
-    return texts.map_batches(both.repartition("doc_id").sortWithinPartitions("doc_id"), subtract, schema)
+    return texts.map_partitions(ordered, subtract, schema, column="windows")
 
 
-def _with_rivals(corpus: DataFrame, shared: DataFrame, unsettled: DataFrame) -> DataFrame:
+def _with_rivals(corpus: DataFrame, shared: DataFrame, unsettled: DataFrame, save: Save) -> DataFrame:
     """The unsettled windows and the earliest of each variant of their min-hashes, with their key's ``blocks``."""
     # A window under a repeated id may come from a text that does not stand, so it cannot represent other ids.
     repeated = corpus.groupBy("doc_id").count().where("count > 1").selectExpr("doc_id", "doc_id AS repeated_id")
-    rivals = shared.join(postings.splittable(unsettled.select("key").distinct()), "key")
-    variants = rivals.join(postings.splittable(repeated), "doc_id", "left").groupBy("key", "variant", "repeated_id")
+    rivals = shared.join(save(unsettled.select("key").distinct()), "key")
+    variants = rivals.join(save(repeated), "doc_id", "left").groupBy("key", "variant", "repeated_id")
     sources = variants.agg(F.min(F.struct(*_RANGE)).alias("earliest")).select("key", "earliest.*")
     members = unsettled.unionByName(sources, allowMissingColumns=True).groupBy("key", *_RANGE)
-    members = scratch_table(members.agg(*named(open="max(open)")), "variants")
+    members = save(members.agg(*named(open="max(open)")))
     sizes = members.groupBy("key").agg(*named(blocks=f"int(ceil(count(*) / {BLOCK_WINDOWS}))"))
-    return members.join(postings.splittable(sizes), "key")
+    return members.join(save(sizes), "key")
 
 
-def _window_texts(corpus: DataFrame, windows: DataFrame, settings: Settings) -> DataFrame:
-    """The windows with their ``text``."""
+def _window_texts(holders: DataFrame, settings: Settings) -> DataFrame:
+    """The windows in the ``ranges`` of some documents, each with its ``text``."""
 
     def cut(batch: pa.RecordBatch) -> Iterator[dict]:
         rows, wanted, excerpts = _cut_ranges(batch, settings)
@@ -459,7 +494,7 @@ def _window_texts(corpus: DataFrame, windows: DataFrame, settings: Settings) ->
         yield {**keys, **{name: wanted.field(name) for name in ("key", "blocks", "first", "open")}, "text": excerpts}
 
     schema = "doc_id bigint, doc_key bigint, key bigint, blocks int, first int, open binary, text string"
-    return texts.map_slices(_with_ranges(corpus, windows), cut, schema)
+    return texts.map_slices(holders, cut, schema)
 
 
 def _match_near(windows: DataFrame, settings: Settings) -> DataFrame:

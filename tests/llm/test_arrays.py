@@ -50,3 +50,9 @@ def test_recurring_keys_within_and_across_slices(spark):
     posted = [pair for keys in slices for pair in zip(keys.tolist(), postings.local_repeats(keys).tolist())]
     found = postings.recurring(small_table(spark, posted, {"key": "bigint", "repeat": "int"}))
     assert [key for (key,) in rows(found)] == [2, 2, 4, 4, 7, 7, 7, 7]
+
+
+@given(st.lists(st.integers(0, 20), max_size=70), st.booleans())
+def test_the_stable_order_is_exact_even_if_only_low_bits_differ(values, mixed):
+    hashes = arrays.mix(np.array(values, np.uint64)) if mixed else np.array(values, np.uint64)
+    assert arrays.stable_order(hashes).tolist() == np.argsort(hashes, kind="stable").tolist()

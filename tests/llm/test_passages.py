@@ -90,3 +90,11 @@ def test_removal_cuts_later_copies_and_leaves_odd_rows_alone(spark):
     table = documents(spark, [*ODD_ROWS, (None, TWIN), (9100, f"Über\n{TWIN.replace('a', 'A')}  end")])
     wanted = documents(spark, [*ODD_ROWS, (None, TWIN), (9100, "Über\nend")])
     assert rows(passages.remove_passages(table, passages.find_passages(table))) == rows(wanted)
+
+
+def test_only_the_matches_stay_on_disk_after_a_search(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shoptrail.sources.scratch.shared_folder", lambda _: str(tmp_path))
+    # The texts and their copies are made up for the test.
+    found = passages.find_passages(documents(spark, [(n, prose(n % 3, 80)) for n in range(6)]))
+    assert rows(found, "doc_id", "source_doc_id", "start_word", "end_word") == [(n + 3, n, 0, 80) for n in range(3)]
+    assert {folder.name.rpartition("-")[0] for folder in tmp_path.iterdir()} == {"settled", "near-passages"}
