@@ -98,7 +98,7 @@ def _add_season(spark: SparkSession, args: argparse.Namespace) -> dict:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a result current as Parquet files of raw events arrive in the input folder."""
     job = STREAMS[args.job](spark, args.workspace.stream(args.job))
-    job.start(args.input, interval=args.interval).awaitTermination()
+    job.run(args.input, interval=args.interval)
     return job.result()
 
 
@@ -106,7 +106,7 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Label Parquet files of profiles as they arrive in the input folder, with the workspace's segment model."""
     model = segmentation.Segmentation(spark, args.workspace).model()
     job = SegmentScoringJob(spark, args.workspace.stream("segment-scoring"), model)
-    job.start(args.input, interval=args.interval).awaitTermination()
+    job.run(args.input, interval=args.interval)
     return job.result()
 
 

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.errors import MissingInputError
 from shoptrail.schemas import ddl
 from shoptrail.sources import files
+from shoptrail.sources.sizing import SMALL_ROW_GROUPS
 from shoptrail.sources.tables import write_table
 
 MAX_FOLDERS = 16
 
 # Small pages let a filter on the column that a table is sorted by skip nearly all other rows.
-_WRITER_OPTIONS = {"parquet.page.row.count.limit": 2_000}
+_WRITER_OPTIONS = {"parquet.page.row.count.limit": 2_000, **SMALL_ROW_GROUPS}
 
 
 class Journal:

@@ -11,6 +11,7 @@ from shoptrail.functions import named
 from shoptrail.functions.numbers import exact_sum
 from shoptrail.operators import kpis, profiles, sales, segments
 from shoptrail.operators.cleaning import clean_events
+from shoptrail.operators.skew import per_key
 from shoptrail.schemas import CLEAN_EVENTS, RAW_EVENTS, ddl
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import small_table
@@ -126,16 +127,19 @@ class UserProfilesJob(TableJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.tallies = VersionedTable(spark, f"{output}/tallies", profiles.merge_tallies, arrange=state.by_slot)
+        location = f"{output}/tallies"
+        self.tallies = VersionedTable(spark, location, profiles.merge_tallies, arrange=state.by_slot_in_place)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return clean_events(arrivals)
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        def profiles_of_touched(tallies: DataFrame) -> DataFrame:
+            return profiles.profiles_from_tallies(profiles.merge_tallies(state.with_keys_of(tallies, batch)))
+
         if not is_repeat(self.tallies.notes(), batch_id):
-            self.tallies.append(profiles.profile_tallies(batch), batch_id=batch_id)
-        touched = state.touched(self.tallies.read_uncombined(), batch)
-        updated = profiles.profiles_from_tallies(profiles.merge_tallies(touched))
+            self.tallies.append(per_key(batch, "user_id", profiles.profile_tallies), batch_id=batch_id)
+        updated = per_key(state.in_slots_of(self.tallies.read_uncombined(), batch), "user_id", profiles_of_touched)
         return updated.selectExpr("*", f"{batch_id}L AS batch_id")
 
     def combine(self, rows: DataFrame) -> DataFrame:

@@ -27,10 +27,25 @@ def by_slot(rows: DataFrame, key: str = "user_id") -> DataFrame:
     return rows.withColumn("slot", _slot(key)).repartition("slot").sortWithinPartitions("slot", key)
 
 
-def touched(stored: DataFrame, batch: DataFrame, key: str = "user_id") -> DataFrame:
-    """The stored rows whose key occurs in the batch."""
+def by_slot_in_place(rows: DataFrame, key: str = "user_id") -> DataFrame:
+    """Like :func:`by_slot` without its shuffle, for rows that an aggregation has just dealt evenly."""
+    return rows.withColumn("slot", _slot(key)).sortWithinPartitions("slot", key)
+
+
+def in_slots_of(stored: DataFrame, batch: DataFrame, key: str = "user_id") -> DataFrame:
+    """Stored rows among which are all whose key occurs in the batch. Nothing of them is shuffled."""
     slots = [slot for (slot,) in batch.select(_slot(key)).distinct().limit(MAX_LISTED_SLOTS + 1).collect()]
     if len(slots) <= MAX_LISTED_SLOTS:
         lists = batched(map(str, slots or [-1]), _SLOTS_PER_LIST)
         stored = stored.where(" OR ".join(f"slot IN ({', '.join(listed)})" for listed in lists))
-    return stored.join(batch.select(key).distinct(), key, "left_semi").drop("slot")
+    return stored.drop("slot")
+
+
+def with_keys_of(rows: DataFrame, batch: DataFrame, key: str = "user_id") -> DataFrame:
+    """The rows whose key occurs in the batch."""
+    return rows.join(batch.select(key).distinct(), key, "left_semi")
+
+
+def touched(stored: DataFrame, batch: DataFrame, key: str = "user_id") -> DataFrame:
+    """The stored rows whose key occurs in the batch."""
+    return with_keys_of(in_slots_of(stored, batch, key), batch, key)

@@ -10,12 +10,15 @@ from pyspark.errors import StreamingQueryException
 from shoptrail.errors import InputError
 from shoptrail.operators import scaling
 from shoptrail.operators.model import SegmentModel
+from shoptrail.operators.profiles import user_profiles
 from shoptrail.queries import events_sql, inputs, sales_sql, segments_sql, users_sql
 from shoptrail.schemas import FEATURES, PROFILES, RAW_EVENTS
+from shoptrail.sources import sizing
 from shoptrail.sources.versions import Journal, VersionedTable
 from shoptrail.streaming import events, segments, state
 from tests import brute_force, odd_tables
 from tests.support import HEADER, assert_same_rows, csv_line, profile_records, rows, run_sql, write_lines, write_parquet
+from tests.usage import stages_of
 
 UNSCALED = scaling.Scaler(*(dict.fromkeys(FEATURES, value) for value in (0.0, 0.0, 1.0)))
 
@@ -201,3 +204,15 @@ def test_users_who_arrive_late_still_get_a_segment_of_their_own(spark, tmp_path)
     inbox.deliver(profile_records([[2]] * 10 + [[100]] * 10))
     inbox.deliver(profile_records([[1000]]))
     assert sorted(inbox.catch_up().centres()[:, 0]) == [1, 100, 1000]
+
+
+def test_a_larger_input_gets_more_tasks_and_the_session_is_restored(spark, tmp_path, deliveries, monkeypatch, settings):
+    settings("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    monkeypatch.setattr(sizing, "TASK_BYTES", 4096)
+    monkeypatch.setattr(sizing, "ROW_GROUP_BYTES", 256)
+    write_parquet(tmp_path / "inbox" / "1.parquet", deliveries[1], RAW_EVENTS)
+    job, before = events.UserProfilesJob(spark, str(tmp_path / "output")), spark.conf.getAll
+    stages = stages_of(spark, lambda: job.run(str(tmp_path / "inbox")))
+    assert max(stage.numCompleteTasks() for stage in stages if stage.shuffleReadRecords()) > 8
+    assert spark.conf.getAll == before
+    assert_same_rows(job.result(), user_profiles(job.prepare(spark.read.parquet(str(tmp_path / "inbox")))))
