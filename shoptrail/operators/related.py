@@ -3,6 +3,9 @@
 Within an ordinary visit, products are paired and counted. A long visit, such as a crawler's, would make too many
 pairs. Products that were in just the same long visits form a *circle*; the long visits are counted once per circle,
 and only the few products that could make a list on their strength alone are handed to the circle's members.
+
+Pairs far outnumber events. So products take their totals along into the pairs, which are shuffled once, to the task
+that both counts and ranks them. Only pairs of two products from long visits make further trips.
 """
 
 from pyspark.sql import DataFrame
@@ -10,13 +13,15 @@ from pyspark.sql import DataFrame
 from shoptrail.functions import named
 from shoptrail.functions.numbers import rounded
 from shoptrail.operators.shaping import top_per_group
-from shoptrail.operators.skew import spread_join
-from shoptrail.sources.scratch import materialize
+from shoptrail.operators.skew import ROWS_PER_LANE, spread_join
+from shoptrail.sources.scratch import materialize, scratch_table
 
 RELATED = 10
 LONG_VISIT = 256
+PAIRS_PER_TASK = 1_500_000
 
 _VISIT = ["user_id", "user_session"]
+_PAIR = ["product_id", "visits", "related_id", "related_visits"]
 _SIMILARITY = "shared_visits / sqrt(double(visits) * related_visits)"
 _ORDER = [f"-{rounded(_SIMILARITY, 9)}", "related_id"]
 
@@ -26,31 +31,51 @@ def related_products(events: DataFrame, count: int = RELATED, long_visit: int =
 
     Similarities are compared at nine decimals, and the lower id wins a tie. The result is exact for any ``long_visit``.
     """
-    seen = events.where("user_session != '' AND product_id IS NOT NULL").select(*_VISIT, "product_id").distinct()
-    seen = materialize(seen)
-    totals = materialize(seen.groupBy("product_id").agg(*named(visits="count(*)")))
-    long_visits = materialize(seen.groupBy(_VISIT).count().where(f"count > {long_visit}").select(_VISIT))
-
-    baskets = seen.join(long_visits, _VISIT, "left_anti").groupBy(_VISIT).agg(*named(basket="collect_list(product_id)"))
-    pairs = baskets.selectExpr("basket", "explode(basket) AS product_id")
-    pairs = pairs.selectExpr("product_id", "explode(basket) AS related_id").where("product_id != related_id")
-    pairs = pairs.groupBy("product_id", "related_id").agg(*named(shared_visits="count(*)"))
-    if not long_visits.isEmpty():
-        pairs = _add_long_visits(pairs, materialize(seen.join(long_visits, _VISIT)), totals, count)
-
-    scored = pairs.join(totals, "product_id").join(totals.toDF("related_id", "related_visits"), "related_id")
+    seen = events.where("user_session != '' AND product_id IS NOT NULL")
+    baskets = seen.groupBy(_VISIT).agg(*named(basket="collect_set(product_id)"))
+    baskets = scratch_table(baskets.selectExpr("monotonically_increasing_id() AS visit", "basket"), "baskets")
+    seen = baskets.selectExpr("visit", "size(basket) - 1 AS others", "basket")
+    seen = seen.selectExpr("visit", "others", f"others >= {long_visit} AS is_long", "explode(basket) AS product_id")
+    measures = named(visits="count(*)", pairs="sum(IF(is_long, 0, others))", in_circle="bool_or(is_long)")
+    totals = materialize(seen.groupBy("product_id").agg(*measures))
+    all_pairs, any_circle = totals.selectExpr("coalesce(sum(pairs), 0)", "bool_or(in_circle)").first()
+    tasks = max(events.sparkSession.sparkContext.defaultParallelism, all_pairs // PAIRS_PER_TASK)
+
+    items = spread_join(seen.where("others > 0 AND NOT is_long").select("visit", "product_id"), totals, "product_id")
+    item = f"struct(product_id, visits, in_circle, ceil(pairs / {ROWS_PER_LANE}) AS lanes)"
+    baskets = items.repartition(tasks, "visit").groupBy("visit").agg(*named(basket=f"collect_list({item})"))
+    pairs = _pairs(baskets).where("NOT in_circles").select(*_PAIR, "lane").repartition(tasks, "product_id", "lane")
+    scored = pairs.groupBy(*_PAIR, "lane").agg(*named(shared_visits="count(*)")).drop("lane")
+    if any_circle:
+        circled = _pairs(baskets.selectExpr("filter(basket, item -> item.in_circle) AS basket"))
+        in_long_visits = materialize(seen.where("is_long").select("visit", "product_id"))
+        scored = scored.union(_add_long_visits(circled, in_long_visits, totals.select("product_id", "visits"), count))
+
     best = top_per_group(scored, ["product_id"], count, _ORDER, "related_rank")
     return best.select("product_id", "related_rank", "related_id", "shared_visits", *named(similarity=_SIMILARITY))
 
 
+def _pairs(baskets: DataFrame) -> DataFrame:
+    """A row per basket and ordered pair in it. The partners of a popular product are dealt to several lanes."""
+    both = baskets.selectExpr("basket", "explode(basket) AS own").selectExpr("own.*", "explode(basket) AS other")
+    return both.where("product_id != other.product_id").select(
+        "product_id",
+        "visits",
+        *named(
+            related_id="other.product_id",
+            related_visits="other.visits",
+            lane="pmod(xxhash64(other.product_id), lanes)",
+            in_circles="in_circle AND other.in_circle",
+        ),
+    )
+
+
 def _add_long_visits(pairs: DataFrame, seen: DataFrame, totals: DataFrame, count: int) -> DataFrame:
-    digest = ", ".join(f"bit_xor(xxhash64({seed}, user_id, user_session))" for seed in (1, 2))
+    digest = ", ".join(f"bit_xor(xxhash64({seed}, visit))" for seed in (1, 2))
     members = materialize(seen.groupBy("product_id").agg(*named(circle=f"concat_ws(':', {digest})")))
     envoys = members.groupBy("circle").agg(*named(product_id="min(product_id)")).join(seen, "product_id")
 
-    visit = f"xxhash64({', '.join(_VISIT)}) AS visit"
-    asking = envoys.selectExpr("circle", visit, f"struct({', '.join(_VISIT)}) AS wanted")
-    met = spread_join(seen.selectExpr("*", visit), asking, "visit").where(f"wanted = struct({', '.join(_VISIT)})")
+    met = spread_join(seen, envoys.select("circle", "visit"), "visit")
     shared = met.groupBy("circle", *named(related_id="product_id")).agg(*named(shared_visits="count(*)"))
     shared = materialize(shared)
 
@@ -62,7 +87,7 @@ def _add_long_visits(pairs: DataFrame, seen: DataFrame, totals: DataFrame, count
     leading = top_per_group(leading, ["circle", "visits"], count + 1, _ORDER, "place")
     offered = sized.join(leading, ["circle", "visits"]).where("product_id != related_id")
 
-    both = pairs.union(offered.selectExpr("product_id", "related_id", "0L")).groupBy("product_id", "related_id")
-    both = both.agg(*named(short_visits="sum(shared_visits)")).join(members, "product_id", "left")
+    both = pairs.selectExpr(*_PAIR, "1L AS times").union(offered.selectExpr(*_PAIR, "0L")).groupBy(_PAIR)
+    both = both.agg(*named(short_visits="sum(times)")).join(members, "product_id")
     both = both.join(shared, ["circle", "related_id"], "left")
-    return both.selectExpr("product_id", "related_id", "short_visits + coalesce(shared_visits, 0) AS shared_visits")
+    return both.selectExpr(*_PAIR, "short_visits + coalesce(shared_visits, 0) AS shared_visits")
