@@ -10,6 +10,7 @@ from shoptrail.queries import inputs
 from shoptrail.schemas import PROFILES
 from tests import two_months
 from tests.support import assert_same_rows, frame, raw_events, rows
+from tests.usage import stages_of
 
 ONE_EVENT = (2, 1, 300.5, 300.5, 0, 300.5, 300.5, 12, 1, 0, "unknown", 1, 23, 1, "high")
 
@@ -88,3 +89,15 @@ def test_profiles_and_bands_round_extreme_prices_alike(spark):
     events = clean_events(raw_events(spark, [{"price": 0.00015}, {"price": 1e305}]))
     assert rows(profiles.user_profiles(events), "min_price", "max_price", "total_spend") == [(0.0002, 1e305, 1e305)]
     assert rows(sales.price_bucket_stats(events).where("events > 0"), "min_price") == [(0.0002,), (1e305,)]
+
+
+def test_merged_profiles_shuffle_an_ordinary_users_events_once(spark, generated):
+    events = inputs.events(spark, generated)
+    stages = stages_of(spark, lambda: profiles.merged_file_profiles(events).collect())
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.2 * events.count()
+
+
+def test_busy_users_get_the_same_merged_profiles(spark, odd):
+    events = inputs.events(spark, odd)
+    expected = profiles.merge_profiles(profiles.user_profiles(events, by=["file_idx"]), "file_idx")
+    assert_same_rows(profiles.merged_file_profiles(events, busy_user=5), expected)
