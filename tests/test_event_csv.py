@@ -10,9 +10,12 @@ from hypothesis import strategies as st
 
 from shoptrail.functions.labels import MISSING_MARKS
 from shoptrail.schemas import CSV_COLUMNS
+from shoptrail.sources import files
 from shoptrail.sources.event_csv import EventCsv
 from shoptrail.sources.event_files import discover, list_event_files
+from shoptrail.sources.text_files import TextFiles
 from tests.support import GOOD_EVENT, HEADER, csv_line, rows, write_lines
+from tests.usage import stages_of
 
 
 def chosen(spark, folder):
@@ -126,3 +129,14 @@ def test_event_seq_follows_the_lines_across_splits_parts_and_files(spark, tmp_pa
     assert in_order(events, "user_id") == list(range(261))
     assert len(set(rows(events, "event_seq"))) == 261
     assert set(rows(events, "path")) == {("a.csv",), ("b.csv",)}
+
+
+def test_headers_are_taken_from_the_start_of_large_files_only(spark, tmp_path):
+    sizes = {"a.csv": 20_000_000, "b.csv": 1_153_433, "_c.csv": 1_153_434, "d.csv": 2 << 20, "e.csv": 100}
+    for name, size in sizes.items():
+        (tmp_path / name).write_text((f"{name}\n" + f"{'x' * 99}\n" * (size // 100 + 1))[:size])
+    (tmp_path / "f.csv.gz").write_bytes(gzip.compress(b"f.csv.gz\n" + b"x" * 1_300_000, compresslevel=0))
+    text, heads = TextFiles(spark, files.walk(spark, str(tmp_path))), {}
+    stages = stages_of(spark, lambda: heads.update(text.first_lines()))
+    assert {file.path: line for file, line in heads.items()} == {name: name for name in [*sizes, "f.csv.gz"]}
+    assert sum(stage.inputBytes() for stage in stages) < 8_000_000
