@@ -10,13 +10,15 @@ from shoptrail.cli import ANALYSES
 from shoptrail.errors import MissingInputError, SchemaError
 from shoptrail.operators import profiles, scaling, similarity
 from shoptrail.operators.cleaning import clean_events
-from shoptrail.plans import dashboard, profiling, runner, segmentation
+from shoptrail.plans import dashboard, ingest, profiling, runner, segmentation
 from shoptrail.plans.report import SavedReport, sales_report, update_report
 from shoptrail.queries import inputs, jobs, similarity_sql, users
 from shoptrail.schemas import FEATURES
+from shoptrail.sources import sizing
 from tests import brute_force, support, two_months
 from tests.brute_force import by_user
 from tests.support import assert_same_rows, rows, run_sql
+from tests.usage import stages_of
 
 
 def failing(operator):
@@ -193,3 +195,12 @@ def test_refreshed_profiles_keep_no_trace_of_withdrawn_events(spark, workspace):
     assert rows(store.read(), "user_id", "frequency", "max_price") == [(1, 1, 10), (2, 1, 10), (4, 1, 6), (5, 1, 7)]
     store.refresh(events((2, 4, 6.0), (2, 5, 7.0)), [1, 2])
     assert rows(store.read()) == refreshed
+
+
+def test_profiling_takes_more_tasks_for_a_larger_clean_table(spark, workspace, odd, monkeypatch, settings):
+    settings("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    ingest.save_clean_events(inputs.table(spark, odd, "shop_events"), workspace)
+    monkeypatch.setattr(sizing, "TASK_BYTES", 4096)
+    monkeypatch.setattr(sizing, "ROW_GROUP_BYTES", 1024)
+    stages = stages_of(spark, lambda: profiling.profile(spark, workspace))
+    assert max(stage.numCompleteTasks() for stage in stages if stage.shuffleReadRecords()) > 8
