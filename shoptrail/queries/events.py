@@ -10,6 +10,7 @@ from shoptrail.plans.workspace import Workspace
 from shoptrail.queries import inputs
 from shoptrail.sources import event_files
 from shoptrail.sources.scratch import materialize
+from shoptrail.sources.sizing import small_task_session
 
 log = logging.getLogger(__name__)
 
@@ -36,4 +37,6 @@ def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each source file is repeated, dropped, unknown or late."""
-    return quality.quality_by_file(inputs.table(spark, data_dir, "shop_events"))
+    # Nearly all rows differ, so a task that looks for repeats holds all that it reads.
+    session = small_task_session(spark, inputs.location(data_dir, "shop_events"))
+    return quality.quality_by_file(inputs.table(session, data_dir, "shop_events"))

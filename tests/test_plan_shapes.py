@@ -5,6 +5,7 @@ import re
 import pytest
 
 from shoptrail.cli import ANALYSES
+from shoptrail.sources import sizing
 
 
 @pytest.fixture
@@ -73,3 +74,11 @@ def test_top_lists_per_group_are_cut_before_their_shuffle(plan, name):
 )
 def test_comparisons_need_no_product_of_tables(plan, name):
     assert not re.search("CartesianProduct|NestedLoop", plan(name))
+
+
+def test_repeats_are_sought_in_small_tasks_without_changing_the_callers_session(spark, generated, settings):
+    settings("spark.sql.shuffle.partitions", 5)
+    before = spark.conf.getAll
+    used = ANALYSES["event_quality_by_file"](spark, generated).sparkSession.conf
+    assert used.get("spark.sql.files.maxPartitionBytes") == str(sizing.TASK_BYTES)
+    assert used.get("spark.sql.shuffle.partitions") == "5" and spark.conf.getAll == before
