@@ -6,12 +6,12 @@ Every window here runs over rows that are already aggregated, such as one per us
 from pyspark.sql import DataFrame
 
 from shoptrail.functions import named
-from shoptrail.functions.numbers import entropy_bits, exact_sum, from_ticks, literal, ratio, ticks
+from shoptrail.functions.numbers import exact_sum, from_ticks, literal, ratio, ticks
 from shoptrail.functions.times import month_number, period
 from shoptrail.operators.cleaning import PURCHASE
 from shoptrail.operators.quantiles import order_statistics, summarise
 from shoptrail.operators.shaping import long_form
-from shoptrail.operators.tallies import most_frequent, tally, within
+from shoptrail.operators.tallies import entropy_of_parts, most_frequent_of_parts
 from shoptrail.sources.scratch import materialize
 
 RFM_LEVELS = 5
@@ -116,28 +116,30 @@ def rfm_scores(purchases: DataFrame, levels: int = RFM_LEVELS) -> DataFrame:
 def session_profiles(events: DataFrame) -> DataFrame:
     """One row per user and visit: its length, value, variety, main brand and purchases.
 
-    Needs the columns ``user_session``, ``event_type`` and ``event_at``.
+    Needs the columns ``user_session``, ``event_type`` and ``event_at``. Events are first summed per visit, brand and
+    category, so a visit of any length gathers no more than one such part each, and the ids of its products.
     """
     visit = ["user_id", "user_session"]
-    tallies = tally(
-        events.where("user_session != ''"),
-        visit,
-        ["brand", "category_top", "product_id"],
+    measures = named(
+        events="count(*)",
+        first_seq="min(event_seq)",
         purchases=f"count_if(event_type = '{PURCHASE}')",
         ticks=f"sum({ticks('price')})",
         started="min(event_at)",
         ended="max(event_at)",
+        products="collect_set(product_id)",
     )
-    return tallies.groupBy(visit).agg(
+    parts = events.where("user_session != ''").groupBy(*visit, "brand", "category_top").agg(*measures)
+    return parts.groupBy(visit).agg(
         *named(
             start_time="string(min(started))",
             duration_seconds="bigint(CAST(max(ended) - min(started) AS interval second))",
-            events=f"sum({within('brand', 'events')})",
-            purchases=f"sum({within('brand', 'purchases')})",
-            total_value=from_ticks(f"sum({within('brand', 'ticks')})"),
-            unique_products="count(product_id)",
-            entropy_cat=entropy_bits(within("category_top", "events")),
-            top_brand=most_frequent("brand"),
+            events="sum(events)",
+            purchases="sum(purchases)",
+            total_value=from_ticks("sum(ticks)"),
+            unique_products="bigint(size(array_distinct(flatten(collect_list(products)))))",
+            entropy_cat=entropy_of_parts("category_top"),
+            top_brand=most_frequent_of_parts("brand"),
         )
     )
 
