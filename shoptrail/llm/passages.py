@@ -14,7 +14,7 @@ A near copy is thus missed only if it shares no min-hash with any of its sources
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -25,11 +25,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions import named
-from shoptrail.llm import arrays, postings, texts
+from shoptrail.llm import arrays, bundles, postings, texts
 from shoptrail.sources.scratch import Save, scratch_table, temporary_tables
+from shoptrail.sources.sizing import small_batches
 
 PAIRS_IN_MEMORY = 1 << 12
 
+# This many passages look for their sources together, in arrays of about this many shingles.
+PASSAGES_AT_ONCE = 1 << 8
+SHINGLES_AT_ONCE = 1 << 16
+
 # The windows of a frequent min-hash are dealt to blocks of about this size, and every two blocks meet in a task.
 BLOCK_WINDOWS = 1 << 14
 
@@ -37,6 +42,11 @@ _LOW_HALF = (1 << 32) - 1
 _RANGE = ["doc_id", "first", "last"]
 _ROLES = ("copy", "source", "hidden")
 
+# The postings of windows and of whole passages both have this many numbers beside their key.
+_NUMBERS = 4
+
+Holds = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -158,31 +168,83 @@ class WindowIndex:
     def _may_reach(self, shared: np.ndarray, size: np.ndarray, least_size: np.ndarray) -> np.ndarray:
         return shared / (size + np.maximum(least_size - shared, 0)) >= self._similarity
 
-    def matches(self, starts: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """For each passage that has a source under a lower id: its start, the source's start and their similarity."""
+    def matches(self, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The passages that have a source under a lower id, some at a time: starts, sources' starts, similarities."""
         seen = self._distinct(self._earlier > 0, self._gaps)[starts]
-        for start in starts[self._may_reach(seen, self._sizes[starts], self._least_in_tile[self.rows[starts]])]:
-            own = start + np.flatnonzero(self._gaps[start : start + self._span] > np.arange(self._span))
-            others, wanted, step = self._shortlist(own), np.sort(self._list[own]), 4
-            while len(others):
-                tried, others, step = others[:step], others[step:], 8 * step
-                lengths = self._counts[tried] + self._span - 1
-                places = arrays.ranges(self.bounds[tried], lengths)
-                lists, begins = self._list[places], places + self._span <= np.repeat(self.bounds[tried + 1], lengths)
-                held = wanted.take(np.searchsorted(wanted, lists), mode="clip") == lists
-                shared, places = self._distinct(held, self._gaps[places])[begins], places[begins]
-                similarities = shared / (len(own) + self._sizes[places] - shared)
-                if similarities[best := similarities.argmax()] >= self._similarity:
-                    yield start, places[best], similarities[best]
-                    break
-
-    def _shortlist(self, own: np.ndarray) -> np.ndarray:
-        """The earlier windows that hold enough of the rarest of these shingles, of which no source can lack all."""
-        rarest = own[np.argsort(self._earlier[own], kind="stable")[: int(len(own) * (1 - self._similarity)) + 2]]
-        holders = self._holders[arrays.ranges(self._lists[self._list[rarest]], self._earlier[rarest])]
-        others, held = np.unique(holders, return_counts=True)
-        shared = len(own) - np.maximum(len(rarest) - held, 0)
-        return others[self._may_reach(shared, len(own), self._least_size[others])]
+        starts = starts[self._may_reach(seen, self._sizes[starts], self._least_in_tile[self.rows[starts]])]
+        for begin in range(0, len(starts), PASSAGES_AT_ONCE):
+            some = starts[begin : begin + PASSAGES_AT_ONCE]
+            holds = self._membership(some)
+            for seekers, others in self._shortlists(some):
+                # A passage tries its first few windows, and more of them only while it has no source.
+                ranks, step = np.arange(len(seekers)) - np.searchsorted(seekers, seekers), 4
+                while len(seekers):
+                    tried = ranks < step
+                    places, similarities = self._closest(some, holds, seekers[tried], others[tried])
+                    best = _first_greatest(similarities, arrays.run_bounds(seekers[tried]))
+                    best = best[similarities[best] >= self._similarity]
+                    found = np.zeros(len(some), dtype=bool)
+                    found[seekers[tried][best]] = True
+                    yield some[found], places[best], similarities[best]
+                    left = ~(tried | found[seekers])
+                    seekers, others, ranks, step = seekers[left], others[left], ranks[left] - step, 8 * step
+
+    def _membership(self, starts: np.ndarray) -> Holds:
+        """A test of whether passages, given by their number among the ``starts``, hold the shingles at some places."""
+        own = self._list[starts[:, None] + np.arange(self._span)]
+        lists, codes = arrays.distinct(own.ravel()), np.zeros(len(self._lists), np.int32)
+        codes[lists] = np.arange(1, len(lists) + 1)
+        table = np.zeros((len(starts), len(lists) + 1), dtype=bool)
+        np.put_along_axis(table, codes.take(own), True, axis=1)
+        return lambda seekers, places: table.take(seekers * table.shape[1] + codes.take(self._list[places]))
+
+    def _shortlists(self, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Passages by number, each with the earlier windows that hold enough of its rarest shingles, ascending.
+
+        No source can lack all of those shingles.
+        """
+        offsets, sizes = np.arange(self._span), self._sizes[starts]
+        own = starts[:, None] + offsets
+        rarity = np.where(self._gaps[own] > offsets, self._earlier[own], np.int64(len(self.rows)))
+        counts = np.minimum((sizes * (1 - self._similarity)).astype(np.int64) + 2, sizes)
+        rarest = np.sort(rarity << 32 | own)[offsets < counts[:, None]] & _LOW_HALF
+        cuts = arrays.bounds_of(counts)
+        owners = arrays.owners(cuts) << 32
+        for begin, end in arrays.even_groups(arrays.bounds_of(self._earlier[rarest])[cuts], SHINGLES_AT_ONCE):
+            part = slice(cuts[begin], cuts[end])
+            lengths = self._earlier[rarest[part]]
+            holders = self._holders[arrays.ranges(self._lists[self._list[rarest[part]]], lengths)]
+            pairs = np.sort(np.repeat(owners[part], lengths) | holders)
+            runs = arrays.run_bounds(pairs)
+            seekers, others = pairs[runs[:-1]] >> 32, pairs[runs[:-1]] & _LOW_HALF
+            shared = sizes[seekers] - np.maximum(counts[seekers] - np.diff(runs), 0)
+            kept = self._may_reach(shared, sizes[seekers], self._least_size[others])
+            yield seekers[kept], others[kept]
+
+    def _closest(
+        self, starts: np.ndarray, holds: Holds, seekers: np.ndarray, others: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For pairs of a passage's number and a window: where its most similar passage starts, and how similar."""
+        closest, greatest = np.empty(len(others), np.int64), np.empty(len(others))
+        lengths = self._counts[others] + self._span - 1
+        for begin, end in arrays.even_groups(arrays.bounds_of(lengths), SHINGLES_AT_ONCE):
+            part = slice(begin, end)
+            origins, counts = self.bounds[others[part]], self._counts[others[part]]
+            places = arrays.ranges(origins, lengths[part])
+            held = holds(np.repeat(seekers[part], lengths[part]), places)
+            begins = arrays.ranges(arrays.bounds_of(lengths[part])[:-1], counts)
+            shared, places = self._distinct(held, self._gaps[places])[begins], places[begins]
+            sizes = np.repeat(self._sizes[starts[seekers[part]]], counts)
+            similarities = shared / (sizes + self._sizes[places] - shared)
+            best = _first_greatest(similarities, arrays.bounds_of(counts))
+            closest[part], greatest[part] = places[best], similarities[best]
+        return closest, greatest
+
+
+def _first_greatest(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The place of the first greatest value of each part. None may be empty."""
+    places = np.flatnonzero(values == np.repeat(np.maximum.reduceat(values, bounds[:-1]), np.diff(bounds)))
+    return places[np.searchsorted(places, bounds[:-1])]
 
 
 def find_passages(documents: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -195,10 +257,10 @@ def find_passages(documents: DataFrame, settings: Settings = Settings()) -> Data
     """
     corpus = postings.in_repeatable_order(texts.id_and_text(documents).where("doc_id IS NOT NULL"))
     # Several steps save about as much as the corpus holds, so each table goes as soon as its readers are done.
-    with temporary_tables(corpus.sparkSession, "rivals") as keep:
+    with small_batches(corpus.sparkSession), temporary_tables(corpus.sparkSession, "rivals") as keep:
         with temporary_tables(corpus.sparkSession, "windows") as save:
             shared = save(postings.recurring(_windows(corpus, settings)))
-            joined = save(_join_intervals(_with_earliest(shared.drop("variant"), save), settings))
+            joined = save(_join_intervals(shared, settings))
             settled = _settle(corpus, joined.where("first IS NOT NULL").drop("windows"), settings)
             unsettled = save(_unsettled(joined.where("first IS NULL"), settled))
             rivals = keep(_by_document(_with_rivals(corpus, shared, unsettled, save)))
@@ -240,40 +302,30 @@ def _without_overhangs(spans: list[dict]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _windows(corpus: DataFrame, settings: Settings) -> DataFrame:
-    """Each compact window, with the ``first`` and ``last`` word at which a passage within it can begin.
+    """A bundled posting for each compact window: its key, id, centre, ends and variant.
 
-    Windows with the same words have the same ``variant``.
+    The ends are the first and the last word at which a passage within it can begin, as the high and the low half.
+    Windows with the same words have the same variant.
     """
 
-    def post(batch: pa.RecordBatch) -> Iterator[dict]:
+    def post(batch: pa.RecordBatch) -> np.ndarray:
         shingles, bounds = texts.shingles(texts.plain_words(batch["text"]), settings.shingle_words)
         rows, keys, left, centre, right = compact_windows(shingles, bounds, settings.span, settings.hashes)
         first, last = np.maximum(left, centre - settings.span + 1), np.minimum(centre, right - settings.span + 1)
         # The first and the last passage both hold the centre, so together they cover the window.
         whole = arrays.sliding_hash(shingles, settings.span)
         variants = arrays.mix(whole[bounds[rows] + first] + (last - first).view(np.uint64)) ^ whole[bounds[rows] + last]
-        yield {
-            "key": keys,
-            "doc_id": batch["doc_id"].take(rows),
-            "centre": centre,
-            "first": first,
-            "last": last,
-            "variant": variants.view(np.int64),
-            "repeat": postings.local_repeats(keys),
-        }
+        doc_id = batch["doc_id"].to_numpy()[rows]
+        return np.column_stack([keys, doc_id, centre, first << 32 | last, variants.view(np.int64)])
 
-    schema = "key bigint, doc_id bigint, centre int, first int, last int, variant bigint, repeat int"
-    return texts.map_slices(corpus, post, schema)
+    return postings.bundled(corpus, lambda batches: map(post, _slices(batches, "text")))
 
 
-def _with_earliest(shared: DataFrame, save: Save) -> DataFrame:
-    """The postings that are not the earliest of their key, each with that one as the struct ``source``."""
-    posting = F.struct(*shared.drop("key").columns)
-    earliest = save(shared.groupBy("key").agg(F.min(posting).alias("source")))
-    return shared.join(earliest, "key").where(posting != F.col("source"))
+def _slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    return (batch[part] for batch in batches for part in texts.slices(batch[column]))
 
 
-def _join_intervals(matches: DataFrame, settings: Settings) -> DataFrame:
+def _join_intervals(shared: DataFrame, settings: Settings) -> DataFrame:
     """The ranges of passages for which enough hashes agree on a ``source_id`` and a ``shift`` within it.
 
     Ranges without a source have so many min-hashes from elsewhere that a later copy could not agree on them.
@@ -285,35 +337,33 @@ def _join_intervals(matches: DataFrame, settings: Settings) -> DataFrame:
         unknown = dict.fromkeys(["first", "last", "source_id", "shift", "windows"], pa.nulls(len(doc_id)))
         return {"doc_id": doc_id, **unknown, **columns}
 
-    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in texts.whole_groups(batches, "doc_id"):
-            order = np.lexsort([batch[name].to_numpy() for name in ("shift", "source_id", "doc_id")])
-            doc_id, source_id, shift, first, last, both_first, both_last, key = (own.to_numpy()[order] for own in batch)
-            new_document = np.append(True, doc_id[1:] != doc_id[:-1])
-            seen = _overlaps(new_document, first, last, settings.hashes - settings.agreeing + 1)
-            yield rows_of(doc_id[seen[0]], first=seen[1], last=seen[2])
-
-            if (later := source_id != doc_id).any():
-                windows = np.column_stack([key, first.astype(np.int64) << 32 | last])[later].ravel()
-                bounds = arrays.run_bounds(doc_id[later])
-                yield rows_of(doc_id[later][bounds[:-1]], windows=texts.as_binary(windows, 2 * bounds))
-
-            new_diagonal = new_document | np.append(True, (source_id[1:] != source_id[:-1]) | (shift[1:] != shift[:-1]))
-            rows, first, last = _overlaps(new_diagonal, both_first, np.where(later, both_last, -1), settings.agreeing)
-            yield rows_of(doc_id[rows], first=first, last=last, source_id=source_id[rows], shift=shift[rows])
-
-    aligned = matches.selectExpr(
-        "doc_id",
-        "source.doc_id AS source_id",
-        "source.centre - centre AS shift",
-        "first",
-        "last",
-        "greatest(first, source.first - shift) AS both_first",
-        "least(last, source.last - shift) AS both_last",
-        "key",
-    )
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for pieces in _slices(batches, "piece"):
+            keys, own, source = postings.with_earliest(pieces, _NUMBERS)
+            (doc_id, centre, ends, _), (source_id, source_centre, source_ends, _) = own.T, source.T
+            yield np.column_stack([doc_id, source_id, source_centre - centre, ends, source_ends, keys])
+
+    def sweep(matches: np.ndarray, _: np.ndarray) -> Iterator[dict]:
+        order = np.lexsort(matches.T[2::-1])
+        doc_id, source_id, shift, ends, source_ends, key = (column[order] for column in matches.T)
+        first, last = ends >> 32, ends & _LOW_HALF
+        new_document = np.append(True, doc_id[1:] != doc_id[:-1])
+        seen = _overlaps(new_document, first, last, settings.hashes - settings.agreeing + 1)
+        yield rows_of(doc_id[seen[0]], first=seen[1], last=seen[2])
+
+        if (later := source_id != doc_id).any():
+            windows = np.column_stack([key[later], ends[later]]).ravel()
+            bounds = arrays.run_bounds(doc_id[later])
+            yield rows_of(doc_id[later][bounds[:-1]], windows=texts.as_binary(windows, 2 * bounds))
+
+        both_first = np.maximum(first, (source_ends >> 32) - shift)
+        both_last = np.minimum(last, (source_ends & _LOW_HALF) - shift)
+        new_diagonal = new_document | np.append(True, (source_id[1:] != source_id[:-1]) | (shift[1:] != shift[:-1]))
+        rows, first, last = _overlaps(new_diagonal, both_first, np.where(later, both_last, -1), settings.agreeing)
+        yield rows_of(doc_id[rows], first=first, last=last, source_id=source_id[rows], shift=shift[rows])
+
     schema = "doc_id bigint, first int, last int, source_id bigint, shift int, windows binary"
-    return texts.map_batches(aligned.repartition("doc_id").sortWithinPartitions("doc_id"), sweep, schema)
+    return bundles.receive(bundles.send(postings.led_by_earliest(shared, _NUMBERS), align), sweep, schema)
 
 
 def _overlaps(opens_group: np.ndarray, first: np.ndarray, last: np.ndarray, times: int) -> tuple[np.ndarray, ...]:
@@ -336,7 +386,7 @@ def _settle(corpus: DataFrame, candidates: DataFrame, settings: Settings) -> Dat
 
         sources = sources.select(*_RANGE, "text").toDF(*source_range, "source_text")
         verified = save(_verify(pairs.join(copies, _RANGE).join(sources, source_range), settings))
-        whole = _match_whole(whole_passages(hidden, verified.where("verbatim"), settings), save)
+        whole = _match_whole(whole_passages(hidden, verified.where("verbatim"), settings, bundled=True), save)
         return scratch_table(verified.drop("verbatim").unionByName(whole), "settled")
 
 
@@ -403,11 +453,14 @@ def _verify(pairs: DataFrame, settings: Settings) -> DataFrame:
     return texts.map_slices(pairs, verify, f"{schema}, similarity double, verbatim boolean")
 
 
-def whole_passages(excerpts: DataFrame, settled: DataFrame, settings: Settings) -> DataFrame:
-    """A posting, under the hash of all its words, for each passage of the excerpts that is in no ``settled`` range."""
+def whole_passages(excerpts: DataFrame, settled: DataFrame, settings: Settings, bundled: bool = False) -> DataFrame:
+    """A posting, under the hash of all its words, for each passage of the excerpts that is in no ``settled`` range.
+
+    They come one to a row, or ``bundled``.
+    """
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in texts.whole_groups(batches, "doc_id"):
+        for batch in texts.whole_groups(_slices(batches, "text"), "doc_id"):
             doc_id, first, last = (batch[name].to_numpy() for name in _RANGE)
             words = texts.plain_words(batch["text"])
             keys, bounds = texts.shingles(words, settings.passage_words)
@@ -423,22 +476,29 @@ def whole_passages(excerpts: DataFrame, settled: DataFrame, settings: Settings)
                 "first": places[unsettled] & _LOW_HALF,
                 "doc_key": batch["doc_key"].take(rows),
                 "proof": proofs[unsettled].view(np.int64),
-                "repeat": postings.local_repeats(keys),
             }
 
     both = excerpts.unionByName(settled.select(*_RANGE, "doc_key", F.lit("").alias("text")))
-    schema = "key bigint, doc_id bigint, first int, doc_key bigint, proof bigint, repeat int"
-    return texts.map_partitions(both.repartition("doc_id").sortWithinPartitions(*_RANGE, "text"), post, schema)
+    ordered = both.repartition("doc_id").sortWithinPartitions(*_RANGE, "text")
+    if bundled:
+        return postings.bundled(ordered, lambda batches: (np.column_stack([*some.values()]) for some in post(batches)))
+    return texts.map_batches(ordered, post, "key bigint, doc_id bigint, first int, doc_key bigint, proof bigint")
 
 
 def _match_whole(posted: DataFrame, save: Save) -> DataFrame:
-    """The verbatim repeats among the :func:`whole_passages`."""
+    """The verbatim repeats among the bundled :func:`whole_passages`."""
+
+    def match(batch: pa.RecordBatch) -> Iterator[dict]:
+        _, own, source = postings.with_earliest(batch, _NUMBERS)
+        (doc_id, first, doc_key, proof), (source_id, source_first, _, source_proof) = own.T, source.T
+        repeats = np.flatnonzero((source_id != doc_id) & (source_proof == proof))
+        columns = {"doc_id": doc_id, "doc_key": doc_key, "source_id": source_id, "shift": source_first - first}
+        yield {name: column[repeats] for name, column in {**columns, "first": first}.items()}
+
     shared = save(postings.recurring(posted))
-    matches = _with_earliest(shared, save).where("source.doc_id != doc_id AND source.proof = proof")
-    return matches.selectExpr(
-        *("doc_id", "doc_key", "source.doc_id AS source_id", "source.first - first AS shift"),
-        *("first", "first AS last", "1D AS similarity"),
-    )
+    schema = "doc_id bigint, doc_key bigint, source_id bigint, shift int, first int"
+    matches = texts.map_slices(postings.led_by_earliest(shared, _NUMBERS), match, schema, column="piece")
+    return matches.selectExpr("*", "first AS last", "1D AS similarity")
 
 
 def _unsettled(later: DataFrame, settled: DataFrame) -> DataFrame:
@@ -476,8 +536,9 @@ def _with_rivals(corpus: DataFrame, shared: DataFrame, unsettled: DataFrame, sav
     """The unsettled windows and the earliest of each variant of their min-hashes, with their key's ``blocks``."""
     # A window under a repeated id may come from a text that does not stand, so it cannot represent other ids.
     repeated = corpus.groupBy("doc_id").count().where("count > 1").selectExpr("doc_id", "doc_id AS repeated_id")
-    rivals = shared.join(save(unsettled.select("key").distinct()), "key")
-    variants = rivals.join(save(repeated), "doc_id", "left").groupBy("key", "variant", "repeated_id")
+    repeated, pieces = save(repeated), shared.join(save(unsettled.select("key").distinct()), "key")
+    rivals = _listed_windows(pieces.select("key", "piece"), copies=not repeated.isEmpty())
+    variants = rivals.join(repeated, "doc_id", "left").groupBy("key", "variant", "repeated_id")
     sources = variants.agg(F.min(F.struct(*_RANGE)).alias("earliest")).select("key", "earliest.*")
     members = unsettled.unionByName(sources, allowMissingColumns=True).groupBy("key", *_RANGE)
     members = save(members.agg(*named(open="max(open)")))
@@ -485,6 +546,22 @@ def _with_rivals(corpus: DataFrame, shared: DataFrame, unsettled: DataFrame, sav
     return members.join(save(sizes), "key")
 
 
+def _listed_windows(pieces: DataFrame, copies: bool) -> DataFrame:
+    """The windows of packed lists as rows. Without ``copies``, a slice gives only its earliest of each variant."""
+
+    def unpack(batch: pa.RecordBatch) -> Iterator[dict]:
+        keys, windows, _ = postings.unpack(batch, _NUMBERS)
+        (doc_id, _, ends, variants), rows = windows.T, np.arange(len(keys))
+        if not copies:
+            rows = np.lexsort([ends, doc_id, variants, keys])
+            rows = rows[np.append(True, (np.diff(keys[rows]) != 0) | (np.diff(variants[rows]) != 0))]
+        columns = {"key": keys, "variant": variants, "doc_id": doc_id, "first": ends >> 32, "last": ends & _LOW_HALF}
+        yield {name: column[rows] for name, column in columns.items()}
+
+    schema = "key bigint, variant bigint, doc_id bigint, first int, last int"
+    return texts.map_slices(pieces, unpack, schema, column="piece")
+
+
 def _window_texts(holders: DataFrame, settings: Settings) -> DataFrame:
     """The windows in the ``ranges`` of some documents, each with its ``text``."""
 
@@ -505,7 +582,7 @@ def _match_near(windows: DataFrame, settings: Settings) -> DataFrame:
             index, probes = WindowIndex(batch, settings), batch["open"].is_valid().to_numpy(zero_copy_only=False)
             starts = index.starts[probes[index.rows[index.starts]]]
             if found := list(index.matches(starts[texts.as_bytes(batch["open"].drop_null())[0] > 0])):
-                own, other, similarities = map(np.array, zip(*found))
+                own, other, similarities = map(np.concatenate, zip(*found))
                 origins = batch["first"].to_numpy() - index.bounds[:-1]
                 yield {
                     **{name: batch[name].take(index.rows[own]) for name in ("doc_id", "doc_key")},

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from shoptrail.llm import arrays, passages
 from tests.llm.corpus import ODD_ROWS, TWIN, documents, prose, reworded, split
 from tests.support import rows
+from tests.usage import stages_of
 
 
 @settings(deadline=None)
@@ -98,3 +100,38 @@ def test_only_the_matches_stay_on_disk_after_a_search(spark, tmp_path, monkeypat
     found = passages.find_passages(documents(spark, [(n, prose(n % 3, 80)) for n in range(6)]))
     assert rows(found, "doc_id", "source_doc_id", "start_word", "end_word") == [(n + 3, n, 0, 80) for n in range(3)]
     assert {folder.name.rpartition("-")[0] for folder in tmp_path.iterdir()} == {"settled", "near-passages"}
+
+
+def test_windows_are_not_shuffled_one_to_a_row(spark):
+    # The texts and their copies are made up for the test. They have about 20,000 windows.
+    table = documents(spark, [(n, prose(n % 36, 2000)) for n in range(40)]).coalesce(1)
+    stages = stages_of(spark, lambda: passages.find_passages(table))
+    assert 0 < max(stage.shuffleWriteRecords() for stage in stages) < 5000
+
+
+@pytest.mark.parametrize("shingles_at_once", [50, 1 << 16])
+def test_passages_that_search_together_find_what_each_finds_alone(monkeypatch, shingles_at_once):
+    monkeypatch.setattr(passages, "SHINGLES_AT_ONCE", shingles_at_once)
+    # The altered copies are made up for the test.
+    windows = [reworded(prose("crowd", 58), 1 + n % 2, n) for n in range(60)]
+    index = passages.WindowIndex(
+        pa.record_batch({"tile": [1] * 60, "doc_id": list(range(60)), "text": windows}), passages.Settings()
+    )
+
+    def found(*lots):
+        return sorted(match for lot in lots for some in index.matches(lot) for match in zip(*some))
+
+    sets = {
+        (row, index.bounds[row] + start): {tuple(own[at : at + 5]) for at in range(start, start + 46)}
+        for row, own in enumerate(map(split, windows))
+        for start in range(len(own) - 49)
+    }
+    wanted = {
+        (start, source, similarity)
+        for (row, start), a in sets.items()
+        for (earlier, source), b in sets.items()
+        if earlier < row and (similarity := len(a & b) / len(a | b)) >= 0.8
+    }
+    together = found(index.starts)
+    assert together == found(*index.starts[:, None]) and set(together) <= wanted
+    assert len(together) > 100 and [match[0] for match in together] == sorted({match[0] for match in wanted})

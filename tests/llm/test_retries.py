@@ -25,6 +25,18 @@ def test_whole_passages_are_numbered_alike_in_whatever_order_they_are_fetched(sp
     assert len(forward) == 6 and forward == posted(excerpts[::-1])
 
 
+def test_whole_passages_are_bundled_alike_in_whatever_order_they_are_fetched(spark):
+    columns = {"doc_id": "bigint", "doc_key": "bigint", "first": "int", "last": "int", "text": "string"}
+    excerpts = [(1, 7, first, first + 2, prose("refrain", 52)) for first in range(0, 20_000, 100)]
+
+    def sent(fetched):
+        table = small_table(spark, fetched, columns).coalesce(1)
+        return rows(passages.whole_passages(table, table.where("first = 100"), passages.Settings(), bundled=True))
+
+    forward = sent(excerpts)
+    assert len(forward) > 3 and forward == sent(excerpts[::-1])
+
+
 @pytest.mark.parametrize("operator", [passages.find_passages, exact_repeats.find_repeats])
 def test_documents_are_saved_before_posting_only_if_a_shuffle_decides_their_order(spark, monkeypatch, operator):
     def stop(posted):
