@@ -88,8 +88,8 @@ class GlobalKpisJob(StreamJob):
 class SegmentSalesJob(TableJob):
     """Keeps monthly sales per segment current, for fixed segment labels.
 
-    The valid labels are saved once, and a batch reads those of its own users. It joins them after summing per user:
-    a join on the stream itself would send all events of the busiest account to one task.
+    The valid labels are saved once, and a small batch reads only those of its own users. A batch joins them after
+    summing per user: a join on the stream itself would send all events of the busiest account to one task.
     """
 
     columns = RAW_EVENTS

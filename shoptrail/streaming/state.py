@@ -9,6 +9,8 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators import skew
+
 SLOTS = 65_536
 
 # A batch with more slots than this would skip little, so it does without the filter.
@@ -47,5 +49,10 @@ def with_keys_of(rows: DataFrame, batch: DataFrame, key: str = "user_id") -> Dat
 
 
 def touched(stored: DataFrame, batch: DataFrame, key: str = "user_id") -> DataFrame:
-    """The stored rows whose key occurs in the batch."""
-    return with_keys_of(in_slots_of(stored, batch, key), batch, key)
+    """The stored rows to join a batch with: those of its keys, or all if it has too many keys to broadcast.
+
+    Picking them by a shuffle would move as many rows as that join does, and fill its tasks with further sorts.
+    """
+    if batch.select(F.approx_count_distinct(key)).first()[0] > skew.BROADCAST_KEYS:
+        return stored.drop("slot")
+    return in_slots_of(stored, batch, key).join(F.broadcast(batch.select(key).distinct()), key, "left_semi")
