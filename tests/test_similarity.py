@@ -72,6 +72,23 @@ def test_no_close_pair_is_missed_or_repeated(spark, points):
     np.testing.assert_allclose(found, expected, atol=1e-12, rtol=0)
 
 
+@pytest.mark.parametrize("cell_size", [300, cells.CELL_SIZE])
+def test_pairs_of_equal_users_come_in_runs_that_compress(spark, cell_size):
+    random = np.random.default_rng(5)
+    points = random.permutation(np.repeat(np.eye(8)[0] + 1e-3 * random.normal(size=(20, 8)), 30, axis=0))
+    found = np.array(similarity.similar_pairs(vectors(spark, points), cell_size=cell_size).collect())
+    one, other = np.triu_indices(len(points), 1)
+    expected = np.c_[one, other, brute_force.cosines(points)[one, other]]
+    np.testing.assert_allclose(found[np.lexsort([found[:, 1], found[:, 0]])], expected, atol=1e-12, rtol=0)
+    changes = np.diff(found, axis=0) != 0
+    assert changes[:, 2].mean() < 0.15 and changes[:, :2].all(axis=1).mean() < 0.05
+
+
+def test_a_repeated_user_is_not_paired_with_themselves(spark):
+    found = similarity.similar_pairs(vectors(spark, [[1.0]] * 3, [7, 7, 9]))
+    assert rows(found) == [(7, 9, 1.0)] * 2
+
+
 @each_population
 def test_lookalike_groups_follow_chains_across_cells(spark, points):
     groups = brute_force.components(range(len(points)), np.argwhere(brute_force.cosines(points) >= 0.999))
