@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
@@ -13,8 +14,16 @@ def _new_stage_id(spark: SparkSession) -> int:
 def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     """Run the action, and give the scheduler's record of each stage that it completed."""
     context = spark.sparkContext._jsc.sc()
-    first = _new_stage_id(spark) + 1
+    before = _new_stage_id(spark)
     action()
     context.listenerBus().waitUntilEmpty()
-    stages = map(context.statusStore().lastStageAttempt, range(first, _new_stage_id(spark)))
+    store, stages = context.statusStore(), []
+    for stage_id in range(before + 1, _new_stage_id(spark)):
+        try:
+            stages.append(store.lastStageAttempt(stage_id))
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getName() != "java.util.NoSuchElementException":
+                raise
+    # A long session forgets skipped stages first, then the oldest. While this one is known, no completed one is lost.
+    assert spark.sparkContext.statusTracker().getStageInfo(before), "Spark has forgotten completed stages"
     return [stage for stage in stages if stage.numCompleteTasks()]
